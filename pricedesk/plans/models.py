@@ -1,0 +1,60 @@
+"""Jobs that learn from the archive. Each trains on what lies before ``cutoff``, so later rows test it."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricedesk.learning import entry_errors, feed_clusters, forecasts, page_kinds, reworded_prices, sheet_layouts
+from pricedesk.operators.book import valid_prices
+from pricedesk.rules import DEFAULT_RULES, Rules
+from pricedesk.sources.tables import read_documents, read_table
+from pricedesk.workspace import new_folder
+
+
+def forecast_daily_price(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = date(2023, 9, 1)
+) -> DataFrame:
+    """Forecast each feed's next current-month price with a stored model, to stand in for a late report."""
+    prices = valid_prices(read_table(spark, data_dir, "price_history"))
+    return forecasts.forecast_daily_price(prices, cutoff, f"{out_dir or new_folder(spark, 'models')}/daily_price_model")
+
+
+def predict_contract_price(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 8, 1)) -> DataFrame:
+    """Predict each month's contract price from the spot prices before it."""
+    return forecasts.predict_contract_price(valid_prices(read_table(spark, data_dir, "price_history")), cutoff)
+
+
+def score_entry_errors(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 9, 1)) -> DataFrame:
+    """Learn from past corrections which freshly entered daily prices are likely to be wrong."""
+    return entry_errors.score_entry_errors(read_table(spark, data_dir, "price_history"), cutoff)
+
+
+def cluster_feeds(spark: SparkSession, data_dir: str, n_clusters: int = 4) -> DataFrame:
+    """Group feeds into markets by how their prices move from month to month."""
+    return feed_clusters.cluster_feeds(valid_prices(read_table(spark, data_dir, "price_history")), n_clusters)
+
+
+def classify_report_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = date(2024, 3, 1)
+) -> DataFrame:
+    """Tell the kinds of report pages apart by their content with a stored model, for when titles change."""
+    pages, labels = read_documents(spark, data_dir, "report_pages"), read_table(spark, data_dir, "page_labels")
+    model_path = f"{out_dir or new_folder(spark, 'models')}/page_kind_model"
+    return page_kinds.classify_report_pages(pages, labels, cutoff, model_path)
+
+
+def recover_reworded_prices(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 1), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Read the contract price out of reworded notices, having learned from those that the phrases match."""
+    return reworded_prices.recover_reworded_prices(read_documents(spark, data_dir, "report_pages"), cutoff, rules)
+
+
+def infer_sheet_layouts(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 9, 1), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Locate the spot column in sheets with renamed, moved or missing headers, having learned from sound ones."""
+    sheets, cells = read_table(spark, data_dir, "archived_sheets"), read_table(spark, data_dir, "sheet_cells")
+    return sheet_layouts.infer_sheet_layouts(sheets, cells, cutoff, rules)

@@ -147,7 +147,7 @@ class AttachmentPairs(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         pages = first_attachment(batch, self.feeds, self.rules).withColumnRenamed("attachment_url", "url")
-        arrived = pages.unionByName(batch.dropna(subset="download_id"), allowMissingColumns=True)
+        arrived = pages.dropna(subset="url").unionByName(batch.dropna(subset="download_id"), allowMissingColumns=True)
         names = self.fetches.schema.names
         days = self.fetches.upsert(materialize(arrived.select(*names)), names, lambda rows: rows.distinct())
 

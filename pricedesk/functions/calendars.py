@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricedesk.functions.columns import reusable
 from pricedesk.rules import DEFAULT_RULES, FRIDAY, Rules
 
 
@@ -68,6 +69,7 @@ def weekly_due(date: Column, rules: Rules = DEFAULT_RULES) -> Column:
     return F.weekday(date).isin(*rules.weekly_weekdays)
 
 
+@reusable
 def weekly_reference_date(date: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The Friday that the weekly line speaks of, null when it is not due."""
     return F.when(weekly_due(date, rules), last_friday(date))
@@ -78,6 +80,7 @@ def monthly_due(date: Column, rules: Rules = DEFAULT_RULES) -> Column:
     return monthly_reference_date(date, rules).isNotNull()
 
 
+@reusable
 def monthly_reference_date(date: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The contract month's first day: the coming month at a month's end, this one at its start, else null."""
     return (

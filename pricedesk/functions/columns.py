@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Let a column function also take a column's name, and then build its expression once per application.
+
+    A large expression takes hundreds of calls into the JVM, which jobs that plan again for every month
+    or batch would otherwise repeat.
+    """
+
+    @lru_cache(maxsize=32)
+    def built(application: SparkContext, name: str, *settings: Hashable, **named: Hashable) -> Column:
+        return build(F.col(name), *settings, **named)
+
+    @wraps(build)
+    def function(column: Column | str, *settings: Hashable, **named: Hashable) -> Column:
+        if isinstance(column, str):
+            return built(SparkContext.getOrCreate(), column, *settings, **named)
+        return build(column, *settings, **named)
+
+    return function
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` mentions it.
 

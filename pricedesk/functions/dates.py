@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricedesk.functions.columns import let
+from pricedesk.functions.columns import let, reusable
 from pricedesk.functions.text import SPACE, squeeze
 
 # The two shapes in which publishers print dates, the form of a date key, and how much of a text
@@ -31,6 +31,7 @@ def parse_date_key(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), F.try_to_date(text, KEY_FORMAT))
 
 
+@reusable
 def find_date(text: Column) -> Column:
     """The first '5 Jan 2024' in the text if that is a real date, else the first '2024-01-05', else null."""
     return F.coalesce(_first_day_month_year(text), _first_iso_date(text))
@@ -45,6 +46,7 @@ def date_shape(text: Column) -> Column:
     )
 
 
+@reusable
 def normalize_date(text: Column) -> Column:
     """The text's date as yyyyMMdd or, without one, its first characters as a hint for the reader."""
     return date_key_or_raw(find_date(text), text)

@@ -30,6 +30,7 @@ _WINDOWS_1252 = _sql_string("".join(unescape(f"&#{code};") for code in range(128
 _DECODE_PIECE = f"""
 piece -> CASE
     WHEN NOT startswith(piece, '&') THEN piece
+    WHEN piece IN ('&', '&amp;') THEN '&'
     WHEN startswith(piece, '&#') THEN transform(
         array(try_cast(coalesce(
             conv(regexp_extract(piece, '[xX]0*([0-9a-fA-F]{{1,6}});?$'), 16, 10), regexp_extract(piece, '#([0-9]+)')

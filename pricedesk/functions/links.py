@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricedesk.functions.columns import reusable
 from pricedesk.functions.markup import page_links, with_hrefs
 from pricedesk.functions.text import SPACE, contains_any_case
 from pricedesk.rules import Rules
@@ -65,18 +66,20 @@ def first_link(links: Column) -> Column:
     return F.get(links, 0)
 
 
+@reusable
 def first_titled_href(links: Column, title: str) -> Column:
     """The href of the first of ``page_links`` with the title. A match without href is not skipped."""
     return first_link(with_hrefs(cap_candidates(filter_by_title(links, title), 1))).href
 
 
-def rank_issues(html: Column, rules: Rules) -> Column:
-    """The weekly issues on a search page as (pos, href, issue, is_reissue), best first.
+@reusable
+def rank_issues(links: Column, rules: Rules) -> Column:
+    """The weekly issues among the ``page_links`` of a search page as (pos, href, issue, is_reissue), best first.
 
     Only the top search hits compete, and unusable links among them use up their places. The highest
     issue wins, then a reissue, then the earlier link.
     """
-    hits = cap_candidates(filter_by_title(page_links(html), rules.weekly_title), rules.weekly_candidates)
+    hits = cap_candidates(filter_by_title(links, rules.weekly_title), rules.weekly_candidates)
     sortable = F.transform(
         filter_usable_links(with_hrefs(hits)),
         lambda link: F.struct(
@@ -90,6 +93,7 @@ def rank_issues(html: Column, rules: Rules) -> Column:
     return F.sort_array(sortable, asc=False)
 
 
+@reusable
 def attachment_links(html: Column, rules: Rules) -> Column:
     """The links of a report page that lead to a workbook."""
     return filter_attachments(with_hrefs(page_links(html)), rules.attachment_extension)

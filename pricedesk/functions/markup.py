@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricedesk.functions.columns import let
+from pricedesk.functions.columns import let, reusable
 from pricedesk.functions.entities import decode_references
 from pricedesk.functions.text import squeeze, strip
 
@@ -21,17 +21,17 @@ _COMMENT = r"!--(?:-?>|(?:[^-]+|-(?!->))*+(?:-->)?)"
 _CODE = "|".join(
     rf"(?i:{name}){_NAME_END}{_TAG_REST}(?:[^<]+|<(?!/(?i:{name}){_NAME_END}))*+" for name in ("script", "style")
 )
-_AFTER_BRACKET = rf"(?:{_COMMENT}|{_CODE}|/?[A-Za-z]{_TAG_REST}|[!?][^>]*>?)"
+# What can follow '<'. The first two choices are only a short cut for the commonest tags.
+_AFTER_BRACKET = rf"/[a-z]\w*>|[a-rt-z]\w*>|{_COMMENT}|{_CODE}|/?[A-Za-z]{_TAG_REST}|[!?][^>]*>?"
 
-_MARKUP = f"<{_AFTER_BRACKET}"
-_TEXT = r"[^<]+|<(?![!?]|/?[A-Za-z])"
-_TEXT_NODE = rf"(?:{_MARKUP}|\s+)*+((?:{_TEXT})*+)"
+_MARKUP = f"<(?:{_AFTER_BRACKET})"
+_TEXT_NODE = rf"(?:{_MARKUP}\s*)*+([^<]*(?:<(?![!?]|/?[A-Za-z])[^<]*)*+)"
 
 # Skip everything up to the next link, then capture its opening tag and its content.
 _LINK_NAME = f"[aA]{_NAME_END}"
 _LINK = (
-    rf"\G(?:[^<]+|<(?!{_LINK_NAME}){_AFTER_BRACKET}?)*+"
-    rf"(<[aA](?>{_TAG_REST})(?<=>)(?:[^<]+|<(?!/?{_LINK_NAME}){_AFTER_BRACKET}?)*+)"
+    rf"\G(?>[^<]*)(?:<(?!{_LINK_NAME})(?:{_AFTER_BRACKET}|)[^<]*)*+"
+    rf"(<[aA](?>{_TAG_REST})(?<=>)[^<]*(?:<(?!/?{_LINK_NAME})(?:{_AFTER_BRACKET}|)[^<]*)*+)"
 )
 
 # Skip the other attributes of an opening tag, then capture the value in whichever quotes it stands.
@@ -42,6 +42,7 @@ _HREF = (
 )
 
 
+@reusable
 def page_text(html: Column) -> Column:
     """The page's text nodes, decoded and stripped, one per line. Comments, scripts and styles give none."""
     nodes = F.transform(F.regexp_extract_all(html, F.lit(_TEXT_NODE), 1), lambda node: strip(decode_references(node)))
@@ -64,6 +65,7 @@ def link_text(element: Column) -> Column:
     return squeeze(let(F.regexp_replace(element, _MARKUP, ""), decode_references))
 
 
+@reusable
 def page_links(html: Column) -> Column:
     """The page's links as an array of (pos, text, element). Narrow it down, then call ``with_hrefs``."""
     return F.transform(

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricedesk.functions.columns import let
+from pricedesk.functions.columns import let, reusable
 from pricedesk.functions.numbers import dollars_to_cents, parse_number
 from pricedesk.functions.text import SPACE, between_markers, section_from
 from pricedesk.rules import Rules
@@ -30,6 +30,7 @@ def quote_fields(line: Column) -> list[Column]:
     ]
 
 
+@reusable
 def block_quotes(text: Column, rules: Rules) -> Column:
     """The (label, low, high) of each quote line in the product's per-gallon block, in page order.
 
@@ -41,12 +42,14 @@ def block_quotes(text: Column, rules: Rules) -> Column:
     return F.transform(lines, lambda line: F.struct(*quote_fields(line)))
 
 
+@reusable
 def first_price_match(text: Column, rules: Rules) -> Column:
     """The contract price in a notice as (phrase, amount, cents), null if no phrase introduces one.
 
     A better phrase wins wherever it stands; ``phrase`` is its first word.
     """
-    return F.coalesce(*(_price_after(text, phrase, rules.price_unit) for phrase in rules.price_phrases))
+    matches = (_price_after(text, phrase, rules.price_unit) for phrase in rules.price_phrases)
+    return F.when(text.contains("$"), F.coalesce(*matches))
 
 
 def _price_after(text: Column, phrase: str, unit: str) -> Column:

@@ -64,7 +64,7 @@ def _mentions(pages: DataFrame, cutoff: date, rules: Rules) -> DataFrame:
         with_text(of_role(pages, REPORT)),
         "feed_id",
         (F.col("run_date") >= cutoff).alias("held_out"),
-        F.when(text.contains("$"), first_price_match(text, rules).cents).alias("phrase_cents"),
+        first_price_match(text, rules).cents.alias("phrase_cents"),
         F.when(text.contains("$"), _amounts_in_context(text)).alias("amounts"),
     )
     hidden = F.lit(" ".join((*rules.price_phrases, rules.price_unit)).lower().split())

@@ -32,7 +32,7 @@ def resolve_redirects(checks: DataFrame) -> DataFrame:
 
 def edition_chains(pages: DataFrame, feeds: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For every captured edition, the oldest one that its back links reach and the address missing before that."""
-    back_links = F.filter(page_links(F.col("html")), lambda link: equals_any_case(link.text, rules.previous_edition_text))
+    back_links = F.filter(page_links("html"), lambda link: equals_any_case(link.text, rules.previous_edition_text))
     href = first_link(filter_usable_links(with_hrefs(back_links))).href
     captured = filter_ok_status(of_role(pages, REPORT)).dropna(subset="html")
     newest = latest(captured.select("url", "feed_id", *CAPTURE_ORDER, href.alias("href")), ["url"], CAPTURE_ORDER)

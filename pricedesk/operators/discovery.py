@@ -48,8 +48,11 @@ def discover_reports(
 
 def due_links(links: DataFrame, rules: Rules) -> DataFrame:
     """Keep the cadences that are due on each run's day, and add the calendar ``period`` they speak of."""
-    day = F.col("run_date")
-    periods = {DAILY: day, WEEKLY: weekly_reference_date(day, rules), MONTHLY: monthly_reference_date(day, rules)}
+    periods = {
+        DAILY: F.col("run_date"),
+        WEEKLY: weekly_reference_date("run_date", rules),
+        MONTHLY: monthly_reference_date("run_date", rules),
+    }
     return links.withColumn("period", by_cadence(periods)).filter(F.col("period").isNotNull())
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # What "later" means in each log. The id settles equal times.
@@ -18,10 +18,11 @@ CHECK_ORDER = ("seen_at", "check_id")
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` for each key. Rows that tie must be copies.
 
-    Each task reduces its own rows before the shuffle, so a key with very many rows costs no more than others.
+    Spark turns the rank filter into a limit that every task applies before the shuffle. The window thus
+    sees at most one row per key from each task, however many rows the key has.
     """
-    rank = F.struct(*order)
-    return rows.groupBy(*keys).agg(*(F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys))
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.select("*", F.row_number().over(newest_first).alias("recency")).filter("recency = 1").drop("recency")
 
 
 def latest_runs(runs: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ _ISSUES_PER_STRETCH_BITS = 16
 
 def missing_issues(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ranges of weekly issue numbers that a feed's search pages never showed."""
-    titles = links.filter_by_title(page_links(F.col("html")), rules.weekly_title).text
+    titles = links.filter_by_title(page_links("html"), rules.weekly_title).text
     issues = F.transform(F.filter(titles, lambda title: ~links.is_reissue(title)), links.issue_number)
     seen = of_role(pages, SEARCH).select("feed_id", F.explode(issues).alias("issue")).filter("issue > 0").distinct()
     issue, before = F.col("issue"), F.col("previous.issue")
@@ -52,7 +52,7 @@ def missing_issues(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def listing_order_audit(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many days each listing's first daily link lags behind its newest one."""
     dated = F.transform(
-        links.filter_by_title(page_links(F.col("html")), rules.daily_title),
+        links.filter_by_title(page_links("html"), rules.daily_title),
         lambda link: F.struct(find_date(link.text).alias("date"), (-link.pos).alias("earliness")),
     )
     listings = of_role(pages, LISTING).withColumn("dated", dated)

@@ -41,7 +41,7 @@ def per_capture(pages: DataFrame, *columns: Column | str) -> DataFrame:
 
 def with_text(pages: DataFrame) -> DataFrame:
     """Add each page's ``text``."""
-    return pages.withColumn("text", markup.page_text(F.col("html")))
+    return pages.withColumn("text", markup.page_text("html"))
 
 
 def with_site_root(rows: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def extract_anchors(pages: DataFrame) -> DataFrame:
 
 def text_and_links(pages: DataFrame, key: str) -> DataFrame:
     """For any archive with a unique ``key``, a url and html: its text, link count and first usable link."""
-    linked = with_text(pages).withColumn("links", markup.with_hrefs(markup.page_links(F.col("html"))))
+    linked = with_text(pages).withColumn("links", markup.with_hrefs(markup.page_links("html")))
     first = links.first_link(links.filter_usable_links(F.col("links")))
     return linked.select(
         key,
@@ -96,20 +96,20 @@ def number_tenors(reports: DataFrame) -> DataFrame:
 
 def parse_range_lines(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every low-to-high line of the product's block in every report capture."""
-    block = quotes.block_quotes(F.col("text"), rules)
+    block = quotes.block_quotes("text", rules)
     return number_tenors(per_capture(with_text(of_role(pages, REPORT)), block.alias("quotes")))
 
 
 def contract_prices(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The contract price of every report capture that names one."""
-    match = quotes.first_price_match(F.col("text"), rules)
+    match = quotes.first_price_match("text", rules)
     notices = per_capture(with_text(of_role(pages, REPORT)), match.alias("match"))
     return notices.filter(F.col("match").isNotNull()).select("capture_id", "match.*")
 
 
 def latest_issue(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The weekly issues on every search capture, with their ``place`` from 1 for the one to read."""
-    ranked = per_capture(of_role(pages, SEARCH), links.rank_issues(F.col("html"), rules).alias("issues"))
+    ranked = per_capture(of_role(pages, SEARCH), links.rank_issues(markup.page_links("html"), rules).alias("issues"))
     return ranked.select("capture_id", F.posexplode("issues").alias("index", "link")).select(
         "capture_id", "link.pos", "link.href", "link.issue", "link.is_reissue", (F.col("index") + 1).alias("place")
     )
@@ -117,7 +117,7 @@ def latest_issue(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def first_attachment(pages: DataFrame, feeds: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The first workbook link of every report capture that has one, and how many it has."""
-    found = links.attachment_links(F.col("html"), rules).alias("links")
+    found = links.attachment_links("html", rules).alias("links")
     reports = per_capture(of_role(pages, REPORT), "run_id", "feed_id", "fetched_at", found)
     first = links.first_link(F.col("links"))
     return with_site_root(reports.filter(F.array_size("links") > 0), feeds).select(

@@ -18,7 +18,7 @@ from pricedesk.functions.markup import page_links
 from pricedesk.functions.numbers import midpoint
 from pricedesk.operators.latest import CAPTURE_ORDER, DOWNLOAD_ORDER
 from pricedesk.operators.pages import LISTING, REPORT, SEARCH, filter_ok_status, of_role, with_text
-from pricedesk.operators.sheets import last_observation
+from pricedesk.operators.sheets import last_observation, telling_cells
 from pricedesk.rules import Rules
 from pricedesk.sources.archive import Archive
 from pricedesk.sources.xlsx import scan_cells
@@ -46,47 +46,45 @@ def read_everything(archive: Archive, rules: Rules) -> Readings:
 
 def read_index_pages(pages: DataFrame, rules: Rules) -> DataFrame:
     """The href that each listing or search capture offers for the daily, monthly or weekly report."""
-    role, html = F.col("role"), F.col("html")
-    listed = of_role(pages, LISTING, SEARCH).withColumn("links", F.when(role == LISTING, page_links(html)))
-    return listed.select(
+    listed, found = F.col("role") == LISTING, F.col("role") == SEARCH
+    index = of_role(pages, LISTING, SEARCH).withColumn("links", page_links("html"))
+    return index.select(
         "run_id",
         "role",
         *CAPTURE_ORDER,
-        links.first_titled_href(F.col("links"), rules.daily_title).alias("daily_href"),
-        links.first_titled_href(F.col("links"), rules.monthly_title).alias("monthly_href"),
-        F.when(role == SEARCH, links.first_link(links.rank_issues(html, rules)).href).alias("weekly_href"),
+        F.when(listed, links.first_titled_href("links", rules.daily_title)).alias("daily_href"),
+        F.when(listed, links.first_titled_href("links", rules.monthly_title)).alias("monthly_href"),
+        F.when(found, links.first_link(links.rank_issues("links", rules)).href).alias("weekly_href"),
     )
 
 
 def read_report_pages(pages: DataFrame, rules: Rules) -> DataFrame:
     """Each report capture read in all three ways, since its address does not say which kind it is."""
-    text = F.col("text")
     return with_daily_means(with_text(of_role(pages, REPORT)), rules).select(
         "run_id",
         "url",
         *CAPTURE_ORDER,
         F.col("feed_id").alias("capture_feed_id"),
-        normalize_date(text).alias("date_text"),
+        normalize_date("text").alias("date_text"),
         "means",
         "malformed",
-        quotes.first_price_match(text, rules).cents.alias("cents"),
-        links.first_link(links.attachment_links(F.col("html"), rules)).href.alias("attachment_href"),
+        quotes.first_price_match("text", rules).cents.alias("cents"),
+        links.first_link(links.attachment_links("html", rules)).href.alias("attachment_href"),
     )
 
 
 def with_daily_means(reports: DataFrame, rules: Rules) -> DataFrame:
     """From ``text``, add the ``means`` of the first quote lines and whether any quote line is ``malformed``."""
-    every_mean = F.transform(quotes.block_quotes(F.col("text"), rules), lambda quote: midpoint(quote.low, quote.high))
+    every_mean = F.transform(quotes.block_quotes("text", rules), lambda quote: midpoint(quote.low, quote.high))
     return reports.withColumn("means", every_mean).withColumns(
         {"malformed": F.exists("means", lambda mean: mean.isNull()), "means": F.slice("means", 1, DAILY_TENORS)}
     )
 
 
 def read_workbooks(workbooks: DataFrame, rules: Rules) -> DataFrame:
-    """Each download's last spot midpoint and its date; null for a failed, unreadable or unusable one."""
+    """Each download's last ``spot`` midpoint and its date; null for a failed, unreadable or unusable one."""
     cells = scan_cells(filter_ok_status(workbooks).select("download_id", "content"))
-    needed = cells.filter((F.col("row_idx") < rules.header_rows) | (F.col("row_idx") == F.col("n_rows") - 1))
-    observed = last_observation(needed, ["download_id"], rules).select(
+    observed = last_observation(telling_cells(cells, rules), ["download_id"], rules).select(
         "download_id", F.col("value").alias("spot"), F.col("actual_date").alias("spot_date")
     )
     downloads = workbooks.select("run_id", "url", *DOWNLOAD_ORDER).dropDuplicates(["download_id"])

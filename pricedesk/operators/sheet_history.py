@@ -120,7 +120,7 @@ def weekly_spot_history(workbooks: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     cells = materialize(download_cells(workbooks, "feed_id", "fetched_at").drop("n_rows", "n_cols"))
     rows = select_price_columns(cells, locate_price_column(cells, keys, rules), keys).withColumns(
         {
-            "price_date": find_date(F.col("label")),
+            "price_date": find_date("label"),
             "low": cell_number(F.col("low_text")),
             "high": cell_number(F.col("high_text")),
         }

@@ -31,6 +31,13 @@ def filled_cells(cells: DataFrame) -> DataFrame:
     return cells.filter(F.col("text") != "")
 
 
+def telling_cells(cells: DataFrame, rules: Rules) -> DataFrame:
+    """Of cells that carry their sheet's n_rows and n_cols, the few that decide its last observation."""
+    row, column, text = F.col("row_idx"), F.col("col_idx"), F.col("text")
+    may_head = (row < rules.header_rows) & ((column == 0) | text.contains(rules.product) | text.contains(rules.price_kind))
+    return cells.filter(may_head | (row == F.col("n_rows") - 1) | (column == F.col("n_cols") - 1))
+
+
 def locate_price_column(cells: DataFrame, keys: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The size, header rows and price column of every sheet that has a filled cell.
 
@@ -50,7 +57,7 @@ def last_observation(cells: DataFrame, keys: Sequence[str], rules: Rules = DEFAU
             (F.col("n_rows") - 1).alias("row_idx"),
             cell_number(F.col("last_low")).alias("low"),
             cell_number(F.col("last_high")).alias("high"),
-            normalize_date(F.col("last_label")).alias("actual_date"),
+            normalize_date("last_label").alias("actual_date"),
         )
         .withColumn("value", midpoint(F.col("low"), F.col("high")))
     )

@@ -17,6 +17,9 @@ SETTINGS = {
     # Pages compress well and are costly to parse, so even a small split is worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Jobs that run the same plan for every month or batch should compile it once, and not print it at length.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.maxPlanStringLength": "100000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,11 +13,11 @@ import sys
 import zipfile
 from collections.abc import Iterator
 from datetime import date, timedelta
+from decimal import Decimal
 from functools import lru_cache, partial
 from typing import NamedTuple
 from xml.etree.ElementTree import Element, fromstring
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -229,7 +229,8 @@ def _unescape(text: str) -> str:
 
 
 def _number_text(number: float) -> str:
-    return np.format_float_positional(number or 0.0, trim="-")
+    shortest = repr(number or 0.0)
+    return format(Decimal(shortest), "f") if "e" in shortest else shortest.removesuffix(".0")
 
 
 def _date_text(serial: float, from_1904: bool) -> str:

@@ -91,7 +91,7 @@ class DailyQuotes(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reports = with_daily_means(with_text(filter_ok_status(of_role(batch, REPORT))), self.rules)
         is_sound = (F.array_size("means") > 0) & ~F.col("malformed")
-        date = F.when(is_sound, find_date(F.col("text"))).alias("report_date")
+        date = F.when(is_sound, find_date("text")).alias("report_date")
         dated = per_capture(reports, "feed_id", "fetched_at", "means", date).dropna(subset="report_date")
         means = (F.get("means", tenor).alias(f"m{tenor}") for tenor in range(DAILY_TENORS))
         quotes = materialize(dated.select(*self._KEY, *CAPTURE_ORDER, *means))
@@ -119,7 +119,7 @@ class ReportCatalog(CaptureTally):
 
     def extract(self, pages: DataFrame) -> DataFrame:
         offers = F.filter(
-            F.transform(page_links(F.col("html")), self._offer),
+            F.transform(page_links("html"), self._offer),
             lambda offer: offer.cadence.isNotNull() & (offer.href != ""),
         )
         return of_role(pages, LISTING, SEARCH).select("capture_id", "fetched_at", "feed_id", offers.alias("offers"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricedesk import DEFAULT_RULES, Rules
-from pricedesk.functions import calendars, dates, links, numbers, quotes
+from pricedesk.functions import calendars, dates, links, markup, numbers, quotes
 from pricedesk.operators.report_health import phrases_before_amounts
 from tests import brute_force
 from tests.builders import WEEKLY_TITLE, evaluate, link, page
@@ -121,7 +121,7 @@ def test_rank_issues(spark):
     }
     html = page(link("/other", "Outlook Issue 999"), *(link(href, f"{WEEKLY_TITLE} {text}") for text, href in hits.items()))
     best_first = ["/100a", "/100b", "/100", "/99", "/900", "/1", "/all", "/huge"]
-    check(spark, lambda source: links.rank_issues(source, DEFAULT_RULES).href, {html: best_first})
+    check(spark, lambda source: links.rank_issues(markup.page_links(source), DEFAULT_RULES).href, {html: best_first})
 
 
 def test_absolute_url(spark):

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,11 +61,6 @@ def month_number(label: Column) -> Column:
     return F.when(position > 0, (position - 1) % 12 + 1)
 
 
-def is_one_of(day: Column, days: Iterable[datetime.date]) -> Column:
-    """Whether a date is among the given ones."""
-    return day.isin(sorted(days))
-
-
 def seconds(count: int) -> Column:
     """An interval to add to a timestamp."""
     return F.make_dt_interval(secs=F.lit(count))

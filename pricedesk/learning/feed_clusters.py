@@ -22,8 +22,8 @@ def monthly_moves(prices: DataFrame) -> DataFrame:
 
 def cluster_feeds(prices: DataFrame, n_clusters: int = 4, min_moves: int = 6, seed: int = 1) -> DataFrame:
     """A k-means ``cluster`` for every feed with enough monthly moves. A month without a move counts as flat."""
-    moves = F.map_from_entries(F.collect_list(F.struct("month", "move")))
-    feeds = monthly_moves(prices).groupBy("feed_id").agg(F.count("*").cast("int").alias("n_moves"), moves.alias("moves"))
+    moves = F.map_from_entries(F.collect_list(F.struct("month", "move"))).alias("moves")
+    feeds = monthly_moves(prices).groupBy("feed_id").agg(F.count("*").cast("int").alias("n_moves"), moves)
     profiles = materialize(feeds.filter(F.col("n_moves") >= min_moves))
     months = profiles.select(F.explode(F.map_keys("moves")).alias("month")).agg(F.collect_set("month")).first()[0]
     if not months:

@@ -17,7 +17,9 @@ from pricedesk.workspace import materialize
 FALLBACK_KIND = "other"
 
 
-def classify_report_pages(pages: DataFrame, labels: DataFrame, cutoff: date, model_path: str | None = None) -> DataFrame:
+def classify_report_pages(
+    pages: DataFrame, labels: DataFrame, cutoff: date, model_path: str | None = None
+) -> DataFrame:
     """The ``predicted`` kind of every report capture with content, beside its hand ``label`` if that is undisputed."""
     agreed = labels.groupBy("capture_id").agg(F.when(F.min("kind") == F.max("kind"), F.min("kind")).alias("kind"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|\$"), 0))

@@ -73,7 +73,8 @@ def _column_words(cells: DataFrame) -> DataFrame:
     """The words of each column. They are hashed before they are gathered, which bounds a column's list."""
     words = F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}{2,}"), 0)).alias("word")
     bucket = F.pmod(F.xxhash64(F.lower("word")), F.lit(TOKEN_BUCKETS)).cast("string")
-    return cells.filter("col_idx > 0").select(*_COLUMN, words).groupBy(*_COLUMN).agg(F.collect_set(bucket).alias("words"))
+    mentions = cells.filter("col_idx > 0").select(*_COLUMN, words)
+    return mentions.groupBy(*_COLUMN).agg(F.collect_set(bucket).alias("words"))
 
 
 def _column_figures(ranges: DataFrame) -> DataFrame:

@@ -30,15 +30,27 @@ def resolve_redirects(checks: DataFrame) -> DataFrame:
     )
 
 
+def repair_source_links(sources: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Add to each source link its ``current_url`` by ``resolve_redirects``, null in a loop, and its ``state``."""
+    state = (
+        F.when(F.col("looped").isNull(), "unchecked")
+        .when(F.col("looped"), "looped")
+        .when(F.col("hops") > 0, "moved")
+        .otherwise("unchanged")
+    )
+    current = F.when(F.col("looped").isNull(), F.col("url")).otherwise(F.col("final_url"))
+    linked = sources.dropna(subset="url").join(resolved, "url", "left")
+    return linked.select(*sources.columns, current.alias("current_url"), state.alias("state"))
+
+
 def edition_chains(pages: DataFrame, feeds: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For every captured edition, the oldest one that its back links reach and the address missing before that."""
     back_links = F.filter(page_links("html"), lambda link: equals_any_case(link.text, rules.previous_edition_text))
     href = first_link(filter_usable_links(with_hrefs(back_links))).href
     captured = filter_ok_status(of_role(pages, REPORT)).dropna(subset="html")
     newest = latest(captured.select("url", "feed_id", *CAPTURE_ORDER, href.alias("href")), ["url"], CAPTURE_ORDER)
-    editions = materialize(
-        with_site_root(newest, feeds).select("url", absolute_url(F.col("href"), F.col("site_root")).alias("predecessor"))
-    )
+    predecessor = absolute_url(F.col("href"), F.col("site_root")).alias("predecessor")
+    editions = materialize(with_site_root(newest, feeds).select("url", predecessor))
 
     known = editions.select(F.col("url").alias("predecessor"), F.col("url").alias("next"))
     steps = editions.join(known, "predecessor", "left").select(F.col("url").alias("node"), "next")

@@ -80,7 +80,8 @@ def follow_links(links: DataFrame, reports: DataFrame) -> DataFrame:
 
 def fetch_outcomes(sources: DataFrame, pages: DataFrame) -> DataFrame:
     """How often each source link was fetched and how the last attempt went."""
-    fetches = per_capture(of_role(pages, REPORT), "run_id", "url", "fetched_at", "status", fetch_failed().alias("failed"))
+    reports = of_role(pages, REPORT).withColumn("failed", fetch_failed())
+    fetches = per_capture(reports, "run_id", "url", "fetched_at", "status", "failed")
     attempts = fetches.groupBy("run_id", "url").agg(
         F.count("*").cast("int").alias("attempts"), F.max(F.struct(*CAPTURE_ORDER, "status", "failed")).alias("last")
     )

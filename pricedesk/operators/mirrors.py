@@ -13,7 +13,7 @@ no link:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedesk.operators.book import valid_prices
@@ -30,7 +30,7 @@ def mirrored_feed_groups(history: DataFrame, min_days: int = 20) -> DataFrame:
     meetings = signatures.select(F.col("feed_id").alias("node"), F.explode(rarest).alias("curve"))
 
     members = signatures.select(F.col("feed_id").alias("node"), F.col("feed_id").alias("group"))
-    with_least = with_group_census(meetings, ["curve"], "node").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    with_least = with_group_census(meetings, ["curve"], "node").selectExpr("node as a", "least as b")
     members = merge_groups(members, _verified(with_least, signatures, min_days))
     members = merge_groups(members, _verified(_still_apart(meetings.join(members, "node")), signatures, min_days))
 

@@ -76,7 +76,8 @@ def silent_page_edits(pages: DataFrame) -> DataFrame:
     hashes = F.when(F.col("text") != "", F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)))
     reports = with_text(filter_ok_status(of_role(pages, REPORT)))
     versions = per_capture(reports, "url", "fetched_at", hashes.alias("lines")).dropna(subset="lines")
-    linked = with_previous(versions, ["url"], CAPTURE_ORDER, time_slot(F.col("fetched_at"), 3600), ["capture_id", "lines"])
+    hour = time_slot(F.col("fetched_at"), 3600)
+    linked = with_previous(versions, ["url"], CAPTURE_ORDER, hour, ["capture_id", "lines"])
     new, old = F.col("lines"), F.col("previous.lines")
     return linked.filter(new != old).select(
         "capture_id",

@@ -59,24 +59,29 @@ def gather_reports(stacked: DataFrame, markers: DataFrame) -> DataFrame:
 
 def render_html_table(reports: DataFrame) -> DataFrame:
     """The summary of each of ``gather_reports`` as the HTML table for its notification mail."""
+    n_rows = F.array_size("lines").alias("n_rows")
+    return reports.select("run_id", "feed_id", "run_date", n_rows, html_table().alias("html"))
+
+
+def html_table() -> Column:
+    """The HTML table for a row of ``gather_reports``."""
 
     def body_row(line: Column) -> Column:
         price = fill_missing(F.regexp_replace(fixed_decimal(line.value, 6), r"0{1,5}\z", ""))
         cells = _html_cells("td", [line.marker, line.quote_no, price, line.reference_date, line.actual_date])
         return F.concat(F.lit("<tr>"), cells, F.lit("</tr>"))
 
-    html = F.concat(
+    return F.concat(
         F.lit(f"{TABLE_TAG}<thead>{HEADER_ROW_TAG}"),
         _html_cells("th", _summary_headings()),
         F.lit("</tr></thead><tbody>"),
         F.array_join(F.transform("lines", body_row), ""),
         F.lit("</tbody></table>"),
     )
-    return reports.select("run_id", "feed_id", "run_date", F.array_size("lines").alias("n_rows"), html.alias("html"))
 
 
-def workbook_cells(reports: DataFrame) -> DataFrame:
-    """Each of ``gather_reports`` as the array of ``cells`` that ``pack_workbooks`` takes."""
+def workbook_cells() -> Column:
+    """The cells of both sheets for a row of ``gather_reports``, as ``pack_workbooks`` takes them."""
 
     def summary_row(line: Column) -> Column:
         price = _cell("price", F.lit(MISSING), finite_or_null(line.value))
@@ -86,11 +91,10 @@ def workbook_cells(reports: DataFrame) -> DataFrame:
     def source_row(source: Column) -> Column:
         return F.array(_cell("text", source.category), _cell("link", source.url))
 
-    cells = F.concat(
+    return F.concat(
         _sheet(0, SUMMARY_SHEET, _summary_headings(), F.transform("lines", summary_row)),
         _sheet(1, SOURCE_SHEET, list(map(F.lit, SOURCE_HEADINGS)), F.transform("sources", source_row)),
     )
-    return reports.select("run_id", "feed_id", "run_date", cells.alias("cells"))
 
 
 def _summary_headings() -> list[Column]:
@@ -126,4 +130,5 @@ def _sheet(tab: int, name: str, headings: list[Column], body: Column) -> Column:
         )
 
     rows = F.array_prepend(body, F.array(*(_cell("header", heading) for heading in headings)))
-    return F.flatten(F.transform(rows, lambda row, down: F.transform(row, lambda cell, along: placed(cell, down, along))))
+    grid = F.transform(rows, lambda row, down: F.transform(row, lambda cell, along: placed(cell, down, along)))
+    return F.flatten(grid)

@@ -17,7 +17,7 @@ from pricedesk.functions.dates import normalize_date
 from pricedesk.functions.markup import page_links
 from pricedesk.functions.numbers import midpoint
 from pricedesk.operators.latest import CAPTURE_ORDER, DOWNLOAD_ORDER
-from pricedesk.operators.pages import LISTING, REPORT, SEARCH, filter_ok_status, of_role, with_text
+from pricedesk.operators.pages import LISTING, REPORT, SEARCH, fetch_failed, filter_ok_status, of_role, with_text
 from pricedesk.operators.sheets import last_observation, telling_cells
 from pricedesk.rules import Rules
 from pricedesk.sources.archive import Archive
@@ -65,6 +65,7 @@ def read_report_pages(pages: DataFrame, rules: Rules) -> DataFrame:
         "url",
         *CAPTURE_ORDER,
         F.col("feed_id").alias("capture_feed_id"),
+        fetch_failed().alias("fetch_failed"),
         normalize_date("text").alias("date_text"),
         "means",
         "malformed",
@@ -82,10 +83,9 @@ def with_daily_means(reports: DataFrame, rules: Rules) -> DataFrame:
 
 
 def read_workbooks(workbooks: DataFrame, rules: Rules) -> DataFrame:
-    """Each download's last ``spot`` midpoint and its date; null for a failed, unreadable or unusable one."""
+    """Each download's last ``spot`` midpoint with its date and row; null for a failed, unreadable or unusable one."""
     cells = scan_cells(filter_ok_status(workbooks).select("download_id", "content"))
-    observed = last_observation(telling_cells(cells, rules), ["download_id"], rules).select(
-        "download_id", F.col("value").alias("spot"), F.col("actual_date").alias("spot_date")
-    )
-    downloads = workbooks.select("run_id", "url", *DOWNLOAD_ORDER).dropDuplicates(["download_id"])
-    return downloads.join(observed, "download_id", "left")
+    observed = last_observation(telling_cells(cells, rules), ["download_id"], rules)
+    spots = observed.selectExpr("download_id", "value as spot", "actual_date as spot_date", "row_idx as spot_row")
+    downloads = workbooks.select("run_id", "url", *DOWNLOAD_ORDER, F.col("status").alias("download_status"))
+    return downloads.dropDuplicates(["download_id"]).join(spots, "download_id", "left")

@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricedesk.functions.calendars import business_days, is_business_day, last_friday, month_index, month_start, week_start
+from pricedesk.functions.calendars import (
+    business_days,
+    is_business_day,
+    last_friday,
+    month_index,
+    month_start,
+    week_start,
+)
 from pricedesk.functions.columns import is_true
 from pricedesk.functions.dates import parse_date_key
 from pricedesk.functions.numbers import array_median, is_valid_price

@@ -79,7 +79,7 @@ def dated_ranges(cells: DataFrame) -> DataFrame:
 
 
 def sheet_restatements(series: DataFrame) -> DataFrame:
-    """From ``sheet_price_series``, the weeks whose low or high differs from the feed's previous sheet with that week."""
+    """From ``sheet_price_series``, the weeks whose range differs from the feed's previous sheet with that week."""
     week = ["feed_id", "product", "kind", "price_date"]
     observed = latest(series.drop("mean"), [*week, *SHEET_ORDER], ["row_idx"]).drop("row_idx")
     linked = with_previous(observed, week, SHEET_ORDER, F.col("run_date"), ["sheet_id", "low", "high"])

@@ -34,7 +34,8 @@ def filled_cells(cells: DataFrame) -> DataFrame:
 def telling_cells(cells: DataFrame, rules: Rules) -> DataFrame:
     """Of cells that carry their sheet's n_rows and n_cols, the few that decide its last observation."""
     row, column, text = F.col("row_idx"), F.col("col_idx"), F.col("text")
-    may_head = (row < rules.header_rows) & ((column == 0) | text.contains(rules.product) | text.contains(rules.price_kind))
+    names_series = text.contains(rules.product) | text.contains(rules.price_kind)
+    may_head = (row < rules.header_rows) & ((column == 0) | names_series)
     return cells.filter(may_head | (row == F.col("n_rows") - 1) | (column == F.col("n_cols") - 1))
 
 
@@ -142,7 +143,8 @@ def select_price_columns(cells: DataFrame, layouts: DataFrame, keys: Sequence[st
     A long sheet's layout is repeated for each block of its rows, so its cells are joined in many tasks.
     """
     blocks = F.least(F.ceil(F.col("n_rows") / _ROWS_PER_LANE), F.lit(LANES))
-    lanes = layouts.filter("usable").select(*keys, "price_col", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("lane"))
+    lane = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("lane")
+    lanes = layouts.filter("usable").select(*keys, "price_col", lane)
     placed = filled_cells(cells).withColumn("lane", F.floor(F.col("row_idx") / _ROWS_PER_LANE) % LANES)
     return placed.join(lanes, [*keys, "lane"]).groupBy(*keys, "lane", "row_idx").agg(*_price_cells()).drop("lane")
 

@@ -71,20 +71,25 @@ def cadence_links(runs: DataFrame, feeds: DataFrame, pages: DataFrame, cadence:
     return due_links(discover_reports(runs, feeds, read_index_pages(pages, rules), [cadence]), rules)
 
 
-def stack_cadences(runs: DataFrame, feeds: DataFrame, readings: Readings, rules: Rules) -> DataFrame:
-    """One row per run and due cadence, with its source ``url`` and its ``lines`` in order of tenor."""
+def trace_reports(runs: DataFrame, feeds: DataFrame, readings: Readings, rules: Rules) -> DataFrame:
+    """One row per run and due cadence: its link, what was read behind it, and the ``lines`` that result."""
     due = due_links(discover_reports(runs, feeds, readings.index), rules)
     opened = _follow_attachments(follow_links(due, readings.reports), feeds, readings.sheets)
     lines = by_cadence({DAILY: _daily_lines(), WEEKLY: _weekly_lines(), MONTHLY: _monthly_lines()})
-    return opened.select(*RUN_COLUMNS, "cadence", "url", lines.alias("lines"))
+    return opened.withColumn("lines", lines)
+
+
+def stack_cadences(runs: DataFrame, feeds: DataFrame, readings: Readings, rules: Rules) -> DataFrame:
+    """One row per run and due cadence, with its source ``url`` and its ``lines`` in order of tenor."""
+    return trace_reports(runs, feeds, readings, rules).select(*RUN_COLUMNS, "cadence", "url", "lines")
 
 
 def attach_markers(stacked: DataFrame, markers: DataFrame, how: str = "inner") -> DataFrame:
-    """One row per run and due marker. A marker whose tenor the cadence does not quote is missing."""
+    """Replace ``lines`` by one row per due marker. A marker whose tenor the cadence does not quote is missing."""
     return (
         stacked.join(markers, "cadence", how)
         .withColumn("line", F.get("lines", "tenor"))
-        .select(*RUN_COLUMNS, "ordinal", "marker", "quote_no", "cadence", "url", "line.*")
+        .select(*stacked.drop("lines").columns, "ordinal", "marker", "quote_no", "line.*")
         .fillna({"status": MISSING})
     )
 
@@ -102,13 +107,11 @@ def price_summary(runs: DataFrame, archive: Archive, rules: Rules = DEFAULT_RULE
 def _follow_attachments(followed: DataFrame, feeds: DataFrame, sheets: DataFrame) -> DataFrame:
     """Add the reading of the run's latest download of the workbook that the followed page links to."""
     roots = feeds.select(F.col("feed_id").alias("capture_feed_id"), "site_root")
-    downloads = latest(sheets, ("run_id", "url"), DOWNLOAD_ORDER).select(
-        "run_id", F.col("url").alias("attachment_url"), "spot", "spot_date"
-    )
+    downloads = latest(sheets, ("run_id", "url"), DOWNLOAD_ORDER).drop("fetched_at")
     return (
         followed.join(roots, "capture_feed_id", "left")
         .withColumn("attachment_url", absolute_url(F.col("attachment_href"), F.col("site_root")))
-        .join(downloads, ["run_id", "attachment_url"], "left")
+        .join(downloads.withColumnRenamed("url", "attachment_url"), ["run_id", "attachment_url"], "left")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricedesk.operators import addresses
+from pricedesk.plans.reports.summary import source_manifest
 from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sources.tables import read_documents, read_table
 
@@ -14,6 +15,11 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.resolve_redirects(read_table(spark, data_dir, "redirects"))
 
 
+def repair_source_links(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The source links of past reports with the addresses that they have since moved to."""
+    return addresses.repair_source_links(source_manifest(spark, data_dir, rules), resolve_redirects(spark, data_dir))
+
+
 def edition_chains(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How far back each report's chain of previous editions is captured, and what to fetch next."""
     pages, feeds = read_documents(spark, data_dir, "report_pages"), read_table(spark, data_dir, "feeds")

@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT capture_id, line_pos::INT AS line_pos, regexp_replace(raw, '^[\s\x0b\x85\p{Z}]+|[\s\x0b\x85\p{Z}]+$', '', 'g') AS line
+    SELECT capture_id, line_pos::INT AS line_pos,
+        regexp_replace(raw, '^[\s\x0b\x85\p{Z}]+|[\s\x0b\x85\p{Z}]+$', '', 'g') AS line
     FROM (
         SELECT capture_id, unnest(parts) AS raw, unnest(range(len(parts))) AS line_pos
         FROM (SELECT capture_id, string_split(text, chr(10)) AS parts FROM report_texts)

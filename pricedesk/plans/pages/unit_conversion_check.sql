@@ -3,7 +3,8 @@ WITH firsts AS (
     WHERE mean > 0
     QUALIFY row_number() OVER (PARTITION BY capture_id, product, label, unit ORDER BY line_pos) = 1
 ), factors AS (
-    SELECT capture_id, product, label, gallon.mean AS gallon_mean, ton.mean AS ton_mean, ton.mean / gallon.mean AS factor
+    SELECT capture_id, product, label, gallon.mean AS gallon_mean, ton.mean AS ton_mean,
+        ton.mean / gallon.mean AS factor
     FROM firsts AS gallon
     JOIN firsts AS ton USING (capture_id, product, label)
     WHERE gallon.unit = 'cents_per_gallon' AND ton.unit = 'usd_per_ton'

@@ -7,4 +7,5 @@ WITH bars AS (
 SELECT bars.*, bars.mean / earlier.mean AS mean_ratio
 FROM bars
 LEFT JOIN bars AS earlier
-    ON earlier.feed_id = bars.feed_id AND earlier.ordinal = bars.ordinal AND earlier.month = bars.month - INTERVAL 1 MONTH
+    ON earlier.feed_id = bars.feed_id AND earlier.ordinal = bars.ordinal
+        AND earlier.month = bars.month - INTERVAL 1 MONTH

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT *, lag(price) OVER series AS price_before, lead(run_date) OVER series AS next_date,
-        row_number() OVER series - row_number() OVER (PARTITION BY feed_id, ordinal, priced ORDER BY run_date) AS stretch
+        row_number() OVER series - row_number() OVER (PARTITION BY feed_id, ordinal, priced ORDER BY run_date)
+            AS stretch
     FROM (SELECT *, coalesce(isfinite(price), false) AS priced FROM standing_entries)
     WINDOW series AS (PARTITION BY feed_id, ordinal ORDER BY run_date)
 )

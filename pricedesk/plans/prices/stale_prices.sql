@@ -1,7 +1,9 @@
 WITH dated AS (
     SELECT feed_id, run_date, ordinal,
-        try_strptime(regexp_extract(reference_date, '^[\s\x0b\x85\p{Z}]*(\d{8})[\s\x0b\x85\p{Z}]*$', 1), '%Y%m%d') AS stated,
-        try_strptime(regexp_extract(actual_date, '^[\s\x0b\x85\p{Z}]*(\d{8})[\s\x0b\x85\p{Z}]*$', 1), '%Y%m%d') AS printed,
+        try_strptime(regexp_extract(reference_date, '^[\s\x0b\x85\p{Z}]*(\d{8})[\s\x0b\x85\p{Z}]*$', 1), '%Y%m%d')
+            AS stated,
+        try_strptime(regexp_extract(actual_date, '^[\s\x0b\x85\p{Z}]*(\d{8})[\s\x0b\x85\p{Z}]*$', 1), '%Y%m%d')
+            AS printed,
         if(year(stated) > 0, stated::DATE, NULL) AS meant, if(year(printed) > 0, printed::DATE, NULL) AS actual,
         if(ordinal IN (3, 4), meant, run_date) AS period
     FROM valid_prices

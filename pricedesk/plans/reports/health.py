@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricedesk.operators import report_health, summary
+from pricedesk.operators import diagnosis, report_health, summary
 from pricedesk.operators.discovery import MONTHLY
+from pricedesk.operators.readings import read_everything
 from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sources.archive import read_archive, read_page_inputs
 from pricedesk.sources.tables import read_documents, read_table
@@ -17,6 +18,18 @@ def extraction_health(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
     return report_health.extraction_health(lines)
 
 
+def explain_missing_prices(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For every summary line without a price, the step that failed and the capture or download to look at."""
+    runs, archive = read_table(spark, data_dir, "runs"), read_archive(spark, data_dir)
+    traced = summary.trace_reports(runs, archive.feeds, read_everything(archive, rules), rules)
+    return diagnosis.explain_missing_prices(traced, archive.markers)
+
+
+def discovery_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many attempts each run needed to get its listing page, and whether it kept to the retry policy."""
+    return diagnosis.discovery_retries(read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "report_pages"))
+
+
 def hand_check_sample(
     spark: SparkSession, data_dir: str, per_group: int = 5, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 -- Every filled cell once, with the number or date that it holds.
 WITH filled AS (
-    SELECT DISTINCT *, trim(regexp_replace(text, '[\s\x0b\x85\p{Z}]+', ' ', 'g')) AS tidy FROM sheet_cells WHERE text <> ''
+    SELECT DISTINCT *,
+        trim(regexp_replace(text, '[\s\x0b\x85\p{Z}]+', ' ', 'g')) AS tidy FROM sheet_cells WHERE text <> ''
 )
 SELECT sheet_id, row_idx, col_idx, text,
     if(regexp_full_match(tidy, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(tidy AS DOUBLE), NULL) AS number,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.numbers import MISSING, fill_missing, finite_or_null
+from pricedesk.sinks.tables import save_in_folders
 
 FIELDS = {
     "feed_id": "bigint",
@@ -39,8 +40,8 @@ def write_price_csv(book: DataFrame, out_dir: str) -> None:
             "month": F.date_format("run_date", "yyyy-MM"),
         }
     )
-    writer = printed.hint("rebalance", "month").write.partitionBy("month").options(**_DIALECT)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").csv(_location(out_dir))
+    replacing = {"mode": "overwrite", "partitionOverwriteMode": "static"}
+    save_in_folders(printed, _location(out_dir), "month", "csv", **replacing, **_DIALECT)
 
 
 def read_price_csv(spark: SparkSession, out_dir: str) -> DataFrame:

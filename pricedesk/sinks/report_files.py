@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import format_date_key
@@ -13,16 +13,22 @@ from pricedesk.sources.files import folder_key, path_key, scan_files
 from pricedesk.sources.xlsx import scan_all_sheets
 
 
-def workbook_name() -> Column:
-    """The file name of the row's feed and day."""
-    return F.format_string("prices_%d_%s.xlsx", "feed_id", format_date_key(F.col("run_date")))
+def with_workbook(reports: DataFrame) -> DataFrame:
+    """Replace the lines and sources of ``gather_reports`` by the workbook's ``file_name`` and ``content``.
+
+    Packing costs far more per byte than Spark assumes, so the rows are spread over all tasks first.
+    """
+    spark = reports.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    name = F.format_string("prices_%d_%s.xlsx", "feed_id", format_date_key(F.col("run_date")))
+    laid_out = reports.repartition(tasks, "run_id").withColumns({"file_name": name, "cells": workbook_cells()})
+    return pack_workbooks(laid_out.drop("lines", "sources"))
 
 
 def write_report_workbooks(reports: DataFrame, folder: str) -> int:
     """Store ``gather_reports`` rows, at most one per feed and day, in place of any earlier files for them."""
-    path = F.format_string("run_date=%s/%s", F.col("run_date").cast("string"), workbook_name())
-    files = pack_workbooks(workbook_cells(reports).select(path.alias("path"), "cells"))
-    return write_files(files, folder)
+    path = F.format_string("run_date=%s/%s", F.col("run_date").cast("string"), "file_name")
+    return write_files(with_workbook(reports).withColumn("path", path), folder)
 
 
 def read_report_workbooks(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricedesk.functions.calendars import month_start
-from pricedesk.functions.dates import is_one_of
+from pricedesk.sinks.tables import save_in_folders
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Folders:
 
     def holds(self, dates: Iterable[date]) -> Column:
         """Whether a row belongs in one of these folders."""
-        return is_one_of(self.value(), dates)
+        return self.value().isin(sorted(dates))
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -77,6 +77,11 @@ class SnapshotTable:
         """The dates of the folders that hold rows."""
         return set(map(date.fromisoformat, self._manifest["dates"]))
 
+    def dates_from(self, day: date) -> set[date]:
+        """The dates of the folders that can hold rows of this day or a later one."""
+        first = day.replace(day=1) if self.folders.monthly else day
+        return {stored for stored in self.dates if stored >= first}
+
     def dates_of(self, rows: DataFrame) -> set[date]:
         """The dates of the folders that these rows belong in."""
         return {day for (day,) in rows.select(self.folders.value()).distinct().collect()}
@@ -96,7 +101,7 @@ class SnapshotTable:
         version = f"version={number:06d}-{uuid.uuid4().hex[:12]}"
         name = self.folders.name
         placed = rows.to(self.schema).withColumn(name, self.folders.value())
-        placed.hint("rebalance", name).write.partitionBy(name).parquet(f"{self.path}/{version}")
+        save_in_folders(placed, f"{self.path}/{version}", name)
 
         written = {folder.rpartition("=")[2]: version for folder in self._files.list(f"{version}/{name}=*")}
         replaced = {day.isoformat() for day in dates}
@@ -130,7 +135,8 @@ class SnapshotTable:
             matched = self.read().join(changes.select(*keys).distinct(), list(keys), "left_semi")
             places = places.union(matched.select(self.folders.source))
         dates = self.dates_of(places)
-        self.replace(dates, merge(self.read(dates).unionByName(changes)), notes)
+        if dates:
+            self.replace(dates, merge(self.read(dates).unionByName(changes)), notes)
         return dates
 
     def superseded_folders(self) -> list[str]:

@@ -5,22 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
-def write_table(rows: DataFrame, path: str, folder_column: str | None = None) -> None:
-    """Write the rows, in folders by ``folder_column`` if given. A rerun replaces the folders it writes.
 
-    Rebalancing gives each folder few files, yet splits a heavy folder over many tasks.
+def save_in_folders(rows: DataFrame, path: str, folder_column: str, file_format: str = "parquet", **options) -> None:
+    """Write the rows in folders by one column, with the writer's mode and options.
+
+    Rebalancing gives each folder few files, yet splits a heavy folder over many tasks. Spark would also
+    merge many light folders into one task, although a file costs time however few rows it holds; that is
+    switched off for the duration of the write.
     """
-    if folder_column is None:
-        rows.write.mode("overwrite").parquet(path)
-        return
-    writer = rows.hint("rebalance", folder_column).write.partitionBy(folder_column)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    settings = rows.sparkSession.conf
+    usual = settings.get(_SMALLEST_TASK)
+    settings.set(_SMALLEST_TASK, "1b")
+    try:
+        rows.hint("rebalance", folder_column).write.save(path, file_format, partitionBy=folder_column, **options)
+    finally:
+        settings.set(_SMALLEST_TASK, usual)
 
 
 def store_table(rows: DataFrame, path: str, folder_column: str | None = None) -> DataFrame:
-    """``write_table``, then return the stored table with the columns and types that were written."""
-    write_table(rows, path, folder_column)
+    """Write the rows, in folders if a column is given, and return the stored table.
+
+    A rerun replaces the folders it writes and leaves the others.
+    """
+    if folder_column is None:
+        rows.write.parquet(path, mode="overwrite")
+    else:
+        save_in_folders(rows, path, folder_column, mode="overwrite", partitionOverwriteMode="dynamic")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -9,7 +9,7 @@ import io
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from xml.sax.saxutils import escape, quoteattr
@@ -55,7 +55,7 @@ def pack_workbooks(workbooks: DataFrame) -> DataFrame:
     return workbooks.mapInArrow(_packed_batches, f"{workbooks.drop('cells').schema.toDDL()}, content binary")
 
 
-def workbook_bytes(cells: list[dict]) -> bytes:
+def workbook_bytes(cells: Iterable[dict]) -> bytes:
     """One workbook. Equal cells give equal bytes."""
     ordered = sorted(cells, key=itemgetter("tab", "row_idx", "col_idx"))
     parts = {"xl/styles.xml": _STYLE_SHEET, "_rels/.rels": _relationships([("officeDocument", "xl/workbook.xml")])}
@@ -79,7 +79,7 @@ def workbook_bytes(cells: list[dict]) -> bytes:
 
 def _packed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        contents = pa.array([workbook_bytes(cells.as_py()) for cells in batch["cells"]], pa.binary())
+        contents = pa.array([workbook_bytes(cells) for cells in batch["cells"].to_pandas()], pa.binary())
         yield batch.drop_columns("cells").append_column("content", contents)
 
 

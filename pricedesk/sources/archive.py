@@ -23,14 +23,15 @@ class Archive:
         """Only what these runs fetched, so that a job on a few runs does not parse the whole archive.
 
         A fetcher may note another date than the run's. The dates to read are therefore looked up in the
-        two key columns first; as a filter they then skip all other folders and row groups.
+        two key columns first. Those dates and the range of the ids then skip other folders and row groups.
         """
         ids = runs.select("run_id")
+        in_range = F.col("run_id").between(*ids.agg(F.min("run_id"), F.max("run_id")).first())
         noted = self.pages.select("run_id", "run_date").union(self.workbooks.select("run_id", "run_date"))
-        days = noted.join(ids, "run_id", "left_semi").agg(F.collect_set("run_date")).first()[0]
+        days = noted.filter(in_range).join(ids, "run_id", "left_semi").agg(F.collect_set("run_date")).first()[0]
 
         def narrowed(fetches: DataFrame) -> DataFrame:
-            return fetches.filter(F.col("run_date").isin(days)).join(ids, "run_id", "left_semi")
+            return fetches.filter(in_range & F.col("run_date").isin(days)).join(ids, "run_id", "left_semi")
 
         return replace(self, pages=narrowed(self.pages), workbooks=narrowed(self.workbooks))
 

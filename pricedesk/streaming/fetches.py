@@ -104,7 +104,7 @@ class FetchSessions(CaptureTally):
         reached = self.totals.dates_of(captures.select((at - seconds(SESSION_GAP_SECONDS)).alias("ended_at")))
         if not reached:
             return
-        still_open = [month for month in self.totals.dates if month >= min(reached)]
+        still_open = self.totals.dates_from(min(reached))
         points = captures.select("feed_id", at.alias("started_at"), at.alias("ended_at"), *self._COUNTS)
         self.totals.replace(still_open, self._merge(self.totals.read(still_open).unionByName(points)), notes)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,29 +35,32 @@ def stream_price_alerts(spark: SparkSession, inbox_dir: str, out_dir: str) -> Da
 class PriceBoard(StreamJob):
     """The standing entry of every day is kept too, since a withdrawal can bring back any earlier day.
 
-    The new board comes from the old one and the months that the batch touched. Other months are read only
-    for a series whose newest price was withdrawn and that has no other in the same month.
+    The new board comes from the old one and the days that the batch touched. Other days are read only
+    for series whose newest price was withdrawn, going back in growing steps until each has a price again.
     """
 
     name = "price_board"
     _SCHEMA = "feed_id bigint, ordinal bigint, run_date date, entry_id bigint, price double, recorded_at timestamp_ntz"
-    _BY_MONTH = Folders("month", "run_date", monthly=True)
+    _LOOK_BACK = 16
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.book = self.table("standing_entries", self._SCHEMA, self._BY_MONTH)
-        self.board = self.table("board", self._SCHEMA, self._BY_MONTH)
+        self.book = self.table("standing_entries", self._SCHEMA, Folders("run_date", "run_date"))
+        self.board = self.table("board", self._SCHEMA, Folders("month", "run_date", monthly=True))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.book.upsert(batch.select(*self.book.schema.names), BOOK_KEY, current_entries)
         old = self.board.read()
-        board = self._newest(old.filter(~self._BY_MONTH.holds(touched)), self.book.read(touched))
-        if untouched := self.book.dates - touched:
+        board = self._newest(old.filter(~self.book.folders.holds(touched)), self.book.read(touched))
+
+        unread, step = sorted(self.book.dates - touched, reverse=True), self._LOOK_BACK
+        while unread:
             board = materialize(board)
-            months = [rows.select(*SERIES, self._BY_MONTH.value().alias(name)) for name, rows in (("was", old), ("now", board))]
-            set_back = months[0].join(months[1], SERIES, "left").filter("now is null or now < was")
-            if not set_back.isEmpty():
-                board = self._newest(board, self.book.read(untouched).join(set_back, SERIES, "left_semi"))
+            set_back = self._set_back(old, board, unread[0])
+            if set_back.isEmpty():
+                break
+            board = self._newest(board, self.book.read(unread[:step]).join(set_back, SERIES, "left_semi"))
+            unread, step = unread[step:], step * self._LOOK_BACK
         self.board.replace(self.board.dates, board)
 
     def result(self) -> DataFrame:
@@ -65,43 +70,51 @@ class PriceBoard(StreamJob):
     def _newest(board: DataFrame, entries: DataFrame) -> DataFrame:
         return latest(board.unionByName(entries.filter(is_valid_price(F.col("price")))), SERIES, ["run_date"])
 
+    @staticmethod
+    def _set_back(old: DataFrame, new: DataFrame, newest_unread: date) -> DataFrame:
+        """The series that lost their day, and for which an unread day may hold the best price left."""
+        at_best = old.select(*SERIES, F.least("run_date", F.lit(newest_unread)).alias("at_best"))
+        return at_best.join(new, SERIES, "left").filter("run_date is null or run_date < at_best")
+
 
 class PriceAlerts(StreamJob):
     """Entries are stored with their predecessor, and each series' last entry is kept beside them.
 
     A late entry changes its successor's predecessor, so entries are linked anew from the batch's earliest
-    month on. What comes before that is known from the stored links and last entries, without reading it.
+    day on. What comes before that is known from the stored links and last entries, without reading it.
     """
 
     name = "price_alerts"
     _POINT = (*ENTRY_ORDER, "price")
     _ENTRY = "feed_id bigint, ordinal bigint, recorded_at timestamp_ntz, entry_id bigint, price double"
     _LINKED = f"{_ENTRY}, previous struct<recorded_at: timestamp_ntz, entry_id: bigint, price: double>"
-    _BY_MONTH = Folders("month", "recorded_at", monthly=True)
+    _BY_DAY, _BY_MONTH = Folders("day", "recorded_at"), Folders("month", "recorded_at", monthly=True)
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.entries = self.table("linked_entries", self._LINKED, self._BY_MONTH)
+        self.entries = self.table("linked_entries", self._LINKED, self._BY_DAY)
         self.alerts = self.table("alerts", self._LINKED, self._BY_MONTH)
         self.last_entries = self.table("last_entries", self._ENTRY, self._BY_MONTH)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.filter(is_valid_price(F.col("price"))).select(*SERIES, *self._POINT)
-        touched = self.entries.dates_of(arrived)
-        if not touched:
+        start = min(self.entries.dates_of(arrived), default=None)
+        if start is None:
             return
-        months = touched | {month for month in self.entries.dates if month > min(touched)}
-        in_months = self._BY_MONTH.holds(months)
-        stored, last_entries = self.entries.read(months), self.last_entries.read()
+        is_earlier = self._BY_DAY.value() < start
+        stored, last_entries = self.entries.read(self.entries.dates_from(start)), self.last_entries.read()
 
-        lead_ins = stored.dropna(subset="previous").select(*SERIES, "previous.*").union(last_entries).filter(~in_months)
-        entries = lead_ins.union(stored.drop("previous")).union(arrived).distinct()
-        linked = with_previous(entries, SERIES, ENTRY_ORDER, F.col("recorded_at").cast("date"), self._POINT)
-        self.entries.replace(months, linked.filter(in_months))
+        lead_ins = stored.select(*SERIES, "previous.*").unionByName(last_entries).filter(is_earlier)
+        entries = lead_ins.unionByName(stored.drop("previous")).unionByName(arrived).distinct()
+        linked = with_previous(entries, SERIES, ENTRY_ORDER, self._BY_DAY.value(), self._POINT)
+        relinked = materialize(linked.filter(~is_earlier))
+        self.entries.replace(self.entries.dates_from(start), relinked)
 
         jumped = ALERT_PARTS * F.abs(F.col("price") - F.col("previous.price")) > F.col("previous.price")
-        self.alerts.replace(months, self.entries.read(months).filter(jumped))
-        self.last_entries.replace(self.last_entries.dates, latest(last_entries.union(arrived), SERIES, ENTRY_ORDER))
+        months = self.alerts.dates_from(start)
+        self.alerts.replace(months, self.alerts.read(months).filter(is_earlier).unionByName(relinked.filter(jumped)))
+        newest = latest(last_entries.unionByName(arrived), SERIES, ENTRY_ORDER)
+        self.last_entries.replace(self.last_entries.dates, newest)
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(

@@ -66,7 +66,8 @@ def date_text(text: str | None) -> str | None:
 
 
 def number(text: str | None) -> float | None:
-    return float(text) if text and re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", text) else None
+    is_number = re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", text or "")
+    return float(text) if is_number else None
 
 
 @cache
@@ -82,10 +83,14 @@ def workbook_cells(content: bytes | None) -> dict[tuple[int, int], str]:
     def inner(element, tag: str) -> str:
         return "".join(node.data for child in element.getElementsByTagName(tag) for node in child.childNodes)
 
-    targets = {r.getAttribute("Id"): r.getAttribute("Target") for r in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        r.getAttribute("Id"): r.getAttribute("Target") for r in elements("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     first_tab = targets[elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")].removeprefix("/xl/")
     strings = [inner(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
-    dated = {"14", "15"} | {f.getAttribute("numFmtId") for f in elements("xl/styles.xml", "numFmt") if "yy" in f.toxml()}
+    dated = {"14", "15"} | {
+        f.getAttribute("numFmtId") for f in elements("xl/styles.xml", "numFmt") if "yy" in f.toxml()
+    }
     formats = [xf.getAttribute("numFmtId") for xf in elements("xl/styles.xml", "cellXfs")[0].childNodes]
     epoch = date(1904, 1, 1) if b'date1904="1"' in archive.read("xl/workbook.xml") else date(1899, 12, 30)
 
@@ -121,7 +126,9 @@ def spot_rows(download: dict | None) -> list[tuple[str | None, float | None, flo
 
 def periods(day: date) -> dict[str, date]:
     """The due cadences and the dates they speak of."""
-    weekdays = [d for d in calendar.Calendar().itermonthdates(day.year, day.month) if d.month == day.month and d.weekday() < 5]
+    weekdays = [
+        d for d in calendar.Calendar().itermonthdates(day.year, day.month) if d.month == day.month and d.weekday() < 5
+    ]
     contract_month = dict.fromkeys(weekdays[:5], day) | dict.fromkeys(weekdays[-3:], day + timedelta(days=15))
     due = {"daily": day}
     if day.isoweekday() in (1, 5):
@@ -136,7 +143,9 @@ class RunReport:
 
     def __init__(self, run: dict, fetches: list[dict], site_roots: dict[int, str]):
         self.run, self.site_roots = run, site_roots
-        self.fetches = sorted(fetches, key=lambda row: (row["fetched_at"], row.get("capture_id", row.get("download_id"))))
+        self.fetches = sorted(
+            fetches, key=lambda row: (row["fetched_at"], row.get("capture_id", row.get("download_id")))
+        )
 
     def last(self, **wanted) -> dict | None:
         return next((row for row in reversed(self.fetches) if all(row.get(k) == v for k, v in wanted.items())), None)
@@ -169,7 +178,11 @@ class RunReport:
         elif cadence == "monthly":
             found = [(_contract_cents(text or ""), f"{period:%Y%m%d}", date_text(text))]
         else:
-            files = [href for href, label in (report.links if report else ()) if href is not None and ".xlsx" in f"{href} {label}"]
+            files = [
+                href
+                for href, label in (report.links if report else ())
+                if href is not None and ".xlsx" in f"{href} {label}"
+            ]
             file_url = files and self.address(files[0], self.last(role="report", url=url)["feed_id"])
             label, low, high = (spot_rows(self.last(role=None, url=file_url)) or [(None, None, None)])[-1]
             found = [(None if None in (low, high) else (low + high) / 2, f"{period:%Y%m%d}", date_text(label))]
@@ -193,7 +206,9 @@ def daily_means(text: str) -> list[float | None]:
 
 
 def _contract_cents(text: str) -> float | None:
-    mentions = re.findall(r"(?:(settlement price)|average value) of\s*[$]([0-9]+|[0-9]+[.][0-9]+)\s*per gallon", text.lower())
+    mentions = re.findall(
+        r"(?:(settlement price)|average value) of\s*[$]([0-9]+|[0-9]+[.][0-9]+)\s*per gallon", text.lower()
+    )
     if not mentions:
         return None
     _, amount = max(mentions, key=lambda mention: bool(mention[0]))
@@ -208,7 +223,11 @@ def summary(data_dir: str, grace_seconds: float = float("inf")) -> list[dict]:
     fetches = grouped(load_rows(data_dir, "report_pages") + load_rows(data_dir, "workbooks"), "run_id")
     result = []
     for run in {run["run_id"]: run for run in load_rows(data_dir, "runs")}.values():
-        own = [f for f in fetches[run["run_id"],] if (f["fetched_at"] - run["launched_at"]).total_seconds() <= grace_seconds]
+        own = [
+            f
+            for f in fetches[run["run_id"],]
+            if (f["fetched_at"] - run["launched_at"]).total_seconds() <= grace_seconds
+        ]
         report = RunReport(run, own, site_roots)
         for cadence, period in periods(run["run_date"]).items():
             lines, url = report.lines(cadence, period), report.url(cadence)

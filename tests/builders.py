@@ -6,6 +6,7 @@ import io
 import zipfile
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
+from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -38,6 +39,7 @@ SHEET = [
 ]
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 _RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -137,11 +139,10 @@ def xlsx_of(grid: list[list]) -> bytes:
             return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
-    rows = (
-        f'<row r="{number}">' + "".join(cell(f"{chr(65 + at)}{number}", value) for at, value in enumerate(row)) + "</row>"
-        for number, row in enumerate(grid, 1)
-    )
-    return xlsx_file("".join(rows))
+    def cells(number: int, row: list) -> str:
+        return "".join(cell(f"{letter}{number}", value) for letter, value in zip(ascii_uppercase, row))
+
+    return xlsx_file("".join(f'<row r="{number}">{cells(number, row)}</row>' for number, row in enumerate(grid, 1)))
 
 
 def xlsx_file(rows: str, strings: str = "", formats: tuple = (0, 14), from_1904: bool = False) -> bytes:
@@ -151,17 +152,22 @@ def xlsx_file(rows: str, strings: str = "", formats: tuple = (0, 14), from_1904:
     """
 
     def relationships(*targets: tuple[str, str]) -> str:
-        links = (f'<Relationship Id="r{n}" Type="{_RELATIONS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(links)}</Relationships>'
+        links = (
+            f'<Relationship Id="r{n}" Type="{_RELATIONS}/{kind}" Target="{to}"/>'
+            for n, (kind, to) in enumerate(targets)
+        )
+        return f'<Relationships xmlns="{_PACKAGE}">{"".join(links)}</Relationships>'
 
     ids = [given if isinstance(given, int) else 164 + place for place, given in enumerate(formats)]
     custom = "".join(f"<numFmt numFmtId='{n}' formatCode='{code}'/>" for n, code in zip(ids, formats) if n >= 164)
     styles = "".join(f'<xf numFmtId="{n}"/>' for n in ids)
+    notes = "<row><c><v>1</v></c></row>"
     parts = {
         "_rels/.rels": relationships(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": (
             f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATIONS}"><workbookPr date1904="{int(from_1904)}"/><sheets>'
-            '<sheet name="Prices" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/></sheets></workbook>'
+            '<sheet name="Prices" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/>'
+            "</sheets></workbook>"
         ),
         "xl/_rels/workbook.xml.rels": relationships(
             ("worksheet", "worksheets/sheet1.xml"),
@@ -169,9 +175,11 @@ def xlsx_file(rows: str, strings: str = "", formats: tuple = (0, 14), from_1904:
             ("styles", "styles.xml"),
             ("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}"><numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>',
+        "xl/styles.xml": (
+            f'<styleSheet xmlns="{_MAIN}"><numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>'
+        ),
         "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{strings}</sst>',
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_MAIN}"><sheetData><row><c><v>1</v></c></row></sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{notes}</sheetData></worksheet>',
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>',
     }
     buffer = io.BytesIO()
@@ -189,7 +197,11 @@ def complete_run(launch: dict, low: float = 310.0) -> dict[str, list[dict]]:
     notice = "Issued 2023-12-29. An average value of $3.10 per gallon led to a settlement price of $3.45 per gallon."
     pages = [
         (listing, "listing", f"{SITE}/list"),
-        (page(link("/w9", f"{WEEKLY_TITLE} Issue 9"), link("/w", f"{WEEKLY_TITLE} Issue 10")), "search", f"{SITE}/find"),
+        (
+            page(link("/w9", f"{WEEKLY_TITLE} Issue 9"), link("/w", f"{WEEKLY_TITLE} Issue 10")),
+            "search",
+            f"{SITE}/find",
+        ),
         (daily_page(*quotes, "April 300 to 301"), "report", f"{SITE}/d"),
         (page(link("/w.pdf", "Text"), link("/w.xlsx", "Tables")), "report", f"{SITE}/w"),
         (page(paragraphs(notice)), "report", f"{SITE}/m"),

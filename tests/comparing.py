@@ -51,7 +51,7 @@ def assert_rows(result: DataFrame | pa.Table | list[tuple], expected) -> None:
 def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The result has the expected columns, types and rows."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    assert [(field.name, field.type) for field in table.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (table.schema.names, table.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(table, rows_of(expected))
 
 

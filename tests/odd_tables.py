@@ -10,14 +10,18 @@ from tests import builders as b
 
 _DAYS = [date(2023, 12, 29) + timedelta(days=offset) for offset in (0, 1, 3, 7, 10, 19, 31, 35, 38, 62, 72)]
 _PRICES = [None, 0.0, -3.5, float("nan"), float("inf"), -0.04, 0.05, 312.25, 3122.5]
-_DATE_TEXTS = [None, "", " 20230801\t", "20230231", "+7", "9" * 20, "2023-08-01", 'a,"b"\nc', "x\r\ny\r", "N/A", "미정", "\\"]
+_DATE_TEXTS = [
+    None, "", " 20230801\t", "20230231", "+7", "9" * 20, "2023-08-01", 'a,"b"\nc', "x\r\ny\r", "N/A", "미정", "\\"
+]
 _PUBLISHED = ["5 Jan 2024", "29&nbsp;DEC\n2023", "2024-02-29", "31 Feb 2024 or 2024-03-01", "14 and 2024", "soon"]
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     dice = Random(seed)
     runs = [
-        b.run(2**33 - number, dice.choice(_DAYS), dice.choice([1, 1, 1, 2, 3, 99]), dice.choice([0, 0, 200, 600, 90_000]))
+        b.run(
+            2**33 - number, dice.choice(_DAYS), dice.choice([1, 1, 1, 2, 3, 99]), dice.choice([0, 0, 200, 600, 90_000])
+        )
         for number in range(70)
     ]
     pages, workbooks = _fetches(dice, runs)
@@ -68,8 +72,19 @@ def _fetches(dice: Random, runs: list[dict]) -> tuple[list[dict], list[dict]]:
         for role, path, make in wanted:
             for fields in attempts(launch):
                 whole = make(dice)
-                html = _mostly(dice, whole, whole, None, "", " \n\xa0", whole[: whole.index("</body>")], whole.upper().replace("&", "+"))
-                pages.append(b.capture(next(ids), html, _mostly(dice, role, role, role, "Report"), site + path, launch, **fields))
+                html = _mostly(
+                    dice,
+                    whole,
+                    whole,
+                    None,
+                    "",
+                    " \n\xa0",
+                    whole[: whole.index("</body>")],
+                    whole.upper().replace("&", "+"),
+                )
+                pages.append(
+                    b.capture(next(ids), html, _mostly(dice, role, role, role, "Report"), site + path, launch, **fields)
+                )
         for fields in attempts(launch):
             file = b.xlsx_of(_grid(dice))
             content = _mostly(dice, file, None, b"", file[:-30], b"<html>")
@@ -90,7 +105,9 @@ def _listing(dice: Random) -> str:
 
 
 def _search(dice: Random) -> str:
-    suffixes = ["Issue 7", "ISSUE12 (Revised)", "Reissue 2 of Issue 900", "Archive", f"Issue {'9' * 20}", "Issue 12", "Issue 3"]
+    suffixes = [
+        "Issue 7", "ISSUE12 (Revised)", "Reissue 2 of Issue 900", "Archive", f"Issue {'9' * 20}", "Issue 12", "Issue 3"
+    ]
     others = [(dice.choice([None, "", "/x"]), dice.choice(suffixes)) for _ in range(_mostly(dice, 3, 0, 9, 10))]
     hits = [*others, ("/w", _mostly(dice, "Issue 13", "Issue 12", "Issue 200000"))]
     return b.page(b.link("/other", "Outlook Issue 99"), *(b.link(to, f"{b.WEEKLY_TITLE} {text}") for to, text in hits))
@@ -100,21 +117,28 @@ def _daily(dice: Random) -> str:
     labels = dice.sample(["January", "feb", "MARCH", "December", "Sept", "Prompt"], dice.randrange(6))
     lows = [dice.choice([0, 300, 310.25, 1200]) for _ in labels]
     gallons = [
-        f"{label} {_mostly(dice, f'{low:,}', '.5', '5.', '7', '1.2.3')} {_mostly(dice, 'to', 'TO')}&nbsp;{low * 1.01:.2f} fob"
+        f"{label} {_mostly(dice, f'{low:,}', '.5', '5.', '7', '1.2.3')} "
+        f"{_mostly(dice, 'to', 'TO')}&nbsp;{low * 1.01:.2f} fob"
         for label, low in zip(labels, lows)
     ]
-    tons = tuple(f"{label} {low * _mostly(dice, 2.99, 3.5):,.0f} to {low * 3.02:,.0f}" for label, low in zip(labels, lows))
+    tons = tuple(
+        f"{label} {low * _mostly(dice, 2.99, 3.5):,.0f} to {low * 3.02:,.0f}" for label, low in zip(labels, lows)
+    )
     heading = _mostly(dice, "Benzene (Houston, TX basis)", "<b>BENZENE</b> (Houston,TX Basis)", "Benzol (Gulf basis)")
     return b.page(
         b.paragraphs(f"Out {dice.choice(_PUBLISHED)}"),
         _mostly(dice, b.product_block(heading, gallons, tons), b.paragraphs(heading, *gallons)),
         b.product_block("Toluene (Gulf basis)", ["May 280 to 282\r\n  May 1 to 2"], ("May 850 to 860",)),
-        b.link(_mostly(dice, f"/e{dice.randrange(14)}", ""), _mostly(dice, "Previous edition", "PREVIOUS  edition", "Next")),
+        b.link(
+            _mostly(dice, f"/e{dice.randrange(14)}", ""), _mostly(dice, "Previous edition", "PREVIOUS  edition", "Next")
+        ),
     )
 
 
 def _weekly(dice: Random) -> str:
-    first = _mostly(dice, b.link("/t.pdf", "Text"), b.link("", "t.xlsx"), b.link(None, "t.xlsx"), b.link("/T.XLSX", "T"))
+    first = _mostly(
+        dice, b.link("/t.pdf", "Text"), b.link("", "t.xlsx"), b.link(None, "t.xlsx"), b.link("/T.XLSX", "T")
+    )
     return b.page(first, b.link("/t.xlsx", "Tables"), b.link("/get?f=1", "<i>freight</i>.xlsx"))
 
 
@@ -127,16 +151,24 @@ def _monthly(dice: Random) -> str:
         "a final figure of $ 3.5, or $4 $x",
         "no deal",
     ]
-    return b.page(b.paragraphs(_mostly(dice, "", "$5"), dice.choice(_PUBLISHED), *dice.sample(mentions, dice.choice([1, 2]))))
+    return b.page(
+        b.paragraphs(_mostly(dice, "", "$5"), dice.choice(_PUBLISHED), *dice.sample(mentions, dice.choice([1, 2])))
+    )
 
 
 def _grid(dice: Random) -> list[list]:
     series = dice.sample([("Benzene", "Spot"), ("Toluene", "Spot"), (" Benzene\xa0", "Spot "), ("Benzene", "Term")], 3)
-    markets = [_mostly(dice, "MARKET", " market ", "Product", "Benzene market"), *(x for p, _ in series for x in (p, None))]
-    kinds = [_mostly(dice, "TYPE", "Spot price type", None), *(x for _, k in series for x in (k, _mostly(dice, "", " ")))]
+    markets = [
+        _mostly(dice, "MARKET", " market ", "Product", "Benzene market"), *(x for p, _ in series for x in (p, None))
+    ]
+    kinds = [
+        _mostly(dice, "TYPE", "Spot price type", None), *(x for _, k in series for x in (k, _mostly(dice, "", " ")))
+    ]
     weeks = [
         [
-            _mostly(dice, date(2023, 12, 1) + timedelta(weeks=dice.randrange(5)), "8 DEC 2023", "Source: the desk", None),
+            _mostly(
+                dice, date(2023, 12, 1) + timedelta(weeks=dice.randrange(5)), "8 DEC 2023", "Source: the desk", None
+            ),
             *(_mostly(dice, 300 + 2 * at, 0, 299.5, "1,316", " +3.1e2 ", "316f", "NaN", None) for at in range(6)),
         ]
         for _ in range(dice.choice([1, 3, 12]))
@@ -156,7 +188,7 @@ def _entries(dice: Random) -> list[dict]:
     for feed, (early, late) in sources.items():
         for day in (day for day in days if feed != 4 or not 4 <= day.month <= 7):
             level = curves.get((day, early if day.month < 7 else late), 250.0) + (feed in (5, 99)) * feed
-            for ordinal in (ordinal for ordinal in (0, 1, 2, 3, 4, 7) if dice.random() < (0.95 if ordinal < 3 else 0.3)):
+            for ordinal in (n for n in (0, 1, 2, 3, 4, 7) if dice.random() < (0.95 if n < 3 else 0.3)):
                 period = (day + timedelta(days=5)).replace(day=1) if ordinal == 4 else day
                 for _ in range(_mostly(dice, 1, 2, 5)):
                     fields = {
@@ -174,7 +206,11 @@ def _checks(dice: Random) -> list[dict]:
     moves = [(f"c{n}", f"c{n + 1}", 301) for n in range(37)] + [("self", "self", 302), ("into", "l0", 307)]
     moves += [(f"l{n}", f"l{(n + 1) % 4}", 303) for n in range(4)]
     moves += [
-        (f"r{dice.randrange(40)}", _mostly(dice, f"r{dice.randrange(45)}", None, "", "c30"), _mostly(dice, 301, None, 308))
+        (
+            f"r{dice.randrange(40)}",
+            _mostly(dice, f"r{dice.randrange(45)}", None, "", "c30"),
+            _mostly(dice, 301, None, 308),
+        )
         for _ in range(70)
     ]
     return [

@@ -53,7 +53,9 @@ def test_clock_functions_ignore_daylight_saving(spark):
 def test_calendar_over_a_whole_28_year_cycle(spark):
     days = [date(2000, 1, 1) + timedelta(days=offset) for offset in range(10_227)]
     found = evaluate(
-        spark, lambda day: F.array(calendars.weekly_reference_date(day), calendars.monthly_reference_date(day)), days, "date"
+        spark, lambda day: F.array(
+            calendars.weekly_reference_date(day), calendars.monthly_reference_date(day)
+        ), days, "date"
     )
     assert found == [[due.get("weekly"), due.get("monthly")] for due in map(brute_force.periods, days)]
 
@@ -69,14 +71,24 @@ def test_integer_key(spark):
 
 
 def test_printing_prices(spark):
-    cases = {312.25: "312.3", 0.15: "0.2", -0.25: "-0.3", -0.04: "0.0", 1e-9: "0.0", 1e40: f"1{'0' * 40}.0", None: "N/A"}
+    cases = {
+        312.25: "312.3",
+        0.15: "0.2",
+        -0.25: "-0.3",
+        -0.04: "0.0",
+        1e-9: "0.0",
+        1e40: f"1{'0' * 40}.0",
+        None: "N/A",
+    }
     check(spark, lambda price: numbers.fill_missing(numbers.fixed_decimal(price, 1)), cases | {1e999: "N/A"}, "double")
     check(spark, numbers.plain_decimal, {310.0: "310", 310.5: "310.5", 0.0: "0", 20240100.0: "20240100"}, "double")
 
 
 def test_block_quotes(spark):
     cases = {
-        f"{OPENING} May 1,000 to 1,010.5 fob\nnone\nJune 3 to 2{CLOSING}": [("May", 1000.0, 1010.5), ("June", 3.0, 2.0)],
+        f"{OPENING} May 1,000 to 1,010.5 fob\nnone\nJune 3 to 2{CLOSING}": [
+            ("May", 1000.0, 1010.5), ("June", 3.0, 2.0)
+        ],
         f"{OPENING}May 1 TO 2\nMay-24 1 to 2\nMay\n1 to 2{CLOSING}": [],
         f"{OPENING}May 1.2.3 to 315.00.{CLOSING}": [("May", None, None)],
         f"{OPENING}May 1 to 2": [],
@@ -119,7 +131,9 @@ def test_rank_issues(spark):
         "Issue 1": "/1",
         "Issue 500": "/eleventh",
     }
-    html = page(link("/other", "Outlook Issue 999"), *(link(href, f"{WEEKLY_TITLE} {text}") for text, href in hits.items()))
+    html = page(
+        link("/other", "Outlook Issue 999"), *(link(href, f"{WEEKLY_TITLE} {text}") for text, href in hits.items())
+    )
     best_first = ["/100a", "/100b", "/100", "/99", "/900", "/1", "/all", "/huge"]
     check(spark, lambda source: links.rank_issues(markup.page_links(source), DEFAULT_RULES).href, {html: best_first})
 

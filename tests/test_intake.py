@@ -42,16 +42,23 @@ def test_validate_captures(spark, data_dir, out_dir):
         (row["capture_id"], row["run_id"], verdict(row, runs.get(row["run_id"])), row["html"])
         for row in b.load_rows(data_dir, "report_pages")
     )
-    assert_rows(intake.validate_captures(spark, data_dir, out_dir), [(*key[:2], n, key[2]) for key, n in judged.items()])
+    assert_rows(
+        intake.validate_captures(spark, data_dir, out_dir), [(*key[:2], n, key[2]) for key, n in judged.items()]
+    )
     for shelf, sound in (("accepted", True), ("quarantine", False)):
-        stored = spark.read.parquet(f"{out_dir}/captures/shelf={shelf}").select("capture_id", "run_id", "verdict", "html")
+        stored = spark.read.parquet(f"{out_dir}/captures/shelf={shelf}").select(
+            "capture_id", "run_id", "verdict", "html"
+        )
         assert_rows(stored, [key for key in judged if (key[2] == "ok") == sound])
 
 
 def test_upsert_latest_captures(spark, data_dir):
     result = intake.upsert_latest_captures(spark, data_dir)
     expected = latest_captures(b.load_rows(data_dir, "report_pages"))
-    assert_rows(result, [(*map(row.get, result.columns[:-1]), None if row["html"] is None else len(row["html"])) for row in expected])
+    assert_rows(
+        result,
+        [(*map(row.get, result.columns[:-1]), None if row["html"] is None else len(row["html"])) for row in expected],
+    )
 
 
 def test_page_store_ignores_order_replays_and_a_stopped_load(spark, odd_dir, out_dir):

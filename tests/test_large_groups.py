@@ -32,7 +32,9 @@ def components(nodes, links) -> dict:
 
 @pytest.mark.parametrize("width", [1, 7, 10_000])
 def test_with_previous_equals_lag(spark, width):
-    rows = spark.range(500).select("id", (F.pmod(F.hash("id"), 9) < 7).alias("key"), F.nullif(F.col("id") % 3, F.lit(0)).alias("v"))
+    rows = spark.range(500).select(
+        "id", (F.pmod(F.hash("id"), 9) < 7).alias("key"), F.nullif(F.col("id") % 3, F.lit(0)).alias("v")
+    )
     found = skew.with_previous(rows, ["key"], ["id"], F.floor(F.col("id") / width), ["v"])
     naive = rows.withColumn("previous", F.lag(F.struct("v")).over(Window.partitionBy("key").orderBy("id")))
     assert sorted(found.collect()) == sorted(naive.collect())
@@ -42,7 +44,9 @@ def test_exact_median_is_exact_even_with_a_coarse_sketch(spark):
     dice = Random(3)
     groups = {size: [dice.random() for _ in range(size)] for size in (1, 2, 3, 4, 51, 20_000, 20_001)}
     groups[0] = [1.0] * 5000 + [9.0] * 5000
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key int, v double")
+    rows = spark.createDataFrame(
+        [(key, value) for key, values in groups.items() for value in values], "key int, v double"
+    )
     found = rows_of(skew.exact_median(rows, ["key"], "v", accuracy=50))
     assert found == sorted((key, statistics.median(values)) for key, values in groups.items())
 
@@ -83,7 +87,9 @@ def test_mirrors_are_found_even_when_the_least_feed_of_every_shared_curve_is_unr
         for day, price in curve
         for ordinal in range(3)
     ]
-    groups = components(quotes, [pair for pair in combinations(quotes, 2) if len(quotes[pair[0]] & quotes[pair[1]]) >= 6])
+    groups = components(
+        quotes, [pair for pair in combinations(quotes, 2) if len(quotes[pair[0]] & quotes[pair[1]]) >= 6]
+    )
     assert groups[99] == {98, 99} and max(map(len, groups.values())) > 5
     found = mirrored_feed_groups(b.frame(spark, "price_history", rows), min_days=6)
     assert_rows(found, [(feed, min(group), len(group)) for feed, group in groups.items()])

@@ -53,7 +53,8 @@ def test_daily_forecast_beats_the_last_price_without_looking_ahead(history, out_
 def test_contract_prediction_beats_the_last_contract_without_looking_ahead(history):
     result = forecasts.predict_contract_price(valid_prices(history), date(2023, 8, 1))
     rows = result.toPandas()
-    assert (rows.predicted - rows.contract).abs().median() < 0.4 * (rows.previous_contract - rows.contract).abs().median()
+    naive_error = (rows.previous_contract - rows.contract).abs().median()
+    assert (rows.predicted - rows.contract).abs().median() < 0.4 * naive_error
 
     unknown = (F.col("run_date") >= OCTOBER) | F.expr("ordinal = 4 and reference_date = '20231001'")
     altered = forecasts.predict_contract_price(valid_prices(tripled(history, unknown)), date(2023, 8, 1))
@@ -88,7 +89,9 @@ def test_page_kinds_are_right_and_owe_nothing_to_held_out_labels(spark, sample_d
     assert len(tested) >= 100 and (tested.label == tested.predicted).mean() > 0.93
 
     early_labels = labels.join(pages.filter(F.col("run_date") < MARCH), "capture_id", "left_semi")
-    assert_rows(page_kinds.classify_report_pages(pages, early_labels, MARCH).drop("label"), rows_of(result.drop("label")))
+    assert_rows(
+        page_kinds.classify_report_pages(pages, early_labels, MARCH).drop("label"), rows_of(result.drop("label"))
+    )
 
 
 @pytest.mark.parametrize("labels, kind", [([], "other"), ([{"capture_id": 1, "kind": "weekly"}], "weekly")])
@@ -111,7 +114,9 @@ def test_prices_are_recovered_after_a_rewording(spark, sample_dir):
 def test_a_fee_is_not_taken_for_the_price(spark, sample_dir):
     fee_only = b.capture(-1, b.page(b.paragraphs("Talks go on.", "Barges add a handling fee of $0.04 per gallon.")))
     pages = read_table(spark, sample_dir, "report_pages").union(b.frame(spark, "report_pages", [fee_only]))
-    assert_rows(reworded_prices.recover_reworded_prices(pages, MARCH).filter("capture_id = -1").select("cents"), [(None,)])
+    assert_rows(
+        reworded_prices.recover_reworded_prices(pages, MARCH).filter("capture_id = -1").select("cents"), [(None,)]
+    )
 
 
 @pytest.mark.parametrize("damage, least_share", [("renamed and moved", 0.95), ("missing", 0.8)])
@@ -122,8 +127,15 @@ def test_price_column_is_found_again_after_the_headers_are_spoiled(spark, sample
         spoiled = cells.filter(~(victim & is_header))
     else:
         renamed = F.regexp_replace(F.upper("text"), "MARKET|TYPE", "Item")
-        spoiled = cells.filter(victim).withColumns({"text": renamed, "row_idx": F.col("row_idx") + 30}).union(cells.filter(~victim))
-    truth = dict(rows_of(run_sql(complete("SELECT sheet_id, price_col FROM locate_price_column WHERE usable"), sample_dir)))
-    found = [row for row in sheet_layouts.infer_sheet_layouts(sheets, spoiled, SEPTEMBER).filter(victim).collect() if row.sheet_id in truth]
+        moved = cells.filter(victim).withColumns({"text": renamed, "row_idx": F.col("row_idx") + 30})
+        spoiled = moved.union(cells.filter(~victim))
+    truth = dict(
+        rows_of(run_sql(complete("SELECT sheet_id, price_col FROM locate_price_column WHERE usable"), sample_dir))
+    )
+    found = [
+        row
+        for row in sheet_layouts.infer_sheet_layouts(sheets, spoiled, SEPTEMBER).filter(victim).collect()
+        if row.sheet_id in truth
+    ]
     assert len(found) >= 20 and all(row.rule_col is None for row in found)
     assert sum(row.price_col == truth[row.sheet_id] for row in found) >= least_share * len(found)

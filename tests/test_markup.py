@@ -68,7 +68,9 @@ def test_every_reference_decodes_as_the_standard_says(spark):
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(pages=st.lists(st.lists(st.sampled_from(FRAGMENTS), min_size=4, max_size=25).map("".join), min_size=50, max_size=50))
+@given(
+    pages=st.lists(st.lists(st.sampled_from(FRAGMENTS), min_size=4, max_size=25).map("".join), min_size=50, max_size=50)
+)
 def test_random_markup_reads_as_with_a_parser(spark, pages):
     parsed = list(map(Page, pages))
     assert evaluate(spark, page_text, pages) == [page.text for page in parsed]
@@ -78,7 +80,9 @@ def test_random_markup_reads_as_with_a_parser(spark, pages):
 
 def test_huge_and_hostile_pages_are_read_to_the_end(spark):
     n = 100_000
-    middles = ["<p>x</p>" * n, " " * n, "< " * n, f"<!--{'- ' * n}-->", f"<i {'a=1 ' * n}>", f"<script>{'<' * n}</script>"]
+    middles = [
+        "<p>x</p>" * n, " " * n, "< " * n, f"<!--{'- ' * n}-->", f"<i {'a=1 ' * n}>", f"<script>{'<' * n}</script>"
+    ]
     pages = [f"{middle}<a href=/end>end</a>" for middle in (*middles, "&a" * n)]
     assert evaluate(spark, lambda html: page_text(html).endswith("end"), pages) == [True] * len(pages)
     assert evaluate(spark, lambda html: links_of(html).href, pages) == [["/end"]] * len(pages)

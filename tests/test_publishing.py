@@ -3,12 +3,14 @@
 import re
 import zipfile
 from datetime import date
+from email import message_from_string, policy
 from html import escape
 from pathlib import Path
 from xml.dom.minidom import parseString
 
 import pytest
 
+from pricedesk.operators.mail import address_headers
 from pricedesk.operators.presentation import label_report_columns
 from pricedesk.operators.summary import make_reports
 from pricedesk.plans.prices import bookkeeping
@@ -62,9 +64,13 @@ def test_exported_workbooks_hold_the_reports(spark, data_dir):
     for (feed_id, day), lines in grouped(brute_force.standing_summary(data_dir), "feed_id", "run_date").items():
         sheets = {
             "Summary": [["Marker 가격", "Quot. No", str(day), "기준 날짜", "실제 날짜"]],
-            "URL": [["Category", "URL"], *([cadence.title(), url] for cadence, url in grouped(lines, "cadence", "url"))],
+            "URL": [
+                ["Category", "URL"], *([cadence.title(), url] for cadence, url in grouped(lines, "cadence", "url"))
+            ],
         }
-        for marker, code, value, *dates in picked(lines, ["marker", "quote_no", "value", "reference_date", "actual_date"]):
+        for marker, code, value, *dates in picked(
+            lines, ["marker", "quote_no", "value", "reference_date", "actual_date"]
+        ):
             sheets["Summary"].append([marker, code, "N/A" if value is None else value, *map(as_key, dates)])
         expected += [
             (feed_id, day, name, down, along, *((None, value) if isinstance(value, float) else (value, None)))
@@ -109,7 +115,9 @@ def test_render_html_table(spark, data_dir):
         header = cells("th", ["Marker 가격", "Quot. No", str(key[2]), "기준 날짜", "실제 날짜"])
         body = "".join(
             f"<tr>{cells('td', [marker, code, 'N/A' if value is None else str(round(value, 6)), *dates])}</tr>"
-            for marker, code, value, *dates in picked(lines, ["marker", "quote_no", "value", "reference_date", "actual_date"])
+            for marker, code, value, *dates in picked(
+                lines, ["marker", "quote_no", "value", "reference_date", "actual_date"]
+            )
         )
         html = (
             '<table border="1" cellpadding="5" cellspacing="0" style="border-collapse:collapse; text-align:center; '
@@ -120,6 +128,28 @@ def test_render_html_table(spark, data_dir):
     assert_rows(publishing.render_html_table(spark, data_dir), expected)
 
 
+def test_mails_carry_the_table_and_the_workbook(spark, odd_dir, out_dir):
+    publishing.export_report_workbooks(spark, odd_dir, out_dir)
+    files = {path.name: path.read_bytes() for path in Path(out_dir).rglob("*.xlsx")}
+    html = dict(rows_of(publishing.render_html_table(spark, odd_dir), "run_id", "html"))
+    # The addresses are made up for the test.
+    rows = publishing.compose_report_mails(spark, odd_dir, to="데스크 <a@example.com>, b@example.com").collect()
+    assert sorted(row.file_name for row in rows) == sorted(files)
+    for row in rows:
+        mail = message_from_string(row.message, policy=policy.strict)
+        [attachment] = mail.iter_attachments()
+        assert row.message.isascii() and max(map(len, row.message.splitlines())) < 100
+        assert mail["Subject"] == f"Prices {row.run_date}, feed {row.feed_id}"
+        assert mail["To"] == "데스크 <a@example.com>, b@example.com" and "Cc" not in mail
+        assert html[row.run_id] in mail.get_body().get_content()
+        assert attachment.get_content() == files[attachment.get_filename()]
+
+
+def test_an_address_cannot_smuggle_in_a_header():
+    with pytest.raises(ValueError):
+        address_headers("a@example.com", "b@example.com\nBcc: c@example.com")
+
+
 def test_label_report_columns(spark, tables):
     lines = summary.price_summary(spark, tables(runs=[b.run(1), b.run(2, date(2024, 1, 8))]))
     labelled = label_report_columns(lines, b.FRIDAY)

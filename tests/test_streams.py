@@ -82,7 +82,10 @@ def expected_alerts(data_dir):
 
 
 def expected_health(data_dir):
-    rows = [row | {"hour": row["fetched_at"].replace(minute=0, second=0, microsecond=0)} for row in distinct(data_dir, "report_pages")]
+    rows = [
+        row | {"hour": row["fetched_at"].replace(minute=0, second=0, microsecond=0)}
+        for row in distinct(data_dir, "report_pages")
+    ]
     return [
         (*key, len(hour), sum(map(failed, hour)), sum(len((row["html"] or "").encode()) for row in hour))
         for key, hour in grouped(rows, "hour", "role").items()
@@ -92,14 +95,12 @@ def expected_health(data_dir):
 def expected_sessions(data_dir):
     sessions = []
     for row in sorted(distinct(data_dir, "report_pages"), key=itemgetter("feed_id", "fetched_at")):
-        last = sessions[-1][-1] if sessions else None
-        if not last or last["feed_id"] != row["feed_id"] or row["fetched_at"] - last["fetched_at"] > timedelta(minutes=5):
-            sessions.append([])
-        sessions[-1].append(row)
-    return [
-        (s[0]["feed_id"], s[0]["fetched_at"], s[-1]["fetched_at"], len(s), len(grouped(s, "role")["listing",]), sum(map(failed, s)))
-        for s in sessions
-    ]
+        feed_id, time = row["feed_id"], row["fetched_at"]
+        goes_on = sessions and sessions[-1][0] == feed_id and time - sessions[-1][2] <= timedelta(minutes=5)
+        _, start, _, captures, attempts, failures = sessions.pop() if goes_on else (feed_id, time, time, 0, 0, 0)
+        counts = (captures + 1, attempts + (row["role"] == "listing"), failures + failed(row))
+        sessions.append((feed_id, start, time, *counts))
+    return sessions
 
 
 def expected_pairs(data_dir):
@@ -107,8 +108,9 @@ def expected_pairs(data_dir):
     downloads, pairs = grouped(distinct(data_dir, "workbooks"), "run_id", "url"), []
     for page in distinct(data_dir, "report_pages"):
         if url := urls.get(page["capture_id"]):
-            files = [f for f in downloads[page["run_id"], url] if 0 <= (f["fetched_at"] - page["fetched_at"]).total_seconds() <= 600]
-            pairs += [(page["capture_id"], f.get("download_id"), page["run_id"], url, f.get("status")) for f in files or [{}]]
+            start, end = page["fetched_at"], page["fetched_at"] + timedelta(minutes=10)
+            for file in [file for file in downloads[page["run_id"], url] if start <= file["fetched_at"] <= end] or [{}]:
+                pairs.append((page["capture_id"], file.get("download_id"), page["run_id"], url, file.get("status")))
     return pairs
 
 
@@ -191,7 +193,9 @@ def test_withdrawals_bring_back_older_days_and_then_clear_the_row(spark, deliver
 
 
 def test_a_late_entry_retracts_an_alert_across_months(spark, deliver, out_dir):
-    steps = [(1, 100.0, []), (6, 118.0, [(6, 1)]), (3, 109.0, []), (9, 50.0, [(9, 6)]), (5, 10.0, [(5, 3), (6, 5), (9, 6)])]
+    steps = [
+        (1, 100.0, []), (6, 118.0, [(6, 1)]), (3, 109.0, []), (9, 50.0, [(9, 6)]), (5, 10.0, [(5, 3), (6, 5), (9, 6)])
+    ]
     for month, price, alerts in steps:
         inbox = deliver("price_history", b.entry(month, date(2023, month, 1), price))
         assert_rows(prices.stream_price_alerts(spark, inbox, out_dir).select("entry_id", "previous_entry_id"), alerts)

@@ -101,6 +101,37 @@ def test_extraction_health(spark, data_dir):
     assert_rows(health.extraction_health(spark, data_dir), expected)
 
 
+def test_every_line_without_a_price_is_explained(spark, data_dir):
+    unpriced = [line for line in brute_force.summary(data_dir) if line["status"] != "ok"]
+    explained = health.explain_missing_prices(spark, data_dir).dropna(subset="reason")
+    assert_rows(explained.select("run_id", "ordinal", "url"), picked(unpriced, ["run_id", "ordinal", "url"]))
+
+
+def test_each_fault_gets_its_own_explanation(spark, tables):
+    # Reason: the row to spoil, how, and the lines that lose their price.
+    faults = {
+        "no_link": ("report_pages", 1, {"html": b.page()}, [3]),
+        "not_captured": ("report_pages", 4, {"url": "elsewhere"}, [4]),
+        "fetch_failed": ("report_pages", 4, {"status": 403, "html": b.page()}, [4]),
+        "no_price_phrase": ("report_pages", 4, {"html": b.page()}, [4]),
+        "bad_number": ("report_pages", 2, {"html": b.daily_page("May 1.2.3 to 4")}, [0, 1, 2]),
+        "no_quotes": ("report_pages", 2, {"html": b.daily_page()}, [0, 1, 2]),
+        "too_few_quotes": ("report_pages", 2, {"html": b.daily_page("May 1 to 2")}, [1, 2]),
+        "no_attachment": ("report_pages", 3, {"html": b.page()}, [3]),
+        "not_downloaded": ("workbooks", 0, {"url": "elsewhere"}, [3]),
+        "download_failed": ("workbooks", 0, {"status": None}, [3]),
+        "no_price_column": ("workbooks", 0, {"content": b.xlsx_of(b.SHEET[2:])}, [3]),
+        "last_row_unpriced": ("workbooks", 0, {"content": b.xlsx_of([*b.SHEET, ["Note"]])}, [3]),
+    }
+    runs, expected = [], []
+    for run_id, (reason, (table, place, change, ordinals)) in enumerate(faults.items()):
+        runs.append(b.complete_run(b.run(run_id)))
+        runs[-1][table][place] |= change
+        expected += [(run_id, ordinal, reason) for ordinal in ordinals]
+    result = health.explain_missing_prices(spark, tables(**b.together(*runs)))
+    assert_rows(result.select("run_id", "ordinal", "reason"), expected)
+
+
 def test_hand_check_sample(spark, data_dir):
     def lot(line: dict) -> str:
         return sha256(f"{line['run_id']}:{line['ordinal']}".encode()).hexdigest()

@@ -37,13 +37,17 @@ STRINGS = "<si><t> shared </t></si><si><r><t>Ben</t></r><r><t>zene</t></r><rPh><
 
 def test_every_kind_of_cell(spark, tables):
     rows = [
-        b.download(1, b.xlsx_file(f'<row r="3">{"".join(CELLS)}</row><row r="9"><c r="Z9" s="1"/></row>', STRINGS, FORMATS)),
+        b.download(
+            1, b.xlsx_file(f'<row r="3">{"".join(CELLS)}</row><row r="9"><c r="Z9" s="1"/></row>', STRINGS, FORMATS)
+        ),
         b.download(2, b.xlsx_file('<row r="2"><c r="AB2" s="1"><v>43834</v></c></row>', from_1904=True)),
         b.download(3, b.xlsx_of(b.SHEET), status=404),
         b.download(4, b.xlsx_file("")),
     ]
     expected = [(1, 2, column, text, 3, len(CELLS)) for column, text in enumerate(CELLS.values()) if text]
-    assert_rows(workbooks.scan_workbook_cells(spark, tables(workbooks=rows * 2)), [*expected, (2, 1, 27, "2024-01-05", 2, 28)])
+    assert_rows(
+        workbooks.scan_workbook_cells(spark, tables(workbooks=rows * 2)), [*expected, (2, 1, 27, "2024-01-05", 2, 28)]
+    )
 
 
 def test_no_damage_to_a_file_raises():

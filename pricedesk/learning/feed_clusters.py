@@ -20,8 +20,11 @@ def monthly_moves(prices: DataFrame) -> DataFrame:
     return levels.agg(F.median("price").alias("level")).select("feed_id", "month", move.alias("move")).dropna()
 
 
-def cluster_feeds(prices: DataFrame, n_clusters: int = 4, min_moves: int = 6, seed: int = 1) -> DataFrame:
-    """A k-means ``cluster`` for every feed with enough monthly moves. A month without a move counts as flat."""
+def cluster_feeds(prices: DataFrame, n_clusters: int = 4, min_moves: int = 6, n_starts: int = 3) -> DataFrame:
+    """A k-means ``cluster`` for every feed with enough monthly moves. A month without a move counts as flat.
+
+    K-means can settle on a poor split, so the best of several starts is kept.
+    """
     moves = F.map_from_entries(F.collect_list(F.struct("month", "move"))).alias("moves")
     feeds = monthly_moves(prices).groupBy("feed_id").agg(F.count("*").cast("int").alias("n_moves"), moves)
     profiles = materialize(feeds.filter(F.col("n_moves") >= min_moves))
@@ -29,5 +32,5 @@ def cluster_feeds(prices: DataFrame, n_clusters: int = 4, min_moves: int = 6, se
     if not months:
         return profiles.select("feed_id", "n_moves", F.lit(0).alias("cluster"))
     points = profiles.select("feed_id", "n_moves", feature_vector(F.col("moves")[month] for month in sorted(months)))
-    model = KMeans(k=n_clusters, seed=seed, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    fits = (KMeans(k=n_clusters, seed=seed, predictionCol="cluster").fit(points) for seed in range(n_starts))
+    return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

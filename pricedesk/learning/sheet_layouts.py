@@ -80,7 +80,7 @@ def _column_words(cells: DataFrame) -> DataFrame:
 def _column_figures(ranges: DataFrame) -> DataFrame:
     """Per column of dated ranges, its ``last`` midpoint and a token for its ``agreement`` with other sheets."""
     figure = ["feed_id", "price_date", "low", "high"]
-    known = ranges.filter("col_idx = rule_col and not held_out").groupBy(*figure)
+    known = ranges.filter("col_idx = rule_col").groupBy(*figure)
     witnesses = known.agg(F.min("sheet_id").alias("one"), F.max("sheet_id").alias("another"))
     seen_elsewhere = (F.col("one") != F.col("sheet_id")) | (F.col("another") != F.col("sheet_id"))
     last = F.struct("price_date", midpoint(F.col("low"), F.col("high")).alias("value"))

@@ -53,7 +53,7 @@ def recover_reworded_prices(
 
 
 def infer_sheet_layouts(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 9, 1), rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 7, 1), rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Locate the spot column in sheets with renamed, moved or missing headers, having learned from sound ones."""
     sheets, cells = read_table(spark, data_dir, "archived_sheets"), read_table(spark, data_dir, "sheet_cells")

@@ -11,7 +11,8 @@ from pricedesk.functions.text import SPACE, strip
 # What a report shows in place of a price.
 MISSING = "N/A"
 
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_INTEGER = "[+-]?[0-9]++"
+_DECIMAL = rf"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE]{_INTEGER})?"
 _INFINITY = float("inf")
 
 
@@ -37,12 +38,12 @@ def parse_number(text: Column) -> Column:
 
 def cell_number(text: Column) -> Column:
     """The number in a sheet cell. Unlike in prose, commas and footnote marks make it unreadable."""
-    return F.when(text.rlike(rf"\A{SPACE}*+{_DECIMAL}{SPACE}*+\z"), strip(text).try_cast("double"))
+    return _cast_if_shaped(text, _DECIMAL, "double")
 
 
 def integer_key(text: Column) -> Column:
     """The bigint that a text spells apart from surrounding white space, else null."""
-    return F.when(text.rlike(rf"\A{SPACE}*+[+-]?[0-9]++{SPACE}*+\z"), strip(text).try_cast("bigint"))
+    return _cast_if_shaped(text, _INTEGER, "bigint")
 
 
 def midpoint(low: Column, high: Column) -> Column:
@@ -86,3 +87,9 @@ def plain_decimal(value: Column) -> Column:
 def fill_missing(text: Column) -> Column:
     """The text, or the mark for a missing price."""
     return F.coalesce(text, F.lit(MISSING))
+
+
+def _cast_if_shaped(text: Column, shape: str, data_type: str) -> Column:
+    """Spark's own cast takes too much, such as '1d' and 'NaN'. Few texts are padded, so only those are stripped."""
+    bare, padded = text.rlike(rf"\A{shape}\z"), text.rlike(rf"\A{SPACE}*+{shape}{SPACE}*+\z")
+    return F.when(bare, text).when(padded, strip(text)).try_cast(data_type)

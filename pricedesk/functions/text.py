@@ -36,7 +36,7 @@ def contains_any_case(text: Column, *wanted: str) -> Column:
 
 def equals_any_case(text: Column, wanted: str) -> Column:
     """Whether the text is the literal string, ignoring case."""
-    return text.rlike(rf"(?iu)\A{re.escape(wanted)}\z")
+    return (F.length(text) == len(wanted)) & text.rlike(rf"(?iu)\A{re.escape(wanted)}\z")
 
 
 def section_from(text: Column, heading: str) -> Column:

@@ -6,7 +6,7 @@ feed's series run after that step, so the calendar bounds them and not the size
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricedesk.functions.calendars import is_business_day, month_start, next_month_start, week_start
@@ -15,6 +15,7 @@ from pricedesk.functions.dates import parse_date_key, time_slot
 from pricedesk.functions.numbers import finite_or_null, is_valid_price
 from pricedesk.functions.text import strip
 from pricedesk.operators.latest import ENTRY_ORDER, latest
+from pricedesk.workspace import materialize
 
 BOOK_KEY = ("feed_id", "run_date", "ordinal")
 BOOK_VALUES = ("price", "reference_date", "actual_date")
@@ -58,29 +59,53 @@ def merge_prices(book: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def price_versions(history: DataFrame, slot_seconds: int = 60) -> DataFrame:
+def price_versions(history: DataFrame, crowded_above: int = 100_000) -> DataFrame:
     """One row for each price that a feed, day and marker has had, with the period in which it stood.
 
-    This works on the raw log, where one key can have any number of entries. They are compared within
-    short time slots, and one summary row per slot carries the comparison and the numbering across slots.
+    This works on the raw log, where one key can have any number of entries. Keys with more than
+    ``crowded_above`` take a way that spreads them over tasks; all others need a single shuffle.
     """
+    entries, key = history.select(*BOOK_KEY, *ENTRY_ORDER, "price"), list(BOOK_KEY)
+    crowded = materialize(entries.groupBy(key).count().filter(F.col("count") > crowded_above))
+    if crowded.isEmpty():
+        return _versions_by_window(entries)
+    usual = _versions_by_window(entries.join(crowded, key, "left_anti"))
+    return usual.unionByName(_versions_by_slot(entries.join(crowded, key, "left_semi").distinct()))
+
+
+def _versions_by_window(entries: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*BOOK_KEY).orderBy(*ENTRY_ORDER)
+    openers = _compared(entries, in_order).filter("leads or changes")
+    return _as_versions(openers, F.row_number().over(in_order), F.lead("recorded_at").over(in_order))
+
+
+def _versions_by_slot(entries: DataFrame) -> DataFrame:
+    """Compare entries within each minute, and carry comparison and numbering across on one row per minute."""
     slot_key = [*BOOK_KEY, "slot"]
     in_slot = Window.partitionBy(*slot_key).orderBy(*ENTRY_ORDER)
-    leads = F.row_number().over(in_slot) == 1
-    entries = (
-        history.select(*BOOK_KEY, *ENTRY_ORDER, "price")
-        .distinct()
-        .withColumn("slot", time_slot(F.col("recorded_at"), slot_seconds))
-        .withColumns({"leads": leads, "changes": ~leads & differs(F.col("price"), F.lag("price").over(in_slot))})
+    compared = _compared(entries.withColumn("slot", time_slot(F.col("recorded_at"), 60)), in_slot)
+    return _as_versions(
+        compared.join(_slot_summaries(compared), slot_key).filter("changes or (leads and lead_opens)"),
+        F.col("versions_before") + F.row_number().over(in_slot),
+        F.coalesce(F.lead("recorded_at").over(in_slot), "next_opening"),
     )
-    openers = entries.join(_slot_summaries(entries), slot_key).filter("changes or (leads and lead_opens)")
+
+
+def _compared(entries: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add whether each entry ``leads`` its window, or else ``changes`` the price. A repeated row does neither."""
+    leads = F.row_number().over(window) == 1
+    changes = ~leads & differs(F.col("price"), F.lag("price").over(window))
+    return entries.withColumns({"leads": leads, "changes": changes})
+
+
+def _as_versions(openers: DataFrame, number: Column, valid_to: Column) -> DataFrame:
     return openers.select(
         *BOOK_KEY,
-        (F.col("versions_before") + F.row_number().over(in_slot)).cast("int").alias("version"),
+        number.cast("int").alias("version"),
         "entry_id",
         "price",
         F.col("recorded_at").alias("valid_from"),
-        F.coalesce(F.lead("recorded_at").over(in_slot), "next_opening").alias("valid_to"),
+        valid_to.alias("valid_to"),
     )
 
 

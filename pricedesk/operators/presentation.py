@@ -30,12 +30,13 @@ HEADER_ROW_TAG = '<tr style="text-align: center;">'
 
 def coerce_report_types(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prices as one-decimal text or N/A, and dates as integer keys, keeping the text where it is no integer."""
-    columns = [fill_missing(fixed_decimal(F.col("price"), 1)).alias("price_text")]
+    price_text = fill_missing(fixed_decimal(F.col("price"), 1)).alias("price_text")
+    typed = entries.select(*keys, price_text, "reference_date", "actual_date")
     for name in ("reference", "actual"):
-        text = F.col(f"{name}_date")
-        key = integer_key(text)
-        columns += [key.alias(f"{name}_key"), F.when(key.isNull(), text).alias(f"{name}_text")]
-    return entries.select(*keys, *columns)
+        text, key = F.col(f"{name}_date"), F.col(f"{name}_key")
+        typed = typed.withColumn(f"{name}_key", integer_key(text))
+        typed = typed.withColumn(f"{name}_text", F.when(key.isNull(), text))
+    return typed.drop("reference_date", "actual_date")
 
 
 def label_report_columns(summary: DataFrame, run_date: date) -> DataFrame:

@@ -11,7 +11,7 @@ from pricedesk.functions.numbers import cell_number, midpoint
 from pricedesk.functions.text import strip
 from pricedesk.operators.latest import DOWNLOAD_ORDER, latest
 from pricedesk.operators.pages import filter_ok_status
-from pricedesk.operators.sheets import filled_cells, locate_price_column, select_price_columns
+from pricedesk.operators.sheets import filled_cells, locate_price_column, per_sheet_side, select_price_columns
 from pricedesk.operators.skew import with_previous
 from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sources.xlsx import scan_cells
@@ -37,7 +37,7 @@ def sheet_price_series(sheets: DataFrame, cells: DataFrame, rules: Rules = DEFAU
     series = _series_columns(cells, rules).join(sheets.select("sheet_id", "feed_id", "run_date"), "sheet_id")
     return (
         dated_ranges(cells)
-        .join(series, ["sheet_id", "col_idx"])
+        .join(per_sheet_side(series), ["sheet_id", "col_idx"])
         .select("sheet_id", "product", "kind", "row_idx", "feed_id", "run_date", "price_date", "low", "high")
         .withColumn("mean", midpoint(F.col("low"), F.col("high")))
     )
@@ -54,7 +54,7 @@ def _series_columns(cells: DataFrame, rules: Rules) -> DataFrame:
     return (
         filled_cells(cells)
         .filter("col_idx > 0")
-        .join(header_rows, ["sheet_id", "row_idx"])
+        .join(per_sheet_side(header_rows), ["sheet_id", "row_idx"])
         .groupBy("sheet_id", "col_idx")
         .agg(*names)
         .filter((F.col("product") != "") & (F.col("kind") != ""))

@@ -31,6 +31,14 @@ def filled_cells(cells: DataFrame) -> DataFrame:
     return cells.filter(F.col("text") != "")
 
 
+def per_sheet_side(rows: DataFrame) -> DataFrame:
+    """Mark the few rows per sheet that are about to be joined with its cells.
+
+    Cells compress so well that Spark, going by file size, would broadcast millions of them.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def telling_cells(cells: DataFrame, rules: Rules) -> DataFrame:
     """Of cells that carry their sheet's n_rows and n_cols, the few that decide its last observation."""
     row, column, text = F.col("row_idx"), F.col("col_idx"), F.col("text")
@@ -144,7 +152,7 @@ def select_price_columns(cells: DataFrame, layouts: DataFrame, keys: Sequence[st
     """
     blocks = F.least(F.ceil(F.col("n_rows") / _ROWS_PER_LANE), F.lit(LANES))
     lane = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("lane")
-    lanes = layouts.filter("usable").select(*keys, "price_col", lane)
+    lanes = per_sheet_side(layouts.filter("usable").select(*keys, "price_col", lane))
     placed = filled_cells(cells).withColumn("lane", F.floor(F.col("row_idx") / _ROWS_PER_LANE) % LANES)
     return placed.join(lanes, [*keys, "lane"]).groupBy(*keys, "lane", "row_idx").agg(*_price_cells()).drop("lane")
 
@@ -159,7 +167,8 @@ def head_tail_rows(
     rows = F.concat(top, F.filter(from_end, lambda row: row >= 0))
     excerpt = layouts.filter("usable").select(*keys, "price_col", F.posexplode(rows).alias("ordinal", "row_idx"))
     return (
-        excerpt.join(filled_cells(cells), [*keys, "row_idx"], "left")
+        per_sheet_side(excerpt)
+        .join(filled_cells(cells), [*keys, "row_idx"], "left")
         .groupBy(*keys, "ordinal", "row_idx")
         .agg(*_price_cells())
         .withColumn("mean", safe_midpoint(F.col("low_text"), F.col("high_text")))

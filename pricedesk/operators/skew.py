@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricedesk.workspace import materialize
+
 LANES = 64
 
 
@@ -50,9 +52,8 @@ def with_previous(
     """
     current = F.struct(*carry)
     inside = Window.partitionBy(*keys, "stretch").orderBy(*order)
-    linked = rows.withColumn("stretch", stretch).withColumns(
-        {"previous": F.lag(current).over(inside), "closes": F.lead("stretch").over(inside).isNull()}
-    )
+    neighbours = {"previous": F.lag(current).over(inside), "closes": F.lead("stretch").over(inside).isNull()}
+    linked = materialize(rows.withColumn("stretch", stretch).withColumns(neighbours).drop("stretch"))
     opens = F.col("previous").isNull()
     openers = (
         linked.filter(opens | F.col("closes"))

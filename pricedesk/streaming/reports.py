@@ -122,12 +122,12 @@ class ReportCatalog(CaptureTally):
             F.transform(page_links("html"), self._offer),
             lambda offer: offer.cadence.isNotNull() & (offer.href != ""),
         )
-        return of_role(pages, LISTING, SEARCH).select("capture_id", "fetched_at", "feed_id", offers.alias("offers"))
+        offered = of_role(pages, LISTING, SEARCH).select("capture_id", "fetched_at", "feed_id", offers.alias("offers"))
+        return with_site_root(offered, self.feeds)
 
     def add(self, captures: DataFrame, notes: Mapping[str, int]) -> None:
         sightings = (
-            with_site_root(captures, self.feeds)
-            .select("capture_id", "fetched_at", "feed_id", "site_root", F.inline("offers"))
+            captures.select("capture_id", "fetched_at", "feed_id", "site_root", F.inline("offers"))
             .withColumn("url", absolute_url(F.col("href"), F.col("site_root")))
             .groupBy(*self._KEY)
             .agg(

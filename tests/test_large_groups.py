@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pricedesk.operators import graphs, markets, sheets, skew
-from pricedesk.operators.book import valid_prices
+from pricedesk.operators.book import price_versions, valid_prices
 from pricedesk.operators.mirrors import mirrored_feed_groups
 from pricedesk.plans.pages.audits import approx_distinct_links
 from pricedesk.plans.prices.markets import approx_price_quantiles
@@ -40,6 +40,12 @@ def test_with_previous_equals_lag(spark, width):
     assert sorted(found.collect()) == sorted(naive.collect())
 
 
+@pytest.mark.parametrize("crowded_above", [0, 2])
+def test_versions_are_the_same_when_keys_count_as_crowded(spark, odd_dir, crowded_above):
+    found = price_versions(read_table(spark, odd_dir, "price_history"), crowded_above)
+    assert_same_table(found, run_sql(statement("price_versions"), odd_dir))
+
+
 def test_exact_median_is_exact_even_with_a_coarse_sketch(spark):
     dice = Random(3)
     groups = {size: [dice.random() for _ in range(size)] for size in (1, 2, 3, 4, 51, 20_000, 20_001)}

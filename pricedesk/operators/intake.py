@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricedesk.functions.dates import time_slot
 from pricedesk.functions.text import SPACE
 from pricedesk.operators.latest import CAPTURE_ORDER
 from pricedesk.operators.pages import HTTP_OK, LISTING, REPORT, SEARCH
@@ -59,7 +59,9 @@ def keep_latest_captures(captures: DataFrame) -> DataFrame:
 
 def time_spans(log: DataFrame, column: str, count: int) -> list[DataFrame]:
     """Cut a log into ``count`` equally long spans of a timestamp column, earliest first."""
-    second = time_slot(F.col(column), 1)
-    first, last = (bound or 0 for bound in log.agg(F.min(second), F.max(second)).first())
-    cuts = [first + (last + 1 - first) * index // count for index in range(count + 1)]
-    return [log.filter((second >= start) & (second < end)) for start, end in pairwise(cuts)]
+    first, last = log.agg(F.min(column), F.max(column)).first()
+    if first is None:
+        return []
+    step = (last - first) / count + timedelta(seconds=1)
+    cuts = [F.lit(str(first + step * index)).cast("timestamp_ntz") for index in range(count + 1)]
+    return [log.filter((F.col(column) >= start) & (F.col(column) < end)) for start, end in pairwise(cuts)]

@@ -4,11 +4,12 @@ Two feeds are linked if their whole forward curves are equal on enough days. Lis
 a curve would be quadratic in the size of a group of copies, so the groups are found in steps that lose
 no link:
 
-1. Each feed keeps only its rarer curves for matching. Any two linked feeds still meet on one of them
+1. Feeds that share exactly the same curves are one group, and only one of them takes further part.
+2. Each feed keeps only its rarer curves for matching. Any two linked feeds still meet on one of them
    (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006).
-2. The feeds that meet on a curve are compared with one of them only. This joins up a group of copies
-   with one comparison per member.
-3. Feeds that meet on a curve but are still in different groups are compared directly.
+3. The feeds that meet on a curve are compared with one of them only. This joins up a group of near
+   copies with few comparisons per member.
+4. Feeds that meet on a curve but are still in different groups are compared directly.
 """
 
 from __future__ import annotations
@@ -25,11 +26,12 @@ from pricedesk.workspace import materialize
 
 def mirrored_feed_groups(history: DataFrame, min_days: int = 20) -> DataFrame:
     """For every feed in the price book, the least feed and the size of its group of mirrors."""
-    signatures = materialize(_signatures(valid_prices(history), min_days))
+    twins = materialize(with_group_census(materialize(_signatures(history, min_days)), ["digest"], "feed_id"))
+    members = twins.selectExpr("feed_id as node", "least as group")
+    signatures = twins.filter("feed_id = least").select("feed_id", "curves")
+
     rarest = F.slice("curves", 1, F.array_size("curves") - min_days + 1)
     meetings = signatures.select(F.col("feed_id").alias("node"), F.explode(rarest).alias("curve"))
-
-    members = signatures.select(F.col("feed_id").alias("node"), F.col("feed_id").alias("group"))
     with_least = with_group_census(meetings, ["curve"], "node").selectExpr("node as a", "least as b")
     members = merge_groups(members, _verified(with_least, signatures, min_days))
     members = merge_groups(members, _verified(_still_apart(meetings.join(members, "node")), signatures, min_days))
@@ -40,18 +42,20 @@ def mirrored_feed_groups(history: DataFrame, min_days: int = 20) -> DataFrame:
     return sized.select("feed_id", "group_id", F.col("size").cast("int").alias("group_size"))
 
 
-def _signatures(prices: DataFrame, min_days: int) -> DataFrame:
-    """Per feed, the ``curves`` that some other feed shows on the same day, rarest first.
+def _signatures(history: DataFrame, min_days: int) -> DataFrame:
+    """Per feed, the ``curves`` that some other feed shows on the same day, rarest first, and their ``digest``.
 
     A feed has one curve a day, so the day and the least feed that shows a curve name it exactly.
     """
-    curves = with_group_census(materialize(forward_curves(prices).dropna()), ["run_date", *CURVE_COLUMNS], "feed_id")
+    whole_curves = materialize(forward_curves(valid_prices(history)).dropna())
+    curves = with_group_census(whole_curves, ["run_date", *CURVE_COLUMNS], "feed_id")
     name = F.concat_ws(":", F.unix_date("run_date"), "least").alias("name")
     return (
         curves.filter("size > 1")
         .groupBy("feed_id")
         .agg(F.sort_array(F.collect_list(F.struct("size", name)))["name"].alias("curves"))
         .filter(F.array_size("curves") >= min_days)
+        .withColumn("digest", F.sha2(F.array_join("curves", " "), 256))
     )
 
 

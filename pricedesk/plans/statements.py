@@ -13,33 +13,30 @@ from pathlib import Path
 
 
 @cache
-def _texts() -> dict[str, str]:
+def statement_texts() -> dict[str, str]:
+    """Every statement by name, as it is written."""
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.rglob("*.sql"))}
 
 
-def statement_names() -> list[str]:
-    """The names of all statements."""
-    return list(_texts())
+def statements_used(query: str) -> list[str]:
+    """The names of the statements that a query reads directly."""
+    return [name for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", query) if name in statement_texts()]
 
 
 def statement(name: str) -> str:
     """The named statement, ready to run."""
-    return complete(_texts()[name])
+    return complete(statement_texts()[name])
 
 
 def complete(query: str) -> str:
     """The query with the statements it uses, directly or not, defined in front of it."""
-    uses, waiting = {}, _names_in(query)
+    texts, uses, waiting = statement_texts(), {}, statements_used(query)
     while waiting:
         name = waiting.pop()
-        uses[name] = _names_in(_texts()[name])
+        uses[name] = statements_used(texts[name])
         waiting += [used for used in uses[name] if used not in uses]
     if not uses:
         return query
     order = TopologicalSorter(uses).static_order()
-    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{_texts()[name]})" for name in order)
+    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{texts[name]})" for name in order)
     return f"WITH {definitions}\nSELECT * FROM (\n{query})"
-
-
-def _names_in(query: str) -> list[str]:
-    return [name for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", query) if name in _texts()]

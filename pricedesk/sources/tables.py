@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from pricedesk.sources.schemas import SCHEMAS
 
@@ -20,25 +20,24 @@ class SchemaMismatch(ValueError):
 
 def check_schema(found: StructType, declared: StructType, location: str) -> None:
     """Stop unless every declared column is there with its type. Further columns are allowed."""
-    types = {field.name: field.dataType.simpleString() for field in found}
+    types = {field.name: _type_name(field.dataType) for field in found}
     problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'absent')}"
+        f"{field.name} should be {_type_name(field.dataType)} but is {types.get(field.name, 'absent')}"
         for field in declared
-        if types.get(field.name) != field.dataType.simpleString()
+        if types.get(field.name) != _type_name(field.dataType)
     ]
     if problems:
         raise SchemaMismatch(f"{location}: {'; '.join(problems)}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder.
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
 
     The stored schema is compared first, because Spark would quietly fill a missing column with nulls.
     """
-    path = f"{data_dir}/{name}.parquet"
-    stored = spark.read.parquet(path)
-    check_schema(stored.schema, SCHEMAS[name], path)
-    return stored.select(*SCHEMAS[name].names)
+    path, schema = f"{data_dir}/{name}.parquet", SCHEMAS[name]
+    check_schema(spark.read.parquet(path).schema, schema, path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +61,8 @@ def read_stream(spark: SparkSession, inbox_dir: str, name: str, bytes_per_batch:
         if error.getCondition() != _NO_FILES_YET:
             raise
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+
+
+def _type_name(data_type: DataType) -> str:
+    # Whether a stored timestamp is reported with or without a zone depends on a session setting.
+    return data_type.simpleString().removesuffix("_ntz")

@@ -3,26 +3,35 @@
 from __future__ import annotations
 
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pricedesk.plans.statements import statement_texts, statements_used
 from pricedesk.sources.schemas import SCHEMAS
 
 
-def run_sql(query: str, data_dir: str) -> pa.Table:
+def run_sql(query: str, data_dir: str, **more_tables: pa.Table) -> pa.Table:
     """The result of a query over the tables in a folder."""
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for name, table in more_tables.items():
+        connection.register(name, table)
     return pa.table(connection.sql(query))
 
 
+@cache
+def stated(name: str, data_dir: str) -> pa.Table:
+    """The result of a named statement. Statements that others build on are run only once."""
+    query = statement_texts()[name]
+    return run_sql(query, data_dir, **{used: stated(used, data_dir) for used in statements_used(query)})
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in an order that slight differences between floats do not affect."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

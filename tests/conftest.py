@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # The tables are tiny, so start-up costs count for more than throughput.
+        "spark.driver.memory": "3g",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Chicago",
     }

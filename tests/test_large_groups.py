@@ -15,11 +15,10 @@ from pricedesk.operators.book import price_versions, valid_prices
 from pricedesk.operators.mirrors import mirrored_feed_groups
 from pricedesk.plans.pages.audits import approx_distinct_links
 from pricedesk.plans.prices.markets import approx_price_quantiles
-from pricedesk.plans.statements import statement
 from pricedesk.sources.tables import read_table
 from tests import builders as b
 from tests.brute_force import grouped
-from tests.comparing import assert_rows, assert_same_table, rows_of, run_sql
+from tests.comparing import assert_rows, assert_same_table, rows_of, stated
 
 
 def components(nodes, links) -> dict:
@@ -43,7 +42,7 @@ def test_with_previous_equals_lag(spark, width):
 @pytest.mark.parametrize("crowded_above", [0, 2])
 def test_versions_are_the_same_when_keys_count_as_crowded(spark, odd_dir, crowded_above):
     found = price_versions(read_table(spark, odd_dir, "price_history"), crowded_above)
-    assert_same_table(found, run_sql(statement("price_versions"), odd_dir))
+    assert_same_table(found, stated("price_versions", odd_dir))
 
 
 def test_exact_median_is_exact_even_with_a_coarse_sketch(spark):
@@ -103,12 +102,12 @@ def test_mirrors_are_found_even_when_the_least_feed_of_every_shared_curve_is_unr
 
 def test_cutting_a_hub_into_blocks_loses_and_doubles_no_pair(spark, sample_dir):
     prices, feeds = valid_prices(read_table(spark, sample_dir, "price_history")), read_table(spark, sample_dir, "feeds")
-    expected = run_sql(statement("feed_correlations"), sample_dir)
+    expected = stated("feed_correlations", sample_dir)
     assert_same_table(markets.feed_correlations(prices, feeds, block_size=2), expected)
 
 
 def test_quantiles_keep_their_rank_bound(spark, data_dir):
-    groups = grouped(run_sql(statement("valid_prices"), data_dir).to_pylist(), "month", "ordinal")
+    groups = grouped(stated("valid_prices", data_dir).to_pylist(), "month", "ordinal")
     found = approx_price_quantiles(spark, data_dir).collect()
     assert len(found) == len(groups)
     for row in found:
@@ -120,7 +119,7 @@ def test_quantiles_keep_their_rank_bound(spark, data_dir):
 
 
 def test_distinct_link_estimates_are_close(spark, data_dir):
-    exact = rows_of(run_sql(statement("exact_distinct_links"), data_dir))
+    exact = rows_of(stated("exact_distinct_links", data_dir))
     found = rows_of(approx_distinct_links(spark, data_dir))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert all(abs(estimate[3] - truth[3]) <= max(2, 0.05 * truth[3]) for estimate, truth in zip(found, exact))

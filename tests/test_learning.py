@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pricedesk.learning import entry_errors, feed_clusters, forecasts, page_kinds, reworded_prices, sheet_layouts
 from pricedesk.operators.book import valid_prices
 from pricedesk.plans.models import learned
-from pricedesk.plans.statements import complete, statement
 from pricedesk.sources.tables import read_table
 from tests import builders as b
-from tests.comparing import assert_rows, assert_same_table, rows_of, run_sql
+from tests.comparing import assert_rows, assert_same_table, rows_of, stated
 
 SEPTEMBER, OCTOBER, MARCH = date(2023, 9, 1), date(2023, 10, 1), date(2024, 3, 1)
 
@@ -36,7 +35,7 @@ def tripled(history, condition):
     ],
 )
 def test_every_case_gets_an_answer(spark, data_dir, job, cases, learned, allowed):
-    assert_same_table(job(spark, data_dir).filter(allowed).drop(learned), run_sql(statement(cases), data_dir))
+    assert_same_table(job(spark, data_dir).filter(allowed).drop(learned), stated(cases, data_dir))
 
 
 def test_daily_forecast_beats_the_last_price_without_looking_ahead(history, out_dir):
@@ -104,7 +103,7 @@ def test_prices_are_recovered_after_a_rewording(spark, sample_dir):
     pages = read_table(spark, sample_dir, "report_pages")
     reworded = F.regexp_replace("html", "(?i)settlement price of|average value of", "figure fixed at")
     altered = pages.withColumn("html", F.when(F.col("run_date") >= MARCH, reworded).otherwise(F.col("html")))
-    truth = dict(rows_of(run_sql(statement("first_price_match"), sample_dir), "capture_id", "cents"))
+    truth = dict(rows_of(stated("first_price_match", sample_dir), "capture_id", "cents"))
     found = reworded_prices.recover_reworded_prices(altered, MARCH).filter("held_out").collect()
     hits = [row.cents == truth[row.capture_id] for row in found if row.capture_id in truth]
     assert all(row.phrase_cents is None for row in found)
@@ -129,9 +128,8 @@ def test_price_column_is_found_again_after_the_headers_are_spoiled(spark, sample
         renamed = F.regexp_replace(F.upper("text"), "MARKET|TYPE", "Item")
         moved = cells.filter(victim).withColumns({"text": renamed, "row_idx": F.col("row_idx") + 30})
         spoiled = moved.union(cells.filter(~victim))
-    truth = dict(
-        rows_of(run_sql(complete("SELECT sheet_id, price_col FROM locate_price_column WHERE usable"), sample_dir))
-    )
+    layouts = stated("locate_price_column", sample_dir)
+    truth = dict(rows_of(layouts.filter(layouts["usable"]), "sheet_id", "price_col"))
     found = [
         row
         for row in sheet_layouts.infer_sheet_layouts(sheets, spoiled, SEPTEMBER).filter(victim).collect()

@@ -15,7 +15,6 @@ from pricedesk.operators.presentation import label_report_columns
 from pricedesk.operators.summary import make_reports
 from pricedesk.plans.prices import bookkeeping
 from pricedesk.plans.reports import publishing, reruns, summary
-from pricedesk.plans.statements import statement
 from pricedesk.sinks.price_csv import read_price_csv
 from pricedesk.sinks.reports import ReportStore
 from pricedesk.sources.archive import read_archive
@@ -24,7 +23,7 @@ from pricedesk.workspace import materialize
 from tests import brute_force
 from tests import builders as b
 from tests.brute_force import grouped, picked
-from tests.comparing import assert_rows, rows_of, run_sql
+from tests.comparing import assert_rows, rows_of, stated
 from tests.faults import Stopped, stop_at_commit
 
 
@@ -194,7 +193,7 @@ def test_reprocess_late_captures(spark, data_dir, out_dir):
 
 def test_merge_price_history_and_merging_again(spark, data_dir, out_dir):
     key, values = ["feed_id", "run_date", "ordinal"], ["reference_date", "actual_date"]
-    standing = rows_of(run_sql(statement("standing_entries"), data_dir), *key, "price", *values)
+    standing = rows_of(stated("standing_entries", data_dir), *key, "price", *values)
     book = {row[:3]: (*row, "kept") for row in standing}
     for change in picked(brute_force.standing_summary(data_dir), [*key, "value", *values]):
         if change[:3] not in book or change[3] is not None:

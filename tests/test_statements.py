@@ -3,12 +3,16 @@
 import pytest
 
 from pricedesk.cli import JOBS
-from pricedesk.plans.statements import statement, statement_names
-from tests.comparing import assert_same_table, run_sql
+from pricedesk.plans.statements import statement, statement_texts
+from tests.comparing import assert_same_table, run_sql, stated
 
 
-@pytest.mark.parametrize("name", [name for name in statement_names() if name in JOBS])
+@pytest.mark.parametrize("name", [name for name in statement_texts() if name in JOBS])
 def test_job_matches_its_statement(spark, data_dir, name):
-    expected = run_sql(statement(name), data_dir)
+    expected = stated(name, data_dir)
     assert expected.num_rows > 0
     assert_same_table(JOBS[name](spark, data_dir), expected)
+
+
+def test_a_completed_statement_runs_by_itself(odd_dir):
+    assert_same_table(run_sql(statement("wording_changes"), odd_dir), stated("wording_changes", odd_dir))

@@ -11,14 +11,13 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from pricedesk.plans.statements import statement
 from pricedesk.sources.archive import read_archive
 from pricedesk.sources.tables import SchemaMismatch, read_table
 from pricedesk.streaming import fetches, prices, reports
 from tests import brute_force
 from tests import builders as b
 from tests.brute_force import Page, grouped
-from tests.comparing import assert_rows, rows_of, run_sql
+from tests.comparing import assert_rows, rows_of, stated
 from tests.faults import Stopped, stop_at_commit
 
 AS_RECORDED = itemgetter("recorded_at", "entry_id")
@@ -104,7 +103,7 @@ def expected_sessions(data_dir):
 
 
 def expected_pairs(data_dir):
-    urls = dict(rows_of(run_sql(statement("first_attachment"), data_dir), "capture_id", "attachment_url"))
+    urls = dict(rows_of(stated("first_attachment", data_dir), "capture_id", "attachment_url"))
     downloads, pairs = grouped(distinct(data_dir, "workbooks"), "run_id", "url"), []
     for page in distinct(data_dir, "report_pages"):
         if url := urls.get(page["capture_id"]):

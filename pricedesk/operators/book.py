@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.calendars import is_business_day, month_start, next_month_start, week_start
 from pricedesk.functions.columns import differs
-from pricedesk.functions.dates import parse_date_key, time_slot
+from pricedesk.functions.dates import parse_date_key
 from pricedesk.functions.numbers import finite_or_null, is_valid_price
 from pricedesk.functions.text import strip
 from pricedesk.operators.latest import ENTRY_ORDER, latest
+from pricedesk.operators.skew import in_stretches
 from pricedesk.workspace import materialize
 
 BOOK_KEY = ("feed_id", "run_date", "ordinal")
@@ -70,7 +71,7 @@ def price_versions(history: DataFrame, crowded_above: int = 100_000) -> DataFram
     if crowded.isEmpty():
         return _versions_by_window(entries)
     usual = _versions_by_window(entries.join(crowded, key, "left_anti"))
-    return usual.unionByName(_versions_by_slot(entries.join(crowded, key, "left_semi").distinct()))
+    return usual.unionByName(_versions_by_stretch(entries.join(crowded, key, "left_semi").distinct()))
 
 
 def _versions_by_window(entries: DataFrame) -> DataFrame:
@@ -79,15 +80,15 @@ def _versions_by_window(entries: DataFrame) -> DataFrame:
     return _as_versions(openers, F.row_number().over(in_order), F.lead("recorded_at").over(in_order))
 
 
-def _versions_by_slot(entries: DataFrame) -> DataFrame:
-    """Compare entries within each minute, and carry comparison and numbering across on one row per minute."""
-    slot_key = [*BOOK_KEY, "slot"]
-    in_slot = Window.partitionBy(*slot_key).orderBy(*ENTRY_ORDER)
-    compared = _compared(entries.withColumn("slot", time_slot(F.col("recorded_at"), 60)), in_slot)
+def _versions_by_stretch(entries: DataFrame) -> DataFrame:
+    """Compare entries within stretches, and carry comparison and numbering across on one row per stretch."""
+    key = [*BOOK_KEY, "stretch"]
+    inside = Window.partitionBy(*key).orderBy(*ENTRY_ORDER)
+    compared = materialize(_compared(in_stretches(entries, BOOK_KEY, ENTRY_ORDER), inside))
     return _as_versions(
-        compared.join(_slot_summaries(compared), slot_key).filter("changes or (leads and lead_opens)"),
-        F.col("versions_before") + F.row_number().over(in_slot),
-        F.coalesce(F.lead("recorded_at").over(in_slot), "next_opening"),
+        compared.join(_stretch_summaries(compared), key).filter("changes or (leads and lead_opens)"),
+        F.col("versions_before") + F.row_number().over(inside),
+        F.coalesce(F.lead("recorded_at").over(inside), "next_opening"),
     )
 
 
@@ -109,25 +110,25 @@ def _as_versions(openers: DataFrame, number: Column, valid_to: Column) -> DataFr
     )
 
 
-def _slot_summaries(entries: DataFrame) -> DataFrame:
-    """Per slot: whether its first entry opens a version, how many came before it and when the next one opens."""
-    slots = entries.groupBy(*BOOK_KEY, "slot").agg(
+def _stretch_summaries(entries: DataFrame) -> DataFrame:
+    """Per stretch: whether its first entry opens a version, how many came before it and when the next one opens."""
+    stretches = entries.groupBy(*BOOK_KEY, "stretch").agg(
         F.min_by("price", F.struct(*ENTRY_ORDER)).alias("first_price"),
         F.max_by("price", F.struct(*ENTRY_ORDER)).alias("last_price"),
         F.min("recorded_at").alias("first_at"),
         F.min(F.when(F.col("changes"), F.col("recorded_at"))).alias("first_change_at"),
         F.count_if("changes").alias("n_changes"),
     )
-    forwards = Window.partitionBy(*BOOK_KEY).orderBy("slot")
+    forwards = Window.partitionBy(*BOOK_KEY).orderBy("stretch")
     earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*BOOK_KEY).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*BOOK_KEY).orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
     opens = F.col("lead_opens")
-    return slots.withColumn(
+    return stretches.withColumn(
         "lead_opens",
         (F.row_number().over(forwards) == 1) | differs(F.col("first_price"), F.lag("last_price").over(forwards)),
     ).select(
         *BOOK_KEY,
-        "slot",
+        "stretch",
         opens,
         F.coalesce(F.sum(F.col("n_changes") + opens.cast("int")).over(earlier), F.lit(0)).alias("versions_before"),
         F.min(F.when(opens, F.col("first_at")).otherwise(F.col("first_change_at"))).over(later).alias("next_opening"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricedesk.functions import links
 from pricedesk.functions.calendars import month_start
 from pricedesk.functions.columns import is_true
-from pricedesk.functions.dates import find_date, month_number, time_slot
+from pricedesk.functions.dates import find_date, month_number
 from pricedesk.functions.markup import link_elements, link_href, link_text, page_links
 from pricedesk.functions.quotes import block_quotes
 from pricedesk.operators.latest import CAPTURE_ORDER
@@ -31,7 +31,6 @@ from pricedesk.workspace import materialize
 
 # 2 ** 14 registers give a standard error of 0.8 percent in at most 16 KB.
 _SKETCH_BITS = 14
-_ISSUES_PER_STRETCH_BITS = 16
 
 
 def missing_issues(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -40,7 +39,7 @@ def missing_issues(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     issues = F.transform(F.filter(titles, lambda title: ~links.is_reissue(title)), links.issue_number)
     seen = of_role(pages, SEARCH).select("feed_id", F.explode(issues).alias("issue")).filter("issue > 0").distinct()
     issue, before = F.col("issue"), F.col("previous.issue")
-    neighbours = with_previous(seen, ["feed_id"], ["issue"], F.shiftright(issue, _ISSUES_PER_STRETCH_BITS), ["issue"])
+    neighbours = with_previous(seen, ["feed_id"], ["issue"], ["issue"])
     return neighbours.filter(issue - before > 1).select(
         "feed_id",
         (before + 1).alias("first_missing"),
@@ -76,8 +75,7 @@ def silent_page_edits(pages: DataFrame) -> DataFrame:
     hashes = F.when(F.col("text") != "", F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)))
     reports = with_text(filter_ok_status(of_role(pages, REPORT)))
     versions = per_capture(reports, "url", "fetched_at", hashes.alias("lines")).dropna(subset="lines")
-    hour = time_slot(F.col("fetched_at"), 3600)
-    linked = with_previous(versions, ["url"], CAPTURE_ORDER, hour, ["capture_id", "lines"])
+    linked = with_previous(versions, ["url"], CAPTURE_ORDER, ["capture_id", "lines"])
     new, old = F.col("lines"), F.col("previous.lines")
     return linked.filter(new != old).select(
         "capture_id",

@@ -82,7 +82,7 @@ def sheet_restatements(series: DataFrame) -> DataFrame:
     """From ``sheet_price_series``, the weeks whose range differs from the feed's previous sheet with that week."""
     week = ["feed_id", "product", "kind", "price_date"]
     observed = latest(series.drop("mean"), [*week, *SHEET_ORDER], ["row_idx"]).drop("row_idx")
-    linked = with_previous(observed, week, SHEET_ORDER, F.col("run_date"), ["sheet_id", "low", "high"])
+    linked = with_previous(observed, week, SHEET_ORDER, ["sheet_id", "low", "high"])
     old = F.col("previous")
     return linked.filter((old.low != F.col("low")) | (old.high != F.col("high"))).select(
         "sheet_id",
@@ -99,7 +99,7 @@ def sheet_restatements(series: DataFrame) -> DataFrame:
 def sheet_layout_changes(layouts: DataFrame) -> DataFrame:
     """From ``archived_layouts``, the sheets whose header rows or price column moved since the feed's last sheet."""
     carried = ["sheet_id", "market_row", "type_row", "price_col", "usable"]
-    linked = with_previous(layouts, ["feed_id"], SHEET_ORDER, F.col("run_date"), carried)
+    linked = with_previous(layouts, ["feed_id"], SHEET_ORDER, carried)
     old = F.col("previous")
     headers_moved = differs(old.market_row, F.col("market_row")) | differs(old.type_row, F.col("type_row"))
     return linked.filter(old.isNotNull() & (headers_moved | differs(old.price_col, F.col("price_col")))).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,19 +42,25 @@ def with_group_census(rows: DataFrame, keys: Sequence[str], member: str) -> Data
     return salted.join(totals, [*keys, "lane"]).drop("lane")
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column, carry: Sequence[str]
-) -> DataFrame:
+def in_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``stretch``, which cuts each key's ordered rows into consecutive pieces of at most one task's size.
+
+    The cuts are those of a range partitioning, so they adapt to any spread of keys and times. They are
+    fixed within one action, task retries included, but not between actions: materialize what is built on them.
+    """
+    return rows.repartitionByRange(*keys, *order).withColumn("stretch", F.spark_partition_id())
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Add ``previous``: the ``carry`` columns of the key's row just before, null for its first row.
 
-    This is ``lag`` without a window over the whole key. ``stretch`` cuts each key's sequence into
-    consecutive pieces, such as days; rows are compared within their piece, and only the first and last
-    row of each piece meet in a second window.
+    This is ``lag`` without a window over the whole key. Rows are compared within their stretch, and only
+    the first and last row of each stretch meet in a second window. ``order`` must be unique within a key.
     """
     current = F.struct(*carry)
     inside = Window.partitionBy(*keys, "stretch").orderBy(*order)
     neighbours = {"previous": F.lag(current).over(inside), "closes": F.lead("stretch").over(inside).isNull()}
-    linked = materialize(rows.withColumn("stretch", stretch).withColumns(neighbours).drop("stretch"))
+    linked = materialize(in_stretches(rows, keys, order).withColumns(neighbours).drop("stretch"))
     opens = F.col("previous").isNull()
     openers = (
         linked.filter(opens | F.col("closes"))
@@ -78,12 +85,12 @@ def median_of_counts(counts: DataFrame, keys: Sequence[str], value: str, *others
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 50_000) -> DataFrame:
     """The exact ``median`` of groups of any size. ``rows`` is read twice.
 
-    A quantile sketch first gives two values that are sure to enclose the middle. Clamping all values to
-    them leaves the median as it is, and leaves only the few distinct values in between to be sorted.
+    A quantile sketch first gives two values that are sure to enclose the middle. Moving everything outside
+    them to infinity leaves the median as it is, and only the few distinct values in between to be sorted.
     """
     margin = 4 / accuracy
-    counts = rows.groupBy(*keys, value).count()
     bounds = rows.groupBy(*keys).agg(F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("bounds"))
-    clamped = F.least(F.greatest(value, F.col("bounds")[0]), F.col("bounds")[1]).alias(value)
-    middle = salted_join(counts, bounds, keys, value).groupBy(*keys, clamped).agg(F.sum("count").alias("count"))
-    return median_of_counts(middle, keys, value)
+    number, low, high = F.col(value), F.col("bounds")[0], F.col("bounds")[1]
+    coarse = F.when(number < low, -math.inf).when(number > high, math.inf).otherwise(number).alias(value)
+    counts = salted_join(rows.groupBy(*keys, value).count(), bounds, keys, value)
+    return median_of_counts(counts.groupBy(*keys, coarse).agg(F.sum("count").alias("count")), keys, value)

@@ -1,6 +1,6 @@
 """The report: three daily prices for every run, and a weekly and a monthly one when they are due.
 
-Every join here is on a run and an address, with one row per key on either side. A report that is
+Fetches are joined on a run and an address, with one row per key on either side. A report that is
 absent or unreadable therefore touches only its own run and cadence, and shows up as a status.
 """
 

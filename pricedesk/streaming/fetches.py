@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import hour_start, seconds, time_slot
-from pricedesk.operators.pages import LISTING, fetch_failed, first_attachment
+from pricedesk.functions.links import absolute_url, attachment_links, first_link
+from pricedesk.operators.pages import LISTING, REPORT, fetch_failed, with_site_root
 from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sinks.snapshots import Folders
 from pricedesk.sources.tables import read_stream, read_table
@@ -146,10 +147,9 @@ class AttachmentPairs(StreamJob):
         self.matches = self.table("matches", self._MATCHES, BY_FETCH_DAY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pages = first_attachment(batch, self.feeds, self.rules).withColumnRenamed("attachment_url", "url")
-        arrived = pages.dropna(subset="url").unionByName(batch.dropna(subset="download_id"), allowMissingColumns=True)
         names = self.fetches.schema.names
-        days = self.fetches.upsert(materialize(arrived.select(*names)), names, lambda rows: rows.distinct())
+        arrived = materialize(self._with_file_url(batch).select(*names))
+        days = self.fetches.upsert(arrived, names, lambda rows: rows.distinct())
 
         # A download just after midnight can belong to a page of the day before.
         page_days = days | {day - timedelta(days=1) for day in days}
@@ -159,6 +159,14 @@ class AttachmentPairs(StreamJob):
     def result(self) -> DataFrame:
         return self.matches.read().drop("fetched_at")
 
+    def _with_file_url(self, batch: DataFrame) -> DataFrame:
+        """The downloads, and the reports that link to a workbook, each with that file's address as its ``url``."""
+        is_download = F.col("download_id").isNotNull()
+        href = first_link(attachment_links("html", self.rules)).href
+        rows = batch.filter(is_download | (F.col("role") == REPORT)).withColumn("href", href)
+        url = F.when(is_download, F.col("url")).otherwise(absolute_url(F.col("href"), F.col("site_root")))
+        return with_site_root(rows, self.feeds).withColumn("url", url).dropna(subset="url")
+
     @staticmethod
     def _match(page_side: DataFrame, download_side: DataFrame) -> DataFrame:
         # With a time slot in the key, a page meets only nearby downloads however often a run retried.

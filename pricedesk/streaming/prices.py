@@ -106,7 +106,7 @@ class PriceAlerts(StreamJob):
 
         lead_ins = stored.select(*SERIES, "previous.*").unionByName(last_entries).filter(is_earlier)
         entries = lead_ins.unionByName(stored.drop("previous")).unionByName(arrived).distinct()
-        relinked = with_previous(entries, SERIES, ENTRY_ORDER, self._BY_DAY.value(), self._POINT).filter(~is_earlier)
+        relinked = with_previous(entries, SERIES, ENTRY_ORDER, self._POINT).filter(~is_earlier)
         self.entries.replace(self.entries.dates_from(start), relinked)
 
         jumped = ALERT_PARTS * F.abs(F.col("price") - F.col("previous.price")) > F.col("previous.price")

@@ -29,18 +29,31 @@ def components(nodes, links) -> dict:
     return groups
 
 
-@pytest.mark.parametrize("width", [1, 7, 10_000])
-def test_with_previous_equals_lag(spark, width):
+def many_tasks(count: int) -> dict[str, str]:
+    return {"spark.sql.shuffle.partitions": str(count), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+def test_one_key_at_one_instant_is_still_cut_into_even_stretches(spark, settings):
+    settings(many_tasks(10))
+    rows = spark.range(10_000).selectExpr("1 key", "0 time", "id")
+    sizes = rows_of(skew.in_stretches(rows, ["key"], ["time", "id"]).groupBy("stretch").count(), "count")
+    assert len(sizes) == 10 and max(sizes) < (2000,)
+
+
+@pytest.mark.parametrize("n_stretches", [1, 7, 300])
+def test_with_previous_equals_lag(spark, settings, n_stretches):
+    settings(many_tasks(n_stretches))
     rows = spark.range(500).select(
         "id", (F.pmod(F.hash("id"), 9) < 7).alias("key"), F.nullif(F.col("id") % 3, F.lit(0)).alias("v")
     )
-    found = skew.with_previous(rows, ["key"], ["id"], F.floor(F.col("id") / width), ["v"])
+    found = skew.with_previous(rows, ["key"], ["id"], ["v"])
     naive = rows.withColumn("previous", F.lag(F.struct("v")).over(Window.partitionBy("key").orderBy("id")))
     assert sorted(found.collect()) == sorted(naive.collect())
 
 
 @pytest.mark.parametrize("crowded_above", [0, 2])
-def test_versions_are_the_same_when_keys_count_as_crowded(spark, odd_dir, crowded_above):
+def test_versions_are_the_same_when_keys_count_as_crowded(spark, odd_dir, settings, crowded_above):
+    settings(many_tasks(60))
     found = price_versions(read_table(spark, odd_dir, "price_history"), crowded_above)
     assert_same_table(found, stated("price_versions", odd_dir))
 

@@ -38,7 +38,7 @@ _LINK = (
 _HREF_NAME = r"(?i:href)(?![^\s/>=])"
 _HREF = (
     rf"\A<[aA](?:[\s/]+|(?!{_HREF_NAME})[^>][^\s/>=]*(?:\s*=\s*{_VALUE})?)*+{_HREF_NAME}"
-    r"""(?:\s*=\s*["']?)?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
+    r"""(?:\s*=\s*["']?)?+((?<=")[^"]*|(?<=')[^']*|(?<=[=\s])[^\s>]*|)"""
 )
 
 

@@ -166,18 +166,23 @@ def head_tail_rows(
     from_end = F.transform(F.lit(list(range(-tail, 0))).cast("array<int>"), lambda back: n_rows + back)
     rows = F.concat(top, F.filter(from_end, lambda row: row >= 0))
     excerpt = layouts.filter("usable").select(*keys, "price_col", F.posexplode(rows).alias("ordinal", "row_idx"))
+    wanted = excerpt.withColumn("col_idx", F.explode(F.array(*_price_places().values())))
+    address = [*keys, "row_idx", "col_idx"]
     return (
-        per_sheet_side(excerpt)
-        .join(filled_cells(cells), [*keys, "row_idx"], "left")
+        per_sheet_side(wanted)
+        .join(filled_cells(cells).dropDuplicates(address), address, "left")
         .groupBy(*keys, "ordinal", "row_idx")
         .agg(*_price_cells())
         .withColumn("mean", safe_midpoint(F.col("low_text"), F.col("high_text")))
     )
 
 
+def _price_places() -> dict[str, Column]:
+    return {"label": F.lit(0), "low_text": F.col("price_col"), "high_text": F.col("price_col") + 1}
+
+
 def _price_cells() -> list[Column]:
-    places = {"label": F.lit(0), "low_text": F.col("price_col"), "high_text": F.col("price_col") + 1}
-    return [F.max(F.when(F.col("col_idx") == place, F.col("text"))).alias(name) for name, place in places.items()]
+    return [F.max(F.when(F.col("col_idx") == at, F.col("text"))).alias(name) for name, at in _price_places().items()]
 
 
 def cell_width(text: Column) -> Column:

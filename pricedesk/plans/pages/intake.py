@@ -9,7 +9,7 @@ from pricedesk.operators.intake import ACCEPTED, judge_captures, time_spans
 from pricedesk.sinks.pages import PageStore
 from pricedesk.sinks.tables import store_screened, store_table
 from pricedesk.sources.files import read_page_files
-from pricedesk.sources.tables import read_documents, read_table
+from pricedesk.sources.tables import read_table
 from pricedesk.workspace import new_folder
 
 
@@ -21,7 +21,7 @@ def scan_report_pages(spark: SparkSession, files_dir: str, out_dir: str | None =
 
 def validate_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check captures against their runs, store the sound ones, and quarantine the others with a reason."""
-    judged = judge_captures(read_documents(spark, data_dir, "report_pages"), read_table(spark, data_dir, "runs"))
+    judged = judge_captures(read_table(spark, data_dir, "report_pages"), read_table(spark, data_dir, "runs"))
     stored = store_screened(judged, F.col("verdict") == ACCEPTED, f"{out_dir or new_folder(spark, 'pages')}/captures")
     return stored.select("capture_id", "run_id", "copies", "verdict")
 
@@ -33,7 +33,7 @@ def upsert_latest_captures(spark: SparkSession, data_dir: str, out_dir: str | No
     size of a shuffle and the work that a stop can undo.
     """
     store = PageStore(spark, out_dir or new_folder(spark, "pages"))
-    pages = read_documents(spark, data_dir, "report_pages")
+    pages = read_table(spark, data_dir, "report_pages")
     for load in time_spans(pages, "fetched_at", loads):
         store.load(load)
     return store.read().select(

@@ -8,9 +8,6 @@ from pyspark.sql.types import DataType, StructType
 
 from pricedesk.sources.schemas import SCHEMAS
 
-# Tables whose rows are whole documents, and their ids.
-DOCUMENT_IDS = {"report_pages": "capture_id", "workbooks": "download_id", "pages": "page_id"}
-
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
 
@@ -49,7 +46,7 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if documents.rdd.getNumPartitions() * 2 > cores:
         return documents
-    return documents.repartition(cores, DOCUMENT_IDS[name])
+    return documents.repartition(cores)
 
 
 def read_stream(spark: SparkSession, inbox_dir: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:

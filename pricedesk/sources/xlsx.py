@@ -128,7 +128,9 @@ def _inspected_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _read_archive(archive: zipfile.ZipFile, n_sheets: int | None) -> Workbook:
-    book_path = dict(_relationships(archive, "").values())["officeDocument"]
+    book_path = "xl/workbook.xml"
+    if book_path not in archive.namelist():
+        book_path = dict(_relationships(archive, "").values())["officeDocument"]
     book = fromstring(archive.read(book_path))
     ns = book.tag.removesuffix("workbook")
     related = _relationships(archive, book_path)

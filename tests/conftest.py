@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Chicago",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and a second attempt for a failed task, as on a cluster.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("FATAL")
     return session
 

@@ -1,9 +1,12 @@
-"""Stopping a job at a chosen moment."""
+"""Stopping a job or its tasks at a chosen moment."""
 
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from pricedesk.sinks import snapshots
 
 
@@ -23,3 +26,14 @@ def stop_at_commit(number: int):
 
     with patch.object(snapshots._Files, "publish", publish_or_die):
         yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has handed them all on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)

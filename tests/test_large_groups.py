@@ -19,6 +19,7 @@ from pricedesk.sources.tables import read_table
 from tests import builders as b
 from tests.brute_force import grouped
 from tests.comparing import assert_rows, assert_same_table, rows_of, stated
+from tests.faults import failing_once
 
 
 def components(nodes, links) -> dict:
@@ -58,6 +59,13 @@ def test_versions_are_the_same_when_keys_count_as_crowded(spark, odd_dir, settin
     assert_same_table(found, stated("price_versions", odd_dir))
 
 
+def test_with_previous_survives_lost_tasks(spark, settings):
+    settings(many_tasks(5))
+    rows = spark.range(1000).withColumn("key", F.lit(1))
+    found = skew.with_previous(failing_once(rows), ["key"], ["id"], ["id"])
+    assert_rows(found.selectExpr("id", "previous.id as before"), [(0, None), *((n, n - 1) for n in range(1, 1000))])
+
+
 def test_exact_median_is_exact_even_with_a_coarse_sketch(spark):
     dice = Random(3)
     groups = {size: [dice.random() for _ in range(size)] for size in (1, 2, 3, 4, 51, 20_000, 20_001)}

@@ -31,6 +31,7 @@ TEXTS = {
 }
 LINKS = {
     "<a>none</a><a href>bare</a><a href=''></a>": [(None, "none"), ("", "bare"), ("", "")],
+    "<a href/>x</a><a href title=t>y</a><a href= /z>z</a>": [("", "x"), ("", "y"), ("/z", "z")],
     '<A data-href="/no"\n HREF = "/yes">x</A>': [("/yes", "x")],
     "<a title='href=\"/no\" >' href=/yes/>x</a>": [("/yes/", "x")],
     '<a hreflang=en href=" /a " href="/b">x</a>': [(" /a ", "x")],

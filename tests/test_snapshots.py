@@ -1,4 +1,4 @@
-"""Tables that are updated by key, and the shared folder."""
+"""Tables that are updated by key, single files, and the shared folder."""
 
 from datetime import date
 from types import SimpleNamespace
@@ -6,9 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from pricedesk.operators.latest import latest
+from pricedesk.sinks.files import write_files
 from pricedesk.sinks.snapshots import ConcurrentUpdate, Folders, SnapshotTable
+from pricedesk.sources.files import scan_files
 from pricedesk.workspace import materialize, shared_folder
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
+from tests.faults import failing_once
 
 SCHEMA = "key int, day date, revision int"
 ONE, TWO, THREE = (date(2024, 1, day) for day in (1, 2, 3))
@@ -59,3 +62,12 @@ def test_a_cluster_gets_no_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_retried_tasks_leave_each_file_once_and_whole(spark, settings, out_dir):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    files = spark.range(200).selectExpr(
+        "concat(id % 3, '/', id, '.txt') path", "binary(repeat(string(id), 999)) content"
+    )
+    assert write_files(failing_once(files), out_dir) == 200
+    assert_rows(scan_files(spark, out_dir, "txt").select("content"), rows_of(files, "content"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_NO_MINIMUM = "1b"
 
 
 def save_in_folders(rows: DataFrame, path: str, folder_column: str, file_format: str = "parquet", **options) -> None:
@@ -17,11 +18,13 @@ def save_in_folders(rows: DataFrame, path: str, folder_column: str, file_format:
     """
     settings = rows.sparkSession.conf
     usual = settings.get(_SMALLEST_TASK)
-    settings.set(_SMALLEST_TASK, "1b")
+    settings.set(_SMALLEST_TASK, _NO_MINIMUM)
     try:
         rows.hint("rebalance", folder_column).write.save(path, file_format, partitionBy=folder_column, **options)
     finally:
-        settings.set(_SMALLEST_TASK, usual)
+        # If a write in another thread made the change first, that one undoes it.
+        if usual != _NO_MINIMUM:
+            settings.set(_SMALLEST_TASK, usual)
 
 
 def store_table(rows: DataFrame, path: str, folder_column: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,22 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Do some work for each job ``name`` that the module's selected tests take, and return the finished futures.
+
+    Small jobs mostly wait for Spark, so running a few at once saves much of their time.
+    """
+    cases = (item.callspec for item in request.session.items if item.path == request.path and hasattr(item, "callspec"))
+    names = dict.fromkeys(case.params["name"] for case in cases if "name" in case.params)
+
+    def run(work):
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(work, name) for name in names}
+
+    return run
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """Write the given rows as input tables, the others empty, and return their folder."""

@@ -31,8 +31,14 @@ def needs_only_tables(job) -> bool:
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def on_empty_tables(spark, tmp_path_factory, side_by_side):
+    data_dir = write_tables(tmp_path_factory.mktemp("empty"))
+
+    def run(name: str):
+        result = JOBS[name](spark, data_dir)
+        return result, result.collect()
+
+    return side_by_side(run)
 
 
 @pytest.fixture
@@ -47,14 +53,14 @@ def plan_of(capsys, settings):
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if needs_only_tables(job)])
-def test_job_has_a_distributed_plan_and_takes_empty_tables(spark, empty_dir, plan_of, name):
-    result = JOBS[name](spark, empty_dir)
+def test_job_has_a_distributed_plan_and_takes_empty_tables(on_empty_tables, plan_of, name):
+    result, rows = on_empty_tables[name].result()
     plan = plan_of(result)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     assert ("MapInArrow" in plan) == (name in UNPACK_FILES)
     # Only a partial aggregate, one row from each task, may be sent to a single task.
     assert all("partial_" in below for below in re.findall("Exchange SinglePartition.*\n(.*)", plan))
-    assert result.collect() == []
+    assert rows == []
 
 
 def test_the_report_shuffles_no_documents_and_reads_each_once(spark, sample_dir, plan_of, settings):

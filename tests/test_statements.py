@@ -7,11 +7,16 @@ from pricedesk.plans.statements import statement, statement_texts
 from tests.comparing import assert_same_table, run_sql, stated
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, side_by_side):
+    return side_by_side(lambda name: JOBS[name](spark, data_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", [name for name in statement_texts() if name in JOBS])
-def test_job_matches_its_statement(spark, data_dir, name):
+def test_job_matches_its_statement(results, data_dir, name):
     expected = stated(name, data_dir)
     assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, data_dir), expected)
+    assert_same_table(results[name].result(), expected)
 
 
 def test_a_completed_statement_runs_by_itself(odd_dir):

@@ -32,5 +32,7 @@ def cluster_feeds(prices: DataFrame, n_clusters: int = 4, min_moves: int = 6, n_
     if not months:
         return profiles.select("feed_id", "n_moves", F.lit(0).alias("cluster"))
     points = profiles.select("feed_id", "n_moves", feature_vector(F.col("moves")[month] for month in sorted(months)))
-    fits = (KMeans(k=n_clusters, seed=seed, predictionCol="cluster").fit(points) for seed in range(n_starts))
+    # The default block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=n_clusters, solver="row", predictionCol="cluster")
+    fits = (k_means.setSeed(seed).fit(points) for seed in range(n_starts))
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

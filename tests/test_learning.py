@@ -81,6 +81,17 @@ def test_clusters_explain_most_of_the_variation(history):
     assert within < 0.5 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("trends", [[1], [1, 1, 1, 1, 1], [0, 1, 2, 1]])
+def test_fewer_distinct_profiles_than_clusters(spark, tables, trends):
+    rows = [
+        b.entry(feed_id * 100 + month, date(2023, month, 1), 300.0 + trend * month, feed_id=feed_id)
+        for feed_id, trend in enumerate(trends)
+        for month in range(1, 9)
+    ]
+    clusters = [row[-1] for row in rows_of(learned.cluster_feeds(spark, tables(price_history=rows)))]
+    assert len(set(zip(trends, clusters, strict=True))) == len(set(trends)) == len(set(clusters))
+
+
 def test_page_kinds_are_right_and_owe_nothing_to_held_out_labels(spark, sample_dir, out_dir):
     pages, labels = read_table(spark, sample_dir, "report_pages"), read_table(spark, sample_dir, "page_labels")
     result = page_kinds.classify_report_pages(pages, labels, MARCH, out_dir)
@@ -137,3 +148,17 @@ def test_price_column_is_found_again_after_the_headers_are_spoiled(spark, sample
     ]
     assert len(found) >= 20 and all(row.rule_col is None for row in found)
     assert sum(row.price_col == truth[row.sheet_id] for row in found) >= least_share * len(found)
+
+
+@pytest.mark.parametrize(
+    "job", [learned.forecast_daily_price, learned.predict_contract_price, learned.score_entry_errors]
+)
+def test_a_book_that_never_moves_still_gets_answers(spark, tables, job):
+    days = [date(2023, month, 1) for month in range(1, 12)]
+    rows = [
+        b.entry(day.month * 10 + ordinal, day, 300.0, ordinal, reference_date=f"{day:%Y%m%d}")
+        for day in days
+        for ordinal in (0, 4)
+    ]
+    answers = {round(row[-1], 6) for row in job(spark, tables(price_history=rows)).collect()}
+    assert answers == {0.0 if job is learned.score_entry_errors else 300.0}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.functions.calendars import month_start
+from pricedesk.operators.discovery import distinct_runs
 from pricedesk.operators.readings import Readings, read_everything
 from pricedesk.operators.report_health import changed_lines, with_lateness
 from pricedesk.operators.summary import OK, attach_markers, price_summary, stack_cadences
@@ -105,7 +106,7 @@ def reprocess_late_captures(
         table.replace((), summarize(runs, [part.filter("not late") for part in timed]))
 
     index, reports, sheets = (part.filter("late").select("run_id") for part in timed)
-    late_runs = runs.join(index.union(reports).union(sheets).distinct(), "run_id", "left_semi")
+    late_runs = distinct_runs(runs).join(index.union(reports).union(sheets).distinct(), "run_id", "left_semi")
     redone = materialize(summarize(late_runs, timed))
     dates = table.dates_of(redone)
     old = table.read(dates)

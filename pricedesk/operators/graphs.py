@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricedesk.workspace import materialize
+from pricedesk.workspace import Store, materialize, scratch_tables
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:
@@ -20,7 +20,33 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     both are null. Each pass doubles how far the open walks have come. As long as a walk that will end is
     open, a shorter one along its way ends in every pass, so a pass without any leaves only loops.
     """
-    walks = materialize(
+    with scratch_tables(steps.sparkSession) as store:
+        return materialize(_walk(steps, store))
+
+
+def merge_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Merge the groups of (node, group) that (a, b) links between nodes connect, keeping the least group id.
+
+    In each pass every group joins its least neighbour, which at least halves the linked groups every
+    two passes, whatever the length of the chains.
+    """
+    with scratch_tables(members.sparkSession) as store:
+        while True:
+            of_a, of_b = (members.select(F.col("node").alias(end), F.col("group").alias(f"of_{end}")) for end in "ab")
+            links = store(links.select("a", "b").join(of_a, "a").join(of_b, "b").filter("of_a != of_b"))
+            if links.isEmpty():
+                return materialize(members)
+            steps = links.groupBy(F.greatest("of_a", "of_b").alias("node")).agg(
+                F.min(F.least("of_a", "of_b")).alias("next")
+            )
+            moves = _walk(steps, store).select(F.col("node").alias("group"), "end")
+            members = store(
+                members.join(moves, "group", "left").select("node", F.coalesce("end", "group").alias("group"))
+            )
+
+
+def _walk(steps: DataFrame, store: Store) -> DataFrame:
+    walks = store(
         steps.select(
             "node",
             F.coalesce("next", "node").alias("end"),
@@ -32,7 +58,7 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     n_before, n_walking = None, walking.count()
     while n_walking not in (0, n_before):
         ahead = finished.unionByName(walking).toDF("end", "further", "more_hops", "arrives")
-        walks = materialize(
+        walks = store(
             walking.join(ahead, "end", "left").select(
                 "node",
                 F.coalesce("further", "end").alias("end"),
@@ -43,23 +69,3 @@ def follow_chains(steps: DataFrame) -> DataFrame:
         finished, walking = finished.unionByName(walks.filter("done")), walks.filter("not done")
         n_before, n_walking = n_walking, walking.count()
     return finished.drop("done").unionByName(walking.select("node"), allowMissingColumns=True)
-
-
-def merge_groups(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Merge the groups of (node, group) that (a, b) links between nodes connect, keeping the least group id.
-
-    In each pass every group joins its least neighbour, which at least halves the linked groups every
-    two passes, whatever the length of the chains.
-    """
-    while True:
-        of_a, of_b = (members.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group")) for end in "ab")
-        links = materialize(links.select("a", "b").join(of_a, "a").join(of_b, "b").filter("a_group != b_group"))
-        if links.isEmpty():
-            return members
-        steps = links.groupBy(F.greatest("a_group", "b_group").alias("node")).agg(
-            F.min(F.least("a_group", "b_group")).alias("next")
-        )
-        moves = follow_chains(steps).select(F.col("node").alias("group"), "end")
-        members = materialize(
-            members.join(moves, "group", "left").select("node", F.coalesce("end", "group").alias("group"))
-        )

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -16,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pricedesk-"))
     return context.getCheckpointDir()
@@ -33,7 +38,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     Compared with a cache or an RDD checkpoint, a Parquet table can be read column by column and
     tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    return _stored(rows, new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a ``materialize`` whose tables are deleted when the block ends, so no result may still read them."""
+    folder, numbers = new_folder(spark, "scratch"), count()
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{next(numbers)}")
+    finally:
+        system, path = hadoop_path(spark, folder)
+        system.delete(path, True)
+
+
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Free the executors' disks of finished shuffles.
+
+    Spark deletes them once their plans are garbage collected, which it only enforces every half hour.
+    """
+    spark._jvm.System.gc()
+
+
+def hadoop_path(spark: SparkSession, location: str):
+    """The Hadoop file system and path to which Spark resolves a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

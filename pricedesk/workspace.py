@@ -55,8 +55,10 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 def release_shuffle_files(spark: SparkSession) -> None:
     """Free the executors' disks of finished shuffles.
 
-    Spark deletes them once their plans are garbage collected, which it only enforces every half hour.
+    Spark deletes them once their plans are garbage collected, which it only enforces every half hour. It holds on
+    to the plan of the last query, so a trivial one goes first.
     """
+    spark.sql("SELECT 1").collect()
     spark._jvm.System.gc()
 
 

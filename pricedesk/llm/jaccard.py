@@ -195,10 +195,12 @@ def _groups(clustered: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal each cluster's sets over as many groups as they fill, and pack those. A group is named after a member."""
     load = F.greatest(F.count("*") / similarity.group_sets, F.sum("size") / similarity.group_tokens)
     lanes = clustered.groupBy("cluster").agg(F.ceil(load).alias("lanes"))
-    lane = Window.partitionBy("cluster", F.pmod(F.xxhash64("node"), "lanes"))
     return (
         clustered.join(splittable(lanes), "cluster")
-        .withColumn("group", F.min("node").over(lane))
+        .withColumn("lane", F.pmod(F.xxhash64("node"), "lanes"))
+        # The window alone would be content with the join's partitioning, a whole cluster in one task.
+        .repartition("cluster", "lane")
+        .withColumn("group", F.min("node").over(Window.partitionBy("cluster", "lane")))
         .sortWithinPartitions("group")
         .mapInArrow(pack_groups, GROUP_SCHEMA)
     )

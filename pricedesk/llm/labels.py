@@ -14,11 +14,13 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that have a ``label`` in (doc_id, label). Of several the majority counts, 1 on a tie."""
-    majority = (F.avg("label") >= 0.5).cast("int").alias("label")
-    settled = labels.filter(F.col("label").isin(0, 1)).groupBy("doc_id").agg(majority)
-    return docs.drop("label").join(splittable(settled), "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
+    """(label, text) of the documents with a (doc_id, label), for a repeatable random ``max_labels`` ids at most.
+
+    That bound lets the labels be broadcast, so no text is shuffled.
+    """
+    drawn = _settled(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("label", "text")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> list[tuple[bytes, int]]:
@@ -27,7 +29,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     It is drawn on keys and lengths, so that no other text is shuffled or collected.
     """
     sized = docs.select("doc_id", document_key(), F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"))
-    drawn = labelled_texts(sized, labels).distinct().orderBy(F.xxhash64("document"), "document").limit(max_rows)
+    labelled = sized.join(splittable(_settled(labels)), "doc_id").distinct()
+    drawn = labelled.orderBy(F.xxhash64("document"), "document").limit(max_rows)
     chosen, room = {}, max_bytes
     for row in drawn.collect():
         if row.n_bytes <= room:
@@ -36,3 +39,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     texts = docs.select(document_key(), F.col("text").cast("binary")).join(F.broadcast(keys), "document")
     found = {row.document: bytes(row.text or b"") for row in texts.distinct().collect()}
     return [(found[key], label) for key, label in chosen.items()]
+
+
+def _settled(labels: DataFrame) -> DataFrame:
+    """One 0/1 label for each id. Of several the majority counts, 1 on a tie."""
+    majority = (F.avg("label") >= 0.5).cast("int").alias("label")
+    return labels.filter(F.col("label").isin(0, 1)).groupBy("doc_id").agg(majority)

@@ -23,14 +23,17 @@ _STEM_LENGTHS = (4, 5, 6)
 _DOUBT = 0.5
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, base: Lexicon = Lexicon(), max_terms: int = 50_000) -> Lexicon:
-    """Extend a lexicon by the words and stems that mark documents whose (doc_id, label) is 1, counting all of them.
-
-    Each labelled document votes on its terms: fully if it is dense with one, and less if it only mentions it. A
-    term's weight is the lead of the toxic votes as a share of all, shrunk if few toxic documents hold it. The
-    ``max_terms`` heaviest are kept. Null labels are ignored, and without any the base is returned as it is.
+def learn_lexicon(
+    docs: DataFrame, labels: DataFrame, base: Lexicon = Lexicon(), max_labels: int = 500_000, max_terms: int = 50_000
+) -> Lexicon:
+    """Extend a lexicon by the words and stems that mark the documents whose (doc_id, label) is 1.
+
+    It learns from the whole texts of a sample of at most ``max_labels`` labelled ids. Each document votes on its
+    terms: fully if it is dense with one, and less if it only mentions it. A term's weight is the lead of the toxic
+    votes as a share of all, shrunk if few toxic documents hold it. The ``max_terms`` heaviest are kept. Null labels
+    are ignored, of an id's several the majority counts, and without any the base is returned as it is.
     """
-    labelled = labelled_texts(docs, labels).select("label", "text")
+    labelled = labelled_texts(docs, labels, max_labels)
     votes = labelled.mapInArrow(partial(_vote, base=base), "term string, lead double, votes double, n_toxic long")
     lead, n_toxic = F.greatest(F.sum("lead") - _DOUBT, F.lit(0)) / F.sum("votes"), F.sum("n_toxic")
     learned = (

@@ -14,6 +14,8 @@ MISSING = "N/A"
 _INTEGER = "[+-]?[0-9]++"
 _DECIMAL = rf"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE]{_INTEGER})?"
 _INFINITY = float("inf")
+# From here on doubles are whole numbers, which Java may print with more digits than it takes to tell them apart.
+_WHOLE_FROM = 1e16
 
 
 def is_finite(value: Column) -> Column:
@@ -75,7 +77,8 @@ def dollars_to_cents(amount: Column) -> Column:
 def fixed_decimal(value: Column, places: int) -> Column:
     """A finite value with exactly ``places`` (at most six) decimals, halves away from zero; else null."""
     rounded = value.try_cast(f"decimal(38,{places})").cast("string")
-    return F.when(is_finite(value), F.coalesce(rounded, F.format_string(f"%.{places}f", value)))
+    whole = F.concat(_shortest_whole_number(value), F.lit(f"{0:.{places}f}"[1:]))
+    return F.when(F.abs(value) < _WHOLE_FROM, rounded).when(is_finite(value), whole)
 
 
 def plain_decimal(value: Column) -> Column:
@@ -89,6 +92,17 @@ def fill_missing(text: Column) -> Column:
     return F.coalesce(text, F.lit(MISSING))
 
 
+def _shortest_whole_number(value: Column) -> Column:
+    """A huge value as the fewest digits that read back as the same double, filled up with zeros."""
+
+    def written_out(scientific: Column) -> Column:
+        length = F.substring_index(scientific, "e", -1).cast("int") + F.when(value < 0, 2).otherwise(1)
+        return F.rpad(F.replace(F.substring_index(scientific, "e", 1), F.lit(".")), length, "0")
+
+    forms = F.array(*(F.format_string(f"%.{decimals}e", value) for decimals in (14, 15, 16)))
+    return let(F.get(F.filter(forms, lambda form: form.cast("double") == value), 0), written_out)
+
+
 def _cast_if_shaped(text: Column, shape: str, data_type: str) -> Column:
     """Spark's own cast takes too much, such as '1d' and 'NaN'. Few texts are padded, so only those are stripped."""
     bare, padded = text.rlike(rf"\A{shape}\z"), text.rlike(rf"\A{SPACE}*+{shape}{SPACE}*+\z")

@@ -46,9 +46,20 @@ def fit(estimator: Estimator, examples: DataFrame, path: str | None = None) -> M
     return type(model).load(path)
 
 
-def ratio_regression() -> Estimator:
-    """Least squares with a slight ridge, solved in a single pass over the examples."""
-    return LinearRegression(solver="normal", regParam=1e-6)
+def fit_ratios(
+    examples: DataFrame, path: str | None = None, usual_error: float = 0.01, passes: int = 3
+) -> Model | None:
+    """A linear model of all examples under the Huber loss, by reweighted least squares with a slight ridge.
+
+    Errors beyond ``usual_error`` count in proportion and not squared, so large moves are learned from while a
+    typing slip cannot drag the fit away.
+    """
+    estimator = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
+    weight = usual_error / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(usual_error))
+    predicted = examples.withColumn("prediction", F.lit(0.0))
+    for _ in range(0 if examples.isEmpty() else passes - 1):
+        predicted = estimator.fit(predicted.select("features", "label", weight.alias("weight"))).transform(examples)
+    return fit(estimator, predicted.select("features", "label", weight.alias("weight")), path)
 
 
 def scaled_prediction(model: Model | None, cases: DataFrame, name: str) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pricedesk.functions.calendars import month_index
 from pricedesk.functions.dates import parse_date_key
 from pricedesk.functions.numbers import array_median
-from pricedesk.learning.fitting import feature_vector, fit, log_ratio, ratio_regression, scaled_prediction
+from pricedesk.learning.fitting import feature_vector, fit_ratios, log_ratio, scaled_prediction
 from pricedesk.operators.book import CONTRACT
 from pricedesk.operators.markets import front_month
 from pricedesk.operators.series import along_feed, forward_curves
 from pricedesk.workspace import materialize
 
-# Moves beyond these log ratios are taken for slips: as features they are cut off, as targets not learned from.
+# Features are held within these log ratios, so that one slip in a feed's past cannot throw its forecast far off.
 _DAILY_LIMIT, _MONTHLY_LIMIT = 0.08, 0.3
 _DAILY_LAGS = 6
 # The spot prices before a month, newest first, in stretches of (first place, length).
@@ -49,11 +49,11 @@ def forecast_daily_price(prices: DataFrame, cutoff: date, model_path: str | None
             lags[0].alias("previous_price"),
             "anchor",
             feature_vector(log_ratio(known, F.col("anchor"), _DAILY_LIMIT) for known in (*lags, F.col("rolled_to"))),
-            log_ratio(F.col("m0"), F.col("anchor"), _DAILY_LIMIT).alias("label"),
+            (F.log("m0") - F.log("anchor")).alias("label"),
         )
     )
     before = F.col("run_date") < cutoff
-    model = fit(ratio_regression(), cases.filter(before & (F.abs("label") < _DAILY_LIMIT)), model_path)
+    model = fit_ratios(cases.filter(before), model_path)
     forecasts = scaled_prediction(model, cases.filter(~before), "forecast")
     return forecasts.select("feed_id", "run_date", "price", "previous_price", "forecast")
 
@@ -71,11 +71,11 @@ def predict_contract_price(prices: DataFrame, cutoff: date, model_path: str | No
             "previous_contract",
             anchor,
             feature_vector(log_ratio(known, anchor, _MONTHLY_LIMIT) for known in (*levels, F.col("previous_contract"))),
-            log_ratio(F.col("contract"), anchor, _MONTHLY_LIMIT).alias("label"),
+            (F.log("contract") - F.log(anchor)).alias("label"),
         )
     )
     before = F.col("month") < cutoff
-    model = fit(ratio_regression(), cases.filter(before & (F.abs("label") < _MONTHLY_LIMIT)), model_path)
+    model = fit_ratios(cases.filter(before), model_path)
     predictions = scaled_prediction(model, cases.filter(~before), "predicted")
     return predictions.select("feed_id", "month", "contract", "previous_contract", "predicted")
 

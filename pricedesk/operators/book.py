@@ -6,7 +6,7 @@ feed's series run after that step, so the calendar bounds them and not the size
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricedesk.functions.calendars import is_business_day, month_start, next_month_start, week_start
@@ -60,53 +60,25 @@ def merge_prices(book: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def price_versions(history: DataFrame, crowded_above: int = 100_000) -> DataFrame:
+def price_versions(history: DataFrame) -> DataFrame:
     """One row for each price that a feed, day and marker has had, with the period in which it stood.
 
-    This works on the raw log, where one key can have any number of entries. Keys with more than
-    ``crowded_above`` take a way that spreads them over tasks; all others need a single shuffle.
+    This works on the raw log, where one key can have any number of entries. They are compared within
+    task-sized stretches, and comparison and numbering are carried across on one row per stretch.
     """
-    entries, key = history.select(*BOOK_KEY, *ENTRY_ORDER, "price"), list(BOOK_KEY)
-    crowded = materialize(entries.groupBy(key).count().filter(F.col("count") > crowded_above))
-    if crowded.isEmpty():
-        return _versions_by_window(entries)
-    usual = _versions_by_window(entries.join(crowded, key, "left_anti"))
-    return usual.unionByName(_versions_by_stretch(entries.join(crowded, key, "left_semi").distinct()))
-
-
-def _versions_by_window(entries: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*BOOK_KEY).orderBy(*ENTRY_ORDER)
-    openers = _compared(entries, in_order).filter("leads or changes")
-    return _as_versions(openers, F.row_number().over(in_order), F.lead("recorded_at").over(in_order))
-
-
-def _versions_by_stretch(entries: DataFrame) -> DataFrame:
-    """Compare entries within stretches, and carry comparison and numbering across on one row per stretch."""
-    key = [*BOOK_KEY, "stretch"]
+    entries, key = history.select(*BOOK_KEY, *ENTRY_ORDER, "price").distinct(), [*BOOK_KEY, "stretch"]
     inside = Window.partitionBy(*key).orderBy(*ENTRY_ORDER)
-    compared = materialize(_compared(in_stretches(entries, BOOK_KEY, ENTRY_ORDER), inside))
-    return _as_versions(
-        compared.join(_stretch_summaries(compared), key).filter("changes or (leads and lead_opens)"),
-        F.col("versions_before") + F.row_number().over(inside),
-        F.coalesce(F.lead("recorded_at").over(inside), "next_opening"),
-    )
-
-
-def _compared(entries: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add whether each entry ``leads`` its window, or else ``changes`` the price. A repeated row does neither."""
-    leads = F.row_number().over(window) == 1
-    changes = ~leads & differs(F.col("price"), F.lag("price").over(window))
-    return entries.withColumns({"leads": leads, "changes": changes})
-
-
-def _as_versions(openers: DataFrame, number: Column, valid_to: Column) -> DataFrame:
+    leads = F.row_number().over(inside) == 1
+    marks = {"leads": leads, "changes": ~leads & differs(F.col("price"), F.lag("price").over(inside))}
+    compared = materialize(in_stretches(entries, BOOK_KEY, ENTRY_ORDER).withColumns(marks))
+    openers = compared.join(_stretch_summaries(compared), key).filter("changes or (leads and lead_opens)")
     return openers.select(
         *BOOK_KEY,
-        number.cast("int").alias("version"),
+        (F.col("versions_before") + F.row_number().over(inside)).cast("int").alias("version"),
         "entry_id",
         "price",
         F.col("recorded_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
+        F.coalesce(F.lead("recorded_at").over(inside), "next_opening").alias("valid_to"),
     )
 
 

@@ -34,9 +34,9 @@ def filled_cells(cells: DataFrame) -> DataFrame:
 def per_sheet_side(rows: DataFrame) -> DataFrame:
     """Mark the few rows per sheet that are about to be joined with its cells.
 
-    Cells compress so well that Spark, going by file size, would broadcast millions of them.
+    Cells compress so well that Spark, going by file size, would broadcast millions of them. A merge join can spill.
     """
-    return rows.hint("shuffle_hash")
+    return rows.hint("merge")
 
 
 def telling_cells(cells: DataFrame, rules: Rules) -> DataFrame:
@@ -75,7 +75,7 @@ def last_observation(cells: DataFrame, keys: Sequence[str], rules: Rules = DEFAU
 def locate_header_rows(cells: DataFrame, keys: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per filled column, with its sheet's size and header rows and whether they name the wanted series.
 
-    The header rows are not known until column 0 has been seen, so every column notes as bits in which
+    The header rows are not known until column 0 has been seen, so every column notes in which
     of the top rows it names the product or the kind. That makes one pass over the cells enough.
     """
     row, text = F.col("row_idx"), F.col("text")
@@ -85,7 +85,7 @@ def locate_header_rows(cells: DataFrame, keys: Sequence[str], rules: Rules = DEF
         return F.max(F.when(near_top & (F.col("col_idx") == 0) & contains_any_case(text, label), row))
 
     def rows_naming(word: str) -> Column:
-        return F.bit_or(F.when(near_top & text.contains(word), F.expr("shiftleft(1L, row_idx)")))
+        return F.collect_set(F.when(near_top & text.contains(word), row))
 
     columns = (
         filled_cells(cells)
@@ -112,7 +112,7 @@ def locate_header_rows(cells: DataFrame, keys: Sequence[str], rules: Rules = DEF
     # Without a type label, the sheet's last row is taken for the type header.
     bottom = F.col("n_rows") - 1
     names_kind = F.when(F.col("labelled_type_row").isNull(), F.col("last_kind_row") == bottom).otherwise(
-        F.bit_get("kind_rows", "labelled_type_row") == 1
+        F.array_contains("kind_rows", F.col("labelled_type_row"))
     )
     return columns.select(
         *keys,
@@ -121,7 +121,7 @@ def locate_header_rows(cells: DataFrame, keys: Sequence[str], rules: Rules = DEF
         "n_cols",
         "market_row",
         F.coalesce("labelled_type_row", bottom).alias("type_row"),
-        is_true((F.bit_get("product_rows", "market_row") == 1) & names_kind).alias("is_wanted"),
+        is_true(F.array_contains("product_rows", F.col("market_row")) & names_kind).alias("is_wanted"),
         F.when(F.col("last_row") == bottom, F.col("last_text")).alias("bottom_text"),
     )
 

@@ -7,9 +7,6 @@ from dataclasses import dataclass
 MONDAY = 0
 FRIDAY = 4
 
-# Header rows are tracked as the bits of one bigint.
-MAX_HEADER_ROWS = 63
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -45,8 +42,8 @@ class Rules:
     month_last_days: int = 3
 
     def __post_init__(self) -> None:
-        if not 1 <= self.header_rows <= MAX_HEADER_ROWS:
-            raise ValueError(f"header_rows must be between 1 and {MAX_HEADER_ROWS}, not {self.header_rows}")
+        if self.header_rows < 1:
+            raise ValueError(f"header_rows must be at least 1, not {self.header_rows}")
         if isinstance(self.price_phrases, str) or not self.price_phrases:
             raise ValueError("price_phrases must be a list of at least one phrase")
         object.__setattr__(self, "price_phrases", tuple(self.price_phrases))

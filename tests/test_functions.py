@@ -143,7 +143,12 @@ def test_absolute_url(spark):
     check(spark, lambda href: links.absolute_url(href, F.lit("https://s")), cases)
 
 
-@pytest.mark.parametrize("fields", [{"header_rows": 64}, {"price_phrases": ()}, {"price_phrases": "price of"}])
+@pytest.mark.parametrize("fields", [{"header_rows": 0}, {"price_phrases": ()}, {"price_phrases": "price of"}])
 def test_unusable_rules_are_refused(fields):
     with pytest.raises(ValueError):
         Rules(**fields)
+
+
+def test_huge_prices_are_printed_in_their_shortest_digits(spark):
+    cases = {1e23: "1" + "0" * 23 + ".0", -2e23: "-2" + "0" * 23 + ".0", 2.0**60: "1152921504606847000.0"}
+    check(spark, lambda price: numbers.fixed_decimal(price, 1), cases, "double")

@@ -52,10 +52,9 @@ def test_with_previous_equals_lag(spark, settings, n_stretches):
     assert sorted(found.collect()) == sorted(naive.collect())
 
 
-@pytest.mark.parametrize("crowded_above", [0, 2])
-def test_versions_are_the_same_when_keys_count_as_crowded(spark, odd_dir, settings, crowded_above):
+def test_versions_are_the_same_when_keys_span_many_stretches(spark, odd_dir, settings):
     settings(many_tasks(60))
-    found = price_versions(read_table(spark, odd_dir, "price_history"), crowded_above)
+    found = price_versions(read_table(spark, odd_dir, "price_history"))
     assert_same_table(found, stated("price_versions", odd_dir))
 
 

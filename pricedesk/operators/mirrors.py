@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pricedesk.operators.book import valid_prices
 from pricedesk.operators.graphs import merge_groups
 from pricedesk.operators.series import CURVE_COLUMNS, forward_curves
-from pricedesk.operators.skew import with_group_census
+from pricedesk.operators.skew import salted_join, splittable, with_group_census
 from pricedesk.workspace import materialize
 
 
@@ -60,11 +60,15 @@ def _signatures(history: DataFrame, min_days: int) -> DataFrame:
 
 
 def _still_apart(meetings: DataFrame) -> DataFrame:
-    """The feeds (a, b) that meet on a curve from different groups. Feeds of one group are never paired."""
-    present = meetings.select("curve", F.col("group").alias("other_group")).distinct()
+    """The feeds (a, b) that meet on a curve from different groups. Feeds of one group are never paired.
+
+    Only curves with several groups take part, and the feeds of each are spread over many tasks.
+    """
+    contested = meetings.groupBy("curve").agg((F.min("group") < F.max("group")).alias("contested")).filter("contested")
+    meetings = materialize(meetings.join(splittable(contested), "curve", "left_semi"))
     others = meetings.select("curve", F.col("group").alias("other_group"), F.col("node").alias("b"))
-    facing = meetings.withColumnRenamed("node", "a").join(present, "curve").filter("other_group < group")
-    return facing.join(others, ["curve", "other_group"])
+    facing = salted_join(meetings.withColumnRenamed("node", "a"), others.drop("b").distinct(), ["curve"], "a")
+    return salted_join(facing.filter("other_group < group"), others, ["curve", "other_group"], "a")
 
 
 def _verified(candidates: DataFrame, signatures: DataFrame, min_days: int) -> DataFrame:

@@ -33,7 +33,11 @@ def download_cells(workbooks: DataFrame, *carried: str) -> DataFrame:
 
 
 def sheet_price_series(sheets: DataFrame, cells: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Unfold archived sheets into one row per product, price kind and dated sheet row."""
+    """Unfold archived sheets into one row per product, price kind and dated sheet row.
+
+    Repeated cells are dropped first, so that the copies of one cannot crowd a task of the joins.
+    """
+    cells = materialize(filled_cells(cells).distinct())
     series = _series_columns(cells, rules).join(sheets.select("sheet_id", "feed_id", "run_date"), "sheet_id")
     return (
         dated_ranges(cells)
@@ -64,7 +68,7 @@ def _series_columns(cells: DataFrame, rules: Rules) -> DataFrame:
 
 
 def dated_ranges(cells: DataFrame) -> DataFrame:
-    """Every two numbers side by side, as low and high, in the rows that start with a price_date."""
+    """Of distinct cells, every two numbers side by side, as low and high, in the rows that start with a price_date."""
     column, text = F.col("col_idx"), F.col("text")
     typed = filled_cells(cells).select(
         "sheet_id",
@@ -75,7 +79,7 @@ def dated_ranges(cells: DataFrame) -> DataFrame:
     )
     along = Window.partitionBy("sheet_id", "row_idx").orderBy(column)
     high = F.when(F.lead(column).over(along) == column + 1, F.lead("low").over(along))
-    return typed.distinct().withColumns({"price_date": F.first("price_date").over(along), "high": high}).dropna()
+    return typed.withColumns({"price_date": F.first("price_date").over(along), "high": high}).dropna()
 
 
 def sheet_restatements(series: DataFrame) -> DataFrame:

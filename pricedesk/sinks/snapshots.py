@@ -59,8 +59,7 @@ class SnapshotTable:
         self.schema = StructType.fromDDL(schema)
         self.folders = folders
         self._files = _Files(spark, path)
-        newest = max(self._files.list("_manifests/*.json"), key=lambda name: (len(name), name), default=None)
-        self._manifest = json.loads(self._files.read(newest)) if newest else {"number": 0, "dates": {}, "notes": {}}
+        self._manifest = self._newest_manifest() or {"number": 0, "dates": {}, "notes": {}}
 
     @property
     def version(self) -> int:
@@ -77,11 +76,6 @@ class SnapshotTable:
         """The dates of the folders that hold rows."""
         return set(map(date.fromisoformat, self._manifest["dates"]))
 
-    def dates_from(self, day: date) -> set[date]:
-        """The dates of the folders that can hold rows of this day or a later one."""
-        first = day.replace(day=1) if self.folders.monthly else day
-        return {stored for stored in self.dates if stored >= first}
-
     def dates_of(self, rows: DataFrame) -> set[date]:
         """The dates of the folders that these rows belong in."""
         return {day for (day,) in rows.select(self.folders.value()).distinct().collect()}
@@ -110,8 +104,7 @@ class SnapshotTable:
             raise ValueError(f"{self.path}: rows fall into folders that are not being replaced: {clashes}")
 
         manifest = {"number": number, "dates": kept | written, "notes": {**self.notes, **(notes or {})}}
-        if not self._files.publish(f"_manifests/{number:06d}.json", json.dumps(manifest)):
-            raise ConcurrentUpdate(f"{self.path} already has an update {number}")
+        self._commit(manifest)
         self._manifest = manifest
 
     def upsert(
@@ -139,16 +132,51 @@ class SnapshotTable:
             self.replace(dates, merge(self.read(dates).unionByName(changes)), notes)
         return dates
 
+    def swap(self, owners: DataFrame, keys: Sequence[str], rows: DataFrame) -> None:
+        """Put ``rows`` in place of all stored rows with the keys of the materialized ``owners``, within their dates."""
+        if dates := self.dates_of(owners):
+            others = self.read(dates).join(owners, list(keys), "left_anti")
+            self.replace(dates, others.unionByName(rows.select(*self.schema.names)))
+
     def superseded_folders(self) -> list[str]:
         """Date folders that the current version does not use. Ask while no update is running."""
         current = set(map(self._folder, self.dates))
         found = self._files.list(f"version=*/{self.folders.name}=*")
         return [f"{self.path}/{folder}" for folder in sorted(found) if folder not in current]
 
+    def _newest_manifest(self) -> dict | None:
+        newest = max(self._files.list("_manifests/*.json"), key=lambda name: (len(name), name), default=None)
+        return json.loads(self._files.read(newest)) if newest else None
+
+    def _commit(self, manifest: dict) -> None:
+        if not self._files.publish(f"_manifests/{manifest['number']:06d}.json", json.dumps(manifest)):
+            raise ConcurrentUpdate(f"{self.path} already has an update {manifest['number']}")
+
     def _folder(self, day: date) -> str:
         return f"{self._manifest['dates'][day.isoformat()]}/{self.folders.name}={day.isoformat()}"
 
 
+class CompanionTable(SnapshotTable):
+    """A table whose manifest is a note of another one, so that both change in a single step.
+
+    Its updates are seen by others once the owner has been updated with ``as_note``.
+    """
+
+    def __init__(self, owner: SnapshotTable, name: str, schema: str):
+        self._owner, self._name = owner, name
+        super().__init__(owner.spark, f"{owner.path.rpartition('/')[0]}/{name}", schema, owner.folders)
+
+    def as_note(self) -> dict[str, Any]:
+        """The note that commits this table's updates so far."""
+        return {self._name: self._manifest}
+
+    def _newest_manifest(self) -> dict | None:
+        return self._owner.notes.get(self._name)
+
+    def _commit(self, manifest: dict) -> None:
+        """Left to the owner's next update."""
+
+
 class _Files:
     """Small files below one folder of any Hadoop file system. Names are relative to that folder."""
 

@@ -15,7 +15,7 @@ from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sinks.snapshots import Folders
 from pricedesk.sources.tables import read_stream, read_table
 from pricedesk.streaming.job import BY_FETCH_DAY, CaptureTally, StreamJob
-from pricedesk.workspace import materialize
+from pricedesk.workspace import materialize, scratch_tables
 
 # A longer silence ends a burst of fetches.
 SESSION_GAP_SECONDS = 300
@@ -75,8 +75,8 @@ class FetchHealth(CaptureTally):
 class FetchSessions(CaptureTally):
     """Each new capture is a session of no length, merged with the stored sessions that it comes close to.
 
-    Sessions are filed by their end. Those that ended well before a batch's earliest capture cannot
-    change, so their folders are not opened.
+    Sessions are filed by the day of their end, and the table notes over how many midnights the longest has run.
+    That tells which few days can hold a session that a capture reaches. Only the batch's feeds are merged in them.
     """
 
     name = "fetch_sessions"
@@ -88,7 +88,7 @@ class FetchSessions(CaptureTally):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.totals = self.table("sessions", self._SCHEMA, Folders("month", "ended_at", monthly=True))
+        self.totals = self.table("sessions", self._SCHEMA, Folders("day", "ended_at"))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         return pages.select(
@@ -101,13 +101,19 @@ class FetchSessions(CaptureTally):
         )
 
     def add(self, captures: DataFrame, notes: Mapping[str, int]) -> None:
-        at = F.col("fetched_at")
-        reached = self.totals.dates_of(captures.select((at - seconds(SESSION_GAP_SECONDS)).alias("ended_at")))
+        at, gap = F.col("fetched_at"), seconds(SESSION_GAP_SECONDS)
+        reached = self.totals.dates_of(captures.select(F.explode(F.array(at - gap, at + gap)).alias("ended_at")))
         if not reached:
             return
-        still_open = self.totals.dates_from(min(reached))
+        longest = self.totals.notes.get("most_midnights", 0)
+        days = {day + timedelta(days=ahead) for day in reached for ahead in range(longest + 1)}
+        stored, feeds = self.totals.read(days), captures.select("feed_id").distinct()
         points = captures.select("feed_id", at.alias("started_at"), at.alias("ended_at"), *self._COUNTS)
-        self.totals.replace(still_open, self._merge(self.totals.read(still_open).unionByName(points)), notes)
+        with scratch_tables(self.spark) as store:
+            merged = store(self._merge(stored.join(feeds, "feed_id", "left_semi").unionByName(points)).drop("session"))
+            longest = max(longest, merged.agg(F.max(F.datediff("ended_at", "started_at"))).first()[0])
+            sessions = stored.join(feeds, "feed_id", "left_anti").unionByName(merged)
+            self.totals.replace(days, sessions, {**notes, "most_midnights": longest})
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         # Spans that start within one gap-wide slot belong together anyway. Merging those first leaves

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from pricedesk.sinks.snapshots import Folders, SnapshotTable
-from pricedesk.workspace import materialize
+from pricedesk.workspace import scratch_tables
 
 BY_FETCH_DAY = Folders("day", "fetched_at")
 
@@ -64,7 +64,10 @@ class CaptureTally(StreamJob):
         """Add new, distinct captures to ``totals`` in one update that carries ``notes``."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        captures = materialize(self.extract(batch).dropDuplicates(["capture_id"]))
+        with scratch_tables(self.spark) as store:
+            self._count(store(self.extract(batch).dropDuplicates(["capture_id"])), batch_id)
+
+    def _count(self, captures: DataFrame, batch_id: int) -> None:
         days = self.counted.dates_of(captures)
         if not days:
             return

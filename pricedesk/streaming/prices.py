@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricedesk.functions.calendars import month_start
 from pricedesk.functions.numbers import is_valid_price
 from pricedesk.operators.book import BOOK_KEY, current_entries
 from pricedesk.operators.latest import ENTRY_ORDER, latest
@@ -14,7 +15,7 @@ from pricedesk.operators.skew import with_previous
 from pricedesk.sinks.snapshots import Folders
 from pricedesk.sources.tables import read_stream
 from pricedesk.streaming.job import StreamJob
-from pricedesk.workspace import materialize
+from pricedesk.workspace import materialize, scratch_tables
 
 SERIES = ["feed_id", "ordinal"]
 
@@ -78,48 +79,60 @@ class PriceBoard(StreamJob):
 
 
 class PriceAlerts(StreamJob):
-    """Entries are stored with their predecessor, and each series' last entry is kept beside them.
+    """Entries are stored by day, beside a calendar of the days on which each series has any.
 
-    A late entry changes its successor's predecessor, so entries are linked anew from the batch's earliest
-    day on. What comes before that is known from the stored links and last entries, without reading it.
+    A new entry can change only its own alert and its successor's. The calendar names the days that hold its
+    neighbours, so only those are read, and only its own day is rewritten. Entries are committed last: until then a
+    batch that comes again finds them new, and repeats steps that give the same result.
     """
 
     name = "price_alerts"
-    _POINT = (*ENTRY_ORDER, "price")
-    _ENTRY = "feed_id bigint, ordinal bigint, recorded_at timestamp_ntz, entry_id bigint, price double"
-    _LINKED = f"{_ENTRY}, previous struct<recorded_at: timestamp_ntz, entry_id: bigint, price: double>"
-    _BY_DAY, _BY_MONTH = Folders("day", "recorded_at"), Folders("month", "recorded_at", monthly=True)
+    _ENTRY = "feed_id bigint, ordinal bigint, day date, recorded_at timestamp_ntz, entry_id bigint, price double"
+    _ALERT = f"{_ENTRY}, previous_entry_id bigint, previous_price double"
+    _CALENDAR = "feed_id bigint, ordinal bigint, month date, days array<date>"
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.entries = self.table("linked_entries", self._LINKED, self._BY_DAY)
-        self.alerts = self.table("alerts", self._LINKED, self._BY_MONTH)
-        self.last_entries = self.table("last_entries", self._ENTRY, self._BY_MONTH)
+        self.entries = self.table("entries", self._ENTRY, Folders("day", "day"))
+        self.alerts = self.table("alerts", self._ALERT, Folders("month", "day", monthly=True))
+        self.calendar = self.table("series_days", self._CALENDAR, Folders("month", "month"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.filter(is_valid_price(F.col("price"))).select(*SERIES, *self._POINT)
-        start = min(self.entries.dates_of(arrived), default=None)
-        if start is None:
-            return
-        is_earlier = self._BY_DAY.value() < start
-        stored, last_entries = self.entries.read(self.entries.dates_from(start)), self.last_entries.read()
-
-        lead_ins = stored.select(*SERIES, "previous.*").unionByName(last_entries).filter(is_earlier)
-        entries = lead_ins.unionByName(stored.drop("previous")).unionByName(arrived).distinct()
-        relinked = with_previous(entries, SERIES, ENTRY_ORDER, self._POINT).filter(~is_earlier)
-        self.entries.replace(self.entries.dates_from(start), relinked)
-
-        jumped = ALERT_PARTS * F.abs(F.col("price") - F.col("previous.price")) > F.col("previous.price")
-        months = self.alerts.dates_from(start)
-        self.alerts.replace(months, self.alerts.read(months).filter(is_earlier).unionByName(relinked.filter(jumped)))
-        newest = latest(last_entries.unionByName(arrived), SERIES, ENTRY_ORDER)
-        self.last_entries.replace(self.last_entries.dates, newest)
+        valid = batch.filter(is_valid_price(F.col("price"))).withColumn("day", F.col("recorded_at").cast("date"))
+        arrived = valid.select(*self.entries.schema.names).distinct()
+        with scratch_tables(self.spark) as store:
+            new = store(arrived.join(self.entries.read(self.entries.dates_of(valid)), "entry_id", "left_anti"))
+            days = self.entries.dates_of(new)
+            if not days:
+                return
+            noted = new.select(*SERIES, month_start(F.col("day")).alias("month"), F.array("day").alias("days"))
+            self.calendar.upsert(noted, [*SERIES, "month"], self._merge_days)
+
+            changed = self._with_predecessors(new, store(self._days_around(new)))
+            before = {f"previous_{name}": F.col("previous")[name] for name in ("entry_id", "price")}
+            jumped = ALERT_PARTS * F.abs(F.col("price") - F.col("previous.price")) > F.col("previous.price")
+            self.alerts.swap(changed, ["entry_id"], changed.filter(jumped).withColumns(before))
+            self.entries.replace(days, self.entries.read(days).unionByName(new))
 
     def result(self) -> DataFrame:
-        return self.alerts.read().select(
-            "entry_id",
-            *SERIES,
-            "price",
-            F.col("previous.entry_id").alias("previous_entry_id"),
-            F.col("previous.price").alias("previous_price"),
-        )
+        return self.alerts.read().select("entry_id", *SERIES, "price", "previous_entry_id", "previous_price")
+
+    def _days_around(self, new: DataFrame) -> DataFrame:
+        """For each series with new entries, their days and the nearest other days with an entry on either side."""
+        along = Window.partitionBy(*SERIES).orderBy("day")
+        days = self.calendar.read().join(new.select(*SERIES).distinct(), SERIES).withColumn("day", F.explode("days"))
+        around = days.withColumn("days", F.array(F.lag("day").over(along), "day", F.lead("day").over(along)))
+        touched = around.join(new.select(*SERIES, "day").distinct(), [*SERIES, "day"])
+        return touched.select(*SERIES, F.explode("days").alias("day")).dropna().distinct()
+
+    def _with_predecessors(self, new: DataFrame, days: DataFrame) -> DataFrame:
+        """The new entries and their successors, each with the ``previous`` entry of its series."""
+        stored = self.entries.read(self.entries.dates_of(days)).join(days, [*SERIES, "day"], "left_semi")
+        entries = new.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        linked = with_previous(entries, SERIES, ENTRY_ORDER, ["entry_id", "price", "is_new"])
+        return linked.filter("is_new or previous.is_new")
+
+    @staticmethod
+    def _merge_days(rows: DataFrame) -> DataFrame:
+        days = rows.withColumn("day", F.explode("days"))
+        return days.groupBy(*SERIES, "month").agg(F.collect_set("day").alias("days"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk.functions.calendars import month_start
 from pricedesk.functions.dates import find_date
 from pricedesk.functions.links import absolute_url
 from pricedesk.functions.markup import link_href, page_links
@@ -31,7 +32,7 @@ from pricedesk.sinks.snapshots import Folders
 from pricedesk.sources.archive import Archive, read_archive
 from pricedesk.sources.tables import read_stream, read_table
 from pricedesk.streaming.job import CaptureTally, StreamJob
-from pricedesk.workspace import materialize
+from pricedesk.workspace import scratch_tables
 
 
 def incremental_summary(
@@ -66,9 +67,9 @@ class IncrementalSummary(StreamJob):
         self.store = ReportStore(spark, self.folder)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        runs = materialize(latest_runs(batch))
-        reports = materialize(make_reports(runs, self.archive.of_runs(runs), self.rules))
-        self.store.publish(reports, self.archive.markers)
+        with scratch_tables(self.spark) as keep:
+            runs = keep(latest_runs(batch))
+            self.store.publish(keep(make_reports(runs, self.archive.of_runs(runs), self.rules)), self.archive.markers)
 
     def result(self) -> DataFrame:
         return self.store.summary()
@@ -94,28 +95,32 @@ class DailyQuotes(StreamJob):
         date = F.when(is_sound, find_date("text")).alias("report_date")
         dated = per_capture(reports, "feed_id", "fetched_at", "means", date).dropna(subset="report_date")
         means = (F.get("means", tenor).alias(f"m{tenor}") for tenor in range(DAILY_TENORS))
-        quotes = materialize(dated.select(*self._KEY, *CAPTURE_ORDER, *means))
-        self.quotes.upsert(quotes, self._KEY, lambda rows: latest(rows, self._KEY, CAPTURE_ORDER))
+        with scratch_tables(self.spark) as store:
+            quotes = store(dated.select(*self._KEY, *CAPTURE_ORDER, *means))
+            self.quotes.upsert(quotes, self._KEY, lambda rows: latest(rows, self._KEY, CAPTURE_ORDER))
 
     def result(self) -> DataFrame:
         return self.quotes.read().drop("fetched_at")
 
 
 class ReportCatalog(CaptureTally):
-    """Entries are filed by their first sighting. Pages list recent reports, so old months stay untouched."""
+    """A report has an entry in each month in which it was seen, and reading the catalog adds those up.
+
+    A batch therefore opens only the months of its own captures, and never searches the others for its addresses.
+    """
 
     name = "report_catalog"
     _KEY = ("feed_id", "cadence", "url")
     _SCHEMA = (
         "feed_id bigint, cadence string, url string, first_seen timestamp_ntz, last_seen timestamp_ntz, "
-        "n_captures bigint"
+        "n_captures bigint, month date"
     )
 
     def __init__(self, spark: SparkSession, out_dir: str, feeds: DataFrame, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, out_dir)
         self.feeds = feeds
         self.titles = {DAILY: rules.daily_title, WEEKLY: rules.weekly_title, MONTHLY: rules.monthly_title}
-        self.totals = self.table("catalog", self._SCHEMA, Folders("month", "first_seen", monthly=True))
+        self.totals = self.table("catalog", self._SCHEMA, Folders("month", "month"))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         offers = F.filter(
@@ -129,21 +134,27 @@ class ReportCatalog(CaptureTally):
         sightings = (
             captures.select("capture_id", "fetched_at", "feed_id", "site_root", F.inline("offers"))
             .withColumn("url", absolute_url(F.col("href"), F.col("site_root")))
-            .groupBy(*self._KEY)
+            .groupBy(*self._KEY, month_start(F.col("fetched_at").cast("date")).alias("month"))
             .agg(
                 F.min("fetched_at").alias("first_seen"),
                 F.max("fetched_at").alias("last_seen"),
                 F.count_distinct("capture_id").alias("n_captures"),
             )
         )
-        self.totals.upsert(materialize(sightings), self._KEY, self._combine, notes)
+        keys = [*self._KEY, "month"]
+        with scratch_tables(self.spark) as store:
+            self.totals.upsert(store(sightings), keys, lambda entries: self._combine(entries, keys), notes)
+
+    def result(self) -> DataFrame:
+        return self._combine(self.totals.read(), self._KEY)
 
     def _offer(self, link: Column) -> Column:
         matches = (F.when(contains_any_case(link.text, title), cadence) for cadence, title in self.titles.items())
         return F.struct(F.coalesce(*matches).alias("cadence"), link_href(link.element).alias("href"))
 
-    def _combine(self, entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*self._KEY).agg(
+    @staticmethod
+    def _combine(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return entries.groupBy(*keys).agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("n_captures").alias("n_captures"),

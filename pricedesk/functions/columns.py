@@ -47,3 +47,8 @@ def differs(left: Column, right: Column) -> Column:
 def is_true(condition: Column) -> Column:
     """The condition, with null read as false."""
     return F.coalesce(condition, F.lit(False))
+
+
+def first_that_applies(**cases: Column) -> Column:
+    """The name of the first condition that holds, else null."""
+    return F.coalesce(*(F.when(applies, name) for name, applies in cases.items()))

@@ -2,63 +2,97 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricedesk.operators.discovery import DAILY, MONTHLY, WEEKLY, by_cadence, distinct_runs
-from pricedesk.operators.latest import CAPTURE_ORDER
-from pricedesk.operators.pages import HTTP_OK, LISTING, fetch_failed, of_role, per_capture
+from pricedesk.functions.columns import first_that_applies, is_true
+from pricedesk.functions.dates import seconds
+from pricedesk.functions.links import filter_by_title
+from pricedesk.functions.markup import page_links
+from pricedesk.operators.discovery import DAILY, MONTHLY, OFFERED_ON, WEEKLY, by_cadence, distinct_runs
+from pricedesk.operators.latest import CAPTURE_ORDER, latest
+from pricedesk.operators.pages import HTTP_OK, LISTING, SEARCH, fetch_failed, filter_ok_status, of_role, per_capture
 from pricedesk.operators.summary import OK, attach_markers
+from pricedesk.rules import DEFAULT_RULES, Rules
+from pricedesk.sources.archive import Archive
+from pricedesk.sources.xlsx import inspect_files
 
 # The fetchers' retry policy: how often discovery is tried, and the pause that grows with each failure.
 MAX_ATTEMPTS = 5
 BACK_OFF_SECONDS = 5
 
 
-def explain_missing_prices(traced: DataFrame, markers: DataFrame) -> DataFrame:
-    """From ``trace_reports``, every summary line without a price and the first step on its way that failed."""
+def explain_missing_prices(traced: DataFrame, archive: Archive) -> DataFrame:
+    """From ``trace_reports``, every summary line without a price and the first step on its way that failed.
+
+    ``capture_id`` is that of the report, or else that of the listing or search page on which its link was sought.
+    """
     on_the_page = by_cadence(
         {
-            DAILY: _first_of(
+            DAILY: first_that_applies(
                 bad_number=F.col("malformed"), no_quotes=F.array_size("means") == 0, too_few_quotes=F.lit(True)
             ),
-            WEEKLY: _first_of(
+            WEEKLY: first_that_applies(
                 no_attachment=F.col("attachment_url").isNull(),
                 not_downloaded=F.col("download_id").isNull(),
                 download_failed=~F.col("download_status").eqNullSafe(HTTP_OK),
+                unreadable_file=F.col("problem").isNotNull(),
                 no_price_column=F.col("spot_row").isNull(),
                 last_row_unpriced=F.lit(True),
             ),
             MONTHLY: F.lit("no_price_phrase"),
         }
     )
-    on_the_way = _first_of(
-        no_link=F.col("url").isNull(), not_captured=F.col("capture_id").isNull(), fetch_failed=F.col("fetch_failed")
+    no_link = F.col("url").isNull()
+    on_the_way = first_that_applies(
+        index_not_captured=F.col("index_id").isNull(),
+        index_fetch_failed=no_link & F.col("index_failed"),
+        no_link=no_link,
+        not_captured=F.col("capture_id").isNull(),
+        fetch_failed=F.col("fetch_failed"),
+    )
+    index = of_role(archive.pages, LISTING, SEARCH).withColumn("index_failed", fetch_failed())
+    index = latest(index, ["run_id", "role"], CAPTURE_ORDER).withColumnRenamed("capture_id", "index_id")
+    files = inspect_files(filter_ok_status(archive.workbooks).select("run_id", "download_id", "content"))
+    lines = (
+        attach_markers(traced, archive.markers)
+        .filter(F.col("status") != OK)
+        .withColumn("role", by_cadence({cadence: F.lit(role) for cadence, role in OFFERED_ON.items()}))
+        .join(index.select("run_id", "role", "index_id", "index_failed"), ["run_id", "role"], "left")
+        .join(files.select("run_id", "download_id", "problem").dropna().distinct(), ["run_id", "download_id"], "left")
     )
-    lines = attach_markers(traced, markers).filter(F.col("status") != OK)
     reason = F.coalesce(on_the_way, on_the_page).alias("reason")
-    evidence = ("url", "capture_id", "download_id")
+    evidence = ("url", F.coalesce("capture_id", "index_id").alias("capture_id"), "download_id", "problem")
     return lines.select("run_id", "feed_id", "run_date", "ordinal", "cadence", reason, *evidence)
 
 
-def _first_of(**faults: Column) -> Column:
-    return F.coalesce(*(F.when(applies, name) for name, applies in faults.items()))
-
+def discovery_retries(runs: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For every run, how many attempts it made to find its links, how that ended, and whether it kept to the policy.
 
-def discovery_retries(runs: DataFrame, pages: DataFrame) -> DataFrame:
-    """For every run, how often it fetched the listing page, how that ended, and whether it kept to the retry policy.
-
-    ``hasty`` means that its attempts together took less time than their pauses alone should have.
+    An attempt is a listing page and the search page that follows it, or either by itself. A page fails unless it
+    offers its report, whatever its status, so a sign-in page fails too. The run has succeeded if its last page of
+    each kind did. It is ``hasty`` if any attempt began before the pause for the attempts so far was over.
     """
-    attempts = per_capture(of_role(pages, LISTING), "run_id", "fetched_at", fetch_failed().alias("failed"))
-    tallies = attempts.groupBy("run_id").agg(
-        F.count("*").alias("attempts"),
-        F.count_if("failed").alias("failures"),
+    listed, in_order = F.col("role") == LISTING, Window.partitionBy("run_id").orderBy(*CAPTURE_ORDER)
+    daily, weekly = (filter_by_title(page_links("html"), title) for title in (rules.daily_title, rules.weekly_title))
+    failed = ~is_true(F.array_size(F.when(listed, daily).otherwise(weekly)) > 0)
+    captures = per_capture(of_role(pages, LISTING, SEARCH), "run_id", "role", "fetched_at", failed.alias("failed"))
+    pause = (F.col("attempt") - 1) * seconds(BACK_OFF_SECONDS)
+    numbered = (
+        captures.withColumn("opens", listed | ~is_true(F.lag(listed).over(in_order)))
+        .withColumn("attempt", F.count_if("opens").over(in_order))
+        .withColumn("early", F.col("opens") & (F.col("fetched_at") < F.lag("fetched_at").over(in_order) + pause))
+    )
+    last_listing, last_search = (F.max_by("failed", F.when(role, F.col("attempt"))) for role in (listed, ~listed))
+    tallies = numbered.groupBy("run_id").agg(
+        F.max("attempt").alias("attempts"),
+        F.count_distinct(F.when(F.col("failed"), F.col("attempt"))).alias("failures"),
         (F.max("fetched_at") - F.min("fetched_at")).cast("bigint").alias("seconds_spent"),
-        F.max_by("failed", F.struct(*CAPTURE_ORDER)).alias("last_failed"),
+        (last_listing | last_search).alias("last_failed"),
+        F.bool_or("early").alias("early"),
     )
     count = F.col("attempts")
-    outcome = _first_of(
+    outcome = first_that_applies(
         never_tried=count == 0,
         gave_up=F.col("last_failed") & (count >= MAX_ATTEMPTS),
         stopped_early=F.col("last_failed"),
@@ -66,10 +100,5 @@ def discovery_retries(runs: DataFrame, pages: DataFrame) -> DataFrame:
         clean=F.lit(True),
     )
     tallied = distinct_runs(runs).join(tallies, "run_id", "left").fillna(0, ["attempts", "failures", "seconds_spent"])
-    return tallied.withColumns(
-        {
-            "outcome": outcome,
-            "over_limit": count > MAX_ATTEMPTS,
-            "hasty": F.col("seconds_spent") < (count - 1) / 2 * count * BACK_OFF_SECONDS,
-        }
-    ).drop("launched_at", "last_failed")
+    verdicts = {"outcome": outcome, "over_limit": count > MAX_ATTEMPTS, "hasty": is_true(F.col("early"))}
+    return tallied.withColumns(verdicts).drop("launched_at", "last_failed", "early")

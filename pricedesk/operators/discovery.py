@@ -12,11 +12,12 @@ from pricedesk.functions.links import absolute_url
 from pricedesk.operators.latest import CAPTURE_ORDER, latest
 from pricedesk.operators.pages import LISTING, REPORT, SEARCH, fetch_failed, of_role, per_capture, with_site_root
 from pricedesk.rules import Rules
+from pricedesk.workspace import materialize
 
 DAILY, WEEKLY, MONTHLY = CADENCES = ("daily", "weekly", "monthly")
 RUN_COLUMNS = ("run_id", "feed_id", "run_date", "launched_at")
 
-_OFFERED_ON = {DAILY: LISTING, WEEKLY: SEARCH, MONTHLY: LISTING}
+OFFERED_ON = {DAILY: LISTING, WEEKLY: SEARCH, MONTHLY: LISTING}
 
 
 def by_cadence(choices: Mapping[str, Column]) -> Column:
@@ -38,7 +39,7 @@ def discover_reports(
     """
 
     def offered(cadence: str) -> Column:
-        recency = F.when(F.col("role") == _OFFERED_ON[cadence], F.struct(*CAPTURE_ORDER))
+        recency = F.when(F.col("role") == OFFERED_ON[cadence], F.struct(*CAPTURE_ORDER))
         return F.max_by(f"{cadence}_href", recency).alias(cadence)
 
     hrefs = distinct_runs(runs).join(index.groupBy("run_id").agg(*map(offered, cadences)), "run_id", "left")
@@ -48,12 +49,29 @@ def discover_reports(
 
 def due_links(links: DataFrame, rules: Rules) -> DataFrame:
     """Keep the cadences that are due on each run's day, and add the calendar ``period`` they speak of."""
-    periods = {
+    return links.withColumn("period", by_cadence(_periods(rules))).filter(F.col("period").isNotNull())
+
+
+def fetched_when_due(fetches: DataFrame, runs: DataFrame, cadence: str, rules: Rules) -> DataFrame:
+    """Leave out, before they are parsed, captures or downloads of runs in which the cadence is not due.
+
+    The date that a fetch carries decides without a join. A fetcher may note another date than its run's, so the few
+    due runs with such strays are looked up on the key columns, and their strays are kept too.
+    """
+    if cadence == DAILY:
+        return fetches
+    due = _periods(rules)[cadence].isNotNull()
+    elsewhere = fetches.filter(~due)
+    strayed = materialize(elsewhere.select("run_id").distinct().join(runs.filter(due), "run_id", "left_semi"))
+    return fetches.filter(due).unionByName(elsewhere.join(strayed, "run_id", "left_semi"))
+
+
+def _periods(rules: Rules) -> dict[str, Column]:
+    return {
         DAILY: F.col("run_date"),
         WEEKLY: weekly_reference_date("run_date", rules),
         MONTHLY: monthly_reference_date("run_date", rules),
     }
-    return links.withColumn("period", by_cadence(periods)).filter(F.col("period").isNotNull())
 
 
 def source_ordinal() -> Column:

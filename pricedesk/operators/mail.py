@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from email.message import EmailMessage
 from email.policy import SMTP
+from email.utils import parseaddr
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORKBOOK_MEDIA_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet"
 GREETING = "Today's prices are below. The attached workbook also lists their sources."
+PLAIN_TEXT = "Today's prices and their sources are in the attached workbook."
 
-# Every part is in base64, which has no '_', so no content can collide with the boundary.
-_BOUNDARY = "=_part"
+# Every part is in base64, which has no '_', so no content can collide with a boundary.
+_PARTS, _BODIES = "=_part", "=_body"
 
 
 def address_headers(sender: str, to: str, cc: str = "") -> str:
@@ -25,25 +27,36 @@ def address_headers(sender: str, to: str, cc: str = "") -> str:
 
 
 def compose_mails(reports: DataFrame, sender: str, to: str, cc: str = "") -> DataFrame:
-    """From a report's ``html`` table and its workbook's ``file_name`` and ``content``, a MIME ``message``."""
-    subject = F.format_string("Prices %s, feed %d", F.col("run_date").cast("string"), "feed_id")
+    """From a report's ``html`` table and its workbook's ``file_name`` and ``content``, a MIME ``message``.
+
+    It has a plain text, the table as its HTML alternative, and the workbook. Its date is the launch, taken as UTC.
+    """
+    subject = F.format_string("Prices of feed %d, %s", "feed_id", F.col("run_date").cast("string"))
+    sent = F.to_csv(F.struct("launched_at"), {"timestampNTZFormat": "dd MMM yyyy HH:mm:ss '+0000'"})
+    domain = parseaddr(sender)[1].rpartition("@")[2]
     body = F.concat(F.lit(f"<html><body><p>{GREETING}</p>"), "html", F.lit("</body></html>"))
+    attached = F.format_string('attachment; filename="%s"', "file_name")
     lines = [
         F.lit(address_headers(sender, to, cc)),
         F.concat(F.lit("Subject: "), subject),
+        F.concat(F.lit("Date: "), sent),
+        F.format_string("Message-ID: <prices.%d.%d@%s>", "feed_id", "run_id", F.lit(domain)),
         F.lit("MIME-Version: 1.0"),
-        F.lit(f'Content-Type: multipart/mixed; boundary="{_BOUNDARY}"'),
-        *_part("text/html; charset=utf-8", F.lit("inline"), body.cast("binary")),
-        *_part(WORKBOOK_MEDIA_TYPE, F.format_string('attachment; filename="%s"', "file_name"), F.col("content")),
-        F.lit(f"--{_BOUNDARY}--\r\n"),
+        F.lit(f'Content-Type: multipart/mixed; boundary="{_PARTS}"'),
+        F.lit(f'\r\n--{_PARTS}\r\nContent-Type: multipart/alternative; boundary="{_BODIES}"'),
+        *_part(_BODIES, "text/plain; charset=utf-8", F.lit("inline"), F.lit(PLAIN_TEXT)),
+        *_part(_BODIES, "text/html; charset=utf-8", F.lit("inline"), body),
+        F.lit(f"--{_BODIES}--"),
+        *_part(_PARTS, WORKBOOK_MEDIA_TYPE, attached, F.col("content")),
+        F.lit(f"--{_PARTS}--\r\n"),
     ]
-    message = F.concat_ws("\r\n", *lines).alias("message")
-    return reports.select("feed_id", "run_date", "run_id", subject.alias("subject"), "file_name", message)
+    mails = reports.withColumns({"subject": subject, "message": F.concat_ws("\r\n", *lines)})
+    return mails.select("feed_id", "run_date", "run_id", "launched_at", "subject", "file_name", "message")
 
 
-def _part(media_type: str, disposition: Column, content: Column) -> list[Column]:
+def _part(boundary: str, media_type: str, disposition: Column, content: Column) -> list[Column]:
     return [
-        F.lit(f"\r\n--{_BOUNDARY}\r\nContent-Type: {media_type}\r\nContent-Transfer-Encoding: base64"),
+        F.lit(f"\r\n--{boundary}\r\nContent-Type: {media_type}\r\nContent-Transfer-Encoding: base64"),
         F.concat(F.lit("Content-Disposition: "), disposition, F.lit("\r\n")),
-        F.base64(content),
+        F.base64(content.cast("binary")),
     ]

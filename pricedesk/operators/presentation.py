@@ -53,7 +53,7 @@ def gather_reports(stacked: DataFrame, markers: DataFrame) -> DataFrame:
     source = F.struct(source_ordinal().alias("ordinal"), source_category().alias("category"), "url")
     return (
         attach_markers(stacked, markers, "left")
-        .groupBy("run_id", "feed_id", "run_date")
+        .groupBy("run_id", "feed_id", "run_date", "launched_at")
         .agg(F.sort_array(F.collect_list(line)).alias("lines"), F.sort_array(F.collect_set(source)).alias("sources"))
     )
 

@@ -7,6 +7,7 @@ does not pay for the others, because Spark prunes them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -44,10 +45,10 @@ def read_everything(archive: Archive, rules: Rules) -> Readings:
     )
 
 
-def read_index_pages(pages: DataFrame, rules: Rules) -> DataFrame:
+def read_index_pages(pages: DataFrame, rules: Rules, roles: Sequence[str] = (LISTING, SEARCH)) -> DataFrame:
     """The href that each listing or search capture offers for the daily, monthly or weekly report."""
     listed, found = F.col("role") == LISTING, F.col("role") == SEARCH
-    index = of_role(pages, LISTING, SEARCH).withColumn("links", page_links("html"))
+    index = of_role(pages, *roles).withColumn("links", page_links("html"))
     return index.select(
         "run_id",
         "role",

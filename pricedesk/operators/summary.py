@@ -14,11 +14,13 @@ from pricedesk.functions.links import absolute_url
 from pricedesk.operators.discovery import (
     DAILY,
     MONTHLY,
+    OFFERED_ON,
     RUN_COLUMNS,
     WEEKLY,
     by_cadence,
     discover_reports,
     due_links,
+    fetched_when_due,
     follow_links,
 )
 from pricedesk.operators.latest import DOWNLOAD_ORDER, latest
@@ -46,7 +48,7 @@ def extraction_status(value: Column, malformed: Column | None = None) -> Column:
 
 def daily_prices(runs: DataFrame, feeds: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each run's midpoints for the current and the next two delivery months."""
-    followed = follow_links(cadence_links(runs, feeds, pages, DAILY, rules), read_report_pages(pages, rules))
+    followed = _follow_cadence(runs, feeds, pages, DAILY, rules)
     lines = followed.select(*RUN_COLUMNS, "url", F.posexplode(_daily_lines()).alias("tenor", "line"))
     return lines.select(*RUN_COLUMNS, "url", "tenor", "line.*")
 
@@ -55,26 +57,28 @@ def weekly_price(
     runs: DataFrame, feeds: DataFrame, pages: DataFrame, workbooks: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The spot midpoint from the workbook of the newest weekly issue, for the runs it is due in."""
-    followed = follow_links(cadence_links(runs, feeds, pages, WEEKLY, rules), read_report_pages(pages, rules))
-    opened = _follow_attachments(followed, feeds, read_workbooks(workbooks, rules))
+    followed = _follow_cadence(runs, feeds, pages, WEEKLY, rules)
+    sheets = read_workbooks(fetched_when_due(workbooks, runs, WEEKLY, rules), rules)
+    opened = follow_attachments(followed, feeds, sheets)
     return opened.select(*RUN_COLUMNS, "url", F.inline(_weekly_lines()))
 
 
 def monthly_price(runs: DataFrame, feeds: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The contract price in cents, for the runs around the turn of a month."""
-    followed = follow_links(cadence_links(runs, feeds, pages, MONTHLY, rules), read_report_pages(pages, rules))
+    followed = _follow_cadence(runs, feeds, pages, MONTHLY, rules)
     return followed.select(*RUN_COLUMNS, "url", F.inline(_monthly_lines()))
 
 
 def cadence_links(runs: DataFrame, feeds: DataFrame, pages: DataFrame, cadence: str, rules: Rules) -> DataFrame:
     """The link of one cadence, for the runs it is due in."""
-    return due_links(discover_reports(runs, feeds, read_index_pages(pages, rules), [cadence]), rules)
+    index = read_index_pages(pages, rules, [OFFERED_ON[cadence]])
+    return due_links(discover_reports(runs, feeds, index, [cadence]), rules)
 
 
 def trace_reports(runs: DataFrame, feeds: DataFrame, readings: Readings, rules: Rules) -> DataFrame:
     """One row per run and due cadence: its link, what was read behind it, and the ``lines`` that result."""
     due = due_links(discover_reports(runs, feeds, readings.index), rules)
-    opened = _follow_attachments(follow_links(due, readings.reports), feeds, readings.sheets)
+    opened = follow_attachments(follow_links(due, readings.reports), feeds, readings.sheets)
     lines = by_cadence({DAILY: _daily_lines(), WEEKLY: _weekly_lines(), MONTHLY: _monthly_lines()})
     return opened.withColumn("lines", lines)
 
@@ -104,7 +108,12 @@ def price_summary(runs: DataFrame, archive: Archive, rules: Rules = DEFAULT_RULE
     return attach_markers(make_reports(runs, archive, rules), archive.markers)
 
 
-def _follow_attachments(followed: DataFrame, feeds: DataFrame, sheets: DataFrame) -> DataFrame:
+def _follow_cadence(runs: DataFrame, feeds: DataFrame, pages: DataFrame, cadence: str, rules: Rules) -> DataFrame:
+    pages = fetched_when_due(pages, runs, cadence, rules)
+    return follow_links(cadence_links(runs, feeds, pages, cadence, rules), read_report_pages(pages, rules))
+
+
+def follow_attachments(followed: DataFrame, feeds: DataFrame, sheets: DataFrame) -> DataFrame:
     """Add the reading of the run's latest download of the workbook that the followed page links to."""
     roots = feeds.select(F.col("feed_id").alias("capture_feed_id"), "site_root")
     downloads = latest(sheets, ("run_id", "url"), DOWNLOAD_ORDER).drop("fetched_at")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricedesk.learning import entry_errors, feed_clusters, forecasts, page_kinds, reworded_prices, sheet_layouts
 from pricedesk.operators.book import valid_prices
 from pricedesk.rules import DEFAULT_RULES, Rules
-from pricedesk.sources.tables import read_documents, read_table
+from pricedesk.sources.tables import read_table
 from pricedesk.workspace import new_folder
 
 
@@ -40,7 +40,7 @@ def classify_report_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = date(2024, 3, 1)
 ) -> DataFrame:
     """Tell the kinds of report pages apart by their content with a stored model, for when titles change."""
-    pages, labels = read_documents(spark, data_dir, "report_pages"), read_table(spark, data_dir, "page_labels")
+    pages, labels = read_table(spark, data_dir, "report_pages"), read_table(spark, data_dir, "page_labels")
     model_path = f"{out_dir or new_folder(spark, 'models')}/page_kind_model"
     return page_kinds.classify_report_pages(pages, labels, cutoff, model_path)
 
@@ -49,7 +49,7 @@ def recover_reworded_prices(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 1), rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Read the contract price out of reworded notices, having learned from those that the phrases match."""
-    return reworded_prices.recover_reworded_prices(read_documents(spark, data_dir, "report_pages"), cutoff, rules)
+    return reworded_prices.recover_reworded_prices(read_table(spark, data_dir, "report_pages"), cutoff, rules)
 
 
 def infer_sheet_layouts(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricedesk.operators import addresses
 from pricedesk.plans.reports.summary import source_manifest
 from pricedesk.rules import DEFAULT_RULES, Rules
-from pricedesk.sources.tables import read_documents, read_table
+from pricedesk.sources.tables import read_table
 
 
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,5 +22,5 @@ def repair_source_links(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
 
 def edition_chains(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How far back each report's chain of previous editions is captured, and what to fetch next."""
-    pages, feeds = read_documents(spark, data_dir, "report_pages"), read_table(spark, data_dir, "feeds")
+    pages, feeds = read_table(spark, data_dir, "report_pages"), read_table(spark, data_dir, "feeds")
     return addresses.edition_chains(pages, feeds, rules)

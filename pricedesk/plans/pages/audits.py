@@ -8,45 +8,45 @@ from pricedesk.operators import page_audits
 from pricedesk.operators.pages import all_product_quotes
 from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sinks.tables import store_table
-from pricedesk.sources.tables import read_documents
+from pricedesk.sources.tables import read_table
 from pricedesk.workspace import new_folder
 
 
 def missing_issues(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The gaps in each feed's weekly issue numbers."""
-    return page_audits.missing_issues(read_documents(spark, data_dir, "report_pages"), rules)
+    return page_audits.missing_issues(read_table(spark, data_dir, "report_pages"), rules)
 
 
 def listing_order_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether the first daily link of each listing, which runs take on trust, is really the newest."""
-    return page_audits.listing_order_audit(read_documents(spark, data_dir, "report_pages"), rules)
+    return page_audits.listing_order_audit(read_table(spark, data_dir, "report_pages"), rules)
 
 
 def silent_page_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports whose text changed under the same address between two fetches."""
-    return page_audits.silent_page_edits(read_documents(spark, data_dir, "report_pages"))
+    return page_audits.silent_page_edits(read_table(spark, data_dir, "report_pages"))
 
 
 def delivery_month_check(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether the lines taken for this month and the next two really carry those months' names."""
-    return page_audits.delivery_month_check(read_documents(spark, data_dir, "report_pages"), rules)
+    return page_audits.delivery_month_check(read_table(spark, data_dir, "report_pages"), rules)
 
 
 def unit_conversion_check(
     spark: SparkSession, data_dir: str, tolerance: float = 0.01, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each per-gallon quote against the report's own per-ton figure, to catch a misprint in either."""
-    quotes = all_product_quotes(read_documents(spark, data_dir, "report_pages"), rules)
+    quotes = all_product_quotes(read_table(spark, data_dir, "report_pages"), rules)
     return page_audits.unit_conversion_check(quotes, tolerance)
 
 
 def approx_distinct_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many different documents the feeds offered per month and overall, from stored daily sketches."""
-    sketches = page_audits.daily_link_sketches(read_documents(spark, data_dir, "report_pages"))
+    sketches = page_audits.daily_link_sketches(read_table(spark, data_dir, "report_pages"))
     stored = store_table(sketches, f"{out_dir or new_folder(spark, 'links')}/link_sketches")
     return page_audits.distinct_links_by_period(stored)
 
 
 def frequent_link_titles(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The most common titles on listing pages, to notice a renamed or new publication."""
-    return page_audits.frequent_link_titles(read_documents(spark, data_dir, "report_pages"), share)
+    return page_audits.frequent_link_titles(read_table(spark, data_dir, "report_pages"), share)

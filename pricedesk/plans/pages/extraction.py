@@ -6,50 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricedesk.operators import pages
 from pricedesk.rules import DEFAULT_RULES, Rules
-from pricedesk.sources.tables import read_documents, read_table
+from pricedesk.sources.tables import read_table
 
 
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every capture as plain text, one text node per line."""
-    return pages.html_to_text(read_documents(spark, data_dir, "report_pages"))
+    return pages.html_to_text(read_table(spark, data_dir, "report_pages"))
 
 
 def extract_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of every capture in document order, with address and text."""
-    return pages.extract_anchors(read_documents(spark, data_dir, "report_pages"))
+    return pages.extract_anchors(read_table(spark, data_dir, "report_pages"))
 
 
 def normalize_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publication date of every captured report, in one form."""
-    return pages.report_dates(read_documents(spark, data_dir, "report_pages"))
+    return pages.report_dates(read_table(spark, data_dir, "report_pages"))
 
 
 def parse_range_lines(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every low-to-high quote line of the product's block in the captured reports."""
-    return pages.parse_range_lines(read_documents(spark, data_dir, "report_pages"), rules)
+    return pages.parse_range_lines(read_table(spark, data_dir, "report_pages"), rules)
 
 
 def all_product_quotes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The quotes of every product, per gallon and per ton, in the captured reports."""
-    return pages.all_product_quotes(read_documents(spark, data_dir, "report_pages"), rules)
+    return pages.all_product_quotes(read_table(spark, data_dir, "report_pages"), rules)
 
 
 def first_price_match(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The contract price in the prose of every captured notice, in dollars as printed and in cents."""
-    return pages.contract_prices(read_documents(spark, data_dir, "report_pages"), rules)
+    return pages.contract_prices(read_table(spark, data_dir, "report_pages"), rules)
 
 
 def latest_issue(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The weekly issues on each search page, ranked so that the newest or its reissue comes first."""
-    return pages.latest_issue(read_documents(spark, data_dir, "report_pages"), rules)
+    return pages.latest_issue(read_table(spark, data_dir, "report_pages"), rules)
 
 
 def first_attachment(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The workbook that each captured report links to."""
-    captures, feeds = read_documents(spark, data_dir, "report_pages"), read_table(spark, data_dir, "feeds")
+    captures, feeds = read_table(spark, data_dir, "report_pages"), read_table(spark, data_dir, "feeds")
     return pages.first_attachment(captures, feeds, rules).drop("run_id", "fetched_at")
 
 
 def web_page_text_and_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text, link count and first usable link of a general archive of web pages."""
-    return pages.text_and_links(read_documents(spark, data_dir, "pages"), "page_id")
+    return pages.text_and_links(read_table(spark, data_dir, "pages"), "page_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricedesk.operators.intake import ACCEPTED, judge_captures, time_spans
 from pricedesk.sinks.pages import PageStore
 from pricedesk.sinks.tables import store_screened, store_table
-from pricedesk.sources.files import read_page_files
+from pricedesk.sources.files import load_in_groups, read_page_files
 from pricedesk.sources.tables import read_table
 from pricedesk.workspace import new_folder
 
@@ -16,7 +16,7 @@ from pricedesk.workspace import new_folder
 def scan_report_pages(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load a folder tree of captured HTML files into a page table in folders by run date."""
     table = f"{out_dir or new_folder(spark, 'pages')}/loaded_pages"
-    return store_table(read_page_files(spark, files_dir), table, "run_date")
+    return store_table(load_in_groups(spark, files_dir, read_page_files), table, "run_date")
 
 
 def validate_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,17 +1,30 @@
-WITH tried AS (
-    SELECT run_id, capture_id, fetched_at, status IS DISTINCT FROM 200 OR html IS NULL AS failed,
-        5 * (row_number() OVER (PARTITION BY run_id ORDER BY fetched_at, capture_id) - 1) AS pause
-    FROM captures
-    WHERE role = 'listing'
+WITH fetched AS (
+    SELECT run_id, capture_id, role, fetched_at,
+        NOT EXISTS (
+            SELECT 1 FROM extract_anchors AS anchor
+            WHERE anchor.capture_id = page.capture_id AND anchor.text ILIKE
+                if(role = 'listing', '%Daily North America%', '%Global Aromatics - Weekly Market Report%')
+        ) AS failed
+    FROM captures AS page
+    WHERE role IN ('listing', 'search')
+), stepped AS (
+    SELECT *, role = 'listing' OR lag(role) OVER run IS DISTINCT FROM 'listing' AS opens,
+        epoch(fetched_at - lag(fetched_at) OVER run) AS waited
+    FROM fetched
+    WINDOW run AS (PARTITION BY run_id ORDER BY fetched_at, capture_id)
+), tried AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY run_id ORDER BY fetched_at, capture_id) AS attempt FROM stepped
 )
-SELECT run_id, feed_id, run_date, count(capture_id) AS attempts, count(*) FILTER (failed) AS failures,
+SELECT run_id, feed_id, run_date, count(DISTINCT attempt) AS attempts,
+    count(DISTINCT attempt) FILTER (failed) AS failures,
     coalesce(date_sub('second', min(fetched_at), max(fetched_at)), 0) AS seconds_spent,
-    CASE last(failed ORDER BY pause)
-        WHEN true THEN if(attempts >= 5, 'gave_up', 'stopped_early')
-        WHEN false THEN if(failures > 0, 'recovered', 'clean')
-        ELSE 'never_tried'
+    CASE
+        WHEN attempts = 0 THEN 'never_tried'
+        WHEN arg_max(failed, attempt) FILTER (role = 'listing') OR arg_max(failed, attempt) FILTER (role = 'search')
+            THEN if(attempts >= 5, 'gave_up', 'stopped_early')
+        ELSE if(failures > 0, 'recovered', 'clean')
     END AS outcome,
-    attempts > 5 AS over_limit, seconds_spent < coalesce(sum(pause), 0) AS hasty
+    attempts > 5 AS over_limit, count(*) FILTER (opens AND waited < 5 * (attempt - 1)) > 0 AS hasty
 FROM (SELECT DISTINCT run_id, feed_id, run_date FROM runs)
 LEFT JOIN tried USING (run_id)
 GROUP BY run_id, feed_id, run_date

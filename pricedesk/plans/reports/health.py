@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricedesk.operators import diagnosis, report_health, summary
-from pricedesk.operators.discovery import MONTHLY
+from pricedesk.operators.discovery import MONTHLY, fetched_when_due
 from pricedesk.operators.readings import read_everything
 from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sources.archive import read_archive, read_page_inputs
-from pricedesk.sources.tables import read_documents, read_table
+from pricedesk.sources.tables import read_table
 
 
 def extraction_health(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -22,12 +22,13 @@ def explain_missing_prices(spark: SparkSession, data_dir: str, rules: Rules = DE
     """For every summary line without a price, the step that failed and the capture or download to look at."""
     runs, archive = read_table(spark, data_dir, "runs"), read_archive(spark, data_dir)
     traced = summary.trace_reports(runs, archive.feeds, read_everything(archive, rules), rules)
-    return diagnosis.explain_missing_prices(traced, archive.markers)
+    return diagnosis.explain_missing_prices(traced, archive)
 
 
-def discovery_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many attempts each run needed to get its listing page, and whether it kept to the retry policy."""
-    return diagnosis.discovery_retries(read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "report_pages"))
+def discovery_retries(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How many attempts each run needed to find its report links, and whether it kept to the retry policy."""
+    runs, pages = read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "report_pages")
+    return diagnosis.discovery_retries(runs, pages, rules)
 
 
 def hand_check_sample(
@@ -40,7 +41,7 @@ def hand_check_sample(
 
 def weekly_price_revisions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What reissues did to the weekly price between Friday's report and Monday's."""
-    workbooks = read_documents(spark, data_dir, "workbooks")
+    workbooks = read_table(spark, data_dir, "workbooks")
     weekly = summary.weekly_price(*read_page_inputs(spark, data_dir), workbooks, rules)
     return report_health.weekly_price_revisions(weekly)
 
@@ -48,4 +49,5 @@ def weekly_price_revisions(spark: SparkSession, data_dir: str, rules: Rules = DE
 def wording_changes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The wordings that precede dollar amounts in monthly notices from which no price could be read."""
     runs, feeds, pages = read_page_inputs(spark, data_dir)
+    pages = fetched_when_due(pages, runs, MONTHLY, rules)
     return report_health.wording_changes(summary.cadence_links(runs, feeds, pages, MONTHLY, rules), pages, rules)

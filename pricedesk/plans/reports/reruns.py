@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.functions.calendars import month_start
 from pricedesk.operators.discovery import distinct_runs
 from pricedesk.operators.readings import Readings, read_everything
 from pricedesk.operators.report_health import changed_lines, with_lateness
@@ -17,7 +17,12 @@ from pricedesk.sinks.reports import BY_RUN_DATE, SUMMARY_SCHEMA
 from pricedesk.sinks.snapshots import SnapshotTable
 from pricedesk.sources.archive import Archive, read_archive
 from pricedesk.sources.tables import read_table
-from pricedesk.workspace import materialize, new_folder
+from pricedesk.workspace import new_folder, scratch_tables
+
+_CHANGES_SCHEMA = (
+    "run_id bigint, feed_id bigint, run_date date, ordinal bigint, old_value double, new_value double, "
+    "old_actual_date string, new_actual_date string, old_status string, new_status string"
+)
 
 
 def resume_backfill(
@@ -62,22 +67,20 @@ def backfill_months(
 ) -> list[str]:
     """Do the unfinished months of the range, earliest first, and return the spans of days that were done.
 
-    A month's rows and the note that it is finished are committed together. Whatever a stopped attempt
-    wrote is never visible, and a month that an earlier range covered only in part is done again.
+    A month's rows are committed together with a note of how many runs they cover on each day. Whatever a stopped
+    attempt wrote is never visible, and a month is done again if it has runs that the notes do not account for.
     """
     day = F.col("run_date")
-    starts = F.greatest(month_start(day), F.lit(str(first)).cast("date"))
-    ends = F.least(F.last_day(day), F.lit(str(last)).cast("date"))
-    spans = runs.filter(day.between(str(first), str(last))).select(starts, ends).distinct().collect()
-    finished = [tuple(map(date.fromisoformat, note.split("/"))) for note in table.notes]
-    pending = [(start, end) for start, end in sorted(spans) if not any(a <= start and end <= b for a, b in finished)]
+    counts = runs.filter(day.between(str(first), str(last))).groupBy(day).agg(F.count_distinct("run_id")).collect()
+    months = [dict(days) for _, days in groupby(sorted(counts), key=lambda row: row.run_date.replace(day=1))]
+    pending = [month for month in months if any(table.notes.get(str(each)) != n for each, n in month.items())]
 
     done = []
-    for start, end in pending[:max_months]:
-        month_runs = runs.filter(day.between(start, end))
+    for month in pending[:max_months]:
+        month_runs = runs.filter(day.between(min(month), max(month)))
         lines = price_summary(month_runs, archive.of_runs(month_runs), rules)
-        done.append(f"{start}/{end}")
-        table.replace((stored for stored in table.dates if start <= stored <= end), lines, {done[-1]: "finished"})
+        table.replace(month, lines, {str(each): n_runs for each, n_runs in month.items()})
+        done.append(f"{min(month)}/{max(month)}")
     return done
 
 
@@ -90,25 +93,33 @@ def reprocess_late_captures(
 ) -> DataFrame:
     """Redo the runs that got pages or workbooks late, and list the report lines that this changed.
 
-    The summary as it stood at the end of each run's grace time is stored first, unless the table is
-    already there. Then only the rows of runs with late fetches are replaced. Everything is parsed once.
+    Runs that the table lacks are first stored as they stood at the end of their grace time. Then the changes are
+    stored, and last the rows of runs with late fetches are replaced, so a second launch gives the same list. Late
+    runs are found from timestamps, and no stored run without a late fetch is parsed.
     """
-    table = run_summaries(spark, out_dir or new_folder(spark, "late-captures"))
+    out_dir = out_dir or new_folder(spark, "late-captures")
+    table = run_summaries(spark, out_dir)
+    changes = SnapshotTable(spark, f"{out_dir}/changed_lines", _CHANGES_SCHEMA, BY_RUN_DATE)
     runs, archive = read_table(spark, data_dir, "runs"), read_archive(spark, data_dir)
-    timed = [materialize(with_lateness(part, runs, grace_seconds)) for part in read_everything(archive, rules)]
 
     def summarize(of_runs: DataFrame, parts: list[DataFrame]) -> DataFrame:
         readings = Readings(*(part.drop("late") for part in parts))
         lines = attach_markers(stack_cadences(of_runs, archive.feeds, readings, rules), archive.markers)
         return lines.select(*table.schema.names)
 
-    if not table.version:
-        table.replace((), summarize(runs, [part.filter("not late") for part in timed]))
-
-    index, reports, sheets = (part.filter("late").select("run_id") for part in timed)
-    late_runs = distinct_runs(runs).join(index.union(reports).union(sheets).distinct(), "run_id", "left_semi")
-    redone = materialize(summarize(late_runs, timed))
-    dates = table.dates_of(redone)
-    old = table.read(dates)
-    table.replace(dates, old.join(redone, "run_id", "left_anti").unionByName(redone))
-    return changed_lines(old, redone)
+    with scratch_tables(spark) as store:
+        times = archive.pages.select("run_id", "fetched_at").union(archive.workbooks.select("run_id", "fetched_at"))
+        ends = with_lateness(times.groupBy("run_id").agg(F.max("fetched_at").alias("fetched_at")), runs, grace_seconds)
+        late_runs = store(distinct_runs(runs).join(ends.filter("late"), "run_id", "left_semi"))
+        new_runs = store(distinct_runs(runs).join(table.read(), "run_id", "left_anti"))
+        wanted = late_runs.union(new_runs)
+        index, reports, sheets = read_everything(archive.of_runs(wanted) if table.dates else archive, rules)
+        distinct = index.dropDuplicates(["capture_id"]), reports.dropDuplicates(["capture_id"]), sheets
+        timed = [store(with_lateness(part, wanted, grace_seconds)) for part in distinct]
+
+        old = store(summarize(wanted, [part.filter("not late") for part in timed]))
+        redone = store(summarize(late_runs, timed))
+        table.swap(new_runs, ["run_id"], old.join(new_runs, "run_id", "left_semi"))
+        changes.swap(late_runs, ["run_id"], changed_lines(old, redone))
+        table.swap(late_runs, ["run_id"], redone)
+    return changes.read()

@@ -8,7 +8,7 @@ from pricedesk.operators import discovery, summary
 from pricedesk.operators.readings import read_index_pages
 from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sources.archive import read_archive, read_page_inputs
-from pricedesk.sources.tables import read_documents, read_table
+from pricedesk.sources.tables import read_table
 
 
 def price_summary(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -43,7 +43,7 @@ def daily_prices(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULE
 
 def weekly_price(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The spot midpoint for Monday and Friday runs, from the workbook of the newest weekly issue."""
-    workbooks = read_documents(spark, data_dir, "workbooks")
+    workbooks = read_table(spark, data_dir, "workbooks")
     return summary.weekly_price(*read_page_inputs(spark, data_dir), workbooks, rules).drop("launched_at", "url")
 
 

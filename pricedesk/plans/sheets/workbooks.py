@@ -8,26 +8,26 @@ from pyspark.sql import functions as F
 from pricedesk.operators import sheet_history
 from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sinks.tables import store_screened, store_table
-from pricedesk.sources.files import read_workbook_files
-from pricedesk.sources.tables import read_documents
+from pricedesk.sources.files import load_in_groups, read_workbook_files
+from pricedesk.sources.tables import read_table
 from pricedesk.workspace import new_folder
 
 
 def scan_workbook_files(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load a folder tree of downloads into a table, and quarantine with a reason those that are no workbooks."""
     folder = f"{out_dir or new_folder(spark, 'workbooks')}/workbook_files"
-    stored = store_screened(read_workbook_files(spark, files_dir), F.col("readable"), folder)
+    stored = store_screened(load_in_groups(spark, files_dir, read_workbook_files), F.col("readable"), folder)
     return stored.select("download_id", "run_date", "n_bytes", "sha256", "readable", "n_sheets", "first_sheet")
 
 
 def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first worksheet of every downloaded workbook as positioned cells."""
-    return sheet_history.download_cells(read_documents(spark, data_dir, "workbooks"))
+    return sheet_history.download_cells(read_table(spark, data_dir, "workbooks"))
 
 
 def weekly_spot_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Stitch each feed's overlapping workbooks into one stored weekly spot series, the newest figures winning."""
-    series = sheet_history.weekly_spot_history(read_documents(spark, data_dir, "workbooks"), rules)
+    series = sheet_history.weekly_spot_history(read_table(spark, data_dir, "workbooks"), rules)
     return store_table(series, f"{out_dir or new_folder(spark, 'workbooks')}/weekly_spot_history")

@@ -9,7 +9,7 @@ from pricedesk.functions.dates import format_date_key
 from pricedesk.operators.presentation import workbook_cells
 from pricedesk.sinks.files import write_files
 from pricedesk.sinks.xlsx import pack_workbooks
-from pricedesk.sources.files import folder_key, path_key, scan_files
+from pricedesk.sources.files import folder_key, load_in_groups, path_key, scan_files
 from pricedesk.sources.xlsx import scan_all_sheets
 
 
@@ -33,7 +33,11 @@ def write_report_workbooks(reports: DataFrame, folder: str) -> int:
 
 def read_report_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Every filled cell of the stored reports, as text or as a number."""
-    files = scan_files(spark, folder, "xlsx").select(
+    return load_in_groups(spark, folder, _read_cells)
+
+
+def _read_cells(spark: SparkSession, folders: list[str]) -> DataFrame:
+    files = scan_files(spark, folders, "xlsx").select(
         path_key("/prices_([^/_]*)_[^/]*", "bigint").alias("feed_id"), folder_key("run_date", "date"), "content"
     )
     return scan_all_sheets(files)

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.sources.tables import read_documents, read_table
+from pricedesk.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,8 @@ def read_archive(spark: SparkSession, data_dir: str) -> Archive:
     return Archive(
         read_table(spark, data_dir, "feeds"),
         read_table(spark, data_dir, "markers"),
-        read_documents(spark, data_dir, "report_pages"),
-        read_documents(spark, data_dir, "workbooks"),
+        read_table(spark, data_dir, "report_pages"),
+        read_table(spark, data_dir, "workbooks"),
     )
 
 
@@ -51,5 +51,5 @@ def read_page_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return (
         read_table(spark, data_dir, "runs"),
         read_table(spark, data_dir, "feeds"),
-        read_documents(spark, data_dir, "report_pages"),
+        read_table(spark, data_dir, "report_pages"),
     )

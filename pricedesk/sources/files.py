@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.sources.xlsx import inspect_files
+from pricedesk.workspace import hadoop_path, materialize
+
+
+def load_in_groups(
+    spark: SparkSession, root: str, read: Callable[[SparkSession, list[str]], DataFrame], group_folders: int = 64
+) -> DataFrame:
+    """Read a whole tree, ``group_folders`` of its top folders at a time.
+
+    Spark keeps a list of all files that one scan reads. Each group is stored as Parquet before the next is listed.
+    """
+    system, path = hadoop_path(spark, root)
+    tops = (status.getPath() for status in system.listStatus(path))
+    names = sorted(top.toString() for top in tops if not top.getName().startswith((".", "_"))) or [root]
+    groups = (names[first : first + group_folders] for first in range(0, len(names), group_folders))
+    return reduce(DataFrame.union, (materialize(read(spark, group)) for group in groups))
 
 
-def scan_files(spark: SparkSession, root: str, extension: str) -> DataFrame:
+def scan_files(spark: SparkSession, root: str | list[str], extension: str) -> DataFrame:
     """The path, length and content of every file with the extension, at any depth below ``root``."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
     return reader.load(root)
@@ -25,7 +43,7 @@ def folder_key(name: str, data_type: str) -> Column:
     return path_key(rf"\A.*/{name}=([^/]*)/.*", data_type).alias(name)
 
 
-def read_page_files(spark: SparkSession, root: str) -> DataFrame:
+def read_page_files(spark: SparkSession, root: str | list[str]) -> DataFrame:
     """One row per ``run_date=<date>/role=<role>/<capture_id>.html``, with its size and exact UTF-8 content."""
     # The role is percent-encoded in the folder name, and that again in the file's address.
     role = _percent_decoded(_percent_decoded(folder_key("role", "string")))
@@ -38,7 +56,7 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_workbook_files(spark: SparkSession, root: str) -> DataFrame:
+def read_workbook_files(spark: SparkSession, root: str | list[str]) -> DataFrame:
     """One row per ``run_date=<date>/<download_id>.xlsx``, with its digest and its tabs or its problem."""
     files = scan_files(spark, root, "xlsx").select(
         path_key("/([^/]*)[.]xlsx", "bigint").alias("download_id"),

@@ -37,18 +37,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of pages or workbooks that are about to be parsed.
-
-    A table too small to give most cores a split is spread over them. A large one is left where it is.
-    """
-    documents = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() * 2 > cores:
-        return documents
-    return documents.repartition(cores)
-
-
 def read_stream(spark: SparkSession, inbox_dir: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """Follow the folder ``<inbox_dir>/<name>``, into which Parquet files of that table are delivered."""
     path = f"{inbox_dir}/{name}"

@@ -115,3 +115,11 @@ def test_a_dominant_feed_or_run_is_split_over_tasks(spark, plan_of, settings, op
     result = operator(pages, runs, feeds)
     assert len(result.collect()) == 30_000
     assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize(
+    "job, role", [("daily_prices", "listing"), ("weekly_price", "search"), ("monthly_price", "listing")]
+)
+def test_one_cadence_reads_only_its_own_index_pages(spark, sample_dir, plan_of, job, role):
+    plan = plan_of(JOBS[job](spark, sample_dir), "formatted")
+    assert set(re.findall(r"(?:EqualTo|In)\(role, ?([^)]*)\)", plan)) == {role, "report"}

@@ -2,7 +2,7 @@
 
 import re
 import zipfile
-from datetime import date
+from datetime import UTC, date
 from email import message_from_string, policy
 from html import escape
 from pathlib import Path
@@ -138,7 +138,10 @@ def test_mails_carry_the_table_and_the_workbook(spark, odd_dir, out_dir):
         mail = message_from_string(row.message, policy=policy.strict)
         [attachment] = mail.iter_attachments()
         assert row.message.isascii() and max(map(len, row.message.splitlines())) < 100
-        assert mail["Subject"] == f"Prices {row.run_date}, feed {row.feed_id}"
+        assert mail["Subject"] == f"Prices of feed {row.feed_id}, {row.run_date}"
+        assert mail["Date"].datetime == row.launched_at.replace(microsecond=0, tzinfo=UTC)
+        assert mail["Message-ID"] == f"<prices.{row.feed_id}.{row.run_id}@example.com>"
+        assert "attached workbook" in mail.get_body(["plain"]).get_content()
         assert mail["To"] == "데스크 <a@example.com>, b@example.com" and "Cc" not in mail
         assert html[row.run_id] in mail.get_body().get_content()
         assert attachment.get_content() == files[attachment.get_filename()]
@@ -159,7 +162,7 @@ def test_label_report_columns(spark, tables):
 def test_backfill_goes_on_after_a_stop_in_the_middle_of_a_month(spark, odd_dir, out_dir):
     with stop_at_commit(2), pytest.raises(Stopped):
         reruns.resume_backfill(spark, odd_dir, out_dir)
-    assert list(reruns.run_summaries(spark, out_dir).notes) == ["2023-12-01/2023-12-31"]
+    assert {day[:7] for day in reruns.run_summaries(spark, out_dir).notes} == {"2023-12"}
 
     result = reruns.resume_backfill(spark, odd_dir, out_dir)
     table, lines = reruns.run_summaries(spark, out_dir), brute_force.summary(odd_dir)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricedesk import DEFAULT_RULES
+from pricedesk.operators.discovery import WEEKLY, fetched_when_due
 from pricedesk.plans.reports import health, summary
 from pricedesk.sources.tables import SchemaMismatch
 from tests import brute_force
@@ -111,6 +112,9 @@ def test_each_fault_gets_its_own_explanation(spark, tables):
     # Reason: the row to spoil, how, and the lines that lose their price.
     faults = {
         "no_link": ("report_pages", 1, {"html": b.page()}, [3]),
+        "index_not_captured": ("report_pages", 1, {"role": "other"}, [3]),
+        "index_fetch_failed": ("report_pages", 0, {"status": 503, "html": None}, [0, 1, 2, 4]),
+        "unreadable_file": ("workbooks", 0, {"content": b.xlsx_of(b.SHEET)[:-40]}, [3]),
         "not_captured": ("report_pages", 4, {"url": "elsewhere"}, [4]),
         "fetch_failed": ("report_pages", 4, {"status": 403, "html": b.page()}, [4]),
         "no_price_phrase": ("report_pages", 4, {"html": b.page()}, [4]),
@@ -130,6 +134,10 @@ def test_each_fault_gets_its_own_explanation(spark, tables):
         expected += [(run_id, ordinal, reason) for ordinal in ordinals]
     result = health.explain_missing_prices(spark, tables(**b.together(*runs)))
     assert_rows(result.select("run_id", "ordinal", "reason"), expected)
+    evidence = {row.reason: (row.capture_id, row.download_id) for row in result.collect()}
+    assert [reason for reason, (capture_id, _) in evidence.items() if capture_id is None] == ["index_not_captured"]
+    assert evidence.items() >= {"no_link": (1, None), "index_fetch_failed": (20, None)}.items()
+    assert evidence["unreadable_file"] == (33, 30)
 
 
 def test_hand_check_sample(spark, data_dir):
@@ -154,3 +162,42 @@ def test_weekly_price_revisions(spark, data_dir):
             expected.append((feed_id, day, *values, change, link_changed, next(filter(outcomes.get, outcomes))))
     assert expected
     assert_rows(health.weekly_price_revisions(spark, data_dir), expected)
+
+
+def test_an_attempt_fails_unless_its_pages_offer_their_reports(spark, tables):
+    listing, search = ("listing", b.link("/d", b.DAILY_TITLE)), ("search", b.link("/w", b.WEEKLY_TITLE))
+    sign_in, empty_search = ("listing", b.page("Sign in")), ("search", b.page())
+    # The pages with their times, and the attempts, failures, outcome and haste.
+    cases = [
+        ([(listing, 0), (search, 1)], (1, 0, "clean", False)),
+        ([(sign_in, 0), (listing, 5), (search, 6)], (2, 1, "recovered", False)),
+        ([(sign_in, time) for time in (0, 5, 15, 30, 50)], (5, 5, "gave_up", False)),
+        ([(listing, 0), (empty_search, 1), (listing, 9), (search, 10)], (2, 1, "recovered", False)),
+        ([(listing, 0), (empty_search, 1)], (1, 1, "stopped_early", False)),
+        ([(sign_in, 0), (sign_in, 0), (sign_in, 0), (listing, 100)], (4, 3, "recovered", True)),
+        ([], (0, 0, "never_tried", False)),
+    ]
+    pages = [
+        b.capture(run_id * 10 + place, html, role, by=b.run(run_id), seconds=time)
+        for run_id, (fetches, _) in enumerate(cases)
+        for place, ((role, html), time) in enumerate(fetches)
+    ]
+    result = health.discovery_retries(spark, tables(runs=list(map(b.run, range(len(cases)))), report_pages=pages * 2))
+    expected = [(run_id, *row) for run_id, (_, row) in enumerate(cases)]
+    assert_rows(result.select("run_id", "attempts", "failures", "outcome", "hasty"), expected)
+
+
+def test_headers_may_lie_a_hundred_rows_down_and_fetches_carry_another_date(spark, tables):
+    rows = b.complete_run(b.run(1))
+    rows["workbooks"][0]["content"] = b.xlsx_of([["Note"]] * 90 + b.SHEET)
+    for fetch in (*rows["report_pages"], *rows["workbooks"]):
+        fetch["run_date"] += timedelta(days=1)
+    result = summary.weekly_price(spark, tables(**rows), replace(DEFAULT_RULES, header_rows=100))
+    assert_rows(result.select("value"), [(313.0,)])
+
+
+def test_fetches_of_runs_that_are_not_due_are_left_out(spark):
+    friday, tuesday = b.run(1), b.run(2, date(2024, 1, 9))
+    pages = [b.capture(1, "", by=friday), b.capture(2, "", by=tuesday), b.capture(3, "", run_date=date(2024, 1, 9))]
+    pages, runs = b.frame(spark, "report_pages", pages), b.frame(spark, "runs", [friday, tuesday])
+    assert_rows(fetched_when_due(pages, runs, WEEKLY, DEFAULT_RULES).select("capture_id"), [(1,), (3,)])

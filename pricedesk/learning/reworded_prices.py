@@ -21,29 +21,37 @@ from pricedesk.operators.pages import REPORT, of_role, per_capture, with_text
 from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.workspace import materialize
 
-_WORD_OR_AMOUNT = rf"\p{{L}}+|\${SPACE}*+[0-9]++(?:,[0-9]{{3}})*+(?:\.[0-9]+)?"
+_NUMBER = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?+"
+_CENTS = r"(?:¢|cents?\b|cpg\b)"
+# Any number with a currency before or after it is an amount.
+_AMOUNT = rf"(?:(?:us)?\$|usd){SPACE}*+{_NUMBER}|{_NUMBER}{SPACE}*+(?:us{SPACE}++)?(?:{_CENTS}|dollars?\b|usd\b)"
+_WORD_OR_AMOUNT = rf"{_AMOUNT}|\p{{L}}+"
+_PER_GALLON = r"\A(?:per |a )?(?:us )?gal(?:lons?)?\b"
 _WORDS_BEFORE, _WORDS_AFTER = 8, 6
 
 
 def recover_reworded_prices(
     pages: DataFrame, cutoff: date, rules: Rules = DEFAULT_RULES, min_confidence: float = 0.5
 ) -> DataFrame:
-    """One row per report capture that names a dollar amount, with the amount the model takes for its price.
+    """One row per report capture that names an amount of money, with the one that the model takes for its price.
 
-    ``model_cents`` is null if the model trusts none of the amounts. ``phrase_cents`` is what the phrases read,
-    and ``cents`` the first of the two that is known. ``unusual`` marks a price that is less than half or
-    more than twice the median of the prices learned from.
+    ``model_cents`` is null unless the model trusts an amount that is quoted per gallon. ``phrase_cents`` is what the
+    phrases read. ``unusual`` marks a price that is less than half or more than twice the median of the prices
+    learned from. ``cents`` is the phrases' price, or else the model's unless that is unusual. A price of zero is
+    kept, as in the report: it is the same in every unit, so it cannot be a misread one.
     """
     mentions = materialize(_mentions(pages, cutoff, rules))
     known = mentions.filter("phrase_cents is not null and not held_out")
     examples = known.withColumn("label", (F.col("amount_cents") == F.col("phrase_cents")).cast("double"))
     scored = with_probability(fit(yes_no_classifier(), hash_tokens(examples)), hash_tokens(mentions), "confidence")
 
-    best = F.max(F.struct("confidence", (-F.col("place")).alias("earliness"), "amount_cents", "wording")).alias("best")
+    earliness = (-F.col("place")).alias("earliness")
+    best = F.max(F.struct("per_gallon", "confidence", earliness, "amount_cents", "wording")).alias("best")
     notices = scored.groupBy("capture_id", "feed_id", "held_out", "phrase_cents").agg(best)
-    model_cents = F.when(F.col("best.confidence") >= min_confidence, F.col("best.amount_cents"))
-    cents = F.coalesce("phrase_cents", model_cents)
+    trusted = F.col("best.per_gallon") & (F.col("best.confidence") >= min_confidence)
+    model_cents = F.when(trusted, F.col("best.amount_cents"))
     typical = known.agg(F.percentile_approx("phrase_cents", 0.5)).scalar()
+    unusual = ~F.try_divide(F.coalesce("phrase_cents", model_cents), typical).between(0.5, 2)
     return notices.select(
         "capture_id",
         "feed_id",
@@ -52,37 +60,45 @@ def recover_reworded_prices(
         model_cents.alias("model_cents"),
         "best.confidence",
         "best.wording",
-        cents.alias("cents"),
-        (~F.try_divide(cents, typical).between(0.5, 2)).alias("unusual"),
+        F.coalesce("phrase_cents", F.when(~unusual | (model_cents == 0), model_cents)).alias("cents"),
+        unusual.alias("unusual"),
     )
 
 
 def _mentions(pages: DataFrame, cutoff: date, rules: Rules) -> DataFrame:
-    """One row per dollar amount, with ``tokens`` for the words around it and for its order of magnitude."""
+    """One row per amount, with ``tokens`` for the words around it and for its order of magnitude."""
     text = F.col("text")
     notices = per_capture(
         with_text(of_role(pages, REPORT)),
         "feed_id",
         (F.col("run_date") >= cutoff).alias("held_out"),
         first_price_match(text, rules).cents.alias("phrase_cents"),
-        F.when(text.contains("$"), _amounts_in_context(text)).alias("amounts"),
+        F.when(F.lower(text).rlike(_AMOUNT), _amounts_in_context(text)).alias("amounts"),
     )
     hidden = F.lit(" ".join((*rules.price_phrases, rules.price_unit)).lower().split())
 
     def tagged(side: str) -> Column:
-        words = F.filter(F.array_except(side, hidden), lambda word: ~word.startswith("$"))
+        words = F.filter(F.array_except(side, hidden), lambda word: ~_is_amount(word))
         return F.transform(words, lambda word: F.concat(F.lit(f"{side}:"), word))
 
     magnitude = F.concat_ws(":", F.lit("digits"), F.floor(F.log10("amount_cents")))
+    amount = F.col("amount")
+    number = F.regexp_replace(amount, "[^0-9.]", "")
+    cents = F.when(amount.rlike(_CENTS), number.try_cast("double")).otherwise(dollars_to_cents(number))
+    per_gallon = amount.endswith("cpg") | F.array_join("after", " ").rlike(_PER_GALLON)
     return (
         notices.select("*", F.inline("amounts"))
-        .withColumn("amount_cents", dollars_to_cents(F.regexp_replace("amount", "[^0-9.]", "")))
+        .withColumns({"amount_cents": cents, "per_gallon": per_gallon})
         .withColumn("tokens", F.concat(tagged("before"), tagged("after"), F.array(magnitude)))
         .withColumn("wording", F.concat_ws(" ", "before", "amount", "after"))
         .drop("amounts", "amount", "before", "after")
     )
 
 
+def _is_amount(token: Column) -> Column:
+    return token.rlike("[0-9]")
+
+
 def _amounts_in_context(text: Column) -> Column:
     def in_context(tokens: Column) -> Column:
         def around(place: Column) -> Column:
@@ -94,7 +110,7 @@ def _amounts_in_context(text: Column) -> Column:
                 F.slice(tokens, place + 2, _WORDS_AFTER).alias("after"),
             )
 
-        places = F.transform(tokens, lambda token, place: F.when(token.startswith("$"), place))
+        places = F.transform(tokens, lambda token, place: F.when(_is_amount(token), place))
         return F.transform(F.array_compact(places), around)
 
     return let(F.regexp_extract_all(F.lower(text), F.lit(_WORD_OR_AMOUNT), 0), in_context)

@@ -1,5 +1,6 @@
 """The models are accurate on rows they did not train on, and use nothing they could not have known."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -162,3 +163,20 @@ def test_a_book_that_never_moves_still_gets_answers(spark, tables, job):
     ]
     answers = {round(row[-1], 6) for row in job(spark, tables(price_history=rows)).collect()}
     assert answers == {0.0 if job is learned.score_entry_errors else 300.0}
+
+
+def test_a_recovered_price_must_be_plausible_and_per_gallon(spark, sample_dir):
+    amounts = {
+        "345 cents per gallon": 345.0,
+        "USD 3.45 per gallon": 345.0,
+        "$3.45/gal": 345.0,
+        "$4.10 per kilogram": None,
+        "$1,010 per metric ton": None,
+        "$34.50 per gallon": None,
+    }
+    known = re.compile(r"settlement price of \$[0-9.]+ per gallon")
+    notice = next(row["html"] for row in b.load_rows(sample_dir, "report_pages") if known.search(row["html"] or ""))
+    added = [b.capture(-n, known.sub(f"figure fixed at {amount}", notice)) for n, amount in enumerate(amounts, 1)]
+    pages = read_table(spark, sample_dir, "report_pages").union(b.frame(spark, "report_pages", added))
+    found = reworded_prices.recover_reworded_prices(pages, MARCH).filter("capture_id between -9 and -1")
+    assert_rows(found.selectExpr("-capture_id as place", "cents"), enumerate(amounts.values(), 1))

@@ -2,8 +2,11 @@
 
 import inspect
 import re
+import threading
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pricedesk.cli import JOBS
@@ -13,6 +16,7 @@ from pricedesk.operators.report_health import with_lateness
 from pricedesk.workspace import materialize
 from tests.builders import write_tables
 
+PLAN_LENGTH = "spark.sql.maxPlanStringLength"
 UNPACK_FILES = {
     "price_summary",
     "weekly_price",
@@ -22,6 +26,12 @@ UNPACK_FILES = {
     "hand_check_sample",
     "export_report_workbooks",
     "scan_workbook_cells",
+    "write_report_tables",
+    "render_html_table",
+    "compose_report_mails",
+    "reprocess_late_captures",
+    "merge_price_history",
+    "weekly_spot_history",
 }
 
 
@@ -33,17 +43,33 @@ def needs_only_tables(job) -> bool:
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, tmp_path_factory, side_by_side):
     data_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    seen, write = threading.local(), DataFrameWriter.__init__
+
+    def note_plan(rows) -> None:
+        seen.plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    def noting_write(writer, rows) -> None:
+        note_plan(rows)
+        write(writer, rows)
 
     def run(name: str):
+        """The plans of everything that the job writes or returns, and its rows."""
+        seen.plans = []
         result = JOBS[name](spark, data_dir)
-        return result, result.collect()
+        note_plan(result)
+        return "\n".join(seen.plans), result.collect()
 
-    return side_by_side(run)
+    usual = spark.conf.get(PLAN_LENGTH)
+    spark.conf.set(PLAN_LENGTH, "100000000")
+    with patch.object(DataFrameWriter, "__init__", noting_write):
+        results = side_by_side(run)
+    spark.conf.set(PLAN_LENGTH, usual)
+    return results
 
 
 @pytest.fixture
 def plan_of(capsys, settings):
-    settings({"spark.sql.maxPlanStringLength": "100000000"})
+    settings({PLAN_LENGTH: "100000000"})
 
     def explained(rows, mode: str = "simple") -> str:
         rows.explain(mode)
@@ -53,9 +79,8 @@ def plan_of(capsys, settings):
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if needs_only_tables(job)])
-def test_job_has_a_distributed_plan_and_takes_empty_tables(on_empty_tables, plan_of, name):
-    result, rows = on_empty_tables[name].result()
-    plan = plan_of(result)
+def test_job_has_a_distributed_plan_and_takes_empty_tables(on_empty_tables, name):
+    plan, rows = on_empty_tables[name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     assert ("MapInArrow" in plan) == (name in UNPACK_FILES)
     # Only a partial aggregate, one row from each task, may be sent to a single task.

@@ -9,7 +9,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pricedesk.plans.models import learned
 from pricedesk.plans.pages import addresses, audits, extraction, intake
 from pricedesk.plans.prices import bookkeeping, markets, series
-from pricedesk.plans.reports import health, publishing, reruns, schedule, summary
+from pricedesk.plans.reports import health, publishing, records, reruns, schedule, summary
 from pricedesk.plans.sheets import archive, workbooks
 from pricedesk.rules import Rules
 from pricedesk.session import build_session
 from pricedesk.streaming import fetches, prices, reports
 
 _JOB_MODULES = (
-    *(summary, publishing, reruns, health, schedule),
+    *(summary, publishing, reruns, records, health, schedule),
     *(intake, extraction, audits, addresses, workbooks, archive),
     *(bookkeeping, series, markets, learned, reports, prices, fetches),
 )
@@ -46,7 +46,14 @@ def load_rules(path: str) -> Rules:
     return Rules(**json.loads(Path(path).read_text(encoding="utf-8")))
 
 
-_PARSERS = {"int": int, "float": float, "str": str, "date": date.fromisoformat, "Rules": load_rules}
+_PARSERS = {
+    "int": int,
+    "float": float,
+    "str": str,
+    "date": date.fromisoformat,
+    "datetime": datetime.fromisoformat,
+    "Rules": load_rules,
+}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -20,9 +20,12 @@ def load_in_groups(
     Spark keeps a list of all files that one scan reads. Each group is stored as Parquet before the next is listed.
     """
     system, path = hadoop_path(spark, root)
-    tops = (status.getPath() for status in system.listStatus(path))
-    names = sorted(top.toString() for top in tops if not top.getName().startswith((".", "_"))) or [root]
-    groups = (names[first : first + group_folders] for first in range(0, len(names), group_folders))
+    folders, loose_files = [], []
+    for top in system.listStatus(path):
+        if not top.getPath().getName().startswith((".", "_")):
+            (folders if top.isDirectory() else loose_files).append(top.getPath().toString())
+    groups = [folders[first : first + group_folders] for first in range(0, len(folders), group_folders)]
+    groups = [group for group in (*groups, loose_files) if group] or [[root]]
     return reduce(DataFrame.union, (materialize(read(spark, group)) for group in groups))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pricedesk.llm.arrays import binary_array, byte_view, in_slices, list_array, offsets_of, python_strings
 from pricedesk.llm.transducer import Transducer
 from pricedesk.llm.vocabulary import Vocabulary, pretokenize
-from pricedesk.workspace import hadoop_path, new_folder
+from pricedesk.workspace import hadoop_path, new_folder, scratch_tables
 
 _IDS = pa.list_(pa.int32())
 
@@ -77,7 +78,10 @@ def packed_ids(ids: Column | str) -> Column:
 
 
 def frequent_words(docs: DataFrame, n_words: int, max_bytes: int = 64) -> list[bytes]:
-    """The ``n_words`` most frequent words of at most ``max_bytes`` in all texts, ties in byte order."""
+    """The ``n_words`` most frequent words of at most ``max_bytes`` in all texts, ties in byte order.
+
+    The histogram of the counts tells which words can be among them, so the others never reach the final ranking.
+    """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -86,7 +90,14 @@ def frequent_words(docs: DataFrame, n_words: int, max_bytes: int = 64) -> list[b
 
     counts = docs.select("text").mapInArrow(count_words, "word binary, count long")
     totals = counts.filter(F.length("word") <= max_bytes).groupBy("word").agg(F.sum("count").alias("count"))
-    return totals.orderBy(F.desc("count"), "word").limit(n_words).toArrow()["word"].to_pylist()
+    with scratch_tables(docs.sparkSession) as store:
+        totals = store(totals)
+        histogram = totals.groupBy("count").agg(F.count("*").alias("n_words"))
+        highest = histogram.orderBy(F.desc("count")).limit(n_words).collect()
+        reached = zip(highest, accumulate(row.n_words for row in highest))
+        least = next((row["count"] for row, so_far in reached if so_far >= n_words), 0)
+        ranked = totals.filter(F.col("count") >= least).orderBy(F.desc("count"), "word")
+        return ranked.limit(n_words).toArrow()["word"].to_pylist()
 
 
 def encode_texts(texts: list[str], vocabulary: Vocabulary, lexicon: Transducer) -> pa.ListArray:

@@ -76,8 +76,9 @@ def _climb(nodes: DataFrame, store: Store) -> list[DataFrame]:
 def _ranked_leaves(nodes: DataFrame, passes: list[DataFrame], n_branches: int | None) -> DataFrame:
     """The last turn of every chosen branch."""
     rooted = reduce(DataFrame.union, passes).filter("ancestor is null")
-    answered = nodes.select("tree", F.col("parent_id").alias("node")).distinct()
-    leaves = rooted.join(answered, ["tree", "node"], "left_anti")
+    # Spark would repeat an anti-join for every pass in the union.
+    replies = nodes.groupBy("tree", F.col("parent_id").alias("node")).agg(F.count("*").alias("n_replies"))
+    leaves = rooted.join(replies, ["tree", "node"], "left").filter("n_replies is null")
     best_first = Window.partitionBy("tree").orderBy(F.desc("branch_score"), F.desc("length"), "node")
     ranked = leaves.withColumn("branch_score", F.try_divide("total", "rated")).withColumn(
         "branch", F.row_number().over(best_first)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,14 +38,6 @@ def coerce_report_types(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     return typed.drop("reference_date", "actual_date")
 
 
-def label_report_columns(summary: DataFrame, run_date: date) -> DataFrame:
-    """One day's summary lines under their display headings, with the price column named after the day."""
-    headings = (*MARKER_HEADINGS, run_date.isoformat(), *DATE_HEADINGS)
-    shown = ("marker", "quote_no", "value", "reference_date", "actual_date")
-    lines = summary.filter(F.col("run_date") == run_date).select("run_id", "feed_id", "ordinal", *shown)
-    return lines.withColumnsRenamed(dict(zip(shown, headings)))
-
-
 def gather_reports(stacked: DataFrame, markers: DataFrame) -> DataFrame:
     """One row per run with its summary ``lines`` and its ``sources`` in order: at most one for each marker."""
     line = F.when(F.col("ordinal").isNotNull(), F.struct("ordinal", "marker", "quote_no", *LINE_COLUMNS))

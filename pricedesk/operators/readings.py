@@ -85,7 +85,7 @@ def with_daily_means(reports: DataFrame, rules: Rules) -> DataFrame:
 
 def read_workbooks(workbooks: DataFrame, rules: Rules) -> DataFrame:
     """Each download's last ``spot`` midpoint with its date and row; null for a failed, unreadable or unusable one."""
-    cells = scan_cells(filter_ok_status(workbooks).select("download_id", "content"))
+    cells = scan_cells(filter_ok_status(workbooks).select("download_id", "content"), rules.header_rows)
     observed = last_observation(telling_cells(cells, rules), ["download_id"], rules)
     spots = observed.selectExpr("download_id", "value as spot", "actual_date as spot_date", "row_idx as spot_row")
     downloads = workbooks.select("run_id", "url", *DOWNLOAD_ORDER, F.col("status").alias("download_status"))

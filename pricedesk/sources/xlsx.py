@@ -52,12 +52,13 @@ class Workbook(NamedTuple):
     problem: str | None = None
 
 
-def scan_cells(files: DataFrame) -> DataFrame:
+def scan_cells(files: DataFrame, top_rows: int | None = None) -> DataFrame:
     """Replace ``content`` by the first worksheet's cells: row_idx, col_idx, text, n_rows and n_cols.
 
+    With ``top_rows``, only those, the last row and one cell of the last column leave the task that decodes the file.
     An unreadable file gives no rows.
     """
-    return _scan(files, n_sheets=1).drop("sheet", "is_number")
+    return _scan(files, n_sheets=1, top_rows=top_rows).drop("sheet", "is_number")
 
 
 def scan_all_sheets(files: DataFrame) -> DataFrame:
@@ -84,19 +85,22 @@ def read_workbook(content: bytes | None, n_sheets: int | None = 1) -> Workbook:
         return Workbook([], {}, f"{type(error).__name__}: {error}")
 
 
-def _scan(files: DataFrame, n_sheets: int | None) -> DataFrame:
+def _scan(files: DataFrame, n_sheets: int | None, top_rows: int | None = None) -> DataFrame:
     schema = f"{files.drop('content').schema.toDDL()}, {from_arrow_schema(_CELL).toDDL()}"
-    return files.mapInArrow(partial(_cell_batches, n_sheets=n_sheets), schema)
+    return files.mapInArrow(partial(_cell_batches, n_sheets=n_sheets, top_rows=top_rows), schema)
 
 
-def _cell_batches(batches: Iterator[pa.RecordBatch], n_sheets: int | None) -> Iterator[pa.RecordBatch]:
+def _cell_batches(
+    batches: Iterator[pa.RecordBatch], n_sheets: int | None, top_rows: int | None
+) -> Iterator[pa.RecordBatch]:
     # Reruns and retries download the same file again and again, so small files are decoded once per task.
     remembered = lru_cache(_REMEMBERED_FILES)(_cell_tables)
     for batch in batches:
         carried, owners, tables = batch.drop_columns("content"), [], []
         for index, scalar in enumerate(batch["content"]):
             content = scalar.as_py() or b""
-            for table in (remembered if len(content) <= _REMEMBERED_BYTES else _cell_tables)(content, n_sheets):
+            decode = remembered if len(content) <= _REMEMBERED_BYTES else _cell_tables
+            for table in decode(content, n_sheets, top_rows):
                 owners += [index] * len(table)
                 tables.append(table)
             if len(owners) >= _CELLS_PER_BATCH or (owners and index == len(batch) - 1):
@@ -105,9 +109,12 @@ def _cell_batches(batches: Iterator[pa.RecordBatch], n_sheets: int | None) -> It
                 owners, tables = [], []
 
 
-def _cell_tables(content: bytes, n_sheets: int | None) -> list[pa.RecordBatch]:
+def _cell_tables(content: bytes, n_sheets: int | None, top_rows: int | None) -> list[pa.RecordBatch]:
     tables = []
     for name, cells in read_workbook(content, n_sheets).sheets.items():
+        if cells and top_rows is not None:
+            last_row, rightmost = max(row for row, _, _ in cells), max(cells, key=lambda cell: cell[1])
+            cells = [cell for cell in cells if not top_rows <= cell[0] < last_row or cell is rightmost]
         if size := len(cells):
             rows, columns, values = zip(*cells)
             numeric = [isinstance(value, float) for value in values]

@@ -14,6 +14,7 @@ from pricedesk.operators.pages import HTTP_OK, LISTING, REPORT, SEARCH
 from pricedesk.operators.skew import splittable
 
 ACCEPTED = "ok"
+PAGE_KEY = ["run_id", "url"]
 
 
 def judge_captures(pages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -51,12 +52,33 @@ def keep_latest_captures(captures: DataFrame) -> DataFrame:
     Applying this to its own result together with more captures is the same as applying it to all at once.
     """
     recency = F.struct(*CAPTURE_ORDER)
-    others = captures.drop("run_id", "url", "first_fetched_at").columns
-    return captures.groupBy("run_id", "url").agg(
+    others = captures.drop(*PAGE_KEY, "first_fetched_at").columns
+    return captures.groupBy(*PAGE_KEY).agg(
         F.min("first_fetched_at").alias("first_fetched_at"), *(F.max_by(name, recency).alias(name) for name in others)
     )
 
 
+def compare_captures(captures: DataFrame, stored: DataFrame) -> DataFrame:
+    """What ``keep_latest_captures`` would do to each page of ``captures``, judged without reading any markup.
+
+    Gives the page's key, whether its stored row ``changes``, and its first fetch before (``old_first_fetched_at``,
+    null for a new page) and after.
+    """
+    times = [*CAPTURE_ORDER, "first_fetched_at"]
+    old, first = F.col("old"), F.col("first_fetched_at")
+    newer = F.struct(*CAPTURE_ORDER) > old.dropFields("first_fetched_at")
+    return (
+        keep_latest_captures(captures.select(*PAGE_KEY, *times))
+        .join(stored.select(*PAGE_KEY, F.struct(*times).alias("old")), PAGE_KEY, "left")
+        .select(
+            *PAGE_KEY,
+            (old.isNull() | newer | (first < old.first_fetched_at)).alias("changes"),
+            old.first_fetched_at.alias("old_first_fetched_at"),
+            F.least(first, old.first_fetched_at).alias("first_fetched_at"),
+        )
+    )
+
+
 def time_spans(log: DataFrame, column: str, count: int) -> list[DataFrame]:
     """Cut a log into ``count`` equally long spans of a timestamp column, earliest first."""
     first, last = log.agg(F.min(column), F.max(column)).first()

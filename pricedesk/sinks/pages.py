@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.operators.intake import keep_latest_captures
+from pricedesk.operators.intake import PAGE_KEY, compare_captures, keep_latest_captures
 from pricedesk.sinks.snapshots import Folders, SnapshotTable
 from pricedesk.sources.schemas import SCHEMAS
+from pricedesk.workspace import scratch_tables
 
 
 class PageStore:
@@ -18,9 +19,20 @@ class PageStore:
         self._table = SnapshotTable(spark, f"{out_dir}/page_store", schema, Folders("day", "first_fetched_at"))
 
     def load(self, pages: DataFrame) -> None:
-        """Upsert captures, rewriting only the days they touch. Loads may come in any order, and twice."""
-        captures = pages.withColumn("first_fetched_at", F.col("fetched_at"))
-        self._table.upsert(captures, ("run_id", "url"), keep_latest_captures)
+        """Upsert captures. Loads may come in any order, and twice.
+
+        The key columns tell which days change, so a load that brings nothing new rewrites nothing. Stored keys are
+        read only within the load's range of runs, and markup is shuffled once.
+        """
+        table, captures = self._table, pages.withColumn("first_fetched_at", F.col("fetched_at"))
+        in_range = F.col("run_id").between(*pages.agg(F.min("run_id"), F.max("run_id")).first())
+        places = F.explode(F.array_compact(F.array("old_first_fetched_at", "first_fetched_at")))
+        with scratch_tables(table.spark) as store:
+            compared = store(compare_captures(captures, table.read().filter(in_range)))
+            if days := table.dates_of(compared.filter("changes").select(places.alias("first_fetched_at"))):
+                merged = keep_latest_captures(table.read(days).unionByName(captures))
+                stored_elsewhere = compared.filter(~table.folders.holds(days))
+                table.replace(days, merged.join(stored_elsewhere, PAGE_KEY, "left_anti"), rebalance=False)
 
     def read(self) -> DataFrame:
         """The latest capture of every run and address, with the time of its first fetch."""

@@ -8,12 +8,14 @@ into a fresh version folder and then publishes a small manifest:
     <table>/_manifests/000002.json      which version holds each date
 
 Readers follow the newest manifest, so they see an update wholly or not at all. Nothing is deleted;
-``superseded_folders`` tells a retention job what may go. A table takes one writer at a time.
+``superseded_folders`` tells a retention job what may go. Of two writers that start from one version, the later is
+refused. That is certain on HDFS and on local or mounted disks; on an object store, keep to one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -89,13 +91,21 @@ class SnapshotTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def replace(self, dates: Iterable[date], rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Put ``rows`` in place of the folders of ``dates``. Rows may also open folders that are new."""
+    def replace(
+        self, dates: Iterable[date], rows: DataFrame, notes: Mapping[str, Any] | None = None, rebalance: bool = True
+    ) -> None:
+        """Put ``rows`` in place of the folders of ``dates``. Rows may also open folders that are new.
+
+        Without ``rebalance``, each task writes its own file into every folder, which spares bulky rows a shuffle.
+        """
         number = self.version + 1
         version = f"version={number:06d}-{uuid.uuid4().hex[:12]}"
         name = self.folders.name
         placed = rows.to(self.schema).withColumn(name, self.folders.value())
-        save_in_folders(placed, f"{self.path}/{version}", name)
+        if rebalance:
+            save_in_folders(placed, f"{self.path}/{version}", name)
+        else:
+            placed.write.parquet(f"{self.path}/{version}", partitionBy=name)
 
         written = {folder.rpartition("=")[2]: version for folder in self._files.list(f"{version}/{name}=*")}
         replaced = {day.isoformat() for day in dates}
@@ -205,7 +215,20 @@ class _Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._system.exists(target) and self._system.rename(draft, target)
+        try:
+            return self._claim(draft, target)
+        finally:
+            self._system.delete(draft, False)
+
+    def _claim(self, draft, target) -> bool:
+        """HDFS refuses to rename onto a file. A local disk would replace it, but refuses a second link of one name."""
+        if self._system.getUri().getScheme() != "file":
+            return not self._system.exists(target) and self._system.rename(draft, target)
+        try:
+            os.link(*(self._system.makeQualified(path).toUri().getPath() for path in (draft, target)))
+        except FileExistsError:
+            return False
+        return True
 
     def _path(self, name: str):
         return self._hadoop_path(f"{self._root}/{name}")

@@ -1,9 +1,13 @@
 """Loading, checking and storing captures."""
 
+import re
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pricedesk.plans.pages import intake
 from pricedesk.sinks.pages import PageStore
@@ -36,6 +40,13 @@ def latest_captures(captures: list[dict]) -> list[dict]:
     ]
 
 
+def fetches(spark, *rows):
+    """Captures of one run from (capture_id, url, day of January 2024)."""
+    common = {"run_id": 1, "feed_id": 1, "run_date": b.FRIDAY, "role": "report", "status": 200}
+    own = ({"capture_id": n, "url": url, "fetched_at": datetime(2024, 1, day), "html": str(n)} for n, url, day in rows)
+    return b.frame(spark, "report_pages", [common | each for each in own])
+
+
 def test_validate_captures(spark, data_dir, out_dir):
     runs = {run["run_id"]: run for run in b.load_rows(data_dir, "runs")}
     judged = Counter(
@@ -76,6 +87,40 @@ def test_page_store_ignores_order_replays_and_a_stopped_load(spark, odd_dir, out
     assert_rows(stored, [map(row.get, stored.columns) for row in latest_captures(captures)])
 
 
+def test_page_store_rewrites_only_the_days_that_change(spark, out_dir):
+    store = PageStore(spark, out_dir)
+
+    def days_written(*rows) -> set[int]:
+        before = set(store.read().inputFiles())
+        store.load(fetches(spark, *rows))
+        return {int(re.search(r"day=2024-01-(\d+)", file)[1]) for file in set(store.read().inputFiles()) - before}
+
+    first = [(1, "a", 2), (2, "a", 6), (3, "b", 4), (4, "c", 5)]
+    assert days_written(*first) == {2, 4, 5}
+    assert days_written(*first) == days_written() == set()
+    assert days_written((5, "a", 4), (6, "b", 9)) == {4}
+    assert days_written((7, "c", 1)) == {1}
+    stored = store.read().selectExpr("url", "html", "day(first_fetched_at)")
+    assert_rows(stored, [("a", "2", 2), ("b", "6", 4), ("c", "4", 1)])
+
+
+def test_page_store_shuffles_markup_once(spark, out_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store, write = PageStore(spark, out_dir), DataFrameWriter.__init__
+    store.load(fetches(spark, (1, "a", 2)))
+
+    def explaining_write(writer, rows) -> None:
+        rows.explain("formatted")
+        write(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", explaining_write):
+        store.load(fetches(spark, (2, "a", 3)))
+    comparing, merging = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert "html" not in "".join(re.findall("ReadSchema.*|Functions.*", comparing))
+    # One exchange for the pages, and one for the keys of those that stay where they are.
+    assert len(re.findall(r"\) Exchange\n", merging)) == 2
+
+
 def test_scan_report_pages_keeps_every_byte(spark, tmp_path, out_dir):
     texts = [" \r\n<p>시황 📈</p>\n\n", "\N{ZERO WIDTH NO-BREAK SPACE}\0x", "long " * 300_000]
     folder = tmp_path / "run_date=1999-01-01" / "tree" / "run_date=2024-01-05" / "role=a%2Fb c+d"

@@ -1,13 +1,16 @@
 """Tables that are updated by key, single files, and the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
 from pricedesk.operators.latest import latest
 from pricedesk.sinks.files import write_files
-from pricedesk.sinks.snapshots import ConcurrentUpdate, Folders, SnapshotTable
+from pricedesk.sinks.snapshots import ConcurrentUpdate, Folders, SnapshotTable, _Files
 from pricedesk.sources.files import scan_files
 from pricedesk.workspace import materialize, shared_folder
 from tests.comparing import assert_rows, rows_of
@@ -54,6 +57,20 @@ def test_a_second_writer_is_refused(open_table):
     assert_rows(open_table().read(), [(2, TWO, 0)])
 
 
+def test_of_writers_that_commit_at_the_same_moment_one_wins(spark, out_dir):
+    files, together, names = _Files(spark, out_dir), Barrier(8, timeout=60), [f"{number}.json" for number in range(30)]
+
+    def publish(name: str, writer: int) -> bool:
+        together.wait()
+        return files.publish(name, str(writer))
+
+    with ThreadPoolExecutor(8) as pool:
+        for name in names:
+            won = list(pool.map(publish, [name] * 8, range(8)))
+            assert won.count(True) == 1 and files.read(name) == str(won.index(True))
+    assert {file.name for file in Path(out_dir).iterdir()} == set(names)
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 

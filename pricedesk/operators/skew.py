@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pricedesk.workspace import materialize
 
 LANES = 64
+# How many keys ``spread_join`` splits, and into how many lanes at most. No other key holds over 1/16,384 of the rows.
+CROWDED_KEYS = 1 << 14
 
 
 def lane_of(*columns: str) -> Column:
@@ -33,6 +35,26 @@ def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_
     return rows.withColumn("lane", lane_of(spread_by)).join(copies, [*keys, "lane"]).drop("lane")
 
 
+def spread_join(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner", lane_rows: int = 1024) -> DataFrame:
+    """An inner or left join in which a key of very many ``rows`` gets a lane for every ``lane_rows`` of them.
+
+    Unlike adaptive splitting, this goes by rows and not by compressed bytes, and needs no session setting. It costs
+    one more pass over the key column. Only ``CROWDED_KEYS`` pairs of numbers are broadcast. A row's lane follows from
+    the partition that holds it, which parts identical rows too and is the same when a task is retried.
+    """
+    counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count().filter(F.col("count") > lane_rows)
+    n_lanes = F.least(F.ceil(F.col("count") / lane_rows), F.lit(CROWDED_KEYS)).cast("int").alias("n_lanes")
+    crowded = materialize(counts.orderBy(F.desc("count"), "key_hash").limit(CROWDED_KEYS).select("key_hash", n_lanes))
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        marked = side.join(F.broadcast(crowded), F.xxhash64(key) == F.col("key_hash"), "left")
+        return marked.withColumn("lane", lane).drop("key_hash", "n_lanes")
+
+    width = F.coalesce("n_lanes", F.lit(1))
+    copies = in_lanes(groups, F.explode(F.sequence(F.lit(0), width - 1)))
+    return in_lanes(rows, F.spark_partition_id() % width).join(copies, [key, "lane"], how).drop("lane")
+
+
 def with_group_census(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Add the ``size`` of each row's group and its ``least`` member. Groups are counted lane by lane."""
     salted = rows.withColumn("lane", lane_of(member))

@@ -41,6 +41,17 @@ def test_one_key_at_one_instant_is_still_cut_into_even_stretches(spark, settings
     assert len(sizes) == 10 and max(sizes) < (2000,)
 
 
+@pytest.mark.parametrize("how, crowded_key", [("inner", "1"), ("left", "1"), ("left", "null")])
+def test_spread_join_parts_the_copies_of_one_row(spark, settings, how, crowded_key):
+    settings(many_tasks(32) | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(0, 6000, 1, 20).selectExpr(f"if(id % 3 = 0, {crowded_key}, id) key")
+    groups = spark.range(10_000).selectExpr("id div 2 key", "id value")
+    joined = skew.spread_join(rows, groups, "key", how, lane_rows=100)
+    assert_rows(joined, rows_of(rows.join(groups, "key", how)))
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 8
+
+
 @pytest.mark.parametrize("n_stretches", [1, 7, 300])
 def test_with_previous_equals_lag(spark, settings, n_stretches):
     settings(many_tasks(n_stretches))

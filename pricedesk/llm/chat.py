@@ -19,26 +19,32 @@ _TURN = rf"(?s)\Q{START}\E(.*?)\Q{SEPARATOR}\E(.*?)\Q{END}\E"
 
 
 def format_reply_trees(messages: DataFrame, n_branches: int | None = 1, trained_role: str = "assistant") -> DataFrame:
-    """One conversation for each of the ``best_branches`` of each tree: conv_id, branch, branch_score, text, loss_mask.
+    """``format_branches`` of the ``best_branches`` of each tree."""
+    return format_branches(best_branches(messages, n_branches), trained_role)
+
+
+def format_branches(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """One conversation for each branch that ``reply_trees`` has chosen: conv_id, branch, branch_score, text, loss_mask.
 
     The mask lists the (start, end) code points, from 0 and without the end, of the texts of the trained role. A
-    null role or text is empty, and an empty text of that role has an empty span. Texts of any length are kept
-    whole; a conversation is one value, so it must fit into a task. No messages give no rows.
+    null role or text is empty, and an empty text of that role has an empty span. Rows of one turn are written one by
+    one, by role and then text, nulls last. Texts of any length are kept whole; a conversation is one value, so it
+    must fit into a task. No turns give no rows.
     """
-    branch = ["conv_id", "branch", "branch_score"]
     head, body = F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR)), F.col("body")
-    written = F.sum(F.length("written")).over(Window.partitionBy(*branch).orderBy("turn"))
+    in_order = Window.partitionBy("conv_id", "branch").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
+    so_far = Window.partitionBy("conv_id", "branch").orderBy("place")
     span = F.struct("start", "end")
     return (
-        best_branches(messages, n_branches)
+        turns.withColumn("place", F.row_number().over(in_order))
         .withColumn("body", escape(F.col("text")))
         .withColumn("written", F.concat(head, body, F.lit(END)))
-        .select(*branch, "turn", "role", "written", F.length(body).alias("n_chars"))
-        .withColumn("end", written - len(END))
+        .select("conv_id", "branch", "branch_score", "place", "role", "written", F.length(body).alias("n_chars"))
+        .withColumn("end", F.sum(F.length("written")).over(so_far) - len(END))
         .withColumn("start", F.col("end") - F.col("n_chars"))
-        .groupBy(*branch)
+        .groupBy("conv_id", "branch", "branch_score")
         .agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct("turn", "written")))["written"], "").alias("text"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("place", "written")))["written"], "").alias("text"),
             F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_mask"),
         )
     )

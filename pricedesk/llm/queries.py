@@ -16,7 +16,7 @@ from pricedesk.llm.lexicon import Lexicon
 from pricedesk.llm.neighbours import nearest_neighbours
 from pricedesk.llm.quality import fit_quality, score_quality
 from pricedesk.llm.repeats import mark_repeats
-from pricedesk.llm.reply_trees import turns_as_messages
+from pricedesk.llm.reply_trees import linear_branches
 from pricedesk.llm.tables import read, read_labels, read_vocabulary
 from pricedesk.llm.toxicity import learn_lexicon, score_toxicity
 from pricedesk.llm.url_filter import RULE_SCHEMA, judge_urls
@@ -97,7 +97,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format (conv_id, turn, role, text) conversations, and read their turns and trained texts back from the output."""
-    read_back = chat.format_reply_trees(turns_as_messages(turns)).select(
+    read_back = chat.format_branches(linear_branches(turns)).select(
         "conv_id",
         chat.parse_turns(F.col("text")).alias("turns"),
         F.array_join(chat.masked_texts(F.col("text"), F.col("loss_mask")), "").alias("trained"),

@@ -10,22 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricedesk.workspace import Store, materialize, scratch_tables
-
-
-def turns_as_messages(turns: DataFrame) -> DataFrame:
-    """Linear conversations (conv_id, turn, role, text) as reply trees in which each row answers the one before.
-
-    Every row is a message, repeated ones too. Rows go by turn, then role and text, nulls last. Rows without a
-    conv_id form one conversation. Other columns are ignored.
-    """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    return turns.select("conv_id", F.row_number().over(order).alias("message_id"), "role", "text").withColumns(
-        {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(None).cast("double")}
-    )
+from pricedesk.operators.latest import latest
+from pricedesk.operators.skew import with_previous
+from pricedesk.workspace import Store, materialize, release_shuffle_files, scratch_tables
 
 
 def best_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
@@ -40,16 +30,45 @@ def best_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
     without a conv_id form one tree.
     """
     score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
-    # As a struct, a null id joins like any other.
     rows = messages.filter("message_id is not null").select(
-        F.struct("conv_id").alias("tree"), F.col("message_id").alias("node"), "parent_id", score, "role", "text"
+        _key("conv_id", "tree"), F.col("message_id").alias("node"), "parent_id", score, "role", "text"
     )
-    versions = Window.partitionBy("tree", "node").orderBy(*map(F.desc, ("score", "parent_id", "role", "text")))
-    nodes = materialize(rows.withColumn("version", F.row_number().over(versions)).filter("version = 1"))
-    with scratch_tables(messages.sparkSession) as store:
+    key = ["tree", "node"]
+    paths = _best_paths(latest(rows.drop("role", "text"), key, ["score", "parent_id"]), n_branches)
+    return _with_texts(paths, latest(rows, key, ["score", "parent_id", "role", "text"]))
+
+
+def linear_branches(turns: DataFrame) -> DataFrame:
+    """``best_branches`` of plain conversations (conv_id, turn, role, text), in which each turn answers the one before.
+
+    Every row is kept, repeated ones too, and rows with the same turn stay in one turn. A null turn is the last. Rows
+    without a conv_id form one conversation. Other columns are ignored.
+    """
+    place = F.struct(F.col("turn").isNull().alias("unknown"), "turn")
+    rows = turns.select(_key("conv_id", "tree"), place.alias("node"), "role", "text")
+    chains = with_previous(rows.select("tree", "node").distinct(), ["tree"], ["node"], ["node"])
+    nodes = chains.selectExpr("tree", "node", "previous.node as parent_id", "double(null) as score")
+    return _with_texts(_best_paths(nodes, 1), rows)
+
+
+def _key(column: str, name: str) -> Column:
+    """As a struct, a null id joins like any other."""
+    return F.struct(column).alias(name)
+
+
+def _with_texts(paths: DataFrame, texts: DataFrame) -> DataFrame:
+    return paths.join(texts, ["tree", "node"]).select("tree.conv_id", "branch", "branch_score", "turn", "role", "text")
+
+
+def _best_paths(nodes: DataFrame, n_branches: int | None) -> DataFrame:
+    """From distinct (tree, node, parent_id, score), the ``branch`` and ``turn`` of the nodes on the chosen paths."""
+    spark = nodes.sparkSession
+    with scratch_tables(spark) as store:
+        nodes = store(nodes)
         passes = _climb(nodes, store)
         paths = materialize(_spell_out(_ranked_leaves(nodes, passes, n_branches), passes))
-    return paths.join(nodes, ["tree", "node"]).select("tree.conv_id", "branch", "branch_score", "turn", "role", "text")
+    release_shuffle_files(spark)
+    return paths
 
 
 def _climb(nodes: DataFrame, store: Store) -> list[DataFrame]:

@@ -1,6 +1,7 @@
 """Reply trees against walking them in Python, and the template by its round trip. All turns are made up."""
 
 import random
+import re
 from collections import defaultdict
 from statistics import mean
 
@@ -102,6 +103,15 @@ def test_odd_turns_round_trip(spark):
     assert_rows(chat_round_trip(turns(spark, rows)).drop("formatted_chars"), read_back(expected))
 
 
+def test_texts_are_shuffled_only_to_their_path_and_to_their_conversation(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    linear = chat_round_trip(turns(spark, [(1, 0, "user", "a")]))
+    for formatted in (linear, format_reply_trees(messages(spark, [(1, 1, None, "user", "a", None)]))):
+        formatted.explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+        assert len(re.findall(r"\b(?:text|body|written)#", "".join(shuffled))) == 2
+
+
 def test_no_turns(spark):
     assert chat_round_trip(turns(spark, [])).collect() == []
 

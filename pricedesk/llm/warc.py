@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.operators.skew import splittable
+from pricedesk.operators.skew import spread_join
 from pricedesk.workspace import materialize, release_shuffle_files
 
 RECORD_END = b"\r\n\r\n"
@@ -51,7 +51,7 @@ class Archive(NamedTuple):
         same_bytes = F.col("checks") == F.col("response.checks")
         digest = F.when(same_bytes, F.col("digest")).otherwise(_failure("different payloads have the digest"))
         revisits = (F.col("checks.n_bytes") >= min_bytes) & (F.col("page") != F.col("response.page"))
-        headers = described.join(splittable(responses), "digest").select(
+        headers = spread_join(described, responses, "digest").select(
             _head(revisits, captured_at).alias("head"), digest.alias("digest"), (~revisits).alias("holds_payload")
         )
         return cls(headers, contents.select("digest", "payload").dropDuplicates(["digest"]))
@@ -66,7 +66,7 @@ class Archive(NamedTuple):
         whole, revisits = described.filter("holds_payload"), described.filter("not holds_payload")
         targets = whole.groupBy(field(head, "WARC-Record-ID").alias("target")).agg(F.max("digest").alias("digest"))
         revisits = revisits.select("head", "holds_payload", field(head, "WARC-Refers-To").alias("target"))
-        headers = whole.unionByName(revisits.join(splittable(targets), "target", "left").drop("target"))
+        headers = whole.unionByName(spread_join(revisits, targets, "target", "left").drop("target"))
         return cls(headers, contents.filter(holds_payload).select("digest", "payload").dropDuplicates(["digest"]))
 
     @classmethod
@@ -86,13 +86,15 @@ class Archive(NamedTuple):
     def records(self) -> DataFrame:
         """Each original ``record``, and the whole ``payload`` that it holds or revisits (null if never given).
 
-        Every payload is checked against its digest; a missing or changed one fails the job.
+        Every payload is checked against its digest, once however many records stand for it; a missing or changed
+        one fails the job. The records of a very common payload are spread over tasks.
         """
-        sound = F.col("digest").isNull() | (_address(F.col("payload")) == F.col("digest"))
+        checked = self.payloads.withColumn("verified", _address(F.col("payload")) == F.col("digest"))
+        sound = F.col("digest").isNull() | F.col("verified")
         payload = F.when(sound, F.col("payload")).otherwise(_failure("missing or damaged payload"))
         held = F.when(F.col("holds_payload"), F.col("payload")).otherwise(F.lit(b""))
         return (
-            self.headers.join(self.payloads, "digest", "left")
+            spread_join(self.headers, checked, "digest", "left")
             .withColumn("payload", payload)
             .select(F.concat("head", held, F.lit(RECORD_END)).alias("record"), "payload")
         )

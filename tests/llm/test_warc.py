@@ -90,6 +90,14 @@ def test_a_changed_or_lost_payload_is_noticed(spark, damage):
         archive._replace(payloads=damage(archive.payloads)).records().select("record").collect()
 
 
+def test_a_payload_of_thousands_of_pages_is_stored_once(spark, tmp_path, out_dir):
+    rows = [(page_id, "http://a/", str(page_id) if page_id % 2 else "same") for page_id in range(6001)]
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = [described(own, html, 6000 if html == "same" and own < 6000 else None) for own, _, html in rows]
+    assert_rows(warc_round_trip(spark, str(tmp_path), out_dir), expected)
+    assert Archive.read(spark, out_dir).payloads.count() == 3001
+
+
 def test_no_pages(spark, out_dir):
     Archive.of_pages(pages(spark, [])).write(out_dir)
     assert Archive.read(spark, out_dir).records().collect() == []

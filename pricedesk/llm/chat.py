@@ -15,8 +15,6 @@ from pricedesk.llm.reply_trees import best_branches
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
-_TURN = rf"(?s)\Q{START}\E(.*?)\Q{SEPARATOR}\E(.*?)\Q{END}\E"
-
 
 def format_reply_trees(messages: DataFrame, n_branches: int | None = 1, trained_role: str = "assistant") -> DataFrame:
     """``format_branches`` of the ``best_branches`` of each tree."""
@@ -52,18 +50,22 @@ def format_branches(turns: DataFrame, trained_role: str = "assistant") -> DataFr
 
 def escape(text: Column) -> Column:
     """The text without any control string. Null is empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<(\\*+\|)", r"<\\$1")
+    return _replace_before_bar(F.coalesce(text, F.lit("")), r"<(\\*+\|)", r"<\\$1")
 
 
 def unescape(text: Column) -> Column:
     """The inverse of ``escape``."""
-    return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
+    return _replace_before_bar(text, r"<\\(\\*+\|)", "<$1")
 
 
 def parse_turns(text: Column) -> Column:
     """The (role, text) turns of a formatted conversation, unescaped."""
-    roles, texts = (F.transform(F.regexp_extract_all(text, F.lit(_TURN), part), unescape) for part in (1, 2))
-    return F.zip_with(roles, texts, lambda role, said: F.struct(role.alias("role"), said.alias("text")))
+
+    def parse(turn: Column) -> Column:
+        role = F.substring_index(F.substring_index(turn, SEPARATOR, 1), START, -1)
+        return F.struct(unescape(role).alias("role"), unescape(F.substring_index(turn, SEPARATOR, -1)).alias("text"))
+
+    return F.transform(F.array_remove(F.split(text, rf"\Q{END}\E"), ""), parse)
 
 
 def masked_texts(text: Column, mask: Column) -> Column:
@@ -77,3 +79,8 @@ def masked_texts(text: Column, mask: Column) -> Column:
         return pa.array(parts, pa.list_(pa.string()))
 
     return F.transform(cut(text, mask), unescape)
+
+
+def _replace_before_bar(text: Column, pattern: str, replacement: str) -> Column:
+    """Few texts have a ``|``, and the others are spared the regular expression."""
+    return F.when(text.contains("|"), F.regexp_replace(text, pattern, replacement)).otherwise(text)

@@ -3,6 +3,7 @@
 Running every rule's regular expression on every URL costs their product. Here each rule is filed under the one of
 its literal tokens that is rarest among the URLs. A URL's tokens fetch the few rules that can fit it at all, and
 only those run their expression. The index is an ordinary join side, so the rule list may have any size.
+Tokens and URLs that very many rows share are salted.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricedesk.operators.skew import splittable
+from pricedesk.operators.skew import splittable, spread_join
 from pricedesk.workspace import materialize
 
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -22,6 +23,8 @@ _TOKEN = "[A-Za-z0-9]+"
 _WHOLE_TOKEN = "(?<![A-Za-z0-9*])[A-Za-z0-9]++(?![*])"
 # Every URL has this token. Rules without a whole token are filed under it.
 _ANY_TOKEN = ""
+# The rules of a token are copied once for so many of the URLs that hold it.
+_URLS_PER_LANE = 1 << 16
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -45,15 +48,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.struct("*").alias("original"), _lower_ascii(host).alias("host"), path.alias("path")
     )
     rows = rows.withColumn("target", F.concat("host", "path"))
-    tokens = _tokens_of(rows.select("target").distinct(), F.col("target"), _TOKEN)
+    tokens = _tokens_of(materialize(rows.select("target").distinct()), F.col("target"), _TOKEN)
     decisions = (
-        tokens.join(materialize(index_rules(rules, tokens)), "token")
+        spread_join(tokens, materialize(index_rules(rules, tokens)), "token", lane_rows=_URLS_PER_LANE)
         .filter(F.regexp_like("target", F.col("pattern")))
         .groupBy("target")
         .agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best"))
     )
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
-    return rows.join(splittable(decisions), "target", "left").select("original.*", "host", "path", "best.rule", verdict)
+    return spread_join(rows, decisions, "target", "left").select("original.*", "host", "path", "best.rule", verdict)
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:

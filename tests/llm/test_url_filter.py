@@ -68,6 +68,13 @@ def test_wildcards_ties_and_tokenless_rules_match_brute_force(spark):
     assert_rows(judged(spark, urls, rules).select(*RESULT), expected)
 
 
+def test_crowded_urls_and_tokens_keep_every_row(spark, monkeypatch):
+    monkeypatch.setattr("pricedesk.llm.url_filter._URLS_PER_LANE", 100)
+    urls = [url for number in range(2500) for url in (None, "http://a.net/", f"http://{number}.example.net/en/")]
+    expected = [(at, *brute_force(url, URL_RULES)) for at, url in enumerate(urls)]
+    assert_rows(judged(spark, urls).select(*RESULT), expected)
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     seen = spark.createDataFrame([(token,) for token in ["net"] * 3 + ["example"] * 5 + ["en"] * 2], "token string")
     rules = [("example.net", "/en/", "allow"), ("example.net", "/en", "allow"), ("ex*", None, "block")]

@@ -67,6 +67,14 @@ def test_hand_worked_vectors(spark):
     assert_rows(result, [*expected, (2, 1, 5, 9.0), (2, 2, 3, 5.0), (2, 3, 1, 2.0), (2, 4, 4, -2.0)])
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_unusable_vectors_are_neither_queries_nor_candidates(spark, kind):
+    unusable = [None, [], [0.0, 0.0], [-0.0, -0.0], [None, 1.0], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
+    rows = list(enumerate([[-1.0, -2.0], [0.0, 0.5], *unusable]))
+    vectors = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")
+    assert_rows(nearest_neighbours(vectors, vectors), [(0, 1, 1, -1.0), (1, 1, 0, -1.0)])
+
+
 def test_ties_in_a_crowded_bucket_go_to_the_smallest_ids(spark):
     points = clustered(900, 900, 1)
     points[::3] = points[0]

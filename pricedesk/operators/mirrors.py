@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pricedesk.operators.book import valid_prices
 from pricedesk.operators.graphs import merge_groups
 from pricedesk.operators.series import CURVE_COLUMNS, forward_curves
-from pricedesk.operators.skew import salted_join, splittable, with_group_census
+from pricedesk.operators.skew import salted_join, splittable, spread_join, with_group_census
 from pricedesk.workspace import materialize
 
 
@@ -72,7 +72,7 @@ def _still_apart(meetings: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, signatures: DataFrame, min_days: int) -> DataFrame:
-    """The candidate pairs (a, b) that really agree on enough days."""
-    pairs = candidates.select("a", "b").filter("a != b").distinct()
-    compared = pairs.join(signatures.toDF("a", "of_a"), "a").join(signatures.toDF("b", "of_b"), "b")
+    """The candidate pairs (a, b) that really agree on enough days. A whole group may face the same b."""
+    pairs = materialize(candidates.select("a", "b").filter("a != b").distinct())
+    compared = spread_join(pairs, signatures.toDF("b", "of_b"), "b").join(signatures.toDF("a", "of_a"), "a")
     return compared.filter(F.array_size(F.array_intersect("of_a", "of_b")) >= min_days)

@@ -18,9 +18,10 @@ from pricedesk.llm.lexicon import Lexicon, Matcher, fold
 
 _LONGEST_TERM = 40
 # Besides whole words, their beginnings of these lengths are learned, so that unseen forms of an insult count too.
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 9)
 # Taken off every term's evidence, since some terms occur only in toxic documents by chance.
 _DOUBT = 0.5
+_EVIDENCE = ("lead", "votes", "n_toxic")
 
 
 def learn_lexicon(
@@ -29,17 +30,18 @@ def learn_lexicon(
     """Extend a lexicon by the words and stems that mark the documents whose (doc_id, label) is 1.
 
     It learns from the whole texts of a sample of at most ``max_labels`` labelled ids. Each document votes on its
-    terms: fully if it is dense with one, and less if it only mentions it. A term's weight is the lead of the toxic
-    votes as a share of all, shrunk if few toxic documents hold it. The ``max_terms`` heaviest are kept. Null labels
-    are ignored, of an id's several the majority counts, and without any the base is returned as it is.
+    words: fully if it is dense with one, and less if it only mentions it. A term's weight is the lead of the toxic
+    votes as a share of all, shrunk if there are few of them. A stem needs the votes of words that go on from it in
+    different ways. The ``max_terms`` heaviest are kept. Null labels are ignored, of an id's several the majority
+    counts, and without any the base is returned as it is.
     """
     labelled = labelled_texts(docs, labels, max_labels)
-    votes = labelled.mapInArrow(partial(_vote, base=base), "term string, lead double, votes double, n_toxic long")
-    lead, n_toxic = F.greatest(F.sum("lead") - _DOUBT, F.lit(0)) / F.sum("votes"), F.sum("n_toxic")
+    votes = labelled.mapInArrow(partial(_vote, base=base), "word string, lead double, votes double, n_toxic long")
+    words = _summed(votes.filter(F.length("word").between(2, _LONGEST_TERM)), "word")
+    lead, n_toxic = F.try_divide(F.greatest(F.col("lead") - _DOUBT, F.lit(0)), "votes"), F.col("n_toxic")
     learned = (
-        votes.filter(F.length("term").between(2, _LONGEST_TERM))
-        .groupBy("term")
-        .agg((lead * (n_toxic - 1) / (n_toxic + 1)).alias("weight"))
+        _terms(words)
+        .select("term", (lead * (n_toxic - 1) / (n_toxic + 1)).alias("weight"))
         .filter("weight > 0")
         .orderBy(F.desc("weight"), "term")
         .limit(max_terms)
@@ -74,23 +76,38 @@ def _judgement(lexicon: Lexicon) -> Column:
 
 
 def _vote(batches: Iterator[pa.RecordBatch], base: Lexicon) -> Iterator[pa.RecordBatch]:
-    """For every word and stem in a slice of labelled texts, the sums of their votes and its toxic documents."""
+    """For every word in a slice of labelled texts, the sums of their votes and its toxic documents."""
     for batch in in_slices(batches):
         words = pc.ascii_split_whitespace(pa.array(fold(batch["text"]), pa.string()))
         coded, rows = words.flatten().dictionary_encode(), words.value_parent_indices().to_numpy()
         full_vote = (words.value_lengths().to_numpy() + base.padding_words) * base.half_density
-        for forms in (coded.dictionary, *(_stems(coded.dictionary, length) for length in _STEM_LENGTHS)):
-            terms = forms.dictionary_encode(null_encoding="encode")
-            uses = terms.indices.take(coded.indices).to_numpy().astype(np.int64) * len(batch) + rows
-            uses, counts = np.unique(uses, return_counts=True)
-            term, row = np.divmod(uses, len(batch))
-            vote, toxic = np.minimum(counts / full_vote[row], 1), batch["label"].to_numpy()[row]
-            lead, votes, n_toxic = (np.bincount(term, each) for each in (vote * (2 * toxic - 1), vote, toxic))
-            sums = {"lead": lead, "votes": votes, "n_toxic": n_toxic.astype(np.int64)}
-            yield pa.record_batch({"term": terms.dictionary, **sums})
-
-
-def _stems(words: pa.Array, length: int) -> pa.Array:
-    """Each word's beginning as a term, or null if it is too short."""
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
-    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
+        uses, counts = np.unique(coded.indices.to_numpy().astype(np.int64) * len(batch) + rows, return_counts=True)
+        word, row = np.divmod(uses, len(batch))
+        vote, toxic = np.minimum(counts / full_vote[row], 1), batch["label"].to_numpy()[row]
+        lead, votes, n_toxic = (np.bincount(word, each) for each in (vote * (2 * toxic - 1), vote, toxic))
+        yield pa.record_batch([coded.dictionary, lead, votes, n_toxic.astype(np.int64)], names=["word", *_EVIDENCE])
+
+
+def _terms(words: DataFrame) -> DataFrame:
+    """The evidence on each ``term``: every word, and every stem of one.
+
+    A stem stands for forms that were never seen, so the words with its most toxic next letter are left out of its
+    evidence. However often "pathetic" is abuse, that says nothing about "path".
+    """
+    word, term = F.col("word"), F.col("term")
+
+    def stem(length: int) -> Column:
+        beginning, after = F.concat(word.substr(1, length), F.lit("*")), word.substr(length + 1, 1)
+        return F.when(F.length(word) >= length, F.struct(beginning.alias("term"), after.alias("after")))
+
+    def evidence(name: str) -> Column:
+        left_out = F.when(term.endswith("*"), F.max_by(name, F.struct("lead", "after"))).otherwise(0)
+        return (F.sum(name) - left_out).alias(name)
+
+    forms = F.array(F.struct(word.alias("term"), F.lit("").alias("after")), *map(stem, _STEM_LENGTHS))
+    branches = _summed(words.select(F.inline(F.array_compact(forms)), *_EVIDENCE), "term", "after")
+    return branches.groupBy("term").agg(*map(evidence, _EVIDENCE))
+
+
+def _summed(votes: DataFrame, *keys: str) -> DataFrame:
+    return votes.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _EVIDENCE))

@@ -60,6 +60,16 @@ def test_an_unknown_insult_is_learned(spark):
     assert max(judged(f"the {prose(seed)}", lexicon)["score"] for seed in range(500, 550)) < 0.3
 
 
+def test_a_stem_is_learned_only_from_words_that_part_after_it(spark):
+    insults = [f" pathetic worthless gronk{ending}" for ending in ("s", "ed", "ing", "y")]
+    docs = [(at, prose(at, 30) + insults[at % 4] * (at % 5 == 0)) for at in range(200)]
+    marks = labels(spark, ((at, int(at % 5 == 0)) for at in range(200)))
+    lexicon = learn_lexicon(documents(spark, docs), marks, Lexicon({}, ()))
+    assert judged("That path is worth a groner's walk", lexicon) == {"score": 0, "terms": []}
+    assert judged("pathetic gronkoid", lexicon)["terms"] == ["gronk*", "pathetic"]
+    assert judged("gronkoid", lexicon)["score"] >= 0.3
+
+
 def test_empty_tables(spark):
     assert learn_lexicon(documents(spark, [(1, "text")]), labels(spark, [])) == Lexicon()
     assert learn_lexicon(documents(spark, []), labels(spark, [(1, 1)])) == Lexicon()

@@ -17,6 +17,8 @@ from pricedesk.operators.latest import latest
 from pricedesk.operators.skew import with_previous
 from pricedesk.workspace import Store, materialize, release_shuffle_files, scratch_tables
 
+_PLACE = ("branch", "branch_score", "turn")
+
 
 def best_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
     """The turns of the best ``n_branches`` root-to-leaf paths of each tree, or of all paths for None.
@@ -35,20 +37,21 @@ def best_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
     )
     key = ["tree", "node"]
     paths = _best_paths(latest(rows.drop("role", "text"), key, ["score", "parent_id"]), n_branches)
-    return _with_texts(paths, latest(rows, key, ["score", "parent_id", "role", "text"]))
+    texts = latest(rows, key, ["score", "parent_id", "role", "text"])
+    return paths.join(texts, key).select("tree.conv_id", *_PLACE, "role", "text")
 
 
 def linear_branches(turns: DataFrame) -> DataFrame:
     """``best_branches`` of plain conversations (conv_id, turn, role, text), in which each turn answers the one before.
 
     Every row is kept, repeated ones too, and rows with the same turn stay in one turn. A null turn is the last. Rows
-    without a conv_id form one conversation. Other columns are ignored.
+    without a conv_id form one conversation. Other columns are ignored. The result is partitioned by conv_id.
     """
     place = F.struct(F.col("turn").isNull().alias("unknown"), "turn")
     rows = turns.select(_key("conv_id", "tree"), place.alias("node"), "role", "text")
     chains = with_previous(rows.select("tree", "node").distinct(), ["tree"], ["node"], ["node"])
     nodes = chains.selectExpr("tree", "node", "previous.node as parent_id", "double(null) as score")
-    return _with_texts(_best_paths(nodes, 1), rows)
+    return _by_conversation(_best_paths(nodes, 1), rows)
 
 
 def _key(column: str, name: str) -> Column:
@@ -56,8 +59,16 @@ def _key(column: str, name: str) -> Column:
     return F.struct(column).alias(name)
 
 
-def _with_texts(paths: DataFrame, texts: DataFrame) -> DataFrame:
-    return paths.join(texts, ["tree", "node"]).select("tree.conv_id", "branch", "branch_score", "turn", "role", "text")
+def _by_conversation(paths: DataFrame, texts: DataFrame) -> DataFrame:
+    """Put texts on their tree's only path, in the task that will format it. A join would shuffle them once more."""
+    places = paths.select("tree", "node", F.struct(*_PLACE).alias("place"))
+    both = places.unionByName(texts, allowMissingColumns=True).select("tree.conv_id", "node", "place", "role", "text")
+    return (
+        both.repartition("conv_id")
+        .withColumn("found", F.first("place", ignorenulls=True).over(Window.partitionBy("conv_id", "node")))
+        .filter("place is null and found is not null")
+        .select("conv_id", "found.*", "role", "text")
+    )
 
 
 def _best_paths(nodes: DataFrame, n_branches: int | None) -> DataFrame:

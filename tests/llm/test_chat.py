@@ -103,13 +103,14 @@ def test_odd_turns_round_trip(spark):
     assert_rows(chat_round_trip(turns(spark, rows)).drop("formatted_chars"), read_back(expected))
 
 
-def test_texts_are_shuffled_only_to_their_path_and_to_their_conversation(spark, settings, capsys):
+def test_texts_are_shuffled_once_for_plain_conversations_and_twice_for_trees(spark, settings, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     linear = chat_round_trip(turns(spark, [(1, 0, "user", "a")]))
-    for formatted in (linear, format_reply_trees(messages(spark, [(1, 1, None, "user", "a", None)]))):
+    tree = format_reply_trees(messages(spark, [(1, 1, None, "user", "a", None)]))
+    for formatted, n_shuffles in ((linear, 1), (tree, 2)):
         formatted.explain("formatted")
         shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
-        assert len(re.findall(r"\b(?:text|body|written)#", "".join(shuffled))) == 2
+        assert len(re.findall(r"\b(?:text|body|written)#", "".join(shuffled))) == n_shuffles
 
 
 def test_no_turns(spark):

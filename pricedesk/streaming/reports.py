@@ -87,7 +87,7 @@ class DailyQuotes(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, out_dir)
         self.rules = rules
-        self.quotes = self.table("quotes", self._SCHEMA, Folders("month", "report_date", monthly=True))
+        self.quotes = self.table("quotes", self._SCHEMA, Folders("day", "report_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reports = with_daily_means(with_text(filter_ok_status(of_role(batch, REPORT))), self.rules)

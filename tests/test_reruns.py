@@ -9,6 +9,7 @@ from pricedesk.plans.reports import publishing, reruns
 from pricedesk.sinks.reports import ReportStore
 from pricedesk.streaming.fetches import FetchSessions
 from pricedesk.streaming.prices import PriceAlerts
+from pricedesk.streaming.reports import DailyQuotes
 from pricedesk.workspace import scratch_tables
 from tests import builders as b
 from tests.comparing import assert_rows, rows_of
@@ -72,6 +73,17 @@ def test_a_late_capture_finds_a_session_of_several_days_and_leaves_later_ones(sp
     assert rewritten(job.totals) == ["2024-01-07"]
 
 
+def test_a_corrected_quote_rewrites_only_its_own_day(spark, out_dir):
+    def report(capture_id: int, day: int, low: int) -> dict:
+        return b.capture(capture_id, b.daily_page(f"January {low} to {low + 2}", published=f"{day} Jan 2024"))
+
+    job = DailyQuotes(spark, out_dir)
+    job.apply(b.frame(spark, "report_pages", [report(day, day, 300) for day in (3, 4, 5)]), 0)
+    job.apply(b.frame(spark, "report_pages", [report(9, 4, 310)]), 1)
+    assert rewritten(job.quotes) == ["2024-01-04"]
+    assert_rows(job.result().select("capture_id", "m0"), [(3, 301.0), (9, 311.0), (5, 301.0)])
+
+
 def test_scratch_tables_are_deleted_after_use(spark):
     with scratch_tables(spark) as store:
         files = [Path(name.removeprefix("file://")) for name in store(spark.range(3)).inputFiles()]

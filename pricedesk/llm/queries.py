@@ -13,11 +13,14 @@ from pricedesk.llm.decontamination import find_contamination
 from pricedesk.llm.jaccard import jaccard_components
 from pricedesk.llm.labels import in_fold
 from pricedesk.llm.lexicon import Lexicon
+from pricedesk.llm.manifest import Manifest
 from pricedesk.llm.neighbours import nearest_neighbours
+from pricedesk.llm.packing import pack_texts
+from pricedesk.llm.periodic_runs import collapse_runs
 from pricedesk.llm.quality import fit_quality, score_quality
 from pricedesk.llm.repeats import mark_repeats
 from pricedesk.llm.reply_trees import linear_branches
-from pricedesk.llm.tables import read, read_labels, read_vocabulary
+from pricedesk.llm.tables import PACKING_TOKENIZER_FILE, read, read_labels, read_vocabulary, tokenizer_path
 from pricedesk.llm.toxicity import learn_lexicon, score_toxicity
 from pricedesk.llm.url_filter import RULE_SCHEMA, judge_urls
 from pricedesk.workspace import new_folder
@@ -146,6 +149,36 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies when all are packed into sequences of 1,024 tokens."""
+    pieces = pack_texts(_texts(spark, data_dir), tokenizer_path(PACKING_TOKENIZER_FILE, tokenizer_dir))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def manifest_verdicts(docs: DataFrame, received: DataFrame) -> DataFrame:
+    """Whether each document of a received copy of a dataset fits the manifest of the original, and by which proof."""
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.left, step.right)), "")
+    verdicts = Manifest.build(docs).verify(received).withColumn("proof_sha256", F.sha2(siblings, 256))
+    return verdicts.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's runs of repeated words, the longest of them, and what is left when they are collapsed."""
+    by_length = F.transform("runs", lambda run: F.struct((-run.length).alias("shortness"), run.alias("run")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    return collapse_runs(docs.select("doc_id", "text")).withColumn("longest", F.array_min(by_length).run).select(
+        "doc_id",
+        _count("runs").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "documents").select("doc_id", "text")
 

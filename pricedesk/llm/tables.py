@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricedesk.llm.vocabulary import Vocabulary
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PACKING_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +23,11 @@ def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read(spark, data_dir, "labels").select("doc_id", F.col(kind).alias("label"))
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A tokenizer file in the given folder, or else in that of the environment's TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
-    """The production vocabulary, from the given folder or else that in the environment's TOKENIZER_DIR."""
-    return Vocabulary.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """The production vocabulary."""
+    return Vocabulary.from_file(tokenizer_path(TOKENIZER_FILE, tokenizer_dir))

@@ -5,6 +5,7 @@ Rows of varying length are held as one flat array with ``offsets``: row i is ``f
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
@@ -16,6 +17,7 @@ Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 # An odd number with well-mixed bits: 2^64 over the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BLANK = re.compile(rb"\s")
 
 
 def in_slices(batches: Iterable[Batch], slice_bytes: int = 4 << 20) -> Iterator[Batch]:
@@ -28,6 +30,18 @@ def in_slices(batches: Iterable[Batch], slice_bytes: int = 4 << 20) -> Iterator[
             yield batch.slice(begin, end - begin)
 
 
+def cut_at_blanks(texts: pa.Array, piece_bytes: int = 1 << 18) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces, a long one cut before ASCII white space every ``piece_bytes`` or so, and their offsets."""
+    (data, offsets), cuts = byte_view(texts), []
+    for row in np.flatnonzero(np.diff(offsets) > piece_bytes):
+        place = offsets[row]
+        while blank := _BLANK.search(data, place + piece_bytes, offsets[row + 1]):
+            cuts.append((row, place := blank.start()))
+    rows, places = np.array(cuts, np.int64).reshape(-1, 2).T
+    n_pieces = np.bincount(rows, minlength=len(texts)) + 1
+    return binary_array(data, np.insert(offsets, rows + 1, places)), offsets_of(n_pieces)
+
+
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a string or binary array. Null is empty."""
     values = texts.cast(pa.large_binary()).fill_null(b"")

@@ -9,39 +9,46 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedesk.llm.arrays import binary_array, byte_view, in_slices, list_array, offsets_of, python_strings
+from pricedesk.llm.arrays import (
+    binary_array,
+    byte_view,
+    cut_at_blanks,
+    in_slices,
+    list_array,
+    offsets_of,
+    python_strings,
+)
 from pricedesk.llm.transducer import Transducer
 from pricedesk.llm.vocabulary import Vocabulary, pretokenize
 from pricedesk.workspace import hadoop_path, new_folder, scratch_tables
 
 _IDS = pa.list_(pa.int32())
+_SLICE_BYTES = 2 << 20
+LEXICON_WORDS = 200_000
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 200_000) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
     """Add ``token_ids``: each whole ``text`` as the tokenizers library encodes it without adding special tokens.
 
-    Special tokens that stand in a text get their ids. Null, empty and blank texts have no ids. Every row is
-    returned, repeated ones too, and other columns are kept unless they have the name of the result.
+    Special tokens that stand in a text get their ids. Null, empty and blank texts have no ids, and long ones are
+    worked through in pieces. Every row is returned, repeated ones too, so an empty table gives an empty one. Other
+    columns are kept unless they have the name of the result.
     """
-    spark = docs.sparkSession
-    words = frequent_words(docs, lexicon_words)
-    lexicon_file = _distribute(spark, Transducer.compile((word, vocabulary.merge(word)) for word in words))
+    encoded = _encoder(docs, vocabulary, lexicon_words)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lexicon = Transducer.map_file(SparkFiles.get(lexicon_file))
-        for texts in in_slices(batches):
-            yield encode_texts(python_strings(texts), vocabulary, lexicon)
+        return encoded(batches)
 
     # Otherwise the optimizer may encode a text anew for every function that is applied to its ids.
     return docs.withColumn("token_ids", token_ids.asNondeterministic()("text"))
@@ -57,24 +64,28 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        flat, offsets = _flat(ids)
-        tokens = strings.take(pc.if_else(pc.less(flat.cast(pa.uint32(), safe=False), len(strings)), flat, None))
-        if tokens.null_count:
-            tokens, offsets = tokens.drop_null(), offsets_of(np.array(tokens.is_valid()))[offsets]
-        return pc.binary_join(list_array(tokens, offsets), " ")
+        return _decode_ids(ids, strings)
 
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the form in which trainers read them."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+    """``encode`` and then ``decode`` within one Python worker per task, where the two in a row would take two.
+
+    Adds ``packed_ids``, little-endian unsigned 32-bit integers as trainers read them, and what they are ``decoded`` to.
+    """
+    encoded, names = _encoder(docs, vocabulary, lexicon_words), ["packed_ids", "decoded"]
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        flat, offsets = _flat(lists)
-        return binary_array(flat.to_numpy().astype("<u4"), 4 * offsets)
+    @F.arrow_udf("struct<packed_ids: binary, decoded: string>")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        strings = pa.array(vocabulary.tokens, pa.string())
+        for ids in encoded(batches):
+            flat, offsets = _flat(ids)
+            packed = binary_array(flat.to_numpy().astype("<u4"), 4 * offsets)
+            yield pa.StructArray.from_arrays([packed, _decode_ids(ids, strings)], names)
 
-    return packed(ids)
+    results = both_ways.asNondeterministic()("text").alias("results")
+    return docs.drop(*names).select(F.struct("*").alias("original"), results).select("original.*", "results.*")
 
 
 def frequent_words(docs: DataFrame, n_words: int, max_bytes: int = 64) -> list[bytes]:
@@ -84,8 +95,8 @@ def frequent_words(docs: DataFrame, n_words: int, max_bytes: int = 64) -> list[b
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            counts = pretokenize(python_strings(batch["text"])).values.value_counts()
+        for pieces in in_slices(cut_at_blanks(batch["text"])[0] for batch in in_slices(batches)):
+            counts = pretokenize(python_strings(pieces)).values.value_counts()
             yield pa.record_batch(counts.flatten(), names=["word", "count"])
 
     counts = docs.select("text").mapInArrow(count_words, "word binary, count long")
@@ -118,6 +129,29 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary, lexicon: Transducer)
     return list_array(sequence.values, sequence.offsets.to_numpy()[text_edges])
 
 
+def _encoder(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int) -> Callable[..., Iterator[pa.ListArray]]:
+    """Compile the corpus's lexicon, and give the function by which a task turns batches of texts into ids."""
+    entries = ((word, vocabulary.merge(word)) for word in frequent_words(docs, lexicon_words))
+    lexicon_file = _distribute(docs.sparkSession, Transducer.compile(entries))
+
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        lexicon = Transducer.map_file(SparkFiles.get(lexicon_file))
+        for pieces, offsets in map(cut_at_blanks, in_slices(batches, _SLICE_BYTES)):
+            slices = map(python_strings, in_slices([pieces], _SLICE_BYTES))
+            ids = pa.concat_arrays([encode_texts(texts, vocabulary, lexicon) for texts in slices])
+            yield list_array(ids.values, ids.offsets.to_numpy()[offsets])
+
+    return encoded
+
+
+def _decode_ids(ids: pa.Array, strings: pa.Array) -> pa.Array:
+    flat, offsets = _flat(ids)
+    tokens = strings.take(pc.if_else(pc.less(flat.cast(pa.uint32(), safe=False), len(strings)), flat, None))
+    if tokens.null_count:
+        tokens, offsets = tokens.drop_null(), offsets_of(np.array(tokens.is_valid()))[offsets]
+    return pc.binary_join(list_array(tokens, offsets), " ")
+
+
 def _split_at_special(texts: list[str], special: dict[str, int]) -> tuple[list[str], list[list[int]], list[int]]:
     """The stretches between special tokens, the id (or none) after each, and the number of stretches in each text."""
     pattern = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")

@@ -1,61 +1,83 @@
-"""Token ids from a byte-level tokenizer file, asking the tokenizers library about each distinct word only once.
+"""The ids that the tokenizers library gives with a byte-level file, at a fraction of its cost.
 
 Such a tokenizer never joins a visible character to the white space after it, nor a letter or digit to the
-punctuation after it. Texts are cut at those places, and the ids of a text are those of its words in a row.
+punctuation after it. Texts are cut at those places, each distinct word is merged once, and the ids of a text are
+those of its words in a row. Words are merged by the faster tiktoken wherever that is sure to give the same ids.
 """
 
 from __future__ import annotations
 
 import json
 import string
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from pricedesk.functions.text import WHITE_SPACE
 from pricedesk.llm.arrays import binary_array, byte_view, in_slices, list_array, offsets_of, python_strings
+from pricedesk.llm.vocabulary import shown_bytes
 
+# How byte-level tokenizers split a text before they merge.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Latin, Cyrillic, punctuation, kana, ideographs and Hangul whose classes are the same in all versions of Unicode.
+_LONG_ASSIGNED = (
+    r"^[\x{0}-\x{233}\x{400}-\x{481}\x{2010}-\x{2027}\x{3041}-\x{3094}\x{30A1}-\x{30FA}"
+    r"\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}]*$"
+)
+_SEPARATOR = "\U0010ffff"
 
-def read_byte_tokenizer(path: str) -> str:
-    """The content of a tokenizer file. One of another kind is refused rather than given wrong ids."""
-    content = Path(path).read_text(encoding="utf-8")
-    spec = json.loads(content)
-    splitter = spec["pre_tokenizer"] or {}
-    if (
-        splitter.get("type") != "ByteLevel"
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or spec["normalizer"]
-        or any(map(spec["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        or any(token[flag] for token in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip"))
-    ):
-        raise ValueError(f"{path} is not a plain byte-level tokenizer")
-    return content
+
+class ByteTokenizer(NamedTuple):
+    """A tokenizer file's ``content``, the bytes of its ``tokens`` by id, and the ids of the ``special`` ones.
+
+    It is ``regular`` if its merges make tokens in the order of their ids, and every token's own bytes merge into it.
+    Merging by the id of the result, as tiktoken does, is then the same as merging by the rank of the pair.
+    """
+
+    content: str
+    tokens: list[bytes]
+    special: frozenset[int]
+    regular: bool
+
+    @classmethod
+    def from_file(cls, path: str) -> ByteTokenizer:
+        """Read a tokenizer file, and refuse one of another kind rather than give it wrong ids."""
+        content = Path(path).read_text(encoding="utf-8")
+        spec = json.loads(content)
+        if not _is_supported(spec):
+            raise ValueError(f"{path} is not a plain byte-level tokenizer")
+        ids, to_bytes = spec["model"]["vocab"], {ord(shown): byte for byte, shown in enumerate(shown_bytes())}
+        special = {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+        plain = {n: token.translate(to_bytes).encode("latin-1") for token, n in ids.items() if n not in special}
+        made = ["".join(merge.split(" ") if isinstance(merge, str) else merge) for merge in spec["model"]["merges"]]
+        in_order = [ids[token] for token in made] == sorted(n for n, token in plain.items() if len(token) > 1)
+        model, tokens = Tokenizer.from_str(content).model, plain | special
+        regular = in_order and all(len(model.tokenize(token)) == 1 for token in made)
+        return cls(content, [tokens.get(n, b"") for n in range(max(tokens) + 1)], frozenset(special), regular)
 
 
 class ByteEncoder:
-    """One task's tokenizer. It remembers the ids of the first ``memory_bytes`` of distinct words that it meets."""
-
-    def __init__(self, content: str, memory_bytes: int = 32 << 20) -> None:
-        self._tokenizer, self._memory_bytes = Tokenizer.from_str(content), memory_bytes
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        special = {n: token.content.encode() for n, token in self._tokenizer.get_added_tokens_decoder().items()}
-        self._cuts = _cuts_between_bytes(list(special.values()))
-        # Token strings show every byte as one character.
-        tokens = (special.get(n) or self._tokenizer.id_to_token(n) for n in range(self._tokenizer.get_vocab_size()))
-        self._token_bytes = np.fromiter(map(len, tokens), np.int64)
+    """One task's encoder. It remembers the ids of the first ``memory_bytes`` of distinct words that it meets."""
+
+    def __init__(self, tokenizer: ByteTokenizer, memory_bytes: int = 4 << 20) -> None:
+        self._tokenizer, self._memory_bytes = tokenizer, memory_bytes
+        self._special = [tokenizer.tokens[n] for n in tokenizer.special]
+        self._cut_tables = _cut_tables(self._special)
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text, without added special tokens. Null is empty."""
         data, offsets = byte_view(texts)
+        before, after = (np.frombuffer(data.tobytes().translate(table), np.uint8) for table in self._cut_tables)
         opens = np.zeros(len(data) + 1, bool)
-        opens[1:-1], opens[offsets] = self._cuts[data[:-1], data[1:]], True
+        opens[1:-1], opens[offsets] = before[:-1] & after[1:], True
         edges = np.flatnonzero(opens)
         words = binary_array(data, edges).dictionary_encode()
         in_a_row = self._look_up(words.dictionary).take(words.indices)
@@ -63,30 +85,73 @@ class ByteEncoder:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         places = np.array(pc.index_in(words, self._words).fill_null(-1))
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, *map(self._merge, in_slices([new], 1 << 14))])
-        if self._words.nbytes + new.nbytes + ids.nbytes <= self._memory_bytes:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        new = np.flatnonzero(places < 0)
+        is_usual = self._is_usual(words.take(new))
+        usual, others = words.take(new[is_usual]), words.take(new[~is_usual])
+        places[np.append(new[is_usual], new[~is_usual])] = len(self._words) + np.arange(len(new))
+        by_library = map(self._merge_by_library, in_slices([others], 1 << 14))
+        ids = pa.concat_arrays([self._ids, *map(self._merge_fast, in_slices([usual])), *by_library])
+        if self._words.nbytes + self._ids.nbytes < self._memory_bytes:
+            self._words, self._ids = pa.concat_arrays([self._words, usual, others]), ids
         return ids.take(places)
 
-    def _merge(self, words: pa.Array) -> pa.ListArray:
-        """The library's ids for many words in one call, dealt back to the words by the bytes that they cover."""
+    def _is_usual(self, words: pa.Array) -> np.ndarray:
+        """Whether each word is one on which both libraries agree, whatever Unicode tables they were built with."""
+        usual = np.array(pc.match_substring_regex(words.view(pa.string()), _LONG_ASSIGNED), bool)
+        for token in self._special:
+            usual &= ~np.array(pc.match_substring(words, token), bool)
+        return usual & self._tokenizer.regular
+
+    def _merge_fast(self, words: pa.Array) -> pa.ListArray:
+        joined = pc.binary_join(list_array(words.view(pa.string()), [0, len(words)]), _SEPARATOR)[0].as_py()
+        ids = self._fast.encode_to_numpy(joined + _SEPARATOR, allowed_special="all").astype(np.int32)
+        ends = np.flatnonzero(ids == len(self._tokenizer.tokens))
+        return list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _merge_by_library(self, words: pa.Array) -> pa.ListArray:
+        """The ids of many words from one call, dealt back to the words by the bytes that they cover."""
         strings = python_strings(words)
-        [encoding] = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
+        ids = self._library.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)[0].ids
+        token_edges = offsets_of([len(self._tokenizer.tokens[n]) for n in ids])
         _, word_edges = byte_view(pa.array(strings, pa.string()))
-        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_edges))
+        return list_array(np.array(ids, np.int32), np.searchsorted(token_edges, word_edges))
+
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        tokens, special = self._tokenizer.tokens, self._tokenizer.special
+        ranks = {token: n for n, token in enumerate(tokens) if token and n not in special}
+        separator = {_SEPARATOR: len(tokens)}
+        return tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator)
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        library = Tokenizer.from_str(self._tokenizer.content)
+        library.no_truncation()
+        library.no_padding()
+        return library
 
 
-def _cuts_between_bytes(special_tokens: list[bytes]) -> np.ndarray:
-    """For every two bytes, whether a token always ends between them."""
+def _cut_tables(special_tokens: list[bytes]) -> tuple[bytes, bytes]:
+    """Two tables of flags. A token always ends between two bytes if their flags in the first and second overlap."""
     ends_of_spaces = {space.encode()[-1] for space in WHITE_SPACE + "\N{MONGOLIAN VOWEL SEPARATOR}"}
     ends_of_visible = [byte for byte in range(0x21, 0xC0) if byte not in ends_of_spaces]
-    cuts = np.zeros((256, 256), bool)
-    cuts[np.ix_(ends_of_visible, list(string.whitespace.encode()))] = True
-    cuts[np.ix_(list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode()))] = True
+    before, after = np.zeros((2, 256), np.uint8)
+    before[ends_of_visible] = after[list(string.whitespace.encode())] = 1
+    before[list((string.ascii_letters + string.digits).encode())] |= 2
+    after[list(string.punctuation.encode())] = 2
     for token in special_tokens:
-        for pair in pairwise(token):
-            cuts[pair] = False
-    return cuts
+        for first, second in pairwise(token):
+            after[second] &= ~before[first]
+    return before.tobytes(), after.tobytes()
+
+
+def _is_supported(spec: dict) -> bool:
+    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
+    return (
+        model["type"] == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not (splitter["add_prefix_space"] or spec["normalizer"])
+        and not any(token[flag] for token in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip"))
+    )

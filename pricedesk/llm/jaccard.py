@@ -67,7 +67,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     Words lie between ASCII white space, with A to Z in lower case. Texts of any length are read whole. One with too
     few words is a single shingle; null, empty and blank ones have none and link to nothing. Repeated rows are
-    copies of one another and each get their row. Other columns are ignored.
+    copies of one another and each get their row. Other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     texts = docs.select(document_key(), F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"), "text")

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pricedesk.llm.arrays import code_points, map_characters, python_strings
+from pricedesk.llm.arrays import code_points, cut_at_blanks, in_slices, map_characters, python_strings, run_offsets
 
 # English insults and obscenities, and words that are abusive only in some uses.
 STRONG_TERMS = (
@@ -49,8 +51,8 @@ _LOOKALIKES = {
     "z": "Ζ",
 }
 _LETTER_OF = {other: letter for letter, others in _LOOKALIKES.items() for other in others}
-# Signs that stand for a letter only inside a word.
-_INNER_SIGNS = {"@": "a", "$": "s", "!": "i"}
+# Signs that may stand for a letter, or just be punctuation.
+_SIGNS = {"@": "a", "$": "s", "!": "i"}
 _INVISIBLE_CATEGORIES = ("Cf", "Mn")
 _BLANK, _DROPPED = ord(" "), 0
 
@@ -96,31 +98,53 @@ class Matcher:
             if weight is None:
                 excused.update(span)
             else:
-                found.append((weight, term, span))
+                found.append((span, weight, term))
         found.sort(key=lambda match: match[:2])
         heaviest = {span.start: (weight, term) for weight, term, span in found if not excused.issuperset(span)}
         return list(heaviest.values())
 
-    def judge(self, folded: str) -> dict:
-        """The score of a folded text, and the distinct terms that it rests on."""
+    def judge(self, folded: str, *other_readings: str) -> dict:
+        """The score of a folded text, and the terms that it rests on. Each counts as often as any reading has it."""
         matches = self.matches(folded)
+        for reading in other_readings:
+            matches = list((Counter(matches) | Counter(self.matches(reading))).elements())
         density = sum(weight for weight, _ in matches) / (folded.count(" ") + 1 + self._lexicon.padding_words)
         odds = (max(density, 0) / self._lexicon.half_density) ** 2
         return {"score": odds / (1 + odds), "terms": sorted({term for _, term in matches})}
 
 
-def fold(texts: pa.Array) -> list[str]:
+def readings(texts: pa.Array) -> list[tuple[str, ...]]:
+    """Each text folded plainly, and also with ``every_sign`` if signs open a word or stand in a row within one."""
+    signs = f"[{''.join(_SIGNS)}]"
+    in_doubt = pc.match_substring_regex(texts, f"(^|[^A-Za-z]){signs}[^ ]").fill_null(False)
+    spelled = iter(fold(texts.filter(in_doubt), every_sign=True))
+    return [(plain, next(spelled)) if both else (plain,) for plain, both in zip(fold(texts), in_doubt.to_pylist())]
+
+
+def fold(texts: pa.Array, every_sign: bool = False) -> list[str]:
     """Each text as plain lower-case words with single spaces between them. Null is empty.
 
-    Accents and invisible characters go, and lookalikes become the letter that they imitate. Numbers that stand
-    alone spell nothing, so all become one word.
+    Accents and invisible characters go, and lookalikes become the letter that they imitate. So does a lone sign inside
+    a word, or with ``every_sign`` all that lead up to a letter. Numbers that stand alone spell nothing, so all become
+    one word. Long texts are worked through in pieces.
     """
-    texts = python_strings(pc.replace_substring_regex(texts, r"\b[0-9]+\b", "0"))
+    pieces, offsets = cut_at_blanks(texts)
+    folded = [text for some in in_slices([pieces], 1 << 20) for text in _fold_pieces(some, every_sign)]
+    return [" ".join(filter(None, folded[begin:end])) for begin, end in pairwise(offsets)]
+
+
+def _fold_pieces(pieces: pa.Array, every_sign: bool) -> list[str]:
+    texts = python_strings(pc.replace_substring_regex(pieces, r"\b[0-9]+\b", "0"))
     points = code_points(" ".join(texts) + " ")
     folded = map_characters(points, _fold_character, "<u4")
-    for sign, letter in _INNER_SIGNS.items():
-        places = np.flatnonzero(points == ord(sign))
-        folded[places[(folded[places - 1] != _BLANK) & (folded[places + 1] != _BLANK)]] = ord(letter)
+
+    signs = np.flatnonzero(np.logical_or.reduce([points == ord(sign) for sign in _SIGNS]))
+    rows = run_offsets(signs - np.arange(len(signs)))
+    first, last = signs[rows[:-1]], signs[rows[1:] - 1]
+    spells = (folded[last + 1] != _BLANK) & (every_sign | ((first == last) & (folded[first - 1] != _BLANK)))
+    signs = signs[np.repeat(spells, np.diff(rows))]
+    folded[signs] = map_characters(points[signs], lambda sign: ord(_SIGNS[sign]), "<u4")
+
     folded[np.cumsum([len(text) + 1 for text in texts], dtype=np.int64) - 1] = ord("\n")
     folded = folded[folded != _DROPPED]
     blank = folded == _BLANK

@@ -99,9 +99,8 @@ class Manifest:
         no place has nulls there and is not verified. An empty table gives no rows.
         """
         fan_out = self.layout.fan_out
-        from_root = self.sources.sparkSession.range(1, numPartitions=1).selectExpr(
-            "0 as tree", "cast(array() as array<struct<left: string, right: string>>) as proof"
-        )
+        no_steps = F.array().cast("array<struct<left: string, right: string>>")
+        from_root = self.crown.filter("is_top").select("tree", no_steps.alias("proof"))
         sources = self.sources.selectExpr("0 as tree", "place", "tree as own_tree")
         from_subroots = _with_proof(sources, self.crown, from_root, fan_out).selectExpr(
             "own_tree as tree", "node as subroot", "proof"

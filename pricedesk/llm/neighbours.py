@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.llm.arrays import MULTIPLIER, list_array, offsets_of, owners, run_offsets
 from pricedesk.llm.cross_polytope import CrossPolytope
-from pricedesk.workspace import materialize
+from pricedesk.workspace import Store, materialize, scratch_tables
 
 _MATCHES = "query_id long, vec_ids array<long>, scores array<double>"
 _RESULT = "query_id long, rank int, vec_id long, score double"
@@ -50,10 +50,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
 
     Both tables have (vec_id, embedding); other columns are ignored. A vector with the query's own id is no
     candidate. Scores are exact in double precision, ranks count from 1, and ties go to the smaller id. A query
-    whose buckets hold fewer than ``k`` candidates is compared with all vectors, so it gets ``k`` if there are as many.
+    whose buckets hold fewer than ``k`` candidates doubles its probes until it has as many or has seen every bucket.
 
     Rows without id, and vectors that are null, empty, zero or have a null or non-finite component, take no part.
     Shorter vectors are padded with zeros. Rows with one id count as one, with the best score that any of them has.
+    If either table is empty, so is the result.
     """
     spark, vectors, queries = vectors.sparkSession, _usable(vectors), _usable(queries)
     n_vectors, dimension, max_norm = vectors.agg(F.count("*"), F.max(F.size("embedding")), F.max("norm")).first()
@@ -66,17 +67,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
 
     n_cells = math.ceil(n_vectors * search.n_tables / search.cell_rows)
     members = _into_cells(vectors, hashing.buckets, dimension, search.n_tables, n_cells)
-    probed = partial(hashing.probes, n_probes=n_probes)
-    probes = _into_cells(queries, probed, dimension, search.n_tables * n_probes, n_cells)
-    found = materialize(_search_cells(members, probes, dimension, search))
-
-    answered = found.filter(F.size("vec_ids") >= search.k)
-    short = materialize(queries.join(answered.selectExpr("query_id as vec_id"), "vec_id", "left_anti"))
-    if not short.isEmpty():
-        one_bucket = {"cell": F.lit(0).cast("long"), "buckets": F.array(F.lit(0).cast("long"))}
-        everywhere = _search_cells(vectors.withColumns(one_bucket), short.withColumns(one_bucket), dimension, search)
-        answered = answered.unionByName(everywhere)
-    ranked = answered.select("query_id", F.posexplode(F.arrays_zip("vec_ids", "scores")))
+    answers = []
+    with scratch_tables(spark) as store:
+        while not answers or not queries.isEmpty():
+            probed = partial(hashing.probes, n_probes=n_probes)
+            probes = _into_cells(queries, probed, dimension, search.n_tables * n_probes, n_cells)
+            found = materialize(_search_cells(members, probes, dimension, search, store))
+            if n_probes >= 1 << bits:
+                answers.append(found)
+                break
+            answers.append(found.filter(F.size("vec_ids") >= search.k))
+            queries = store(queries.join(answers[-1].selectExpr("query_id as vec_id"), "vec_id", "left_anti"))
+            n_probes = min(2 * n_probes, 1 << bits)
+    ranked = reduce(DataFrame.union, answers).select("query_id", F.posexplode(F.arrays_zip("vec_ids", "scores")))
     return ranked.selectExpr("query_id", "pos + 1 as rank", "col.vec_ids as vec_id", "col.scores as score")
 
 
@@ -135,11 +138,11 @@ def _into_cells(rows: DataFrame, buckets_of: Callable, dimension: int, n_buckets
     return carried.mapInArrow(deal, f"{carried.schema.toDDL()}, cell long, buckets array<long>")
 
 
-def _search_cells(members: DataFrame, probes: DataFrame, dimension: int, search: Search) -> DataFrame:
+def _search_cells(members: DataFrame, probes: DataFrame, dimension: int, search: Search, store: Store) -> DataFrame:
     """Each query's best matches. Every lane of a cell's members meets every lane of its queries."""
     n_lanes = F.ceil(F.count("*") / (1.5 * search.cell_rows))
     member_lanes = members.groupBy("cell").agg(n_lanes.alias("member_lanes"))
-    lanes = materialize(member_lanes.join(probes.groupBy("cell").agg(n_lanes.alias("query_lanes")), "cell"))
+    lanes = store(member_lanes.join(probes.groupBy("cell").agg(n_lanes.alias("query_lanes")), "cell"))
 
     def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedesk.llm.arrays import binary_array, in_slices, offsets_of, owners, ranges
-from pricedesk.llm.byte_tokens import ByteEncoder, read_byte_tokenizer
+from pricedesk.llm.byte_tokens import ByteEncoder, ByteTokenizer
 from pricedesk.llm.packing_plan import Slot, plan_slots
 from pricedesk.workspace import materialize
 
@@ -47,7 +47,7 @@ class Packing:
 
 def pack_texts(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) -> DataFrame:
     """``pack_ids`` for each whole ``text`` as a byte-level tokenizer encodes it. Null is empty."""
-    tokenizer = read_byte_tokenizer(tokenizer_file)
+    tokenizer = ByteTokenizer.from_file(tokenizer_file)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Encoded:
         encoder = ByteEncoder(tokenizer)

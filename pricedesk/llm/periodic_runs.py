@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pricedesk.functions.columns import let
 from pricedesk.llm.arrays import binary_array, in_slices, offsets_of, ranges
 from pricedesk.llm.documents import attach, document_key
-from pricedesk.llm.run_tiles import Periodicity, solve_tile, tiles_of
+from pricedesk.llm.run_tiles import Periodicity, solve_tile, tiles_by_octave
 from pricedesk.workspace import materialize
 
 # Any stretch of the white space between words, other than a single blank.
 _IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*+|\x20[\x20\x09-\x0D]++"
+_SLICE_BYTES = 1 << 20
 
 
 def find_runs(docs: DataFrame, periodicity: Periodicity = Periodicity()) -> DataFrame:
@@ -41,19 +42,23 @@ def collapse_runs(docs: DataFrame, periodicity: Periodicity = Periodicity()) ->
 
     That is the words, joined by one blank, which no run holds after its first period. Null and blank texts collapse
     to ''. Every row is returned, repeated ones and those without id too, and an empty table gives none. Other columns
-    are kept unless they have the name of a result.
+    are kept unless they have the name of a result. Only the rows that have a tile are stored and shuffled.
     """
+    docs, has_tile = docs.drop("runs", "collapsed"), _has_tile(periodicity)
+    suspects = materialize(docs.filter(has_tile))
     start, period, end = F.col("start"), F.col("period"), F.col("start") + F.col("length")
     earlier = Window.partitionBy("document").orderBy(start + period).rowsBetween(Window.unboundedPreceding, -1)
-    runs = _runs(docs, periodicity).withColumn("dropped_to", F.coalesce(F.max(end).over(earlier), F.lit(0)))
+    runs = _runs(suspects, periodicity).withColumn("dropped_to", F.coalesce(F.max(end).over(earlier), F.lit(0)))
     gap = F.when(F.col("dropped_to") < start + period, _span(F.col("dropped_to"), start + period))
     in_order = F.sort_array(F.collect_list(F.struct("start", "period", "length")))
     found = runs.groupBy("document").agg(
         F.struct(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max(end).alias("tail")).alias("collapsed"),
         in_order.alias("runs"),
     )
+    # The runs grow with the corpus, so they are not broadcast even while they are few.
+    rows = attach(suspects, found.hint("merge")).unionByName(docs.filter(~has_tile), allowMissingColumns=True)
     collapsed = _kept_words(F.col("text"), F.col("collapsed"))
-    return attach(docs, materialize(found)).withColumns({"runs": F.coalesce("runs", F.array()), "collapsed": collapsed})
+    return rows.withColumns({"runs": F.coalesce("runs", F.array()), "collapsed": collapsed})
 
 
 def single_spaced(text: Column) -> Column:
@@ -81,15 +86,30 @@ def _runs(docs: DataFrame, periodicity: Periodicity) -> DataFrame:
     return stitched.filter(F.col("length") >= least).drop("run")
 
 
+def _has_tile(periodicity: Periodicity) -> Column:
+    @F.arrow_udf("boolean")
+    def has_tile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches, _SLICE_BYTES):
+            tiled = np.zeros(len(texts), bool)
+            for _, (text, *_) in tiles_by_octave(*_numbered_words(texts), periodicity):
+                tiled[text] = True
+            yield pa.array(tiled)
+
+    return has_tile("text")
+
+
+def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each word, and the texts' offsets. The numbers hold only among these texts."""
+    parts = pc.ascii_split_whitespace(texts.fill_null(""))
+    filled = pc.binary_length(parts.values).to_numpy() > 0
+    return parts.values.dictionary_encode().indices.to_numpy()[filled], offsets_of(filled)[parts.offsets.to_numpy()]
+
+
 def _explode(batches: Iterator[pa.RecordBatch], periodicity: Periodicity) -> Iterator[pa.RecordBatch]:
-    """A row per tile. Its words are numbered within a slice of texts, as they are only compared with each other."""
-    for batch in in_slices(batches, 1 << 20):
-        parts = pc.ascii_split_whitespace(batch["text"].fill_null(""))
-        filled = pc.binary_length(parts.values).to_numpy() > 0
-        words = parts.values.dictionary_encode().indices.to_numpy()[filled]
-        offsets = offsets_of(filled)[parts.offsets.to_numpy()]
-        for octave in range((int(np.diff(offsets).max()) // periodicity.min_exponent).bit_length()):
-            text, begin, boundary, end = tiles_of(words, offsets, octave, periodicity.spacing(octave))
+    """A row per tile, with the numbers of its words."""
+    for batch in in_slices(batches, _SLICE_BYTES):
+        words, offsets = _numbered_words(batch["text"])
+        for octave, (text, begin, boundary, end) in tiles_by_octave(words, offsets, periodicity):
             yield pa.record_batch(
                 {
                     "document": batch["document"].take(text),

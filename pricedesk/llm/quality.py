@@ -24,8 +24,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 8192, max_by
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """Add ``score``: the network's probability of label 1 for each whole ``text``, however long.
 
-    A null text scores as an empty one. Every row is returned, repeated ones too, and other columns are kept unless
-    they have the name of the result. Nothing is shuffled, and the network has a fixed size of some 30 KB.
+    A null text scores as an empty one. Every row is returned, repeated ones too, so an empty table gives an empty
+    one. Other columns are kept unless they have the name of the result. Nothing is shuffled, and the network has a
+    fixed size of some 30 KB.
     """
 
     @F.arrow_udf("double")

@@ -75,12 +75,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document encoded to token ids and decoded again."""
-    vocabulary = read_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(_texts(spark, data_dir), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), read_vocabulary(tokenizer_dir)).select(
         "doc_id",
-        _count("token_ids").alias("n_tokens"),
-        F.sha2(bpe.packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -5,10 +5,10 @@ share one: those with the same anchor at the same place (see ``anchors``). Each
 ``suffix_sort`` and reports the first of every run of equal windows; all others are repeats. Hashes only decide
 where a window goes. Whether two are equal is decided on their bytes.
 
-Three things keep the shuffle small and even. Windows travel in pieces of text, a few dozen at a time, and only if
-their anchor occurs more than once. Of identical pieces only the earliest travels, since it alone can hold a first
-window. And a bucket that is still crowded, such as that at the edge of a very common passage, is split by ever
-more of its windows' bytes.
+Four things keep the shuffle small and even. Later copies of a whole text, known by its SHA-256, are removed whole
+and never cut up. Windows travel in pieces of text, a few dozen at a time, and only if their anchor occurs more than
+once. Of identical pieces only the earliest travels, since it alone can hold a first window. And a bucket that is
+still crowded, such as that at the edge of a very common passage, is split by ever more of its windows' bytes.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricedesk.functions.columns import let
 from pricedesk.llm.anchors import cut_pieces
 from pricedesk.llm.arrays import binary_array, byte_view, in_slices, offsets_of, ranges, run_offsets, whole_groups
 from pricedesk.llm.documents import attach, document_key
 from pricedesk.llm.suffix_sort import KEY_BYTES, sort_suffixes
-from pricedesk.operators.skew import splittable
+from pricedesk.operators.skew import splittable, spread_join
 from pricedesk.workspace import Store, materialize, release_shuffle_files, scratch_tables
 
 # Crowded buckets are split into bands of this many windows, and if need be into single ones.
@@ -40,7 +41,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, bucket_pieces: int = 1
     ``removed`` lists the maximal (start, end) runs of UTF-8 bytes covered by a string of ``min_bytes`` that also
     starts earlier: in a document that comes first by ``document_key``, or before it in the same one. Strings never
     cross documents, may overlap, and are judged on the input. Rows equal in id and text are one document, so they
-    do not repeat one another. Null texts are empty, and texts of any length are read whole.
+    do not repeat one another. Null texts are empty, texts of any length are read whole, and an empty table
+    gives an empty one.
 
     A bucket with more than ``bucket_pieces`` different pieces is split, which changes no result.
     """
@@ -48,13 +50,14 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, bucket_pieces: int = 1
         raise ValueError(f"min_bytes must be at least {KEY_BYTES}")
     spark = docs.sparkSession
     texts = docs.filter(F.octet_length("text") >= min_bytes).select(document_key(), "text")
-    texts = texts.withColumn("text_hash", F.col("document.text_hash"))
     run_schema = f"{texts.select('document').schema.toDDL()}, start long, n_windows long"
     with scratch_tables(spark) as store:
-        shared = store(_shared_anchors(texts, min_bytes))
+        copies = store(_copies(texts, store))
+        originals = copies.filter("not is_copy").select("document", "document.text_hash")
+        shared = store(_shared_anchors(texts, min_bytes).join(originals, "text_hash").drop("text_hash"))
         release_shuffle_files(spark)
         cut = store(
-            texts.join(shared, "text_hash").mapInArrow(
+            texts.join(shared, "document").mapInArrow(
                 partial(_cut_suspects, window=min_bytes), f"{run_schema}, shift long, bucket long, piece binary"
             )
         )
@@ -65,7 +68,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, bucket_pieces: int = 1
             .sortWithinPartitions("bucket", "document", "start")
             .mapInArrow(partial(_first_windows, window=min_bytes), run_schema)
         )
-        spans = materialize(_spans(cut.filter("bucket is null").select(firsts.columns), firsts, min_bytes))
+        in_part = _spans(cut.filter("bucket is null").select(firsts.columns), firsts, min_bytes)
+        whole = F.array(_span(F.lit(0).cast("long"), F.col("n_bytes")))
+        spans = materialize(in_part.union(copies.filter("is_copy").select("document", whole)))
     release_shuffle_files(spark)
     return spans
 
@@ -94,11 +99,20 @@ def drop_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     )
 
 
+def _copies(texts: DataFrame, store: Store) -> DataFrame:
+    """(document, n_bytes, is_copy): for each document, whether an earlier one has the same text."""
+    digest, n_bytes = F.unhex(F.sha2("text", 256)), F.octet_length("text").cast("long")
+    digests = store(texts.select("document", digest.alias("digest"), n_bytes.alias("n_bytes")))
+    firsts = digests.groupBy("digest").agg(F.min("document").alias("first"))
+    compared = spread_join(digests, firsts, "digest")
+    return compared.selectExpr("document", "n_bytes", "document != first as is_copy").distinct()
+
+
 def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     """(text_hash, anchors): of each text, the anchors that more than one piece in the corpus has."""
 
     def count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, 1 << 20):
             pieces = cut_pieces(*byte_view(batch["text"]), window)
             pieces = pieces.take(np.argsort(pieces.anchor, kind="stable"))
             edges = run_offsets(pieces.anchor, pieces.row)
@@ -106,7 +120,8 @@ def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
             columns = {"text_hash": batch["text_hash"].take(once.row), "anchor": once.anchor, "count": np.diff(edges)}
             yield pa.record_batch(columns)
 
-    anchors = texts.select("text_hash", "text").mapInArrow(count_anchors, "text_hash long, anchor long, count long")
+    hashed = texts.select("document.text_hash", "text")
+    anchors = hashed.mapInArrow(count_anchors, "text_hash long, anchor long, count long")
     repeated = anchors.groupBy("anchor").agg(F.sum("count").alias("count")).filter("count > 1").select("anchor")
     shared = anchors.join(splittable(repeated), "anchor")
     return shared.groupBy("text_hash").agg(F.collect_set("anchor").alias("anchors"))
@@ -227,15 +242,18 @@ def _span(start: Column, end: Column) -> Column:
 
 
 def _remainder(text: Column, removed: Column, whole_characters: bool) -> Column:
-    def cut(raw: bytes | None, spans: list[dict] | None) -> bytes | None:
-        if not spans:
-            return raw
-        edges = [0, *(edge for span in spans for edge in span.values()), len(raw)]
-        parts = (raw[begin:end] for begin, end in zip(edges[::2], edges[1::2]))
-        return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
-
-    @F.arrow_udf("binary")
-    def remainder(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array((cut(raw.as_py(), its.as_py()) for raw, its in zip(texts, spans)), pa.binary(), size=len(texts))
-
-    return remainder(text.cast("binary"), removed)
+    """The bytes between the removed spans, cut in the JVM and joined in one step however many spans there are."""
+
+    def between_spans(raw: Column) -> Column:
+        def edge(place: Column, step: int) -> Column:
+            """The nearest place in that direction that no continuation byte of UTF-8 follows."""
+            near = [place + step * distance for distance in range(4 if whole_characters else 0)]
+            whole = (F.when(~F.substring(raw, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")), at) for at in near)
+            return F.coalesce(*whole, place)
+
+        begins = F.array_prepend(F.transform(removed["end"], lambda place: edge(place, 1)), 0)
+        ends = F.array_append(F.transform(removed["start"], lambda place: edge(place, -1)), F.length(raw))
+        parts = F.zip_with(begins, ends, lambda begin, end: F.substring(raw, begin + 1, end - begin).cast("string"))
+        return F.array_join(parts, "")
+
+    return F.when(removed.isNull(), text).otherwise(let(text.cast("binary"), between_spans)).cast("binary")

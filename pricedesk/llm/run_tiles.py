@@ -34,6 +34,12 @@ class Periodicity:
         return max((self.min_exponent - 1) << octave, self.min_length - (2 << octave) + 1)
 
 
+def tiles_by_octave(words: np.ndarray, offsets: np.ndarray, periodicity: Periodicity) -> Iterator[tuple[int, tuple]]:
+    """Each octave for whose periods some text is long enough, with its ``tiles_of``."""
+    for octave in range((int(np.diff(offsets).max(initial=0)) // periodicity.min_exponent).bit_length()):
+        yield octave, tiles_of(words, offsets, octave, periodicity.spacing(octave))
+
+
 def tiles_of(words: np.ndarray, offsets: np.ndarray, octave: int, spacing: int) -> tuple[np.ndarray, ...]:
     """The text, begin, boundary and end of the octave's tiles, as places in the flat word ids of many texts.
 

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from pricedesk.llm.arrays import in_slices
 from pricedesk.llm.labels import labelled_texts
-from pricedesk.llm.lexicon import Lexicon, Matcher, fold
+from pricedesk.llm.lexicon import Lexicon, Matcher, fold, readings
 
-_LONGEST_TERM = 40
 # Besides whole words, their beginnings of these lengths are learned, so that unseen forms of an insult count too.
 _STEM_LENGTHS = range(4, 9)
 # Taken off every term's evidence, since some terms occur only in toxic documents by chance.
@@ -24,28 +23,21 @@ _DOUBT = 0.5
 _EVIDENCE = ("lead", "votes", "n_toxic")
 
 
-def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, base: Lexicon = Lexicon(), max_labels: int = 500_000, max_terms: int = 50_000
-) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, base: Lexicon = Lexicon(), max_labels: int = 500_000) -> Lexicon:
     """Extend a lexicon by the words and stems that mark the documents whose (doc_id, label) is 1.
 
     It learns from the whole texts of a sample of at most ``max_labels`` labelled ids. Each document votes on its
     words: fully if it is dense with one, and less if it only mentions it. A term's weight is the lead of the toxic
     votes as a share of all, shrunk if there are few of them. A stem needs the votes of words that go on from it in
-    different ways. The ``max_terms`` heaviest are kept. Null labels are ignored, of an id's several the majority
-    counts, and without any the base is returned as it is.
+    different ways. Every term with any weight is kept, whatever its length; it must stand in toxic documents of the
+    sample, which bounds their number. Null labels are ignored, of an id's several the majority counts, and without
+    any, or without documents, the base is returned as it is.
     """
     labelled = labelled_texts(docs, labels, max_labels)
     votes = labelled.mapInArrow(partial(_vote, base=base), "word string, lead double, votes double, n_toxic long")
-    words = _summed(votes.filter(F.length("word").between(2, _LONGEST_TERM)), "word")
     lead, n_toxic = F.try_divide(F.greatest(F.col("lead") - _DOUBT, F.lit(0)), "votes"), F.col("n_toxic")
-    learned = (
-        _terms(words)
-        .select("term", (lead * (n_toxic - 1) / (n_toxic + 1)).alias("weight"))
-        .filter("weight > 0")
-        .orderBy(F.desc("weight"), "term")
-        .limit(max_terms)
-    )
+    weight = (lead * (n_toxic - 1) / (n_toxic + 1)).alias("weight")
+    learned = _terms(_summed(votes, "word")).select("term", weight).filter("weight > 0")
     terms = {row.term: max(row.weight, base.terms.get(row.term, 0)) for row in learned.collect()}
     return replace(base, terms={**base.terms, **terms})
 
@@ -53,8 +45,8 @@ def learn_lexicon(
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Add the ``score`` of each whole ``text``, from 0 to 1, and the ``terms`` that it rests on.
 
-    Null and empty texts score 0. Every row is returned, repeated ones too, and other columns are kept unless they
-    have the name of a result.
+    Null and empty texts score 0. Every row is returned, repeated ones too, so an empty table gives an empty one.
+    Other columns are kept unless they have the name of a result.
     """
     judged = docs.drop("score", "terms").select(F.struct("*").alias("original"), _judgement(lexicon).alias("judged"))
     return judged.select("original.*", "judged.*")
@@ -70,7 +62,7 @@ def _judgement(lexicon: Lexicon) -> Column:
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher, kind = Matcher(lexicon), pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string())})
         for texts in in_slices(batches, 1 << 20):
-            yield pa.array([matcher.judge(folded) for folded in fold(texts)], kind)
+            yield pa.array([matcher.judge(*folded) for folded in readings(texts)], kind)
 
     return judge("text")
 

@@ -39,7 +39,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     equally long ones a block, then the last in alphabetical order. Without one, the rule is null and the verdict
     is ``default``. Rules whose verdict is neither allow nor block are ignored.
 
-    Every row is returned, repeated ones too. Other columns are kept, unless they have the name of a result.
+    URLs of any length are matched whole. Every row is returned, repeated ones too, so an empty table gives an
+    empty one. Other columns are kept, unless they have the name of a result.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}")

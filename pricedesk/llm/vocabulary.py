@@ -58,8 +58,7 @@ class Vocabulary:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         by_id = {number: token for token, number in (ids | special).items()}
-        hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
-        shown = [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+        shown = shown_bytes()
         return cls(
             tokens=[by_id.get(number) for number in range(max(by_id) + 1)],
             inner_bytes=[ids[character] for character in shown],
@@ -94,6 +93,12 @@ class Vocabulary:
         return [each for each in ids if each is not None]
 
 
+def shown_bytes() -> list[str]:
+    """The character that stands for each byte in token strings."""
+    hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
+    return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+
+
 def pretokenize(texts: list[str]) -> pa.ListArray:
     """The UTF-8 words of each text, after composing and lower-casing it: the matches of ``WORD_PATTERN``."""
     texts = [_normalize(text) for text in texts]
@@ -143,6 +148,7 @@ def _is_supported(spec: dict) -> bool:
         and [splitter["type"] for splitter in splitters] == ["Split", "ByteLevel"]
         and splitters[0]["pattern"] == {"Regex": WORD_PATTERN}
         and not (splitters[1]["add_prefix_space"] or splitters[1]["use_regex"] or spec["decoder"])
+        and all(token["content"].split() == [token["content"]] for token in spec["added_tokens"])
         and not any(
             token[flag] for token in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip", "normalized")
         )

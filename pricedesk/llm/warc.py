@@ -39,7 +39,8 @@ class Archive(NamedTuple):
 
         Of records with equal payloads of ``min_bytes`` or more, the one with the largest page_id, then url, is the
         response, and the others revisit it. A null id is the smallest and has no Page-ID field, null HTML is empty,
-        and a null URL is about:blank. Other columns are ignored. Pages are dated ``captured_at``.
+        and a null URL is about:blank. Other columns are ignored. Pages are dated ``captured_at``. An empty table
+        gives an archive without records.
         """
         payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
         contents = pages.select("page_id", "url", payload).withColumn("digest", _address(F.col("payload")))

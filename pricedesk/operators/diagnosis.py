@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.columns import first_that_applies, is_true
 from pricedesk.functions.dates import seconds
-from pricedesk.functions.links import filter_by_title
-from pricedesk.functions.markup import page_links
 from pricedesk.operators.discovery import DAILY, MONTHLY, OFFERED_ON, WEEKLY, by_cadence, distinct_runs
 from pricedesk.operators.latest import CAPTURE_ORDER, latest
 from pricedesk.operators.pages import HTTP_OK, LISTING, SEARCH, fetch_failed, filter_ok_status, of_role, per_capture
+from pricedesk.operators.readings import read_index_pages
 from pricedesk.operators.summary import OK, attach_markers
 from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sources.archive import Archive
@@ -69,14 +68,15 @@ def explain_missing_prices(traced: DataFrame, archive: Archive) -> DataFrame:
 def discovery_retries(runs: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For every run, how many attempts it made to find its links, how that ended, and whether it kept to the policy.
 
-    An attempt is a listing page and the search page that follows it, or either by itself. A page fails unless it
-    offers its report, whatever its status, so a sign-in page fails too. The run has succeeded if its last page of
-    each kind did. It is ``hasty`` if any attempt began before the pause for the attempts so far was over.
+    An attempt is a listing page and the search page that follows it, or either by itself. Whatever its status, a
+    listing fails unless it gives an address for both the daily and the monthly report, and a search page unless it
+    gives one for the weekly. The run has succeeded if its last page of each kind did; if it never fetched one kind,
+    all its attempts have failed. It is ``hasty`` if any attempt began before the pause for those so far was over.
     """
     listed, in_order = F.col("role") == LISTING, Window.partitionBy("run_id").orderBy(*CAPTURE_ORDER)
-    daily, weekly = (filter_by_title(page_links("html"), title) for title in (rules.daily_title, rules.weekly_title))
-    failed = ~is_true(F.array_size(F.when(listed, daily).otherwise(weekly)) > 0)
-    captures = per_capture(of_role(pages, LISTING, SEARCH), "run_id", "role", "fetched_at", failed.alias("failed"))
+    daily, weekly, monthly = (F.col(f"{cadence}_href") != "" for cadence in (DAILY, WEEKLY, MONTHLY))
+    failed = ~is_true(F.when(listed, daily & monthly).otherwise(weekly))
+    captures = per_capture(read_index_pages(pages, rules), "run_id", "role", "fetched_at", failed.alias("failed"))
     pause = (F.col("attempt") - 1) * seconds(BACK_OFF_SECONDS)
     numbered = (
         captures.withColumn("opens", listed | ~is_true(F.lag(listed).over(in_order)))
@@ -84,11 +84,13 @@ def discovery_retries(runs: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_
         .withColumn("early", F.col("opens") & (F.col("fetched_at") < F.lag("fetched_at").over(in_order) + pause))
     )
     last_listing, last_search = (F.max_by("failed", F.when(role, F.col("attempt"))) for role in (listed, ~listed))
+    lacks_a_kind = last_listing.isNull() | last_search.isNull()
+    failures = F.count_distinct(F.when(F.col("failed"), F.col("attempt")))
     tallies = numbered.groupBy("run_id").agg(
         F.max("attempt").alias("attempts"),
-        F.count_distinct(F.when(F.col("failed"), F.col("attempt"))).alias("failures"),
+        F.when(lacks_a_kind, F.max("attempt")).otherwise(failures).alias("failures"),
         (F.max("fetched_at") - F.min("fetched_at")).cast("bigint").alias("seconds_spent"),
-        (last_listing | last_search).alias("last_failed"),
+        (lacks_a_kind | last_listing | last_search).alias("last_failed"),
         F.bool_or("early").alias("early"),
     )
     count = F.col("attempts")

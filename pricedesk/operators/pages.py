@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricedesk.functions import dates, links, markup, quotes
 from pricedesk.functions.numbers import midpoint
 from pricedesk.functions.text import equals_any_case, null_if_empty, strip
+from pricedesk.operators.skew import look_up
 from pricedesk.rules import DEFAULT_RULES, Rules
 
 LISTING, SEARCH, REPORT = "listing", "search", "report"
@@ -44,13 +45,15 @@ def with_text(pages: DataFrame) -> DataFrame:
     return pages.withColumn("text", markup.page_text("html"))
 
 
-def with_site_root(rows: DataFrame, feeds: DataFrame) -> DataFrame:
+def with_site_root(rows: DataFrame, feeds: DataFrame, spread_by: str | None = None) -> DataFrame:
     """Add the ``site_root`` of each row's feed, null for an unknown feed.
 
-    Feeds grow with the data, so there is no broadcast hint: Spark broadcasts them while they are small,
-    and beyond that splits the partitions of a dominant feed.
+    Feeds grow with the data, so there is no broadcast hint: Spark broadcasts them while they are small. Beyond that,
+    a dominant feed is dealt over all tasks by the column ``spread_by``, which must be cheap to compute twice, or
+    without one left to adaptive splitting.
     """
-    return rows.join(feeds.select("feed_id", "site_root"), "feed_id", "left")
+    roots = feeds.select("feed_id", "site_root")
+    return look_up(rows, roots, "feed_id", spread_by) if spread_by else rows.join(roots, "feed_id", "left")
 
 
 def html_to_text(pages: DataFrame) -> DataFrame:

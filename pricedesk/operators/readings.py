@@ -7,7 +7,7 @@ does not pay for the others, because Spark prunes them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -36,6 +36,10 @@ class Readings(NamedTuple):
     sheets: DataFrame
 
 
+# A way to get the readings of an archive under some rules.
+Reader = Callable[[Archive, Rules], Readings]
+
+
 def read_everything(archive: Archive, rules: Rules) -> Readings:
     """Parse all pages and workbooks of an archive."""
     return Readings(
@@ -65,7 +69,7 @@ def read_report_pages(pages: DataFrame, rules: Rules) -> DataFrame:
         "run_id",
         "url",
         *CAPTURE_ORDER,
-        F.col("feed_id").alias("capture_feed_id"),
+        "feed_id",
         fetch_failed().alias("fetch_failed"),
         normalize_date("text").alias("date_text"),
         "means",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedesk.functions.calendars import last_friday, month_start
-from pricedesk.functions.columns import differs, let
+from pricedesk.functions.columns import differs, first_that_applies, let
 from pricedesk.functions.dates import seconds
 from pricedesk.functions.quotes import first_price_match
 from pricedesk.functions.text import SPACE
@@ -118,3 +118,20 @@ def changed_lines(old: DataFrame, new: DataFrame) -> DataFrame:
     return sides.filter(F.col("old") != F.col("new")).select(
         *keys, *(F.col(side)[name].alias(f"{side}_{name}") for name in compared for side in ("old", "new"))
     )
+
+
+def rule_effects(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The lines whose source, value or status differs between two summaries, and the ``effect`` on their price.
+
+    A line that is due in only one of them has nulls on the other side.
+    """
+    keys, compared = ["run_id", "ordinal", "feed_id", "run_date"], ("url", "value", "status")
+    sides = old.select(*keys, F.struct(*compared).alias("old")).join(
+        new.select(*keys, F.struct(*compared).alias("new")), keys, "full"
+    )
+    before, after = F.col("old.value"), F.col("new.value")
+    effect = first_that_applies(
+        same_value=before.eqNullSafe(after), gained=before.isNull(), lost=after.isNull(), changed=F.lit(True)
+    )
+    both = (F.col(side)[name].alias(f"{side}_{name}") for name in compared for side in ("old", "new"))
+    return sides.filter(differs(F.col("old"), F.col("new"))).select(*keys, *both, effect.alias("effect"))

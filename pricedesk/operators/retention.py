@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedesk.functions.columns import first_that_applies
-from pricedesk.operators.discovery import WEEKLY, discover_reports, due_links, follow_links
+from pricedesk.operators.discovery import WEEKLY, discover_reports, due_links
 from pricedesk.operators.latest import CAPTURE_ORDER, DOWNLOAD_ORDER, latest
 from pricedesk.operators.readings import read_index_pages, read_report_pages
-from pricedesk.operators.summary import follow_attachments
+from pricedesk.operators.summary import follow_to_workbooks
 from pricedesk.rules import DEFAULT_RULES, Rules
 
 PAGE, WORKBOOK = "page", "workbook"
@@ -38,8 +38,8 @@ def _evidence(runs: DataFrame, feeds: DataFrame, pages: DataFrame, workbooks: Da
     """The items that a report of these runs reads, failed ones included: without them an older one would be read."""
     index = read_index_pages(pages, rules)
     searched = latest(index, ["run_id", "role"], CAPTURE_ORDER).join(runs, "run_id", "left_semi")
-    followed = follow_links(due_links(discover_reports(runs, feeds, index), rules), read_report_pages(pages, rules))
-    opened = follow_attachments(followed, feeds, workbooks.select("run_id", "url", *DOWNLOAD_ORDER))
+    due, reports = due_links(discover_reports(runs, feeds, index), rules), read_report_pages(pages, rules)
+    opened = follow_to_workbooks(due, reports, feeds, workbooks.select("run_id", "url", *DOWNLOAD_ORDER))
     download = F.when(F.col("cadence") == WEEKLY, F.col("download_id"))
     read = opened.select(F.col("capture_id").alias(PAGE), download.alias(WORKBOOK)).unpivot([], None, *ITEM_KEY)
     return read.dropna().union(searched.select(F.lit(PAGE), "capture_id")).distinct()

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricedesk.workspace import materialize
+from pricedesk.workspace import Store, materialize, task_count
 
 LANES = 64
 # How many keys ``spread_join`` splits, and into how many lanes at most. No other key holds over 1/16,384 of the rows.
@@ -29,10 +29,31 @@ def splittable(groups: DataFrame) -> DataFrame:
     return groups.hint("rebalance")
 
 
-def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Join each row to its group's one row, when the groups are few and large."""
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark finds the table small enough to broadcast, so that no key of a join with it can crowd a task."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join with a table of one row per key, in which any key may belong to a large share of the ``rows``.
+
+    A table that is too large to broadcast is joined in lanes, a few for each task. Only the pairs of key and lane
+    that occur get a copy of its row. They are found by a second pass over two columns of ``rows``.
+    """
+    if is_broadcast(table):
+        return rows.join(table, key, "left")
+    salted = rows.withColumn("lane", F.pmod(F.xxhash64(spread_by), F.lit(4 * task_count(rows.sparkSession))))
+    copies = salted.select(key, "lane").distinct().join(table, key)
+    return salted.join(copies, [key, "lane"], "left").drop("lane")
+
+
+def salted_join(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of each row to its group's few rows, when the groups are few and large."""
     copies = groups.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
-    return rows.withColumn("lane", lane_of(spread_by)).join(copies, [*keys, "lane"]).drop("lane")
+    return rows.withColumn("lane", lane_of(spread_by)).join(copies, [*keys, "lane"], how).drop("lane")
 
 
 def spread_join(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner", lane_rows: int = 1024) -> DataFrame:
@@ -73,7 +94,9 @@ def in_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.repartitionByRange(*keys, *order).withColumn("stretch", F.spark_partition_id())
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], store: Store = materialize
+) -> DataFrame:
     """Add ``previous``: the ``carry`` columns of the key's row just before, null for its first row.
 
     This is ``lag`` without a window over the whole key. Rows are compared within their stretch, and only
@@ -82,7 +105,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ca
     current = F.struct(*carry)
     inside = Window.partitionBy(*keys, "stretch").orderBy(*order)
     neighbours = {"previous": F.lag(current).over(inside), "closes": F.lead("stretch").over(inside).isNull()}
-    linked = materialize(in_stretches(rows, keys, order).withColumns(neighbours).drop("stretch"))
+    linked = store(in_stretches(rows, keys, order).withColumns(neighbours).drop("stretch"))
     opens = F.col("previous").isNull()
     openers = (
         linked.filter(opens | F.col("closes"))

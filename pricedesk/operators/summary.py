@@ -24,14 +24,17 @@ from pricedesk.operators.discovery import (
     follow_links,
 )
 from pricedesk.operators.latest import DOWNLOAD_ORDER, latest
+from pricedesk.operators.pages import with_site_root
 from pricedesk.operators.readings import (
     DAILY_TENORS,
+    Reader,
     Readings,
     read_everything,
     read_index_pages,
     read_report_pages,
     read_workbooks,
 )
+from pricedesk.operators.skew import is_broadcast, salted_join
 from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sources.archive import Archive
 
@@ -48,7 +51,7 @@ def extraction_status(value: Column, malformed: Column | None = None) -> Column:
 
 def daily_prices(runs: DataFrame, feeds: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each run's midpoints for the current and the next two delivery months."""
-    followed = _follow_cadence(runs, feeds, pages, DAILY, rules)
+    followed = follow_links(*_links_and_reports(runs, feeds, pages, DAILY, rules))
     lines = followed.select(*RUN_COLUMNS, "url", F.posexplode(_daily_lines()).alias("tenor", "line"))
     return lines.select(*RUN_COLUMNS, "url", "tenor", "line.*")
 
@@ -57,15 +60,14 @@ def weekly_price(
     runs: DataFrame, feeds: DataFrame, pages: DataFrame, workbooks: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The spot midpoint from the workbook of the newest weekly issue, for the runs it is due in."""
-    followed = _follow_cadence(runs, feeds, pages, WEEKLY, rules)
     sheets = read_workbooks(fetched_when_due(workbooks, runs, WEEKLY, rules), rules)
-    opened = follow_attachments(followed, feeds, sheets)
+    opened = follow_to_workbooks(*_links_and_reports(runs, feeds, pages, WEEKLY, rules), feeds, sheets)
     return opened.select(*RUN_COLUMNS, "url", F.inline(_weekly_lines()))
 
 
 def monthly_price(runs: DataFrame, feeds: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The contract price in cents, for the runs around the turn of a month."""
-    followed = _follow_cadence(runs, feeds, pages, MONTHLY, rules)
+    followed = follow_links(*_links_and_reports(runs, feeds, pages, MONTHLY, rules))
     return followed.select(*RUN_COLUMNS, "url", F.inline(_monthly_lines()))
 
 
@@ -78,7 +80,7 @@ def cadence_links(runs: DataFrame, feeds: DataFrame, pages: DataFrame, cadence:
 def trace_reports(runs: DataFrame, feeds: DataFrame, readings: Readings, rules: Rules) -> DataFrame:
     """One row per run and due cadence: its link, what was read behind it, and the ``lines`` that result."""
     due = due_links(discover_reports(runs, feeds, readings.index), rules)
-    opened = follow_attachments(follow_links(due, readings.reports), feeds, readings.sheets)
+    opened = follow_to_workbooks(due, readings.reports, feeds, readings.sheets)
     lines = by_cadence({DAILY: _daily_lines(), WEEKLY: _weekly_lines(), MONTHLY: _monthly_lines()})
     return opened.withColumn("lines", lines)
 
@@ -90,38 +92,48 @@ def stack_cadences(runs: DataFrame, feeds: DataFrame, readings: Readings, rules:
 
 def attach_markers(stacked: DataFrame, markers: DataFrame, how: str = "inner") -> DataFrame:
     """Replace ``lines`` by one row per due marker. A marker whose tenor the cadence does not quote is missing."""
+    if is_broadcast(markers):
+        marked = stacked.join(markers, "cadence", how)
+    else:
+        marked = salted_join(stacked, markers, ["cadence"], "run_id", how)
     return (
-        stacked.join(markers, "cadence", how)
-        .withColumn("line", F.get("lines", "tenor"))
+        marked.withColumn("line", F.get("lines", "tenor"))
         .select(*stacked.drop("lines").columns, "ordinal", "marker", "quote_no", "line.*")
         .fillna({"status": MISSING})
     )
 
 
-def make_reports(runs: DataFrame, archive: Archive, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def make_reports(
+    runs: DataFrame, archive: Archive, rules: Rules = DEFAULT_RULES, read: Reader = read_everything
+) -> DataFrame:
     """``stack_cadences`` straight from the archive."""
-    return stack_cadences(runs, archive.feeds, read_everything(archive, rules), rules)
+    return stack_cadences(runs, archive.feeds, read(archive, rules), rules)
 
 
-def price_summary(runs: DataFrame, archive: Archive, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def price_summary(
+    runs: DataFrame, archive: Archive, rules: Rules = DEFAULT_RULES, read: Reader = read_everything
+) -> DataFrame:
     """The report lines of all runs: ``SUMMARY_COLUMNS``, launched_at, cadence and the source url."""
-    return attach_markers(make_reports(runs, archive, rules), archive.markers)
+    return attach_markers(make_reports(runs, archive, rules, read), archive.markers)
 
 
-def _follow_cadence(runs: DataFrame, feeds: DataFrame, pages: DataFrame, cadence: str, rules: Rules) -> DataFrame:
-    pages = fetched_when_due(pages, runs, cadence, rules)
-    return follow_links(cadence_links(runs, feeds, pages, cadence, rules), read_report_pages(pages, rules))
+def follow_to_workbooks(links: DataFrame, reports: DataFrame, feeds: DataFrame, sheets: DataFrame) -> DataFrame:
+    """``follow_links``, and on to the run's latest download of the workbook that the followed page links to.
 
-
-def follow_attachments(followed: DataFrame, feeds: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Add the reading of the run's latest download of the workbook that the followed page links to."""
-    roots = feeds.select(F.col("feed_id").alias("capture_feed_id"), "site_root")
+    The workbook's address is completed on the captures, which all have a feed. After that, rows meet only by run.
+    """
+    rooted = with_site_root(reports, feeds, "capture_id")
+    linking = rooted.withColumn("attachment_url", absolute_url(F.col("attachment_href"), F.col("site_root")))
     downloads = latest(sheets, ("run_id", "url"), DOWNLOAD_ORDER).drop("fetched_at")
-    return (
-        followed.join(roots, "capture_feed_id", "left")
-        .withColumn("attachment_url", absolute_url(F.col("attachment_href"), F.col("site_root")))
-        .join(downloads.withColumnRenamed("url", "attachment_url"), ["run_id", "attachment_url"], "left")
-    )
+    followed = follow_links(links, linking.drop("feed_id", "site_root"))
+    return followed.join(downloads.withColumnRenamed("url", "attachment_url"), ["run_id", "attachment_url"], "left")
+
+
+def _links_and_reports(
+    runs: DataFrame, feeds: DataFrame, pages: DataFrame, cadence: str, rules: Rules
+) -> tuple[DataFrame, DataFrame]:
+    pages = fetched_when_due(pages, runs, cadence, rules)
+    return cadence_links(runs, feeds, pages, cadence, rules), read_report_pages(pages, rules)
 
 
 def _daily_lines() -> Column:

@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.operators.intake import ACCEPTED, judge_captures, time_spans
+from pricedesk.sinks.loaded_files import LoadedFiles
 from pricedesk.sinks.pages import PageStore
-from pricedesk.sinks.tables import store_screened, store_table
-from pricedesk.sources.files import load_in_groups, read_page_files
+from pricedesk.sinks.tables import store_screened
+from pricedesk.sources.files import PAGE_FILES
 from pricedesk.sources.tables import read_table
 from pricedesk.workspace import new_folder
 
 
 def scan_report_pages(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load a folder tree of captured HTML files into a page table in folders by run date."""
-    table = f"{out_dir or new_folder(spark, 'pages')}/loaded_pages"
-    return store_table(load_in_groups(spark, files_dir, read_page_files), table, "run_date")
+    """Load a folder tree of captured HTML files into a page table in folders by run date.
+
+    Executors list and read the files, and a later launch reads only those that are new or have changed.
+    """
+    pages = LoadedFiles(spark, out_dir or new_folder(spark, "pages"), "loaded_pages", PAGE_FILES)
+    pages.load(files_dir)
+    return pages.rows()
 
 
 def validate_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

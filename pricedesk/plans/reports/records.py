@@ -11,20 +11,12 @@ from pricedesk.operators.retention import PAGE, WORKBOOK, judge_items
 from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sinks.captures import CaptureStore
 from pricedesk.sinks.gate import RunGate
-from pricedesk.sinks.reports import BY_RUN_DATE
-from pricedesk.sinks.snapshots import SnapshotTable
-from pricedesk.sinks.tables import store_table
+from pricedesk.sinks.loaded_files import LoadedFiles
 from pricedesk.sources.archive import read_page_inputs
-from pricedesk.sources.files import load_in_groups
-from pricedesk.sources.mailbox import mailed_prices, read_mail_files
+from pricedesk.sources.mailbox import MAIL_FILES
 from pricedesk.sources.tables import read_table
 from pricedesk.workspace import materialize, new_folder
 
-_MAILED_SCHEMA = (
-    "run_id bigint, row_idx int, run_date date, sent_at timestamp_ntz, parts string, marker string, quote_no string, "
-    "value double, reference_date string, actual_date string"
-)
-
 
 def gate_failed_runs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
@@ -38,15 +30,11 @@ def gate_failed_runs(
 def load_report_mailbox(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load past report mails into one table of the prices that were sent, and quarantine those that are of no use.
 
-    A mail that is loaded again replaces its own rows.
+    Only new and changed files are read. A mail that is loaded again, also from another folder, replaces its own rows.
     """
-    out_dir = out_dir or new_folder(spark, "mailbox")
-    mails = load_in_groups(spark, files_dir, read_mail_files)
-    store_table(mails.filter("reason is not null"), f"{out_dir}/quarantined_mails")
-    table = SnapshotTable(spark, f"{out_dir}/mailed_prices", _MAILED_SCHEMA, BY_RUN_DATE)
-    sound = mails.filter("reason is null")
-    table.swap(sound, ["run_id"], mailed_prices(sound))
-    return table.read()
+    mails = LoadedFiles(spark, out_dir or new_folder(spark, "mailbox"), "mailed_prices", MAIL_FILES)
+    mails.load(files_dir)
+    return mails.rows()
 
 
 def prune_capture_archive(
@@ -58,7 +46,8 @@ def prune_capture_archive(
 ) -> DataFrame:
     """Copy pages and workbooks into a store, and remove those before the cut-off on which no report rests.
 
-    Every item is returned with its fate, also those that an earlier launch removed. The input is not changed.
+    Every item is returned with its fate, also those that an earlier launch removed. The input is not changed. Files
+    that hold removed items are deleted if this application wrote them, and otherwise listed in ``_deletable.txt``.
     """
     store = CaptureStore(spark, store_dir or new_folder(spark, "captures"))
     runs, feeds, pages = read_page_inputs(spark, data_dir)
@@ -66,4 +55,5 @@ def prune_capture_archive(
     store.add(WORKBOOK, read_table(spark, data_dir, "workbooks"))
     items = materialize(judge_items(runs, feeds, store.table(PAGE).read(), store.table(WORKBOOK).read(), cutoff, rules))
     store.remove(items.filter("action = 'expired'"))
+    store.free_space()
     return items.filter("action != 'expired'").unionByName(store.log.read()).drop("fetched_at")

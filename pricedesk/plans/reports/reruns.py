@@ -1,7 +1,8 @@
-"""Making reports again: for a whole archive, or for the runs whose pages came late."""
+"""Making reports again: for a whole archive, for the runs whose pages came late, or under other rules."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from itertools import groupby
 
@@ -9,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.operators.discovery import distinct_runs
-from pricedesk.operators.readings import Readings, read_everything
-from pricedesk.operators.report_health import changed_lines, with_lateness
+from pricedesk.operators.readings import Reader, Readings, read_everything
+from pricedesk.operators.report_health import changed_lines, rule_effects, with_lateness
 from pricedesk.operators.summary import OK, attach_markers, price_summary, stack_cadences
 from pricedesk.rules import DEFAULT_RULES, Rules
-from pricedesk.sinks.reports import BY_RUN_DATE, SUMMARY_SCHEMA
-from pricedesk.sinks.snapshots import SnapshotTable
+from pricedesk.sinks.readings import reader
+from pricedesk.sinks.reports import SUMMARY_SCHEMA
+from pricedesk.sinks.run_index import BUCKETS, with_run_index
+from pricedesk.sinks.snapshots import BY_RUN_DATE, SnapshotTable
 from pricedesk.sources.archive import Archive, read_archive
 from pricedesk.sources.tables import read_table
 from pricedesk.workspace import new_folder, scratch_tables
@@ -23,6 +26,14 @@ _CHANGES_SCHEMA = (
     "run_id bigint, feed_id bigint, run_date date, ordinal bigint, old_value double, new_value double, "
     "old_actual_date string, new_actual_date string, old_status string, new_status string"
 )
+# A stricter daily title, a looser heading, contract instead of spot prices, and two newer wordings of the notice.
+TRIAL_RULES = replace(
+    DEFAULT_RULES,
+    daily_title="Daily North America -",
+    heading="Benzene (",
+    price_kind="Contract",
+    price_phrases=(*DEFAULT_RULES.price_phrases, "agreed level of", "final figure of"),
+)
 
 
 def resume_backfill(
@@ -32,16 +43,20 @@ def resume_backfill(
     first: date = date.min,
     last: date = date.max,
     rules: Rules = DEFAULT_RULES,
+    readings_dir: str | None = None,
+    index_buckets: int = BUCKETS,
 ) -> DataFrame:
     """Store the summaries of all runs from ``first`` to ``last`` month by month, and tally them by feed and day.
 
     One month is done on trial, so that wrong settings fail early. The job then starts over from the
-    stored progress, just as it does when it is launched again after a stop.
+    stored progress, just as it does when it is launched again after a stop. The archive's keys are read once, into
+    a stored index that tells each month which dates to open.
     """
     out_dir = out_dir or new_folder(spark, "backfill")
-    runs, archive = read_table(spark, data_dir, "runs"), read_archive(spark, data_dir)
+    runs, read = read_table(spark, data_dir, "runs"), reader(readings_dir)
+    archive = with_run_index(read_archive(spark, data_dir), f"{out_dir}/run_index", index_buckets)
     for max_months in (1, None):
-        backfill_months(run_summaries(spark, out_dir), runs, archive, first, last, rules, max_months)
+        backfill_months(run_summaries(spark, out_dir), runs, archive, first, last, rules, max_months, read)
     stored = run_summaries(spark, out_dir).read().filter(F.col("run_date").between(str(first), str(last)))
     return stored.groupBy("feed_id", "run_date").agg(
         F.count_distinct("run_id").alias("n_runs"),
@@ -64,6 +79,7 @@ def backfill_months(
     last: date = date.max,
     rules: Rules = DEFAULT_RULES,
     max_months: int | None = None,
+    read: Reader = read_everything,
 ) -> list[str]:
     """Do the unfinished months of the range, earliest first, and return the spans of days that were done.
 
@@ -78,7 +94,7 @@ def backfill_months(
     done = []
     for month in pending[:max_months]:
         month_runs = runs.filter(day.between(min(month), max(month)))
-        lines = price_summary(month_runs, archive.of_runs(month_runs), rules)
+        lines = price_summary(month_runs, archive.of_runs(month_runs), rules, read)
         table.replace(month, lines, {str(each): n_runs for each, n_runs in month.items()})
         done.append(f"{min(month)}/{max(month)}")
     return done
@@ -123,3 +139,20 @@ def reprocess_late_captures(
         changes.swap(late_runs, ["run_id"], changed_lines(old, redone))
         table.swap(late_runs, ["run_id"], redone)
     return changes.read()
+
+
+def trial_extraction_rules(
+    spark: SparkSession,
+    data_dir: str,
+    readings_dir: str | None = None,
+    trial_rules: Rules = TRIAL_RULES,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Replay the whole archive under trial rules, and list the report lines that would gain, lose or change anything.
+
+    Nothing is published. What is read under either set of rules is kept in ``readings_dir``, so a later trial parses
+    only new documents, and only those kinds of document whose rules it changes.
+    """
+    runs, archive = read_table(spark, data_dir, "runs"), read_archive(spark, data_dir)
+    read = reader(readings_dir or new_folder(spark, "readings"))
+    return rule_effects(*(price_summary(runs, archive, each, read) for each in (rules, trial_rules)))

@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pricedesk.operators import discovery, summary
 from pricedesk.operators.readings import read_index_pages
 from pricedesk.rules import DEFAULT_RULES, Rules
+from pricedesk.sinks.readings import reader
 from pricedesk.sources.archive import read_archive, read_page_inputs
 from pricedesk.sources.tables import read_table
 
 
-def price_summary(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The whole report: three to five marker prices for every run, each with its dates and a status."""
-    lines = summary.price_summary(read_table(spark, data_dir, "runs"), read_archive(spark, data_dir), rules)
-    return lines.select(*summary.SUMMARY_COLUMNS)
+def price_summary(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, readings_dir: str | None = None
+) -> DataFrame:
+    """The whole report: three to five marker prices for every run, each with its dates and a status.
+
+    Jobs that are given the same ``readings_dir`` parse each page and workbook only once between them.
+    """
+    runs, archive = read_table(spark, data_dir, "runs"), read_archive(spark, data_dir)
+    return summary.price_summary(runs, archive, rules, reader(readings_dir)).select(*summary.SUMMARY_COLUMNS)
 
 
 def discover_reports(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

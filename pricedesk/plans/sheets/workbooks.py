@@ -6,18 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.operators import sheet_history
+from pricedesk.operators.latest import latest
 from pricedesk.rules import DEFAULT_RULES, Rules
-from pricedesk.sinks.tables import store_screened, store_table
-from pricedesk.sources.files import load_in_groups, read_workbook_files
+from pricedesk.sinks.loaded_files import LoadedFiles
+from pricedesk.sinks.tables import store_table
+from pricedesk.sources.files import WORKBOOK_FILES
 from pricedesk.sources.tables import read_table
 from pricedesk.workspace import new_folder
 
 
 def scan_workbook_files(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load a folder tree of downloads into a table, and quarantine with a reason those that are no workbooks."""
-    folder = f"{out_dir or new_folder(spark, 'workbooks')}/workbook_files"
-    stored = store_screened(load_in_groups(spark, files_dir, read_workbook_files), F.col("readable"), folder)
-    return stored.select("download_id", "run_date", "n_bytes", "sha256", "readable", "n_sheets", "first_sheet")
+    """Load a folder tree of downloads into a table, and quarantine with a reason those that are no workbooks.
+
+    Executors list and read the files, and a later launch reads only those that are new or have changed.
+    """
+    downloads = LoadedFiles(spark, out_dir or new_folder(spark, "workbooks"), "loaded_workbooks", WORKBOOK_FILES)
+    downloads.load(files_dir)
+    files = downloads.files().withColumn("readable", F.col("reason").isNull())
+    newest = latest(files, WORKBOOK_FILES.key, ("modified_at", "path"))
+    return newest.select("download_id", "run_date", "n_bytes", "sha256", "readable", "n_sheets", "first_sheet")
 
 
 def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:

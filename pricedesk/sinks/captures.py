@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.operators.retention import PAGE, WORKBOOK
+from pricedesk.sinks.cleanup import free_space
 from pricedesk.sinks.snapshots import CompanionTable, Folders, SnapshotTable
 from pricedesk.sources.schemas import SCHEMAS
 from pricedesk.workspace import scratch_tables
@@ -18,11 +19,12 @@ _KINDS = {PAGE: ("report_pages", "capture_id"), WORKBOOK: ("workbooks", "downloa
 class CaptureStore:
     """The tables report_pages and workbooks and the log ``removed_items``, in folders by fetch day.
 
-    All three change in one commit, so an item is always either stored or logged. The space of removed items comes
-    free when the tables' ``superseded_folders`` are deleted.
+    All three change in one commit, so an item is always either stored or logged. ``free_space`` then deletes the
+    files that held the removed items.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str):
+        self.folder = store_dir
         self.log = SnapshotTable(spark, f"{store_dir}/removed_items", _LOG, Folders("day", "fetched_at"))
 
     def table(self, kind: str) -> CompanionTable:
@@ -38,7 +40,7 @@ class CaptureStore:
         new = fetches.join(known, key, "left_anti")
         if days := table.dates_of(new):
             table.replace(days, table.read(days).unionByName(new.dropDuplicates([key])))
-            self.log.replace((), self.log.read(()), table.as_note())
+            self.log.annotate(table.as_note())
 
     def remove(self, items: DataFrame) -> None:
         """Take ``judge_items`` rows out of the store and into the log, rewriting only their days."""
@@ -52,6 +54,10 @@ class CaptureStore:
                 notes |= table.as_note()
             self.log.replace(days, self.log.read(days).unionByName(items), notes)
 
+    def free_space(self) -> list[str]:
+        """Apply ``cleanup.free_space`` to the store."""
+        return free_space(self.folder, [self.log, *map(self.table, _KINDS)])
+
 
 def _ids(items: DataFrame, kind: str) -> DataFrame:
     return items.filter(F.col("kind") == kind).select(F.col("item_id").alias(_KINDS[kind][1]))

@@ -8,23 +8,36 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricedesk.workspace import arrow_location, hadoop_path
+
 
 def write_files(files: DataFrame, root: str) -> int:
     """Store each row's binary ``content`` at its relative ``path`` below ``root``, and count the files.
 
     A file is written under a hidden name and then moved into place, so readers never meet half a
-    file, and a retried task or a rerun simply replaces it.
+    file, and a retried task or a rerun simply replaces it. One that has the content already is left alone, so that
+    loaders do not take it for new.
     """
-    location = _prepare(files.sparkSession, root)
+    hadoop_system, root_path = hadoop_path(files.sparkSession, root)
+    hadoop_system.mkdirs(root_path)
+    location = arrow_location(files.sparkSession, root)
+
+    def holds(system: FileSystem, path: str, content: pa.Buffer) -> bool:
+        if system.get_file_info(path).size != content.size:
+            return False
+        with system.open_input_stream(path, compression=None) as stream:
+            return stream.readall() == content.to_pybytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(location)
         known_folders = set()
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                if holds(system, f"{base}/{path}", content.as_buffer()):
+                    continue
                 folder, name = posixpath.split(f"{base}/{path}")
                 if folder not in known_folders:
                     system.create_dir(folder)
@@ -37,11 +50,3 @@ def write_files(files: DataFrame, root: str) -> int:
 
     written = files.select("path", "content").mapInArrow(write, "written bigint")
     return written.agg(F.sum("written")).first()[0] or 0
-
-
-def _prepare(spark: SparkSession, root: str) -> str:
-    """Create the folder where Spark would resolve it, and return its address in Arrow's spelling."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    system.mkdirs(path)
-    return system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)

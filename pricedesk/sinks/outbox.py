@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedesk.operators.latest import latest
-from pricedesk.sinks.reports import BY_RUN_DATE
-from pricedesk.sinks.snapshots import SnapshotTable
+from pricedesk.sinks.snapshots import BY_RUN_DATE, SnapshotTable
 from pricedesk.workspace import scratch_tables
 
 

@@ -6,33 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.operators.intake import PAGE_KEY, compare_captures, keep_latest_captures
+from pricedesk.sinks.run_index import BUCKETS, RunIndex
 from pricedesk.sinks.snapshots import Folders, SnapshotTable
 from pricedesk.sources.schemas import SCHEMAS
 from pricedesk.workspace import scratch_tables
 
 
 class PageStore:
-    """The table ``page_store``, in folders by the day on which a page was first fetched."""
+    """The table ``page_store``, in folders by the day on which a page was first fetched, and an index of its runs."""
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, index_buckets: int = BUCKETS):
         schema = f"{SCHEMAS['report_pages'].toDDL()}, first_fetched_at timestamp_ntz"
         self._table = SnapshotTable(spark, f"{out_dir}/page_store", schema, Folders("day", "first_fetched_at"))
+        self._index = RunIndex(spark, f"{out_dir}/page_store_index", index_buckets)
+        self._indexed = {"index_buckets": index_buckets}
 
     def load(self, pages: DataFrame) -> None:
         """Upsert captures. Loads may come in any order, and twice.
 
         The key columns tell which days change, so a load that brings nothing new rewrites nothing. Stored keys are
-        read only within the load's range of runs, and markup is shuffled once.
+        read only on the days that the index names for the load's runs, and markup is shuffled once.
         """
-        table, captures = self._table, pages.withColumn("first_fetched_at", F.col("fetched_at"))
-        in_range = F.col("run_id").between(*pages.agg(F.min("run_id"), F.max("run_id")).first())
+        table, index, captures = self._table, self._index, pages.withColumn("first_fetched_at", F.col("fetched_at"))
+        if table.dates and (index.is_empty or not self._indexed.items() <= table.notes.items()):
+            index.add(table.read(), "first_fetched_at")
+            table.annotate(self._indexed)
         places = F.explode(F.array_compact(F.array("old_first_fetched_at", "first_fetched_at")))
         with scratch_tables(table.spark) as store:
-            compared = store(compare_captures(captures, table.read().filter(in_range)))
+            compared = store(compare_captures(captures, table.read(table.dates and index.dates_of(pages))))
             if days := table.dates_of(compared.filter("changes").select(places.alias("first_fetched_at"))):
+                index.add(compared.filter("changes"), "first_fetched_at")
                 merged = keep_latest_captures(table.read(days).unionByName(captures))
-                stored_elsewhere = compared.filter(~table.folders.holds(days))
-                table.replace(days, merged.join(stored_elsewhere, PAGE_KEY, "left_anti"), rebalance=False)
+                staying = compared.filter(~table.folders.holds(days))
+                table.replace(days, merged.join(staying, PAGE_KEY, "left_anti"), self._indexed, rebalance=False)
 
     def read(self) -> DataFrame:
         """The latest capture of every run and address, with the time of its first fetch."""

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import format_date_key
 from pricedesk.operators.presentation import workbook_cells
 from pricedesk.sinks.files import write_files
 from pricedesk.sinks.xlsx import pack_workbooks
-from pricedesk.sources.files import folder_key, load_in_groups, path_key, scan_files
+from pricedesk.sources.files import FileKind, folder_key, path_key
 from pricedesk.sources.xlsx import scan_all_sheets
+from pricedesk.workspace import task_count
 
 
 def with_workbook(reports: DataFrame) -> DataFrame:
@@ -18,8 +19,7 @@ def with_workbook(reports: DataFrame) -> DataFrame:
 
     Packing costs far more per byte than Spark assumes, so the rows are spread over all tasks first.
     """
-    spark = reports.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = task_count(reports.sparkSession)
     name = F.format_string("prices_%d_%s.xlsx", "feed_id", format_date_key(F.col("run_date")))
     laid_out = reports.repartition(tasks, "run_id").withColumns({"file_name": name, "cells": workbook_cells()})
     return pack_workbooks(laid_out.drop("lines", "sources"))
@@ -31,13 +31,17 @@ def write_report_workbooks(reports: DataFrame, folder: str) -> int:
     return write_files(with_workbook(reports).withColumn("path", path), folder)
 
 
-def read_report_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every filled cell of the stored reports, as text or as a number."""
-    return load_in_groups(spark, folder, _read_cells)
+def _identify(files: DataFrame) -> DataFrame:
+    feed_id = path_key("/prices_([^/_]*)_[^/]*", "bigint").alias("feed_id")
+    return files.select("*", feed_id, folder_key("run_date", "date"))
 
 
-def _read_cells(spark: SparkSession, folders: list[str]) -> DataFrame:
-    files = scan_files(spark, folders, "xlsx").select(
-        path_key("/prices_([^/_]*)_[^/]*", "bigint").alias("feed_id"), folder_key("run_date", "date"), "content"
-    )
-    return scan_all_sheets(files)
+# The stored reports, read back: a row per filled cell, as text or as a number.
+REPORT_FILES = FileKind(
+    extension="xlsx",
+    key=("feed_id", "run_date"),
+    facts="feed_id bigint, run_date date",
+    schema="feed_id bigint, run_date date, sheet string, row_idx int, col_idx int, text string, number double",
+    identify=_identify,
+    unpack=lambda files: scan_all_sheets(files.select("feed_id", "run_date", "content")),
+)

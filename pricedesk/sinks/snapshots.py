@@ -7,19 +7,22 @@ into a fresh version folder and then publishes a small manifest:
     <table>/version=000002-<random>/run_date=2024-01-05/part-....parquet
     <table>/_manifests/000002.json      which version holds each date
 
-Readers follow the newest manifest, so they see an update wholly or not at all. Nothing is deleted;
-``superseded_folders`` tells a retention job what may go. Of two writers that start from one version, the later is
-refused. That is certain on HDFS and on local or mounted disks; on an object store, keep to one writer at a time.
+Readers follow the newest manifest, so they see an update wholly or not at all. An update deletes nothing; see
+``cleanup`` for that. Of two writers that start from one version, the later is refused. That is certain on HDFS and
+on local or mounted disks; on an object store, keep to one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import posixpath
+import re
+import time
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +32,10 @@ from pyspark.sql.types import StructType
 from pricedesk.functions.calendars import month_start
 from pricedesk.sinks.tables import save_in_folders
 
+_VERSION = re.compile("version=([0-9]+)-[0-9a-f]+/")
+# The version folders that this application has named and written. It deletes from no others.
+_own_versions: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Folders:
@@ -48,6 +55,9 @@ class Folders:
         return self.value().isin(sorted(dates))
 
 
+BY_RUN_DATE = Folders("run_date", "run_date")
+
+
 class ConcurrentUpdate(RuntimeError):
     """Another writer changed the table after it was opened."""
 
@@ -85,11 +95,11 @@ class SnapshotTable:
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The current rows, of all folders or just the given ones. Later updates do not affect the result."""
         wanted = self.dates if dates is None else self.dates.intersection(dates)
-        if not wanted:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        paths = [f"{self.path}/{self._folder(day)}" for day in sorted(wanted)]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._read([self._folder(self._manifest, day.isoformat()) for day in sorted(wanted)])
+
+    def read_all_versions(self) -> DataFrame:
+        """Every row that any file still holds, whether it is current, superseded or was never committed."""
+        return self._read(self._stored_folders())
 
     def replace(
         self, dates: Iterable[date], rows: DataFrame, notes: Mapping[str, Any] | None = None, rebalance: bool = True
@@ -98,8 +108,8 @@ class SnapshotTable:
 
         Without ``rebalance``, each task writes its own file into every folder, which spares bulky rows a shuffle.
         """
-        number = self.version + 1
-        version = f"version={number:06d}-{uuid.uuid4().hex[:12]}"
+        version = f"version={self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        _own_versions.add(f"{self.path}/{version}")
         name = self.folders.name
         placed = rows.to(self.schema).withColumn(name, self.folders.value())
         if rebalance:
@@ -112,10 +122,11 @@ class SnapshotTable:
         kept = {day: holder for day, holder in self._manifest["dates"].items() if day not in replaced}
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"{self.path}: rows fall into folders that are not being replaced: {clashes}")
+        self._advance(kept | written, notes or {})
 
-        manifest = {"number": number, "dates": kept | written, "notes": {**self.notes, **(notes or {})}}
-        self._commit(manifest)
-        self._manifest = manifest
+    def annotate(self, notes: Mapping[str, Any]) -> None:
+        """Commit notes, and leave the rows as they are."""
+        self._advance(self._manifest["dates"], notes)
 
     def upsert(
         self,
@@ -142,17 +153,39 @@ class SnapshotTable:
             self.replace(dates, merge(self.read(dates).unionByName(changes)), notes)
         return dates
 
-    def swap(self, owners: DataFrame, keys: Sequence[str], rows: DataFrame) -> None:
+    def swap(
+        self, owners: DataFrame, keys: Sequence[str], rows: DataFrame, notes: Mapping[str, Any] | None = None
+    ) -> None:
         """Put ``rows`` in place of all stored rows with the keys of the materialized ``owners``, within their dates."""
         if dates := self.dates_of(owners):
             others = self.read(dates).join(owners, list(keys), "left_anti")
-            self.replace(dates, others.unionByName(rows.select(*self.schema.names)))
+            self.replace(dates, others.unionByName(rows.select(*self.schema.names)), notes)
+
+    def superseded_folders(self, grace: timedelta = timedelta()) -> list[str]:
+        """Date folders that no version has used within ``grace``, and that no running update can still commit."""
+        used = {self._folder(manifest, day) for manifest in self._recent_manifests(grace) for day in manifest["dates"]}
+        unused = (folder for folder in self._stored_folders() if folder not in used)
+        return [f"{self.path}/{folder}" for folder in unused if int(_VERSION.match(folder)[1]) <= self.version]
+
+    def drop_superseded(self, grace: timedelta = timedelta()) -> list[str]:
+        """Delete the ``superseded_folders`` that this application has written, and return the others."""
+        stored, superseded = self._stored_folders(), self.superseded_folders(grace)
+        own = {path.removeprefix(f"{self.path}/") for path in superseded if posixpath.dirname(path) in _own_versions}
+        emptied = set(map(posixpath.dirname, own)) - {posixpath.dirname(folder) for folder in set(stored) - own}
+        for folder in (*own, *emptied):
+            self._files.delete(folder)
+        return [path for path in superseded if posixpath.dirname(path) not in _own_versions]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.schema.names)
 
-    def superseded_folders(self) -> list[str]:
-        """Date folders that the current version does not use. Ask while no update is running."""
-        current = set(map(self._folder, self.dates))
-        found = self._files.list(f"version=*/{self.folders.name}=*")
-        return [f"{self.path}/{folder}" for folder in sorted(found) if folder not in current]
+    def _advance(self, dates: Mapping[str, str], notes: Mapping[str, Any]) -> None:
+        manifest = {"number": self.version + 1, "time": time.time(), "dates": dates, "notes": {**self.notes, **notes}}
+        self._commit(manifest)
+        self._manifest = manifest
 
     def _newest_manifest(self) -> dict | None:
         newest = max(self._files.list("_manifests/*.json"), key=lambda name: (len(name), name), default=None)
@@ -162,8 +195,18 @@ class SnapshotTable:
         if not self._files.publish(f"_manifests/{manifest['number']:06d}.json", json.dumps(manifest)):
             raise ConcurrentUpdate(f"{self.path} already has an update {manifest['number']}")
 
-    def _folder(self, day: date) -> str:
-        return f"{self._manifest['dates'][day.isoformat()]}/{self.folders.name}={day.isoformat()}"
+    def _recent_manifests(self, grace: timedelta) -> Iterator[dict]:
+        """The manifests that were the newest at any time within ``grace``."""
+        manifest, since = self._manifest, time.time() - grace.total_seconds()
+        yield manifest
+        while grace and manifest["number"] > 1 and manifest.get("time", 0) > since:
+            yield (manifest := json.loads(self._files.read(f"_manifests/{manifest['number'] - 1:06d}.json")))
+
+    def _stored_folders(self) -> list[str]:
+        return sorted(filter(_VERSION.match, self._files.list(f"version=*/{self.folders.name}=*")))
+
+    def _folder(self, manifest: dict, day: str) -> str:
+        return f"{manifest['dates'][day]}/{self.folders.name}={day}"
 
 
 class CompanionTable(SnapshotTable):
@@ -172,9 +215,9 @@ class CompanionTable(SnapshotTable):
     Its updates are seen by others once the owner has been updated with ``as_note``.
     """
 
-    def __init__(self, owner: SnapshotTable, name: str, schema: str):
+    def __init__(self, owner: SnapshotTable, name: str, schema: str, folders: Folders | None = None):
         self._owner, self._name = owner, name
-        super().__init__(owner.spark, f"{owner.path.rpartition('/')[0]}/{name}", schema, owner.folders)
+        super().__init__(owner.spark, f"{owner.path.rpartition('/')[0]}/{name}", schema, folders or owner.folders)
 
     def as_note(self) -> dict[str, Any]:
         """The note that commits this table's updates so far."""
@@ -186,6 +229,15 @@ class CompanionTable(SnapshotTable):
     def _commit(self, manifest: dict) -> None:
         """Left to the owner's next update."""
 
+    def _recent_manifests(self, grace: timedelta) -> Iterator[dict]:
+        committed = (manifest["notes"].get(self._name) for manifest in self._owner._recent_manifests(grace))
+        return filter(None, [self._manifest, *committed])
+
+
+def notes_of(*tables: CompanionTable) -> dict[str, Any]:
+    """The notes that commit the updates of several companions."""
+    return {name: manifest for table in tables for name, manifest in table.as_note().items()}
+
 
 class _Files:
     """Small files below one folder of any Hadoop file system. Names are relative to that folder."""
@@ -207,6 +259,9 @@ class _Files:
         finally:
             stream.close()
 
+    def delete(self, name: str) -> None:
+        self._system.delete(self._path(name), True)
+
     def publish(self, name: str, text: str) -> bool:
         """Make the file appear whole, unless it is already there."""
         draft, target = self._path(f"{name}.{uuid.uuid4().hex}"), self._path(name)

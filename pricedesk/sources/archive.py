@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,23 +14,31 @@ from pricedesk.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Archive:
-    """Everything a report needs, apart from the runs that ask for one."""
+    """Everything a report needs, apart from the runs that ask for one.
+
+    ``folder`` is where the tables lie, and ``find_dates`` an index that names the dates of some runs' fetches.
+    """
 
     feeds: DataFrame
     markers: DataFrame
     pages: DataFrame
     workbooks: DataFrame
+    folder: str | None = None
+    find_dates: Callable[[DataFrame], list[date]] | None = None
 
     def of_runs(self, runs: DataFrame) -> Archive:
         """Only what these runs fetched, so that a job on a few runs does not parse the whole archive.
 
-        A fetcher may note another date than the run's. The dates to read are therefore looked up in the
-        two key columns first. Those dates and the range of the ids then skip other folders and row groups.
+        A fetcher may note another date than the run's. The dates to read are therefore looked up first: in the
+        index, or without one in the two key columns. They and the range of the ids skip other folders and row groups.
         """
         ids = runs.select("run_id")
         in_range = F.col("run_id").between(*ids.agg(F.min("run_id"), F.max("run_id")).first())
-        noted = self.pages.select("run_id", "run_date").union(self.workbooks.select("run_id", "run_date"))
-        days = noted.filter(in_range).join(ids, "run_id", "left_semi").agg(F.collect_set("run_date")).first()[0]
+        if self.find_dates:
+            days = self.find_dates(ids)
+        else:
+            noted = self.pages.select("run_id", "run_date").union(self.workbooks.select("run_id", "run_date"))
+            days = noted.filter(in_range).join(ids, "run_id", "left_semi").agg(F.collect_set("run_date")).first()[0]
 
         def narrowed(fetches: DataFrame) -> DataFrame:
             return fetches.filter(in_range & F.col("run_date").isin(days)).join(ids, "run_id", "left_semi")
@@ -43,6 +53,7 @@ def read_archive(spark: SparkSession, data_dir: str) -> Archive:
         read_table(spark, data_dir, "markers"),
         read_table(spark, data_dir, "report_pages"),
         read_table(spark, data_dir, "workbooks"),
+        data_dir,
     )
 
 

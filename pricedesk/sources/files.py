@@ -1,44 +1,53 @@
-"""Folder trees of captured files, read with the keys that their paths carry."""
+"""Kinds of captured files, and the keys that their paths carry."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk.sources.file_tree import list_files, with_content
 from pricedesk.sources.xlsx import inspect_files
-from pricedesk.workspace import hadoop_path, materialize
+from pricedesk.workspace import materialize
 
+Step = Callable[[DataFrame], DataFrame]
 
-def load_in_groups(
-    spark: SparkSession, root: str, read: Callable[[SparkSession, list[str]], DataFrame], group_folders: int = 64
-) -> DataFrame:
-    """Read a whole tree, ``group_folders`` of its top folders at a time.
 
-    Spark keeps a list of all files that one scan reads. Each group is stored as Parquet before the next is listed.
+@dataclass(frozen=True)
+class FileKind:
+    """How the files with an ``extension`` become rows of a ``schema`` that has their ``key`` and a run_date.
+
+    ``identify`` adds to listed files what their paths tell, the key above all. ``inspect``, if given, adds what only
+    their content tells, with a ``reason`` for any that is of no use. Between them they supply the ``facts``, a schema
+    of what is recorded about each file. ``unpack`` then turns the sound files into rows, which are written without a
+    shuffle if they are ``bulky``.
     """
-    system, path = hadoop_path(spark, root)
-    folders, loose_files = [], []
-    for top in system.listStatus(path):
-        if not top.getPath().getName().startswith((".", "_")):
-            (folders if top.isDirectory() else loose_files).append(top.getPath().toString())
-    groups = [folders[first : first + group_folders] for first in range(0, len(folders), group_folders)]
-    groups = [group for group in (*groups, loose_files) if group] or [[root]]
-    return reduce(DataFrame.union, (materialize(read(spark, group)) for group in groups))
 
+    extension: str
+    key: tuple[str, ...]
+    facts: str
+    schema: str
+    identify: Step
+    unpack: Step = lambda files: files
+    inspect: Step | None = None
+    bulky: bool = True
+
+
+def scan_files(spark: SparkSession, root: str, extension: str) -> DataFrame:
+    """The path, size, time and content of every file with the extension, at any depth below ``root``."""
+    return with_content(list_files(spark, root, extension, materialize), root)
 
-def scan_files(spark: SparkSession, root: str | list[str], extension: str) -> DataFrame:
-    """The path, length and content of every file with the extension, at any depth below ``root``."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
-    return reader.load(root)
+
+def try_path_key(path_end: str, data_type: str) -> Column:
+    """What a pattern for the end of the file's path captures, or null for a file outside the layout."""
+    return F.get(F.regexp_extract_all("path", F.lit(rf"{path_end}\z"), 1), 0).try_cast(data_type)
 
 
 def path_key(path_end: str, data_type: str) -> Column:
-    """What a pattern for the end of the file's path captures. A file outside the layout stops the job."""
-    value = F.get(F.regexp_extract_all("path", F.lit(rf"{path_end}\z"), 1), 0).try_cast(data_type)
-    return F.coalesce(value, F.raise_error(F.concat(F.lit("unexpected path: "), "path")))
+    """Like ``try_path_key``, but a file outside the layout stops the job."""
+    return F.coalesce(try_path_key(path_end, data_type), F.raise_error(F.concat(F.lit("unexpected path: "), "path")))
 
 
 def folder_key(name: str, data_type: str) -> Column:
@@ -46,30 +55,39 @@ def folder_key(name: str, data_type: str) -> Column:
     return path_key(rf"\A.*/{name}=([^/]*)/.*", data_type).alias(name)
 
 
-def read_page_files(spark: SparkSession, root: str | list[str]) -> DataFrame:
-    """One row per ``run_date=<date>/role=<role>/<capture_id>.html``, with its size and exact UTF-8 content."""
-    # The role is percent-encoded in the folder name, and that again in the file's address.
-    role = _percent_decoded(_percent_decoded(folder_key("role", "string")))
-    return scan_files(spark, root, "html").select(
-        path_key("/([^/]*)[.]html", "bigint").alias("capture_id"),
-        folder_key("run_date", "date"),
-        role.alias("role"),
-        F.col("length").alias("n_bytes"),
-        F.col("content").cast("string").alias("html"),
-    )
-
-
-def read_workbook_files(spark: SparkSession, root: str | list[str]) -> DataFrame:
-    """One row per ``run_date=<date>/<download_id>.xlsx``, with its digest and its tabs or its problem."""
-    files = scan_files(spark, root, "xlsx").select(
-        path_key("/([^/]*)[.]xlsx", "bigint").alias("download_id"),
-        folder_key("run_date", "date"),
-        F.col("length").alias("n_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-        "content",
-    )
-    return inspect_files(files).withColumn("readable", F.col("problem").isNull())
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _identify_pages(files: DataFrame) -> DataFrame:
+    # The role is percent-encoded in the folder name, where a plus sign is no blank.
+    role = F.url_decode(F.replace(folder_key("role", "string"), F.lit("+"), F.lit("%2B"))).alias("role")
+    capture_id = path_key("/([^/]*)[.]html", "bigint").alias("capture_id")
+    return files.select("*", capture_id, folder_key("run_date", "date"), role)
+
+
+def _identify_workbooks(files: DataFrame) -> DataFrame:
+    return files.select("*", path_key("/([^/]*)[.]xlsx", "bigint").alias("download_id"), folder_key("run_date", "date"))
+
+
+def _inspect_workbooks(files: DataFrame) -> DataFrame:
+    reason = F.when(F.col("problem").isNotNull(), "unreadable_workbook")
+    return inspect_files(files).withColumns({"sha256": F.sha2("content", 256), "reason": reason})
+
+
+# ``run_date=<date>/role=<role>/<capture_id>.html``: a row per file, with its exact UTF-8 content.
+PAGE_FILES = FileKind(
+    extension="html",
+    key=("capture_id",),
+    facts="capture_id bigint, run_date date",
+    schema="capture_id bigint, run_date date, role string, n_bytes bigint, html string",
+    identify=_identify_pages,
+    unpack=lambda files: files.withColumns({"n_bytes": F.length("content"), "html": F.col("content").cast("string")}),
+)
+
+_WORKBOOK_FACTS = "download_id bigint, run_date date, sha256 string, n_sheets int, first_sheet string"
+# ``run_date=<date>/<download_id>.xlsx``: a row per readable workbook, with its bytes.
+WORKBOOK_FILES = FileKind(
+    extension="xlsx",
+    key=("download_id",),
+    facts=f"{_WORKBOOK_FACTS}, problem string",
+    schema=f"{_WORKBOOK_FACTS}, content binary",
+    identify=_identify_workbooks,
+    inspect=_inspect_workbooks,
+)

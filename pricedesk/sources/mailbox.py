@@ -10,7 +10,7 @@ from email.errors import MessageError
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -18,16 +18,15 @@ from pricedesk.functions.columns import first_that_applies
 from pricedesk.functions.numbers import plain_decimal
 from pricedesk.operators.mail import WORKBOOK_MEDIA_TYPE
 from pricedesk.operators.presentation import SUMMARY_SHEET
-from pricedesk.sources.files import path_key, scan_files
+from pricedesk.sources.files import FileKind, try_path_key
 from pricedesk.sources.xlsx import inspect_files, scan_all_sheets
 
 _MAIL = pa.schema({"sent_at": pa.timestamp("us"), "subject": pa.string(), "parts": pa.string(), "content": pa.binary()})
 
 
-def read_mail_files(spark: SparkSession, root: str | list[str]) -> DataFrame:
-    """One row per ``<run_id>.eml`` with its dates, media types and workbook, and the ``reason`` if it is of no use."""
-    files = scan_files(spark, root, "eml").select(path_key("/([^/]*)[.]eml", "bigint").alias("run_id"), "content")
-    schema = from_arrow_schema(_MAIL, prefer_timestamp_ntz=True).add("run_id", "long")
+def inspect_mails(files: DataFrame) -> DataFrame:
+    """Add each mail's dates, media types and a ``reason`` if it is of no use. Its workbook becomes the ``content``."""
+    schema = f"{files.drop('content').schema.toDDL()}, {from_arrow_schema(_MAIL, prefer_timestamp_ntz=True).toDDL()}"
     run_date = F.regexp_extract("subject", r"([0-9]{4}-[0-9]{2}-[0-9]{2})\s*\z", 1).try_cast("date")
     reason = first_that_applies(
         no_workbook=F.col("content").isNull(),
@@ -36,11 +35,11 @@ def read_mail_files(spark: SparkSession, root: str | list[str]) -> DataFrame:
         no_run_date=F.col("run_date").isNull(),
     )
     mails = inspect_files(files.mapInArrow(_opened_batches, schema)).withColumn("run_date", run_date)
-    return mails.select("run_id", "run_date", "sent_at", "parts", "content", reason.alias("reason"), "problem")
+    return mails.withColumn("reason", reason)
 
 
 def mailed_prices(mails: DataFrame) -> DataFrame:
-    """From ``read_mail_files``, one row for each line below the header of each workbook's summary."""
+    """From ``inspect_mails``, one row for each line below the header of each workbook's summary."""
 
     def cell(column: int, value: Column) -> Column:
         return F.max(F.when(F.col("col_idx") == column, value))
@@ -59,7 +58,8 @@ def mailed_prices(mails: DataFrame) -> DataFrame:
 def _opened_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         opened = pa.RecordBatch.from_pylist([_open(raw.as_py()) for raw in batch["content"]], _MAIL)
-        yield opened.append_column("run_id", batch["run_id"])
+        carried = batch.drop_columns("content")
+        yield pa.record_batch(carried.columns + opened.columns, names=carried.column_names + opened.column_names)
 
 
 def _open(raw: bytes) -> dict[str, datetime | str | bytes | None]:
@@ -79,5 +79,20 @@ def _open(raw: bytes) -> dict[str, datetime | str | bytes | None]:
         return {}
 
 
+# ``<run_id>.eml``: a row per line of the attached summary. A mail with another name is set aside.
+MAIL_FILES = FileKind(
+    extension="eml",
+    key=("run_id",),
+    facts="run_id bigint, run_date date, sent_at timestamp_ntz, parts string, problem string",
+    schema=(
+        "run_id bigint, row_idx int, run_date date, sent_at timestamp_ntz, parts string, marker string, "
+        "quote_no string, value double, reference_date string, actual_date string"
+    ),
+    identify=lambda files: files.withColumn("run_id", try_path_key("/([^/]*)[.]eml", "bigint")),
+    unpack=mailed_prices,
+    inspect=inspect_mails,
+    bulky=False,
+)
+
 # Tasks carry this module's code with them, so that it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from pricedesk.sources.schemas import SCHEMAS
@@ -27,14 +28,24 @@ def check_schema(found: StructType, declared: StructType, location: str) -> None
         raise SchemaMismatch(f"{location}: {'; '.join(problems)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, modified: tuple[int, int] | None = None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
 
-    The stored schema is compared first, because Spark would quietly fill a missing column with nulls.
+    The stored schema is compared first, because Spark would quietly fill a missing column with nulls. With
+    ``modified``, only the files whose times in ``table_files`` lie in that range are read.
     """
     path, schema = f"{data_dir}/{name}.parquet", SCHEMAS[name]
     check_schema(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    rows = spark.read.schema(schema).parquet(path)
+    if modified:
+        rows = rows.filter(F.unix_micros("_metadata.file_modification_time").between(*modified))
+    return rows.select(*schema.names)
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path`` and ``length`` of each file of a table, and when it was ``modified``. No file is opened."""
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+    return files.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
 
 
 def read_stream(spark: SparkSession, inbox_dir: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:

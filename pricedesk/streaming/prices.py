@@ -15,7 +15,7 @@ from pricedesk.operators.skew import with_previous
 from pricedesk.sinks.snapshots import Folders
 from pricedesk.sources.tables import read_stream
 from pricedesk.streaming.job import StreamJob
-from pricedesk.workspace import materialize, scratch_tables
+from pricedesk.workspace import Store, materialize, scratch_tables
 
 SERIES = ["feed_id", "ordinal"]
 
@@ -108,7 +108,7 @@ class PriceAlerts(StreamJob):
             noted = new.select(*SERIES, month_start(F.col("day")).alias("month"), F.array("day").alias("days"))
             self.calendar.upsert(noted, [*SERIES, "month"], self._merge_days)
 
-            changed = self._with_predecessors(new, store(self._days_around(new)))
+            changed = self._with_predecessors(new, store(self._days_around(new)), store)
             before = {f"previous_{name}": F.col("previous")[name] for name in ("entry_id", "price")}
             jumped = ALERT_PARTS * F.abs(F.col("price") - F.col("previous.price")) > F.col("previous.price")
             self.alerts.swap(changed, ["entry_id"], changed.filter(jumped).withColumns(before))
@@ -125,11 +125,11 @@ class PriceAlerts(StreamJob):
         touched = around.join(new.select(*SERIES, "day").distinct(), [*SERIES, "day"])
         return touched.select(*SERIES, F.explode("days").alias("day")).dropna().distinct()
 
-    def _with_predecessors(self, new: DataFrame, days: DataFrame) -> DataFrame:
+    def _with_predecessors(self, new: DataFrame, days: DataFrame, store: Store) -> DataFrame:
         """The new entries and their successors, each with the ``previous`` entry of its series."""
         stored = self.entries.read(self.entries.dates_of(days)).join(days, [*SERIES, "day"], "left_semi")
         entries = new.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-        linked = with_previous(entries, SERIES, ENTRY_ORDER, ["entry_id", "price", "is_new"])
+        linked = with_previous(entries, SERIES, ENTRY_ORDER, ["entry_id", "price", "is_new"], store)
         return linked.filter("is_new or previous.is_new")
 
     @staticmethod

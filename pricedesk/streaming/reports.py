@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,12 @@ from pricedesk.operators.pages import (
     with_site_root,
     with_text,
 )
-from pricedesk.operators.readings import DAILY_TENORS, with_daily_means
+from pricedesk.operators.readings import DAILY_TENORS, Reader, read_everything, with_daily_means
 from pricedesk.operators.summary import make_reports
 from pricedesk.rules import DEFAULT_RULES, Rules
+from pricedesk.sinks.readings import reader
 from pricedesk.sinks.reports import ReportStore
+from pricedesk.sinks.run_index import BUCKETS, with_run_index
 from pricedesk.sinks.snapshots import Folders
 from pricedesk.sources.archive import Archive, read_archive
 from pricedesk.sources.tables import read_stream, read_table
@@ -36,10 +39,16 @@ from pricedesk.workspace import scratch_tables
 
 
 def incremental_summary(
-    spark: SparkSession, data_dir: str, inbox_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    inbox_dir: str,
+    out_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    readings_dir: str | None = None,
+    index_buckets: int = BUCKETS,
 ) -> DataFrame:
     """Make the reports of newly launched runs, keeping one current report per feed and day."""
-    job = IncrementalSummary(spark, out_dir, read_archive(spark, data_dir), rules)
+    job = IncrementalSummary(spark, out_dir, read_archive(spark, data_dir), rules, reader(readings_dir), index_buckets)
     return job.drain(read_stream(spark, inbox_dir, "runs"))
 
 
@@ -57,19 +66,37 @@ def stream_report_catalog(
 
 
 class IncrementalSummary(StreamJob):
-    """Each batch of runs parses only its own captures, and is published like any other rerun."""
+    """Each batch of runs parses only its own captures, and is published like any other rerun.
+
+    A stored index tells a batch on which dates its captures lie. The first batch of a launch adds to it the files
+    that the archive has gained since the last one.
+    """
 
     name = "current_reports"
 
-    def __init__(self, spark: SparkSession, out_dir: str, archive: Archive, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        archive: Archive,
+        rules: Rules = DEFAULT_RULES,
+        read: Reader = read_everything,
+        index_buckets: int = BUCKETS,
+    ):
         super().__init__(spark, out_dir)
-        self.archive, self.rules = archive, rules
+        self.archive, self.rules, self.read, self.index_buckets = archive, rules, read, index_buckets
         self.store = ReportStore(spark, self.folder)
 
+    @cached_property
+    def indexed(self) -> Archive:
+        """The archive with the job's index of runs."""
+        return with_run_index(self.archive, f"{self.folder}/run_index", self.index_buckets)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_tables(self.spark) as keep:
             runs = keep(latest_runs(batch))
-            self.store.publish(keep(make_reports(runs, self.archive.of_runs(runs), self.rules)), self.archive.markers)
+            reports = keep(make_reports(runs, self.indexed.of_runs(runs), self.rules, self.read))
+            self.store.publish(reports, self.archive.markers)
 
     def result(self) -> DataFrame:
         return self.store.summary()

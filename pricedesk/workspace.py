@@ -68,6 +68,17 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def arrow_location(spark: SparkSession, location: str) -> str:
+    """The address to which Spark resolves a location, in Arrow's spelling."""
+    system, path = hadoop_path(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks to spread work that costs far more per byte than Spark assumes."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,6 +11,7 @@ from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 from xml.dom.minidom import parseString
 
 from tests.builders import DAILY_TITLE, MONTHLY_TITLE, WEEKLY_TITLE, load_rows
@@ -18,6 +19,15 @@ from tests.builders import DAILY_TITLE, MONTHLY_TITLE, WEEKLY_TITLE, load_rows
 _MONTHS = [name.lower() for name in calendar.month_abbr]
 
 
+class Wording(NamedTuple):
+    """The rules that tests vary."""
+
+    daily_title: str = DAILY_TITLE
+    heading: str = "benzene (houston, tx basis)"
+    price_kind: str = "Spot"
+    phrases: tuple[str, ...] = ("settlement price of", "average value of")
+
+
 class Page(HTMLParser):
     """A page's text and its (href, text) links."""
 
@@ -108,7 +118,7 @@ def workbook_cells(content: bytes | None) -> dict[tuple[int, int], str]:
     return cells
 
 
-def spot_rows(download: dict | None) -> list[tuple[str | None, float | None, float | None]]:
+def spot_rows(download: dict | None, price_kind: str = "Spot") -> list[tuple[str | None, float | None, float | None]]:
     """The (label, low, high) of every row of a downloaded sheet, none if it is not usable."""
     cells = workbook_cells(download["content"]) if download and download["status"] == 200 else {}
     if not cells:
@@ -118,7 +128,7 @@ def spot_rows(download: dict | None) -> list[tuple[str | None, float | None, flo
     market = max((row for row, text in labels.items() if "market" in text), default=None)
     kind = max((row for row, text in labels.items() if "type" in text), default=bottom)
     products = {column for (row, column), text in cells.items() if row == market and "Benzene" in text}
-    spots = {column for (row, column), text in cells.items() if row == kind and "Spot" in text}
+    spots = {column for (row, column), text in cells.items() if row == kind and price_kind in text}
     low = min(products & spots, default=right)
     rows = range(bottom + 1) if low < right else ()
     return [(cells.get((row, 0)), number(cells.get((row, low))), number(cells.get((row, low + 1)))) for row in rows]
@@ -141,8 +151,8 @@ def periods(day: date) -> dict[str, date]:
 class RunReport:
     """One run's links and lines, from its own captures and downloads."""
 
-    def __init__(self, run: dict, fetches: list[dict], site_roots: dict[int, str]):
-        self.run, self.site_roots = run, site_roots
+    def __init__(self, run: dict, fetches: list[dict], site_roots: dict[int, str], wording: Wording = Wording()):
+        self.run, self.site_roots, self.wording = run, site_roots, wording
         self.fetches = sorted(
             fetches, key=lambda row: (row["fetched_at"], row.get("capture_id", row.get("download_id")))
         )
@@ -158,7 +168,7 @@ class RunReport:
         return (self.site_roots.get(feed_id, "") if href[0] == "/" else "") + href if href else None
 
     def url(self, cadence: str) -> str | None:
-        title = {"daily": DAILY_TITLE, "weekly": WEEKLY_TITLE, "monthly": MONTHLY_TITLE}[cadence].lower()
+        title = {"daily": self.wording.daily_title, "weekly": WEEKLY_TITLE, "monthly": MONTHLY_TITLE}[cadence].lower()
         index = self.page(role="search" if cadence == "weekly" else "listing")
         hits = [(href, text.lower()) for href, text in (index.links if index else ()) if title in text.lower()]
         if cadence == "weekly":
@@ -171,12 +181,12 @@ class RunReport:
         report = self.page(role="report", url=url)
         text = report.text if report else None
         if cadence == "daily":
-            means = daily_means(text or "")
+            means = daily_means(text or "", self.wording.heading)
             if None in means:
                 return [(None, date_text(text), date_text(text), "malformed")] * 3
             found = [(mean, date_text(text), date_text(text)) for mean in (means + [None] * 3)[:3]]
         elif cadence == "monthly":
-            found = [(_contract_cents(text or ""), f"{period:%Y%m%d}", date_text(text))]
+            found = [(_contract_cents(text or "", self.wording.phrases), f"{period:%Y%m%d}", date_text(text))]
         else:
             files = [
                 href
@@ -184,7 +194,8 @@ class RunReport:
                 if href is not None and ".xlsx" in f"{href} {label}"
             ]
             file_url = files and self.address(files[0], self.last(role="report", url=url)["feed_id"])
-            label, low, high = (spot_rows(self.last(role=None, url=file_url)) or [(None, None, None)])[-1]
+            rows = spot_rows(self.last(role=None, url=file_url), self.wording.price_kind)
+            label, low, high = (rows or [(None, None, None)])[-1]
             found = [(None if None in (low, high) else (low + high) / 2, f"{period:%Y%m%d}", date_text(label))]
         return [(*line, "missing" if line[0] is None else "ok") for line in found]
 
@@ -194,8 +205,8 @@ def _issue_rank(hit: tuple[str, str]) -> tuple[int, bool]:
     return issue * (issue < 2**63), bool(re.search("re(issue|vised)", hit[1]))
 
 
-def daily_means(text: str) -> list[float | None]:
-    heading = r"\s*".join(map(re.escape, "benzene (houston, tx basis)".split()))
+def daily_means(text: str, heading: str = Wording().heading) -> list[float | None]:
+    heading = r"\s*".join(map(re.escape, heading.split()))
     blocks = re.findall(rf"(?is){heading}.*?cents per gallon(.*?)usd per metric ton \(converted\)", text)
     means = []
     for words in map(str.split, "".join(blocks[:1]).split("\n")):
@@ -205,18 +216,16 @@ def daily_means(text: str) -> list[float | None]:
     return means
 
 
-def _contract_cents(text: str) -> float | None:
-    mentions = re.findall(
-        r"(?:(settlement price)|average value) of\s*[$]([0-9]+|[0-9]+[.][0-9]+)\s*per gallon", text.lower()
-    )
+def _contract_cents(text: str, phrases: tuple[str, ...]) -> float | None:
+    mentions = re.findall(rf"({'|'.join(phrases)})\s*[$]([0-9]+|[0-9]+[.][0-9]+)\s*per gallon", text.lower())
     if not mentions:
         return None
-    _, amount = max(mentions, key=lambda mention: bool(mention[0]))
+    _, amount = min(mentions, key=lambda mention: phrases.index(mention[0]))
     return float((Decimal(amount) * 100).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
 @cache
-def summary(data_dir: str, grace_seconds: float = float("inf")) -> list[dict]:
+def summary(data_dir: str, grace_seconds: float = float("inf"), wording: Wording = Wording()) -> list[dict]:
     """Every run's summary lines, from the fetches made within the grace time of its launch."""
     site_roots = {feed["feed_id"]: feed["site_root"] for feed in load_rows(data_dir, "feeds")}
     markers = sorted(load_rows(data_dir, "markers"), key=lambda marker: marker["ordinal"])
@@ -228,7 +237,7 @@ def summary(data_dir: str, grace_seconds: float = float("inf")) -> list[dict]:
             for f in fetches[run["run_id"],]
             if (f["fetched_at"] - run["launched_at"]).total_seconds() <= grace_seconds
         ]
-        report = RunReport(run, own, site_roots)
+        report = RunReport(run, own, site_roots, wording)
         for cadence, period in periods(run["run_date"]).items():
             lines, url = report.lines(cadence, period), report.url(cadence)
             for marker in (marker for marker in markers if marker["cadence"] == cadence):

@@ -1,7 +1,9 @@
-"""Stopping a job or its tasks at a chosen moment."""
+"""Stopping a job or its tasks at a chosen moment, and spoiling files that it should not read."""
 
-from contextlib import contextmanager
+import os
+from collections.abc import Iterable
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark import TaskContext
@@ -14,18 +16,40 @@ class Stopped(Exception):
     """Stands for the loss of the whole application."""
 
 
-@contextmanager
 def stop_at_commit(number: int):
     """Let the given table update, counted from 1, write its files and then die before it is committed."""
-    commits, publish = count(1), snapshots._Files.publish
+    return _stop_at("publish", number)
 
-    def publish_or_die(*arguments):
-        if next(commits) == number:
+
+def stop_at_deletion(number: int):
+    """Die before the given deletion of a superseded folder, counted from 1."""
+    return _stop_at("delete", number)
+
+
+def _stop_at(step: str, number: int):
+    calls, original = count(1), getattr(snapshots._Files, step)
+
+    def go_on_or_die(*arguments):
+        if next(calls) == number:
             raise Stopped
-        return publish(*arguments)
+        return original(*arguments)
+
+    return patch.object(snapshots._Files, step, go_on_or_die)
+
+
+def new_application():
+    """Forget which folders have been written so far, as an application that is launched later would."""
+    return patch.object(snapshots, "_own_versions", set())
+
 
-    with patch.object(snapshots._Files, "publish", publish_or_die):
-        yield
+def spoil(files: Iterable[Path]) -> None:
+    """Corrupt files on purpose but keep their size and time, so that only a job which reads them can tell."""
+    files = list(files)
+    assert files
+    for file in files:
+        before = file.stat()
+        file.write_bytes(b"?" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
 def failing_once(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pricedesk.llm import neighbours
 from pricedesk.llm.cross_polytope import CrossPolytope, hadamard
 from pricedesk.llm.neighbours import Search, nearest_neighbours, probes_needed
 from pricedesk.llm.queries import embedding_neighbours
@@ -96,6 +97,14 @@ def test_recall_on_vectors_of_very_different_lengths(spark):
     assert recall_of(result, rows, 10) >= 0.9
 
 
+def test_a_query_with_too_few_candidates_probes_further(spark, monkeypatch):
+    rows, asked, deal = list(enumerate(clustered(200, 200, 1).tolist())), [], neighbours._into_cells
+    monkeypatch.setattr(neighbours, "_into_cells", lambda *arguments: asked.append(arguments[3]) or deal(*arguments))
+    vectors, sparse = table(spark, rows), Search(recall=0.01, n_tables=1, bucket_rows=8)
+    assert recall_of(nearest_neighbours(vectors, vectors.filter("vec_id % 10 = 0"), sparse), rows, 10) > 0.2
+    assert asked[1:4] == [1, 2, 4] and max(asked) < 32
+
+
 def test_empty_tables_and_a_lone_vector(spark):
     none, one = table(spark, []), table(spark, [(1, [1.0])])
     for vectors, queries in ((none, one), (one, none), (one, one)):

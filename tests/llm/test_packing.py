@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pricedesk.llm import queries
-from pricedesk.llm.byte_tokens import ByteEncoder, read_byte_tokenizer
+from pricedesk.llm.byte_tokens import ByteEncoder, ByteTokenizer
 from pricedesk.llm.packing import Packing, build_sequences, pack_ids, pack_texts
 from pricedesk.llm.packing_plan import filling_combinations, plan_slots, solve_repeats
 from pricedesk.llm.tables import PACKING_TOKENIZER_FILE, TOKENIZER_FILE, tokenizer_path
@@ -30,6 +30,11 @@ def library():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="module")
+def tokenizer():
+    return ByteTokenizer.from_file(tokenizer_path(PACKING_TOKENIZER_FILE))
+
+
 def unpacked(ids: bytes) -> list[int]:
     return np.frombuffer(ids, "<u4").tolist()
 
@@ -46,19 +51,24 @@ def sequence_lengths(pieces) -> list[int]:
     return [sum(length for _, length in sequences[number]) for number in sorted(sequences)]
 
 
-@pytest.mark.parametrize("memory_bytes", [0, 1 << 20])
-def test_words_in_a_row_have_the_ids_of_the_whole_text(library, memory_bytes):
-    encoder = ByteEncoder(read_byte_tokenizer(tokenizer_path(PACKING_TOKENIZER_FILE)), memory_bytes)
-    generator = random.Random(1)
+@pytest.mark.parametrize("memory_bytes, regular", [(0, True), (1 << 20, True), (1 << 20, False)])
+def test_words_in_a_row_have_the_ids_of_the_whole_text(tokenizer, library, memory_bytes, regular):
+    encoder, generator = ByteEncoder(tokenizer._replace(regular=regular), memory_bytes), random.Random(1)
     for _ in range(3):
         texts = [None, "", *("".join(generator.choices(FRAGMENTS, k=generator.randint(1, 14))) for _ in range(3000))]
         assert encoder.encode(pa.array(texts)).to_pylist() == list(map(library, texts))
     assert encoder.encode(pa.array([None, ""], pa.string())).to_pylist() == [[], []]
 
 
+def test_characters_from_all_of_unicode_get_the_library_ids(tokenizer, library):
+    points = [*range(0x3100), *range(0x3100, 0xD800, 7), *range(0xE000, 0x110000, 97), 0x10FFFF]
+    texts = [f"a{chr(point)}b 1{chr(point)}! {chr(point)}  {chr(point)}" for point in points]
+    assert tokenizer.regular and ByteEncoder(tokenizer).encode(pa.array(texts)).to_pylist() == list(map(library, texts))
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        read_byte_tokenizer(tokenizer_path(TOKENIZER_FILE))
+        ByteTokenizer.from_file(tokenizer_path(TOKENIZER_FILE))
 
 
 histograms = st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**12]), min_size=1, max_size=24).map(

@@ -1,8 +1,10 @@
 """The stages one after the other, on made-up documents with planted faults."""
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from pricedesk.llm.tables import TOKENIZER_FILE, tokenizer_path
 from pricedesk.workspace import materialize
 from tests.comparing import assert_rows
 from tests.llm.corpora import prose, with_clashing_columns
@@ -37,8 +39,11 @@ def planted_dir(spark, tmp_path_factory):
 def test_each_fault_goes_and_clean_documents_stay(spark, planted_dir):
     result = corpus_pipeline.run(spark, planted_dir)
     kept = {doc_id: text for doc_id, text in TEXTS if doc_id not in (2, 3, 4, 7)} | {6: f"{prose(6)};"}
-    expected = [(doc_id, text, None if text is None else len(text), bool(text)) for doc_id, text in kept.items()]
-    assert_rows(result.selectExpr("doc_id", "text", "n_chars", "n_tokens > 0"), expected)
+    library, expected = Tokenizer.from_file(tokenizer_path(TOKENIZER_FILE)), []
+    for doc_id, text in kept.items():
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        expected.append((doc_id, text, None if text is None else len(text), ids, len(ids)))
+    assert_rows(result.select("doc_id", "text", "n_chars", "token_ids", "n_tokens"), expected)
     assert result.columns == [*spark.read.parquet(f"{planted_dir}/documents.parquet").columns, "n_tokens"]
     assert_rows(result.select("score", "removed", "document").distinct(), [("mine",) * 3])
 

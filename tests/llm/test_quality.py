@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from pricedesk.llm.arrays import byte_view
-from pricedesk.llm.byte_network import CHUNK_BYTES, FILTER_WIDTH, ByteNetwork, Chunks, train
+from pricedesk.llm.byte_network import CHUNK_BYTES, CHUNK_STRIDE, FILTER_WIDTH, ByteNetwork, Chunks, train
 from pricedesk.llm.labels import labelled_sample
 from pricedesk.llm.quality import fit_quality, score_quality
 from pricedesk.llm.queries import quality_scores
@@ -33,6 +33,25 @@ def network():
     return train([((prose if at % 2 else junk)(at).encode(), at % 2) for at in range(64)], n_steps=60)
 
 
+def plain_prediction(network: ByteNetwork, text: bytes) -> float:
+    """The network as its description has it: chunk by chunk, place by place and byte by byte."""
+    symbols, hidden = [*text, *[256] * (CHUNK_BYTES - len(text))], []
+    for start in [*range(0, len(symbols) - CHUNK_BYTES, CHUNK_STRIDE), len(symbols) - CHUNK_BYTES]:
+        responses = [
+            sum(network.embedding[symbols[place + step]] @ network.filters[step] for step in range(FILTER_WIDTH))
+            for place in range(start, start + CHUNK_BYTES - FILTER_WIDTH + 1)
+        ]
+        hidden.append(np.tanh(np.max(responses, axis=0) @ network.hidden + network.hidden_bias))
+    summary = np.concatenate([np.mean(hidden, axis=0), np.max(hidden, axis=0)])
+    return 1 / (1 + np.exp(-(summary @ network.output + network.output_bias[0])))
+
+
+def test_predictions_equal_a_plain_loop(network):
+    texts = [b"", b"\0", prose(1, 9).encode(), (junk(2) + prose(3, 700)).encode(), bytes(range(256)), b"x" * 496]
+    expected = [plain_prediction(network, text) for text in texts]
+    assert network.predict(chunks_of(*texts)) == pytest.approx(expected, abs=1e-5)
+
+
 @pytest.mark.parametrize("length", [0, 1, CHUNK_BYTES, CHUNK_BYTES + 1, 5000])
 def test_every_run_of_bytes_lies_whole_in_a_chunk(length):
     text = np.random.default_rng(0).bytes(length)

@@ -1,11 +1,15 @@
 """Folding, matching, scoring and learning of the toxicity lexicon. All insults are made up for the tests."""
 
+import re
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from pricedesk.llm.lexicon import Lexicon, Matcher, fold
+from pricedesk.llm.lexicon import Lexicon, Matcher, fold, readings
 from pricedesk.llm.queries import toxicity_scores
 from pricedesk.llm.toxicity import drop_toxic, learn_lexicon, score_toxicity
 from tests.comparing import assert_rows
@@ -15,7 +19,7 @@ DISGUISES = ("IDIOT!!", "1d10t", "id!ot", "іdіоt", "ÏDÍΟΤ", "ｉｄｉｏ
 
 
 def judged(text, lexicon=Lexicon()):
-    return Matcher(lexicon).judge(*fold(pa.array([text], pa.string())))
+    return Matcher(lexicon).judge(*readings(pa.array([text], pa.string()))[0])
 
 
 def labels(spark, rows):
@@ -27,6 +31,48 @@ def test_disguises_are_seen_through(text):
     assert judged(text)["terms"] == ["idiot"]
 
 
+def test_signs_are_read_as_letters_or_as_punctuation():
+    assert judged("a$$hole, $hit @idiot wow!!!moron")["terms"] == ["asshole*", "idiot", "moron", "shit*"]
+
+
+def naive_judgement(text: str, lexicon: Lexicon) -> dict:
+    """Try every term at every word of both readings, for texts of a few letters, digits and signs."""
+    letters = str.maketrans("@$!5а0", "asisao")
+
+    def stands_at(phrase: str, said: list[str], at: int) -> bool:
+        here = " ".join(said[at : at + len(phrase.split())])
+        return here.startswith(phrase[:-1]) if phrase.endswith("*") else here == phrase
+
+    def places(phrase: str, said: list[str]) -> list[range]:
+        return [range(at, at + len(phrase.split())) for at in range(len(said)) if stands_at(phrase, said, at)]
+
+    counted, lengths = Counter(), []
+    for word in (r"\w+(?:[@$!]\w+)*", r"(?:[@$!]*\w+)+"):
+        said = [each.translate(letters) for each in re.findall(word, re.sub(r"(?a)\b\d+\b", "0", text).lower())]
+        excused, heaviest = {at for phrase in lexicon.exceptions for place in places(phrase, said) for at in place}, {}
+        for term, weight in lexicon.terms.items():
+            for place in places(term, said):
+                if not excused.issuperset(place):
+                    heaviest[place.start] = max(heaviest.get(place.start, ()), (weight, term))
+        counted |= Counter(heaviest.values())
+        lengths.append(max(len(said), 1))
+    density = sum(weight for weight, _ in counted.elements()) / (lengths[0] + lexicon.padding_words)
+    score = density**2 / (density**2 + lexicon.half_density**2)
+    return {"score": pytest.approx(score), "terms": sorted({term for _, term in counted})}
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"asAа5@$!,\n", " ", " as ", " sa", " a "]), max_size=25).map("".join))
+def test_the_automaton_equals_a_naive_matcher(text):
+    lexicon = Lexicon({"as": 1.0, "as*": 0.5, "sa": 0.7, "a sa*": 0.9, "s": 0.1}, ("as a",), 0.3, 2)
+    assert judged(text, lexicon) == naive_judgement(text, lexicon)
+
+
+def test_a_text_of_several_slices_is_folded_whole():
+    long_text = "Y0u  ïdiot, 42\n" * 200_000 + "." * 600_000 + " " * 600_000 + "end"
+    assert fold(pa.array(["A", long_text, None])) == ["a", "you idiot o " * 200_000 + "end", ""]
+
+
 @pytest.mark.parametrize("text", ["oxymoron", "scumble", "Idiot-proof design", "knee  jerk", "", "?!", None])
 def test_parts_of_words_and_exceptions_do_not_count(text):
     assert judged(text) == {"score": 0, "terms": []}
@@ -60,6 +106,14 @@ def test_an_unknown_insult_is_learned(spark):
     assert max(judged(f"the {prose(seed)}", lexicon)["score"] for seed in range(500, 550)) < 0.3
 
 
+def test_terms_of_any_length_and_number_are_learned(spark):
+    spelled = str.maketrans("01234567", "bcdfghjk")
+    insults = ["x", "z" * 41, *(f"q{number:o}".translate(spelled) for number in range(60_000))]
+    docs = documents(spark, [(1, " ".join(insults * 9)), (2, " ".join(insults * 9)), (3, prose(3))])
+    lexicon = learn_lexicon(docs, labels(spark, [(1, 1), (2, 1), (3, 0)]), Lexicon({}, (), half_density=1e-5))
+    assert lexicon.terms.keys() >= set(insults)
+
+
 def test_a_stem_is_learned_only_from_words_that_part_after_it(spark):
     insults = [f" pathetic worthless gronk{ending}" for ending in ("s", "ed", "ing", "y")]
     docs = [(at, prose(at, 30) + insults[at % 4] * (at % 5 == 0)) for at in range(200)]

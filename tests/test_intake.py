@@ -115,8 +115,8 @@ def test_page_store_shuffles_markup_once(spark, out_dir, settings, capsys):
 
     with patch.object(DataFrameWriter, "__init__", explaining_write):
         store.load(fetches(spark, (2, "a", 3)))
-    comparing, merging = capsys.readouterr().out.split("== Physical Plan ==")[1:]
-    assert "html" not in "".join(re.findall("ReadSchema.*|Functions.*", comparing))
+    comparing, indexing, merging = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert "html" not in "".join(re.findall("ReadSchema.*|Functions.*", comparing + indexing))
     # One exchange for the pages, and one for the keys of those that stay where they are.
     assert len(re.findall(r"\) Exchange\n", merging)) == 2
 
@@ -129,7 +129,7 @@ def test_scan_report_pages_keeps_every_byte(spark, tmp_path, out_dir):
         (folder / f"{number - 1}.html").write_bytes(text.encode())
     result = intake.scan_report_pages(spark, str(folder.parents[1]), out_dir)
     assert_rows(result, [(n - 1, b.FRIDAY, "a/b c+d", len(text.encode()), text) for n, text in enumerate(texts)])
-    assert Path(out_dir, "loaded_pages", "run_date=2024-01-05").is_dir()
+    assert any(Path(out_dir, "loaded_pages").glob("*/run_date=2024-01-05/*.parquet"))
 
 
 def test_a_file_outside_the_layout_stops_the_scan(spark, tmp_path):

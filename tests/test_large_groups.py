@@ -52,6 +52,17 @@ def test_spread_join_parts_the_copies_of_one_row(spark, settings, how, crowded_k
     assert max(sizes) < sum(sizes) / 8
 
 
+@pytest.mark.parametrize("crowded_key", ["1", "null"])
+def test_a_look_up_deals_a_dominant_key_over_all_tasks(spark, settings, crowded_key):
+    rows = spark.range(6000).selectExpr("id", f"if(id % 3 = 0, {crowded_key}, id) key")
+    table = spark.range(5000).selectExpr("id key", "-id value")
+    assert skew.is_broadcast(table)
+    settings(many_tasks(32) | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = skew.look_up(rows, table, "key", "id")
+    assert_rows(joined, rows_of(rows.join(table, "key", "left")))
+    assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (6000 / 16,)
+
+
 @pytest.mark.parametrize("n_stretches", [1, 7, 300])
 def test_with_previous_equals_lag(spark, settings, n_stretches):
     settings(many_tasks(n_stretches))

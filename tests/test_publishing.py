@@ -83,7 +83,7 @@ def test_exported_workbooks_hold_the_reports(spark, data_dir):
 def test_a_rerun_replaces_the_workbook_and_its_formats_are_set(spark, tables, out_dir):
     publishing.export_report_workbooks(spark, tables(runs=[b.run(1)]), out_dir)
     publishing.export_report_workbooks(spark, tables(**b.complete_run(b.run(2))), out_dir)
-    [file] = (path for path in Path(out_dir).rglob("*") if path.is_file())
+    [file] = (path for path in Path(out_dir, "workbooks").rglob("*") if path.is_file())
     with zipfile.ZipFile(file) as archive:
         parts = {name: parseString(archive.read(name)) for name in archive.namelist()}
 

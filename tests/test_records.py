@@ -9,6 +9,8 @@ from pricedesk.operators.mail import WORKBOOK_MEDIA_TYPE
 from pricedesk.plans.reports import publishing, records
 from pricedesk.sinks.captures import CaptureStore
 from pricedesk.sinks.gate import RunGate
+from pricedesk.sinks.loaded_files import LoadedFiles
+from pricedesk.sources.mailbox import MAIL_FILES
 from tests import builders as b
 from tests.comparing import assert_rows
 from tests.faults import Stopped, stop_at_commit
@@ -78,5 +80,11 @@ def test_mails_are_loaded_once_and_useless_ones_set_aside(spark, tables, tmp_pat
     ]
     for _ in range(2):
         assert_rows(records.load_report_mailbox(spark, str(mailbox), out_dir), expected)
-    quarantined = spark.read.parquet(f"{out_dir}/quarantined_mails").select("run_id", "reason")
-    assert_rows(quarantined, [(3, "unreadable_workbook"), (4, "no_workbook")])
+
+    second = tmp_path_factory.mktemp("mailbox")
+    for name in ("1.eml", "1 (copy).eml"):
+        (second / name).write_bytes((mailbox / "1.eml").read_bytes())
+    (second / "2.eml").write_bytes(b"")
+    assert_rows(records.load_report_mailbox(spark, str(second), out_dir), expected)
+    quarantined = LoadedFiles(spark, out_dir, "mailed_prices", MAIL_FILES).quarantine().select("run_id", "reason")
+    assert_rows(quarantined, [(3, "unreadable_workbook"), (4, "no_workbook"), (2, "no_workbook"), (None, "bad_name")])

@@ -9,7 +9,9 @@ import pytest
 
 from pricedesk import DEFAULT_RULES
 from pricedesk.operators.discovery import WEEKLY, fetched_when_due
+from pricedesk.operators.gating import judge_runs
 from pricedesk.plans.reports import health, summary
+from pricedesk.sources.archive import read_page_inputs
 from pricedesk.sources.tables import SchemaMismatch
 from tests import brute_force
 from tests import builders as b
@@ -165,7 +167,8 @@ def test_weekly_price_revisions(spark, data_dir):
 
 
 def test_an_attempt_fails_unless_its_pages_offer_their_reports(spark, tables):
-    listing, search = ("listing", b.link("/d", b.DAILY_TITLE)), ("search", b.link("/w", b.WEEKLY_TITLE))
+    daily, monthly = b.link("/d", b.DAILY_TITLE), b.link("/m", b.MONTHLY_TITLE)
+    listing, search = ("listing", daily + monthly), ("search", b.link("/w", b.WEEKLY_TITLE))
     sign_in, empty_search = ("listing", b.page("Sign in")), ("search", b.page())
     # The pages with their times, and the attempts, failures, outcome and haste.
     cases = [
@@ -174,7 +177,11 @@ def test_an_attempt_fails_unless_its_pages_offer_their_reports(spark, tables):
         ([(sign_in, time) for time in (0, 5, 15, 30, 50)], (5, 5, "gave_up", False)),
         ([(listing, 0), (empty_search, 1), (listing, 9), (search, 10)], (2, 1, "recovered", False)),
         ([(listing, 0), (empty_search, 1)], (1, 1, "stopped_early", False)),
-        ([(sign_in, 0), (sign_in, 0), (sign_in, 0), (listing, 100)], (4, 3, "recovered", True)),
+        ([(sign_in, 0), (sign_in, 0), (sign_in, 0), (listing, 100), (search, 101)], (4, 3, "recovered", True)),
+        ([(("listing", daily), 0), (search, 1)], (1, 1, "stopped_early", False)),
+        ([(("listing", b.link(None, b.DAILY_TITLE) + monthly), 0), (search, 1)], (1, 1, "stopped_early", False)),
+        ([(listing, 0), (("search", b.link("", b.WEEKLY_TITLE)), 1)], (1, 1, "stopped_early", False)),
+        ([(listing, 0)], (1, 1, "stopped_early", False)),
         ([], (0, 0, "never_tried", False)),
     ]
     pages = [
@@ -187,6 +194,12 @@ def test_an_attempt_fails_unless_its_pages_offer_their_reports(spark, tables):
     assert_rows(result.select("run_id", "attempts", "failures", "outcome", "hasty"), expected)
 
 
+def test_discovery_succeeds_just_where_the_gate_finds_all_three_links(spark, data_dir):
+    judged = judge_runs(*read_page_inputs(spark, data_dir)).join(health.discovery_retries(spark, data_dir), "run_id")
+    pairs = judged.selectExpr("verdict like 'no%link'", "outcome in ('clean', 'recovered')").distinct()
+    assert_rows(pairs, [(True, False), (False, True)])
+
+
 def test_headers_may_lie_a_hundred_rows_down_and_fetches_carry_another_date(spark, tables):
     rows = b.complete_run(b.run(1))
     rows["workbooks"][0]["content"] = b.xlsx_of([["Note"]] * 90 + b.SHEET)

@@ -6,6 +6,8 @@ from hashlib import sha256
 from random import Random
 
 from pricedesk.plans.sheets import archive, workbooks
+from pricedesk.sinks.loaded_files import LoadedFiles
+from pricedesk.sources.files import WORKBOOK_FILES
 from pricedesk.sources.xlsx import read_workbook
 from tests import brute_force
 from tests import builders as b
@@ -117,7 +119,6 @@ def test_scan_workbook_files_quarantines_what_is_no_workbook(spark, tmp_path, ou
         workbooks.scan_workbook_files(spark, str(folder.parent), out_dir),
         [(n, b.FRIDAY, len(data), sha256(data).hexdigest(), *verdicts[data == file]) for n, data in contents.items()],
     )
-    accepted = spark.read.parquet(f"{out_dir}/workbook_files/shelf=accepted")
-    assert_rows(accepted.select("download_id", "content"), [(1, file), (2**40, file)])
-    quarantine = spark.read.parquet(f"{out_dir}/workbook_files/shelf=quarantine")
-    assert_rows(quarantine.filter("problem like 'BadZipFile%'").select("download_id"), [(-3,), (4,)])
+    stored = LoadedFiles(spark, out_dir, "loaded_workbooks", WORKBOOK_FILES)
+    assert_rows(stored.rows().select("download_id", "content"), [(1, file), (2**40, file)])
+    assert_rows(stored.quarantine().filter("problem like 'BadZipFile%'").select("download_id"), [(-3,), (4,)])

@@ -1,8 +1,7 @@
 """Walks and connectivity over tables of links, in a logarithmic number of joins.
 
 Every pass is stored in the shared folder, which keeps plans short and lets a lost executor's work be
-redone from the last pass. Both sides of each join are plain scans, so adaptive execution splits the
-partition of a node that very many others point to.
+redone from the last pass. The rows that point to one and the same node or group are dealt over all tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricedesk.operators.skew import look_up
 from pricedesk.workspace import Store, materialize, scratch_tables
 
 
@@ -24,25 +24,24 @@ def follow_chains(steps: DataFrame) -> DataFrame:
         return materialize(_walk(steps, store))
 
 
-def merge_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+def merge_groups(members: DataFrame, links: DataFrame, keep: Store = materialize) -> DataFrame:
     """Merge the groups of (node, group) that (a, b) links between nodes connect, keeping the least group id.
 
     In each pass every group joins its least neighbour, which at least halves the linked groups every
-    two passes, whatever the length of the chains.
+    two passes, whatever the length of the chains. Any number of links may end at one b.
     """
     with scratch_tables(members.sparkSession) as store:
         while True:
             of_a, of_b = (members.select(F.col("node").alias(end), F.col("group").alias(f"of_{end}")) for end in "ab")
-            links = store(links.select("a", "b").join(of_a, "a").join(of_b, "b").filter("of_a != of_b"))
+            links = store(look_up(links.select("a", "b"), of_b, "b", "a").join(of_a, "a").filter("of_a != of_b"))
             if links.isEmpty():
-                return materialize(members)
+                return keep(members)
             steps = links.groupBy(F.greatest("of_a", "of_b").alias("node")).agg(
                 F.min(F.least("of_a", "of_b")).alias("next")
             )
             moves = _walk(steps, store).select(F.col("node").alias("group"), "end")
-            members = store(
-                members.join(moves, "group", "left").select("node", F.coalesce("end", "group").alias("group"))
-            )
+            moved = look_up(members, moves, "group", "node")
+            members = store(moved.select("node", F.coalesce("end", "group").alias("group")))
 
 
 def _walk(steps: DataFrame, store: Store) -> DataFrame:
@@ -59,7 +58,7 @@ def _walk(steps: DataFrame, store: Store) -> DataFrame:
     while n_walking not in (0, n_before):
         ahead = finished.unionByName(walking).toDF("end", "further", "more_hops", "arrives")
         walks = store(
-            walking.join(ahead, "end", "left").select(
+            look_up(walking, ahead, "end", "node").select(
                 "node",
                 F.coalesce("further", "end").alias("end"),
                 (F.col("hops") + F.coalesce("more_hops", F.lit(0))).alias("hops"),

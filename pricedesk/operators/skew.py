@@ -56,16 +56,27 @@ def salted_join(
     return rows.withColumn("lane", lane_of(spread_by)).join(copies, [*keys, "lane"], how).drop("lane")
 
 
-def spread_join(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner", lane_rows: int = 1024) -> DataFrame:
+def spread_join(
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str,
+    how: str = "inner",
+    lane_rows: int = 1024,
+    store: Store = materialize,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """An inner or left join in which a key of very many ``rows`` gets a lane for every ``lane_rows`` of them.
 
     Unlike adaptive splitting, this goes by rows and not by compressed bytes, and needs no session setting. It costs
-    one more pass over the key column. Only ``CROWDED_KEYS`` pairs of numbers are broadcast. A row's lane follows from
-    the partition that holds it, which parts identical rows too and is the same when a task is retried.
+    one more pass over the key column, unless the ``count`` of each key is given in ``counts``. Only ``CROWDED_KEYS``
+    pairs of numbers are broadcast. A row's lane follows from the partition that holds it, which parts identical rows
+    too and is the same when a task is retried.
     """
-    counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count().filter(F.col("count") > lane_rows)
+    is_crowded = F.col("count") > lane_rows
+    counted, total = (rows, F.count("*")) if counts is None else (counts.filter(is_crowded), F.sum("count"))
+    largest = counted.groupBy(F.xxhash64(key).alias("key_hash")).agg(total.alias("count")).filter(is_crowded)
     n_lanes = F.least(F.ceil(F.col("count") / lane_rows), F.lit(CROWDED_KEYS)).cast("int").alias("n_lanes")
-    crowded = materialize(counts.orderBy(F.desc("count"), "key_hash").limit(CROWDED_KEYS).select("key_hash", n_lanes))
+    crowded = store(largest.orderBy(F.desc("count"), "key_hash").limit(CROWDED_KEYS).select("key_hash", n_lanes))
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
         marked = side.join(F.broadcast(crowded), F.xxhash64(key) == F.col("key_hash"), "left")

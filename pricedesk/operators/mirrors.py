@@ -9,45 +9,45 @@ no link:
    (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006).
 3. The feeds that meet on a curve are compared with one of them only. This joins up a group of near
    copies with few comparisons per member.
-4. Feeds that meet on a curve but are still in different groups are compared directly.
+4. While many pairs are left, each group on a curve sends one member, another each time, to be compared with that
+   of one other group, and linked groups merge.
+5. Feeds that meet on a curve but are still in different groups are compared directly.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedesk.operators.book import valid_prices
 from pricedesk.operators.graphs import merge_groups
 from pricedesk.operators.series import CURVE_COLUMNS, forward_curves
-from pricedesk.operators.skew import salted_join, splittable, spread_join, with_group_census
-from pricedesk.workspace import materialize
+from pricedesk.operators.skew import look_up, salted_join, spread_join, with_group_census
+from pricedesk.workspace import Store, materialize, scratch_tables
+
+# With no more pairs than this for each feed on a contested curve, all of them are compared at once.
+_FEW_PAIRS = 4
 
 
 def mirrored_feed_groups(history: DataFrame, min_days: int = 20) -> DataFrame:
     """For every feed in the price book, the least feed and the size of its group of mirrors."""
-    twins = materialize(with_group_census(materialize(_signatures(history, min_days)), ["digest"], "feed_id"))
-    members = twins.selectExpr("feed_id as node", "least as group")
-    signatures = twins.filter("feed_id = least").select("feed_id", "curves")
-
-    rarest = F.slice("curves", 1, F.array_size("curves") - min_days + 1)
-    meetings = signatures.select(F.col("feed_id").alias("node"), F.explode(rarest).alias("curve"))
-    with_least = with_group_census(meetings, ["curve"], "node").selectExpr("node as a", "least as b")
-    members = merge_groups(members, _verified(with_least, signatures, min_days))
-    members = merge_groups(members, _verified(_still_apart(meetings.join(members, "node")), signatures, min_days))
-
+    with scratch_tables(history.sparkSession) as store:
+        members = _connected(store(_signatures(history, min_days, store)), min_days, store)
     feeds = history.select("feed_id").distinct().join(members.withColumnRenamed("node", "feed_id"), "feed_id", "left")
     grouped = feeds.select("feed_id", F.coalesce("group", "feed_id").alias("group_id"))
     sized = with_group_census(grouped, ["group_id"], "feed_id")
     return sized.select("feed_id", "group_id", F.col("size").cast("int").alias("group_size"))
 
 
-def _signatures(history: DataFrame, min_days: int) -> DataFrame:
+def _signatures(history: DataFrame, min_days: int, store: Store) -> DataFrame:
     """Per feed, the ``curves`` that some other feed shows on the same day, rarest first, and their ``digest``.
 
     A feed has one curve a day, so the day and the least feed that shows a curve name it exactly.
     """
-    whole_curves = materialize(forward_curves(valid_prices(history)).dropna())
+    whole_curves = store(forward_curves(valid_prices(history)).dropna())
     curves = with_group_census(whole_curves, ["run_date", *CURVE_COLUMNS], "feed_id")
     name = F.concat_ws(":", F.unix_date("run_date"), "least").alias("name")
     return (
@@ -59,20 +59,57 @@ def _signatures(history: DataFrame, min_days: int) -> DataFrame:
     )
 
 
-def _still_apart(meetings: DataFrame) -> DataFrame:
-    """The feeds (a, b) that meet on a curve from different groups. Feeds of one group are never paired.
+def _connected(signatures: DataFrame, min_days: int, store: Store) -> DataFrame:
+    """(node, group) for every feed with a signature, in a table that outlives the ``store``."""
+    twins = store(with_group_census(signatures, ["digest"], "feed_id"))
+    signatures = twins.filter("feed_id = least").select("feed_id", "curves")
 
-    Only curves with several groups take part, and the feeds of each are spread over many tasks.
-    """
-    contested = meetings.groupBy("curve").agg((F.min("group") < F.max("group")).alias("contested")).filter("contested")
-    meetings = materialize(meetings.join(splittable(contested), "curve", "left_semi"))
+    def merged(members: DataFrame, candidates: DataFrame, keep: Store = store) -> DataFrame:
+        return merge_groups(members, _verified(candidates, signatures, min_days, store), keep)
+
+    rarest = F.slice("curves", 1, F.array_size("curves") - min_days + 1)
+    meetings = signatures.select(F.col("feed_id").alias("node"), F.explode(rarest).alias("curve"))
+    with_least = with_group_census(meetings, ["curve"], "node").selectExpr("node as a", "least as b")
+    members, n_before = merged(twins.selectExpr("feed_id as node", "least as group"), with_least), math.inf
+    for attempt in count():
+        meetings = store(_contested(meetings.drop("group").join(members, "node"), store))
+        n_meetings, n_pairs = _census(meetings)
+        if n_pairs <= _FEW_PAIRS * n_meetings or n_pairs > 0.9 * n_before:
+            return merged(members, _still_apart(meetings), materialize)
+        members, n_before = merged(members, _envoys(meetings, attempt)), n_pairs
+
+
+def _contested(meetings: DataFrame, store: Store) -> DataFrame:
+    """The meetings on curves that have feeds of several groups."""
+    mixed = meetings.groupBy("curve").agg((F.min("group") < F.max("group")).alias("contested")).filter("contested")
+    return look_up(meetings, store(mixed), "curve", "node").filter("contested").drop("contested")
+
+
+def _census(meetings: DataFrame) -> tuple[int, float]:
+    """How many meetings there are, and how many pairs ``_still_apart`` would make of them."""
+    size = F.col("count").cast("double")
+    curves = meetings.groupBy("curve", "group").count().groupBy("curve")
+    pairs = curves.agg(F.sum("count").alias("feeds"), ((F.sum(size) ** 2 - F.sum(size**2)) / 2).alias("pairs"))
+    return pairs.agg(F.zeroifnull(F.sum("feeds")), F.zeroifnull(F.sum("pairs"))).first()
+
+
+def _envoys(meetings: DataFrame, attempt: int) -> DataFrame:
+    """The feeds (a, b) that are drawn for each group on a curve, and for the whole curve."""
+    lot = F.struct(F.xxhash64("curve", "node", F.lit(attempt)).alias("lot"), "node")
+    envoys = meetings.groupBy("curve", "group").agg(F.min(lot).alias("envoy"))
+    return with_group_census(envoys, ["curve"], "envoy").selectExpr("envoy.node as a", "least.node as b")
+
+
+def _still_apart(meetings: DataFrame) -> DataFrame:
+    """The feeds (a, b) that meet on a curve from different groups. The feeds of a curve are spread over many tasks."""
     others = meetings.select("curve", F.col("group").alias("other_group"), F.col("node").alias("b"))
     facing = salted_join(meetings.withColumnRenamed("node", "a"), others.drop("b").distinct(), ["curve"], "a")
     return salted_join(facing.filter("other_group < group"), others, ["curve", "other_group"], "a")
 
 
-def _verified(candidates: DataFrame, signatures: DataFrame, min_days: int) -> DataFrame:
+def _verified(candidates: DataFrame, signatures: DataFrame, min_days: int, store: Store) -> DataFrame:
     """The candidate pairs (a, b) that really agree on enough days. A whole group may face the same b."""
-    pairs = materialize(candidates.select("a", "b").filter("a != b").distinct())
-    compared = spread_join(pairs, signatures.toDF("b", "of_b"), "b").join(signatures.toDF("a", "of_a"), "a")
+    pairs = store(candidates.select("a", "b").filter("a != b").distinct())
+    facing = spread_join(pairs, signatures.toDF("b", "of_b"), "b", store=store)
+    compared = facing.join(signatures.toDF("a", "of_a"), "a")
     return compared.filter(F.array_size(F.array_intersect("of_a", "of_b")) >= min_days)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pricedesk.operators import graphs, markets, sheets, skew
+from pricedesk.operators import graphs, markets, mirrors, sheets, skew
 from pricedesk.operators.book import price_versions, valid_prices
 from pricedesk.operators.mirrors import mirrored_feed_groups
 from pricedesk.plans.pages.audits import approx_distinct_links
@@ -142,6 +142,22 @@ def test_mirrors_are_found_even_when_the_least_feed_of_every_shared_curve_is_unr
     assert_rows(found, [(feed, min(group), len(group)) for feed, group in groups.items()])
 
 
+def test_a_family_of_mirrors_that_the_least_feeds_miss_is_not_paired_up(spark, monkeypatch):
+    ids, days = count(), [date(2023, 1, 1) + timedelta(days=offset) for offset in range(12)]
+    family = list(enumerate(combinations(days, 9)))
+    rows = [b.entry(next(ids), day, 9.0, ordinal, feed) for feed, own in family for day in own for ordinal in range(3)]
+    n_compared, verify = [], mirrors._verified
+
+    def skipping_the_first_step(candidates, *settings):
+        n_compared.append(candidates.count())
+        return verify(candidates if len(n_compared) > 1 else candidates.limit(0), *settings)
+
+    monkeypatch.setattr(mirrors, "_verified", skipping_the_first_step)
+    found = mirrored_feed_groups(b.frame(spark, "price_history", rows), min_days=6)
+    assert_rows(found, [(feed, 0, len(family)) for feed, _ in family])
+    assert sum(n_compared) < 12 * len(family)
+
+
 def test_cutting_a_hub_into_blocks_loses_and_doubles_no_pair(spark, sample_dir):
     prices, feeds = valid_prices(read_table(spark, sample_dir, "price_history")), read_table(spark, sample_dir, "feeds")
     expected = stated("feed_correlations", sample_dir)

@@ -8,6 +8,10 @@ Copies of a text are compared once. Near copies that fill many groups form a *cl
 allowed distance of the cluster's pivot are its *core*: by the triangle inequality all of them are linked, so the
 groups of a core are never compared with one another, however many there are.
 
+Unless links are to be counted, any sets that are known to be connected serve as a core. So two large clusters first
+open only a few pairs per group. The components that this finds become the cores of the next pass, which opens more
+pairs for what is left, until no pair that could join two components remains unopened.
+
 Tokens are 64-bit hashes of shingles.
 """
 
@@ -16,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +32,15 @@ from pricedesk.llm.documents import document_key
 from pricedesk.llm.shingles import hash_shingles, hash_words, split_words
 from pricedesk.llm.token_groups import GROUP_SCHEMA, LINK_SCHEMA, link_groups, pack_groups
 from pricedesk.operators.graphs import merge_groups
-from pricedesk.operators.skew import splittable
+from pricedesk.operators.skew import look_up, spread_join
 from pricedesk.workspace import Store, materialize, release_shuffle_files, scratch_tables
 
+# The core of sets that are in none. A real one is named after a member.
+_LOOSE = -1
+# How many pairs per group two clusters may open in the first pass, and by what factor that grows with each pass.
+_FIRST_BREADTH, _BREADTH_GROWTH = 2, 4
+_ANY_BREADTH = 1 << 31
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -57,14 +67,23 @@ class Similarity:
         """How many of its tokens a set shares with any partner."""
         return F.ceil(size * self.ratio.numerator / self.ratio.denominator)
 
+    def suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
+        """Whether two sets of these sizes link if they share so many tokens."""
+        overlap = overlap.cast("long")
+        return overlap * self.ratio.denominator >= (size + other_size - overlap) * self.ratio.numerator
 
-def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+
+def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """For each row of (doc_id, text), its class of linked documents.
 
     Returns document, doc_id, n_shingles, n_links (the other rows that it links to, copies included), component_id
     (the least id that it reaches by links, its own included) and is_first (true for one document of each class:
     the first by ``document_key``). A missing id is never the least, unless the class has no other.
 
+    Without ``count_links``, n_links is left out. The classes are the same, but the work for a large family of loose
+    near copies then grows with its size and not with its number of links. Only texts that come close to such a family
+    without linking to it must still be tried against all of its groups.
+
     Words lie between ASCII white space, with A to Z in lower case. Texts of any length are read whole. One with too
     few words is a single shingle; null, empty and blank ones have none and link to nothing. Repeated rows are
     copies of one another and each get their row. Other columns are ignored, and an empty table gives no rows.
@@ -78,13 +97,13 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
         distinct = texts.select("digest", "text").dropDuplicates(["digest"]).join(candidates, "digest")
         sets = store(distinct.select("node", "size", "copies", shingle_set(similarity.shingle_words).alias("tokens")))
         release_shuffle_files(spark)
-        ranked = store(_rank_tokens(sets, similarity))
+        ranked = store(_rank_tokens(sets, similarity, store))
         release_shuffle_files(spark)
-        groups = store(_groups(store(_clusters(ranked, similarity)), similarity))
-        links = store(_links(groups, similarity))
-        components = materialize(_components(rows, candidates, links, store))
+        clustered = store(_clusters(ranked, similarity, store))
+        classes = _connect(clustered, similarity, _ANY_BREADTH if count_links else _FIRST_BREADTH, store)
+        components = materialize(_components(rows, candidates, classes, store))
     release_shuffle_files(spark)
-    return components
+    return components if count_links else components.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -92,7 +111,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows equal in id and text, the one stays whose other columns come first as JSON.
     """
-    firsts = jaccard_components(docs, similarity).filter("is_first").select("document").distinct()
+    firsts = jaccard_components(docs, similarity, count_links=False).filter("is_first").select("document").distinct()
     rank = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json(F.col("original").dropFields("text"))))
     once = docs.select(F.struct("*").alias("original"), document_key()).withColumn("rank", rank).filter("rank = 1")
     return once.join(firsts, "document", "left_semi").select("original.*")
@@ -152,17 +171,17 @@ def _candidate_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _rank_tokens(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _rank_tokens(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Reduce each set to the tokens that others hold too, rarest first, and drop those left with too few.
 
     The first ``n_probes`` tokens of two linked sets always meet. A set's ``family`` is its rarest token that is
     about as common as its last probe: near copies agree on it, whatever their edits and their boilerplate.
     """
     tokens = sets.select("node", F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").count().filter("count > 1")
+    counts = store(tokens.groupBy("token").count().filter("count > 1"))
     shared, n_probes, size = F.col("shared"), F.col("n_probes"), F.col("size")
     return (
-        tokens.join(splittable(counts), "token")
+        spread_join(tokens, counts, "token", store=store, counts=counts)
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("shared"))
         .join(sets.drop("tokens"), "node")
@@ -181,94 +200,140 @@ def _rank_tokens(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _clusters(ranked: DataFrame, similarity: Similarity) -> DataFrame:
+def _clusters(ranked: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Split each family into two clusters: the core around its most typical member, and the rest."""
-    pivots = ranked.groupBy("family").agg(F.max_by("tokens", F.struct("typicality", "node")).alias("pivot"))
+    pivot = F.max_by(F.struct("node", "tokens"), F.struct("typicality", "node")).alias("pivot")
     near = (1 + similarity.ratio) / 2
-    overlap = F.size(F.array_intersect("tokens", "pivot")).cast("long")
-    core = overlap * (near.numerator + near.denominator) >= (F.col("size") + F.size("pivot")) * near.numerator
-    cluster = F.struct("family", core.alias("core")).alias("cluster")
-    return ranked.join(splittable(pivots), "family").select(cluster, "node", "size", "copies", "n_probes", "tokens")
-
-
-def _groups(clustered: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal each cluster's sets over as many groups as they fill, and pack those. A group is named after a member."""
-    load = F.greatest(F.count("*") / similarity.group_sets, F.sum("size") / similarity.group_tokens)
-    lanes = clustered.groupBy("cluster").agg(F.ceil(load).alias("lanes"))
+    overlap = F.size(F.array_intersect("tokens", "pivot.tokens")).cast("long")
+    is_near = overlap * (near.numerator + near.denominator) >= (F.col("size") + F.size("pivot.tokens")) * near.numerator
+    cluster = F.struct("family", F.when(is_near, F.col("pivot.node")).otherwise(_LOOSE).alias("core")).alias("cluster")
+    pivoted = spread_join(ranked, ranked.groupBy("family").agg(pivot), "family", store=store)
+    return pivoted.select(cluster, "node", "size", "copies", "n_probes", "tokens")
+
+
+def _connect(clustered: DataFrame, similarity: Similarity, breadth: int, store: Store) -> DataFrame:
+    """(node, group, n_links): the component of each set with a link. The links are all counted if one pass does."""
+    known = []
+    while True:
+        groups = store(_groups(clustered, similarity, store))
+        meetings = store(_meetings(groups, similarity, breadth))
+        found = reduce(DataFrame.unionByName, [_compared(groups, meetings, similarity), _implied(groups), *known])
+        links = store(found.groupBy("node", "leader").agg(F.sum("n_links").alias("n_links")))
+        linked = store(links.groupBy("node").agg(F.min("leader").alias("group"), F.sum("n_links").alias("n_links")))
+        merged = merge_groups(linked.drop("n_links"), links.selectExpr("node as a", "leader as b"), store)
+        classes, unfinished = merged.join(linked.drop("group"), "node"), meetings.filter("opened < lanes")
+        if unfinished.isEmpty():
+            return classes
+        clustered = store(_regrouped(clustered, unfinished, merged, similarity, store))
+        known, breadth = [classes.withColumnRenamed("group", "leader")], breadth * _BREADTH_GROWTH
+
+
+def _load(similarity: Similarity) -> Column:
+    """How many groups the aggregated sets fill."""
+    return F.greatest(F.count("*") / similarity.group_sets, F.sum("size") / similarity.group_tokens)
+
+
+def _groups(clustered: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Deal each cluster's sets over as many ``lanes`` as they fill, and pack each as a group named after a member."""
+    wide = store(clustered.groupBy("cluster").agg(F.ceil(_load(similarity)).alias("lanes")).filter("lanes > 1"))
     return (
-        clustered.join(splittable(lanes), "cluster")
+        look_up(clustered, wide, "cluster", "node")
+        .fillna({"lanes": 1})
         .withColumn("lane", F.pmod(F.xxhash64("node"), "lanes"))
-        # The window alone would be content with the join's partitioning, a whole cluster in one task.
-        .repartition("cluster", "lane")
         .withColumn("group", F.min("node").over(Window.partitionBy("cluster", "lane")))
         .sortWithinPartitions("group")
         .mapInArrow(pack_groups, GROUP_SCHEMA)
     )
 
 
-def _qualifying_pairs(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """(query, group): each two groups that can hold linked sets and do not belong to one core, once.
+def _meetings(groups: DataFrame, similarity: Similarity, breadth: int) -> DataFrame:
+    """Each ``query`` group with each ``cluster`` outside its core that can hold a partner, and the lanes ``opened``.
 
     The lookup uses the matrix's columns of probe tokens, with the rows of a cluster folded into one. Two sets share
-    at most the probes that meet, and all that the larger has beyond its probes.
+    at most the probes that meet, and all that the larger has beyond its probes. Two clusters open ``breadth`` pairs
+    for each of their groups, which is all pairs if either is small.
     """
     smallest, largest = F.array_min("sets.sizes").alias("smallest"), F.array_max("sets.sizes").alias("largest")
-    cells = groups.select("group", "cluster", smallest, largest, "probes").withColumn("probes", F.explode("probes"))
-    matrix = cells.groupBy("probes", "cluster").agg(F.min("smallest").alias("least"), F.max("largest").alias("most"))
-    queries = cells.withColumnsRenamed({"group": "query", "cluster": "home"})
-    home, cluster = F.col("home"), F.col("cluster")
+    cells = groups.select("group", "cluster", "lane", "lanes", smallest, largest, "probes")
+    cells = cells.withColumn("probes", F.explode("probes"))
+    sizes = F.min("smallest").alias("least"), F.max("largest").alias("most")
+    matrix = cells.groupBy("probes", "cluster", "lanes").agg(*sizes)
+    queries = cells.withColumnsRenamed({"group": "query", "cluster": "home", "lane": "own_lane", "lanes": "own_lanes"})
+    home, cluster, lanes, own_lanes = map(F.col, ("home", "cluster", "lanes", "own_lanes"))
     bound = F.col("hits") + similarity.least_overlap(F.greatest("largest", "most")) - 1
-    union = F.col("smallest") + F.col("least") - bound
     return (
         queries.join(matrix, "probes")
-        .filter((home < cluster) | ((home == cluster) & ~cluster["core"]))
-        .groupBy("query", "home", "smallest", "largest", "cluster")
+        .filter((home <= cluster) & ((home["core"] != cluster["core"]) | (home["core"] == _LOOSE)))
+        .groupBy("query", "home", "own_lane", "own_lanes", "smallest", "largest", "cluster", "lanes")
         .agg(F.count("*").alias("hits"), F.min("least").alias("least"), F.max("most").alias("most"))
-        .filter(bound * similarity.ratio.denominator >= union * similarity.ratio.numerator)
-        .join(groups.select("cluster", "group"), "cluster")
-        .filter((home != cluster) | (F.col("query") < F.col("group")))
-        .select("query", "group")
+        .filter(similarity.suffices(bound, F.col("smallest"), F.col("least")))
+        .withColumn("opened", F.least(lanes, F.ceil((own_lanes + lanes) / own_lanes * breadth)))
     )
 
 
-def _links(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """(node, leader, n_links): edges that connect all linked sets, with shares of each set's number of links."""
-    pairs = (
-        _qualifying_pairs(groups, similarity)
-        .join(groups.select(F.col("group").alias("query"), F.col("sets").alias("queries")), "query")
-        .join(groups.select("group", "sets"), "group")
-        .select("queries", "sets")
-        .unionByName(groups.filter(F.size("sets.nodes") > 1).select(F.col("sets").alias("queries"), "sets"))
+def _opened_pairs(meetings: DataFrame) -> DataFrame:
+    """(query, place): the pairs of groups to compare. One cluster's groups take the other's lanes in turn."""
+    return (
+        meetings.withColumn("step", F.explode(F.sequence(F.lit(1).cast("long"), "opened")))
+        .withColumn("lane", F.expr("(own_lane * opened + step) % lanes"))
+        .filter("home != cluster or own_lane < lane")
+        .select("query", F.struct("cluster", "lane").alias("place"))
     )
-    compared = pairs.mapInArrow(partial(link_groups, threshold=similarity.ratio), LINK_SCHEMA)
-
-    n_rows = F.aggregate("sets.copies", F.lit(0).cast("long"), lambda total, copies: total + copies)
-    in_cores = groups.filter("cluster.core").select("cluster", "group", "sets.nodes", n_rows.alias("in_group"))
-    cores = in_cores.groupBy("cluster").agg(F.min("group").alias("leader"), F.sum("in_group").alias("in_core"))
-    implied = (
-        in_cores.join(splittable(cores), "cluster")
-        .filter("in_core > in_group")
-        .select(F.explode("nodes").alias("node"), "leader", F.expr("in_core - in_group").alias("n_links"))
+
+
+def _compared(groups: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    """(node, leader, n_links): edges that connect the linked sets of each opened pair, and of each loose group."""
+    queries = groups.selectExpr("group as query", "sets as queries")
+    placed = groups.select(F.struct("cluster", "lane").alias("place"), "sets")
+    pairs = look_up(_opened_pairs(meetings), queries, "query", "place").join(placed, "place")
+    loose = groups.filter((F.col("cluster.core") == _LOOSE) & (F.size("sets.nodes") > 1))
+    both = pairs.select("queries", "sets").union(loose.select("sets", "sets"))
+    return both.mapInArrow(partial(link_groups, threshold=similarity.ratio), LINK_SCHEMA)
+
+
+def _implied(groups: DataFrame) -> DataFrame:
+    """(node, leader, n_links): edges that connect each core, whose sets need no comparing."""
+    n_rows = F.aggregate("copies", F.lit(0).cast("long"), lambda total, copies: total + copies)
+    in_cores = groups.filter(F.col("cluster.core") != _LOOSE).select("cluster", "group", "sets.nodes", "sets.copies")
+    cores = in_cores.groupBy("cluster").agg(F.min("group").alias("leader"), F.sum(n_rows).alias("in_core"))
+    members = look_up(in_cores, cores, "cluster", "group").select(
+        "leader", "in_core", F.inline(F.arrays_zip("nodes", "copies"))
     )
-    return compared.unionByName(implied).groupBy("node", "leader").agg(F.sum("n_links").alias("n_links"))
+    return members.filter("in_core > copies").selectExpr("nodes as node", "leader", "in_core - copies as n_links")
+
 
+def _regrouped(
+    clustered: DataFrame, unfinished: DataFrame, classes: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """The sets that may have a link in a pair which was not opened, with every large component as a core.
 
-def _components(rows: DataFrame, candidates: DataFrame, links: DataFrame, store: Store) -> DataFrame:
-    """Connect the links, and carry the classes of the texts back to all rows."""
-    linked = store(links.groupBy("node").agg(F.min("leader").alias("group"), F.sum("n_links").alias("n_links")))
-    classes = merge_groups(linked.drop("n_links"), links.selectExpr("node as a", "leader as b"))
-    texts = (
-        candidates.join(linked.drop("group"), "node", "left")
-        .join(classes, "node", "left")
-        .selectExpr("digest", "coalesce(group, node) as class", "coalesce(n_links, 0) + copies - 1 as n_links")
+    A set has none if all the tokens that it shares with anything would not link it to the smallest set that it meets.
+    """
+    sides = unfinished.select("home", "least").union(unfinished.select("cluster", "smallest"))
+    partners = store(sides.groupBy(F.col("home").alias("cluster")).agg(F.min("least").alias("least")))
+    hopeful = similarity.suffices(F.size("tokens"), F.col("size"), F.col("least"))
+    sets = look_up(clustered, partners, "cluster", "node").filter(hopeful)
+
+    members = classes.join(clustered.select("node", "size"), "node")
+    large = members.groupBy("group").agg(_load(similarity).alias("load")).filter("load >= 0.25")
+    in_cores = look_up(classes, large, "group", "node").dropna(subset="load").select("node", "group")
+    cluster = F.col("cluster").withField("core", F.coalesce("group", F.lit(_LOOSE)))
+    return sets.join(in_cores, "node", "left").withColumn("cluster", cluster).select(*clustered.columns)
+
+
+def _components(rows: DataFrame, candidates: DataFrame, classes: DataFrame, store: Store) -> DataFrame:
+    """Carry the classes of the texts back to all rows."""
+    texts = candidates.join(classes, "node", "left").selectExpr(
+        "digest", "coalesce(group, node) as class", "coalesce(n_links, 0) + copies - 1 as n_links"
     )
+    copies = candidates.selectExpr("digest", "copies as count")
     classed = store(
-        rows.join(texts, "digest", "left").selectExpr(
+        spread_join(rows, texts, "digest", "left", store=store, counts=copies).selectExpr(
             "document", "size", "coalesce(class, row) as class", "coalesce(n_links, 0) as n_links"
         )
     )
     firsts = classed.groupBy("class").agg(F.min("document").alias("first"))
-    return classed.join(splittable(firsts), "class").select(
+    return spread_join(classed, firsts, "class", store=store).select(
         "document",
         "document.doc_id",
         F.col("size").alias("n_shingles"),

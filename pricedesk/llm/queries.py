@@ -91,9 +91,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of copies and near copies, and its number of links."""
-    classes = jaccard_components(read(spark, data_dir, "documents"))
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    """Each document's class of copies and near copies."""
+    classes = jaccard_components(read(spark, data_dir, "documents"), count_links=False)
+    return classes.select("doc_id", "n_shingles", "component_id")
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pricedesk.llm.arrays import list_array, offsets_of, owners, ranges, run_offsets, whole_groups
 
 GROUP_SCHEMA = (
-    "group long, cluster struct<family: long, core: boolean>, probes array<long>, "
+    "group long, cluster struct<family: long, core: long>, lane long, lanes long, probes array<long>, "
     "sets struct<nodes: array<long>, sizes: array<long>, copies: array<long>, union: array<long>, bits: binary>"
 )
 LINK_SCHEMA = "node long, leader long, n_links long"
@@ -53,7 +53,7 @@ def pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             probes.append(np.unique(tokens[ranges(offsets[begin:end], n_probes[begin:end])]))
         fields = [list_array(batch[name], edges) for name in ("node", "size", "copies")]
         sets = pa.StructArray.from_arrays([*fields, _lists(unions), pa.array(bits, pa.binary())], Group._fields)
-        keys = batch.select(["group", "cluster"]).take(edges[:-1])
+        keys = batch.select(["group", "cluster", "lane", "lanes"]).take(edges[:-1])
         yield keys.append_column("probes", _lists(probes)).append_column("sets", sets)
 
 

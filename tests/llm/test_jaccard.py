@@ -6,8 +6,10 @@ from fractions import Fraction
 
 import pytest
 
+from pricedesk.llm import jaccard
 from pricedesk.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
 from pricedesk.llm.queries import near_duplicate_classes
+from pricedesk.llm.tables import read
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, prose, stored_rows, with_clashing_columns, words
 
@@ -77,8 +79,28 @@ def test_families_chains_and_boilerplate_match_brute_force(spark, similarity):
     ]
     generator.shuffle(texts)
     docs = list(enumerate(texts))
-    expected = brute_force(docs, similarity.ratio, similarity.shingle_words)
+    expected = list(brute_force(docs, similarity.ratio, similarity.shingle_words))
     assert_rows(jaccard_components(documents(spark, docs), similarity).select(*RESULT), expected)
+    classes = jaccard_components(documents(spark, docs), similarity, count_links=False)
+    assert "n_links" not in classes.columns
+    assert_rows(classes.select(*RESULT[:3]), [row[:3] for row in expected])
+
+
+def test_the_opened_pairs_of_a_loose_but_connected_family_grow_like_its_groups(spark, monkeypatch):
+    opened, list_pairs = [], jaccard._opened_pairs
+
+    def counted(meetings):
+        opened[-1] += list_pairs(meetings).count()
+        return list_pairs(meetings)
+
+    monkeypatch.setattr(jaccard, "_opened_pairs", counted)
+    for count in (400, 1600, 6400):
+        opened.append(0)
+        docs = list(enumerate(edited_copies(4, count, 120, 3)))
+        classes = jaccard_components(documents(spark, docs), Similarity(group_sets=16), count_links=False)
+        if count == 400:
+            assert_rows(classes.select(*RESULT[:3]), [row[:3] for row in brute_force(docs)])
+    assert all(0 < more < 6 * fewer for fewer, more in itertools.pairwise(opened)), opened
 
 
 def test_one_row_of_each_class_stays_and_long_texts_are_read_whole(spark):
@@ -96,5 +118,6 @@ def test_no_documents(spark):
 
 
 def test_query_on_the_sample(spark, sample_dir):
-    expected = brute_force(stored_rows(sample_dir, "documents", "doc_id", "text"))
-    assert_rows(near_duplicate_classes(spark, sample_dir), expected)
+    expected = list(brute_force(stored_rows(sample_dir, "documents", "doc_id", "text")))
+    assert_rows(near_duplicate_classes(spark, sample_dir), [row[:3] for row in expected])
+    assert_rows(jaccard_components(read(spark, sample_dir, "documents")).select(*RESULT), expected)

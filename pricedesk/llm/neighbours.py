@@ -4,8 +4,8 @@ Every vector is filed in one bucket of each table. Buckets are dealt into cells
 is split into lanes. A query goes to the cells of the buckets that it probes, is compared exactly with the members
 of those buckets, and leaves each cell with only its best few.
 
-How many probes are needed depends on the data, so it is measured: a bounded sample of queries is compared with all
-vectors, and the search takes as many probes as find the wanted share of their true neighbours.
+How fine the tables should be and how many probes they need depends on the data, so it is measured: a bounded sample
+of queries is compared with all vectors, and ``probe_plan`` finds the cheapest way to enough of their true neighbours.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.llm.arrays import MULTIPLIER, list_array, offsets_of, owners, run_offsets
 from pricedesk.llm.cross_polytope import CrossPolytope
+from pricedesk.llm.probe_plan import Sample, cheapest_plan
 from pricedesk.workspace import Store, materialize, scratch_tables
 
 _MATCHES = "query_id long, vec_ids array<long>, scores array<double>"
@@ -34,14 +35,17 @@ _NUMBERS_PER_BLOCK = 1 << 20
 class Search:
     """Find ``k`` neighbours, with as many probes as give ``recall`` on a sample of ``sample_queries`` queries.
 
-    A bucket holds up to ``bucket_rows`` vectors on average, and a task about ``cell_rows`` vectors and queries.
+    There are at most ``n_tables`` tables, each of which shuffles the vectors once. Buckets are no finer than for
+    about ``bucket_rows`` vectors, and their sizes are judged by ``sample_vectors`` of those. A task holds about
+    ``cell_rows`` vectors and queries.
     """
 
     k: int = 20
     recall: float = 0.96
     sample_queries: int = 256
+    sample_vectors: int = 2048
     n_tables: int = 4
-    bucket_rows: int = 256
+    bucket_rows: int = 32
     cell_rows: int = 8192
 
 
@@ -58,57 +62,55 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     """
     spark, vectors, queries = vectors.sparkSession, _usable(vectors), _usable(queries)
     n_vectors, dimension, max_norm = vectors.agg(F.count("*"), F.max(F.size("embedding")), F.max("norm")).first()
-    sample = queries.orderBy(F.xxhash64("vec_id"), "embedding").limit(search.sample_queries).toArrow()
-    if not n_vectors or not len(sample):
+    asking = _some(queries, search.sample_queries)
+    if not n_vectors or not len(asking):
         return spark.createDataFrame([], _RESULT)
-    bits = max(1, math.ceil(math.log2(n_vectors / search.bucket_rows)))
-    hashing = CrossPolytope(dimension, max_norm, bits, search.n_tables)
-    n_probes = probes_needed(vectors, sample, hashing, search)
+    most_bits = max(1, math.ceil(math.log2(n_vectors / search.bucket_rows)))
+    finest = CrossPolytope(dimension, max_norm, most_bits, search.n_tables)
+    sample = draw_sample(vectors, n_vectors, asking, dimension, search)
+    hashing, n_probes, _ = cheapest_plan(sample, finest, search.recall)
 
-    n_cells = math.ceil(n_vectors * search.n_tables / search.cell_rows)
-    members = _into_cells(vectors, hashing.buckets, dimension, search.n_tables, n_cells)
+    n_buckets, n_cells = 1 << hashing.bits, math.ceil(n_vectors * hashing.n_tables / search.cell_rows)
+    members = _into_cells(vectors, hashing.buckets, dimension, hashing.n_tables, n_cells)
     answers = []
     with scratch_tables(spark) as store:
         while not answers or not queries.isEmpty():
             probed = partial(hashing.probes, n_probes=n_probes)
-            probes = _into_cells(queries, probed, dimension, search.n_tables * n_probes, n_cells)
+            probes = _into_cells(queries, probed, dimension, hashing.n_tables * n_probes, n_cells)
             found = materialize(_search_cells(members, probes, dimension, search, store))
-            if n_probes >= 1 << bits:
+            if n_probes >= n_buckets:
                 answers.append(found)
                 break
             answers.append(found.filter(F.size("vec_ids") >= search.k))
             queries = store(queries.join(answers[-1].selectExpr("query_id as vec_id"), "vec_id", "left_anti"))
-            n_probes = min(2 * n_probes, 1 << bits)
+            n_probes = min(2 * n_probes, n_buckets)
     ranked = reduce(DataFrame.union, answers).select("query_id", F.posexplode(F.arrays_zip("vec_ids", "scores")))
     return ranked.selectExpr("query_id", "pos + 1 as rank", "col.vec_ids as vec_id", "col.scores as score")
 
 
-def probes_needed(vectors: DataFrame, sample: pa.Table, hashing: CrossPolytope, search: Search) -> int:
-    """The fewest probes per table that reach the wanted share of the true neighbours of the sample's queries."""
-    queries, query_ids = _matrix(sample["embedding"], hashing.dimension), sample["vec_id"].to_numpy()
+def draw_sample(vectors: DataFrame, n_vectors: int, asking: pa.Table, dimension: int, search: Search) -> Sample:
+    """The true neighbours of a few queries among all vectors, and ``sample_vectors`` vectors drawn by their ids."""
+    queries, query_ids = _matrix(asking["embedding"], dimension), asking["vec_id"].to_numpy()
+    no_floors = np.full(len(queries), -np.inf)
 
     def true_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by("vec_id")
-            members, ids = _matrix(batch["embedding"], hashing.dimension), batch["vec_id"].to_numpy()
-            query, member, score = _best_pairs(queries, query_ids, members, ids, search.k)
-            buckets = pa.array(list(hashing.buckets(members[member])), pa.list_(pa.int64()))
-            yield pa.record_batch({"query": query, "vec_id": ids[member], "score": score, "buckets": buckets})
+            members, ids = _matrix(batch["embedding"], dimension), batch["vec_id"].to_numpy()
+            query, member, score = _best_pairs(queries, query_ids, no_floors, members, ids, search.k)
+            yield batch.take(member).append_column("query", pa.array(query)).append_column("score", pa.array(score))
 
+    carried = vectors.select("vec_id", "embedding")
+    nearest = carried.mapInArrow(true_neighbours, f"{carried.schema.toDDL()}, query long, score double")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    schema = "query long, vec_id long, score double, buckets array<long>"
-    nearest = vectors.select("vec_id", "embedding").mapInArrow(true_neighbours, schema)
-    truth = nearest.withColumn("rank", rank).filter(F.col("rank") <= search.k).collect()
+    truth = nearest.withColumn("rank", rank).filter(F.col("rank") <= search.k).toArrow()
+    neighbours = _matrix(truth["embedding"], dimension)
+    others = _matrix(_some(vectors, search.sample_vectors)["embedding"], dimension)
+    return Sample(queries, neighbours, truth["query"].to_numpy(), others, n_vectors / len(others))
+
 
-    n_probes = 1
-    while truth:
-        probes = hashing.probes(queries, n_probes)
-        reached = np.array([(probes[row.query] == np.array(row.buckets)[:, None]).any(axis=0) for row in truth])
-        recall = np.logical_or.accumulate(reached, axis=1).mean(axis=0)
-        if recall[-1] >= search.recall or n_probes >= 1 << hashing.bits:
-            return min(int(np.searchsorted(recall, search.recall)) + 1, n_probes)
-        n_probes *= 2
-    return n_probes
+def _some(rows: DataFrame, count: int) -> pa.Table:
+    return rows.orderBy(F.xxhash64("vec_id", F.lit(count)), "embedding").limit(count).toArrow()
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -162,47 +164,68 @@ def _search_cells(members: DataFrame, probes: DataFrame, dimension: int, search:
 
 
 def _search_tile(stored: pa.Table, asking: pa.Table, dimension: int, k: int) -> pa.RecordBatch:
+    """Go through the buckets. Now and then, each query's k-th best score so far becomes the floor for further pairs."""
     members, member_ids = _matrix(stored["embedding"], dimension), stored["vec_id"].to_numpy()
     queries, query_ids = _matrix(asking["embedding"], dimension), asking["vec_id"].to_numpy()
-    filed, found = _by_bucket(stored), [(query_ids[:0], member_ids[:0], np.empty(0))]
+    filed, floors = _by_bucket(stored), np.full(len(queries), -np.inf)
+    found, n_new = [(query_ids[:0], member_ids[:0], floors[:0])], 0
     for bucket, probing in _by_bucket(asking).items():
-        if (held := filed.get(bucket)) is not None:
-            query, member, score = _best_pairs(queries[probing], query_ids[probing], members[held], member_ids[held], k)
-            found.append((query_ids[probing[query]], member_ids[held[member]], score))
-    return _keep_best(*map(np.concatenate, zip(*found)), k)
+        if (held := filed.get(bucket)) is None:
+            continue
+        asked = queries[probing], query_ids[probing], floors[probing]
+        query, member, score = _best_pairs(*asked, members[held], member_ids[held], k)
+        found.append((probing[query], member_ids[held[member]], score))
+        if (n_new := n_new + len(query)) > 2 * k * len(queries):
+            rows, vec_ids, scores, places = _ranked(*map(np.concatenate, zip(*found)), k)
+            floors[rows[places == k - 1]] = scores[places == k - 1]
+            found, n_new = [(rows, vec_ids, scores)], 0
+    rows, vec_ids, scores = map(np.concatenate, zip(*found))
+    return _keep_best(query_ids[rows], vec_ids, scores, k)
 
 
 def _best_pairs(
-    queries: np.ndarray, query_ids: np.ndarray, members: np.ndarray, member_ids: np.ndarray, k: int
+    queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, members: np.ndarray, member_ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query, member and score of each query's ``k`` best other ids among members that are sorted by id."""
+    """The query, member and score of each query's ``k`` best other ids from its floor up. Members are sorted by id."""
     edges, found = run_offsets(member_ids), []
     step = max(1, _NUMBERS_PER_BLOCK // len(members))
     for begin in range(0, len(queries), step):
+        block = slice(begin, begin + step)
         # Unlike a matrix product, this sums every pair in the same order, so that equal vectors tie exactly.
-        scores = np.einsum("qd,md->qm", queries[begin : begin + step], members)
+        scores = np.einsum("qd,md->qm", queries[block], members)
         if len(edges) <= len(members):
             scores = np.maximum.reduceat(scores, edges[:-1], axis=1)
-        own = query_ids[begin : begin + step, None] == member_ids[edges[:-1]]
-        scores[own] = -np.inf
-        last = max(scores.shape[1] - k, 0)
-        least = np.partition(scores, last, axis=1)[:, last, None]
-        above, level = scores > least, scores == least
-        level &= level.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True)
-        query, member = np.nonzero((above | level) & ~own)
+        wanted = (scores >= floors[block, None]) & (query_ids[block, None] != member_ids[edges[:-1]])
+        if len(rich := np.flatnonzero(wanted.sum(axis=1) > k)):
+            wanted[rich] &= _first_k(np.where(wanted[rich], scores[rich], -np.inf), k)
+        query, member = np.nonzero(wanted)
         found.append((begin + query, edges[member], scores[query, member]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _first_k(scores: np.ndarray, k: int) -> np.ndarray:
+    """Which are the ``k`` largest of each row, ties going to the left."""
+    least = np.partition(scores, -k, axis=1)[:, -k, None]
+    above, level = scores > least, scores == least
+    return above | (level & (level.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True)))
+
+
+def _ranked(queries: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The query, id, score and place from 0 of each query's ``k`` best distinct matches, in that order."""
+    pairs = pa.table({"query": queries, "vec_id": vec_ids, "score": scores})
+    pairs = pairs.group_by(["query", "vec_id"], use_threads=False).aggregate([("score", "max")])
+    pairs = pairs.sort_by([("query", "ascending"), ("score_max", "descending"), ("vec_id", "ascending")])
+    queries, vec_ids, scores = (pairs[name].to_numpy() for name in ("query", "vec_id", "score_max"))
+    edges = run_offsets(queries)
+    places = np.arange(len(pairs)) - edges[owners(edges)]
+    return tuple(column[places < k] for column in (queries, vec_ids, scores, places))
+
+
 def _keep_best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
     """A row for each query, in order of id, with its ``k`` best distinct matches."""
-    pairs = pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
-    pairs = pairs.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
-    pairs = pairs.sort_by([("query_id", "ascending"), ("score_max", "descending"), ("vec_id", "ascending")])
-    query_ids, vec_ids, scores = (pairs[name].to_numpy() for name in ("query_id", "vec_id", "score_max"))
+    query_ids, vec_ids, scores, _ = _ranked(query_ids, vec_ids, scores, k)
     edges = run_offsets(query_ids)
-    best, offsets = np.arange(len(pairs)) - edges[owners(edges)] < k, offsets_of(np.minimum(np.diff(edges), k))
-    columns = [query_ids[edges[:-1]], list_array(vec_ids[best], offsets), list_array(scores[best], offsets)]
+    columns = [query_ids[edges[:-1]], list_array(vec_ids, edges), list_array(scores, edges)]
     return pa.record_batch(columns, names=["query_id", "vec_ids", "scores"])
 
 

@@ -9,7 +9,8 @@ import pytest
 
 from pricedesk.llm import neighbours
 from pricedesk.llm.cross_polytope import CrossPolytope, hadamard
-from pricedesk.llm.neighbours import Search, nearest_neighbours, probes_needed
+from pricedesk.llm.neighbours import Search, draw_sample, nearest_neighbours
+from pricedesk.llm.probe_plan import cheapest_plan, plans
 from pricedesk.llm.queries import embedding_neighbours
 from tests.comparing import assert_rows
 from tests.llm.corpora import stored_rows, with_clashing_columns
@@ -40,6 +41,12 @@ def clustered(count, n_centres, spread):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def sample_of(spark, points):
+    rows = list(enumerate(points.tolist()))
+    asking = pa.table(list(zip(*rows[:50])), names=["vec_id", "embedding"])
+    return draw_sample(table(spark, rows), len(rows), asking, 24, Search())
+
+
 def test_hadamard_is_the_matrix_product():
     columns = np.random.default_rng(0).normal(size=(16, 3))
     assert hadamard(columns) == pytest.approx(reduce(np.kron, [[[1, 1], [1, -1]]] * 4) @ columns / 4)
@@ -54,9 +61,17 @@ def test_probes_start_at_the_own_bucket_and_end_having_seen_all():
 
 
 def test_clustered_vectors_need_few_probes(spark):
-    rows = list(enumerate(clustered(3000, 60, 0.1).tolist()))
-    sample = pa.table(list(zip(*rows[:50])), names=["vec_id", "embedding"])
-    assert probes_needed(table(spark, rows), sample, CrossPolytope(24, 1.0, 8, 4), Search()) <= 3
+    with_all_tables = next(plans(sample_of(spark, clustered(3000, 60, 0.1)), CrossPolytope(24, 1.0, 8, 4), 0.96))
+    assert with_all_tables.hashing.n_tables == 4 and with_all_tables.n_probes <= 3
+
+
+def test_a_plan_foretells_its_products_and_beats_coarse_buckets(spark):
+    points = clustered(4000, 4000, 1)
+    sample = sample_of(spark, points)
+    plan, coarse = (cheapest_plan(sample, CrossPolytope(24, 1.0, bits, 4), 0.96) for bits in (7, 4))
+    probes, filed = plan.hashing.probes(sample.queries, plan.n_probes), plan.hashing.buckets(points)
+    assert plan.products == pytest.approx(np.mean([np.isin(filed, own).sum() for own in probes]), rel=0.05)
+    assert plan.work < 0.8 * coarse.work and plan.products < 0.5 * len(points)
 
 
 def test_hand_worked_vectors(spark):

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pricedesk.llm.arrays import in_slices, list_array, offsets_of, ranges
 from pricedesk.llm.documents import attach, document_key
 from pricedesk.llm.shingles import hash_shingles, hash_words, split_words
-from pricedesk.operators.skew import splittable
-from pricedesk.workspace import materialize, scratch_tables
+from pricedesk.operators.skew import splittable, spread_join
+from pricedesk.workspace import Store, materialize, scratch_tables
 
 # All of ASCII but its letters and digits.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -62,23 +62,34 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     item_ids (sorted, of the items that occur). Words are runs of letters, digits and characters beyond ASCII, with
     A to Z in lower case. Texts of any length are read whole; null and empty ones have no words and match nothing.
     Repeated documents each get their row, repeated items count once, and an item without an id makes hits but is
-    not listed. Other columns are ignored. An empty benchmark leaves all documents clean.
+    not listed. Other columns are ignored. An empty benchmark leaves all documents clean, and an empty table of
+    documents gives no rows.
     """
+    with scratch_tables(docs.sparkSession) as store:
+        return materialize(_contamination(docs, benchmark, matching, store))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, with all their columns and repeats."""
+    with scratch_tables(docs.sparkSession) as store:
+        found = _contamination(docs, benchmark, matching, store).filter(F.size("hit_words") > 0)
+        return attach(docs, materialize(found.select("document").distinct()), "left_anti")
+
+
+def _contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching, store: Store) -> DataFrame:
     texts = docs.select(document_key(), "text")
-    windows = materialize(_windows(benchmark, matching))
+    windows = store(_windows(benchmark, matching))
     widths = [row.width for row in windows.select("width").distinct().collect()]
-    with scratch_tables(docs.sparkSession) as store:
-        shingles = store(
-            windows.drop("item_id").distinct().select("words", "width", F.posexplode("shingles").alias("at", "shingle"))
-        )
-        count = partial(_count_shingles, bloom=_bloom_filter(shingles, matching), widths=widths)
-        counts = texts.select("text").mapInArrow(count, "shingle long, count long")
-        prefixes = materialize(_prefixes(shingles, counts, matching))
+    shingles = store(
+        windows.drop("item_id").distinct().select("words", "width", F.posexplode("shingles").alias("at", "shingle"))
+    )
+    count = partial(_count_shingles, bloom=_bloom_filter(shingles, matching), widths=widths)
+    prefixes = store(_prefixes(shingles, texts.select("text").mapInArrow(count, "shingle long, count long"), matching))
 
     probe = partial(_probe, bloom=_bloom_filter(prefixes, matching), widths=widths, reach=matching.window_words)
     columns = "n_words long, position long, shingle long, context_start long, context array<binary>"
-    scanned = materialize(texts.mapInArrow(probe, f"{texts.select('document').schema.toDDL()}, {columns}"))
-    found = _occurrences(scanned.filter("position is not null"), prefixes)
+    scanned = store(texts.mapInArrow(probe, f"{texts.select('document').schema.toDDL()}, {columns}"))
+    found = _occurrences(scanned.filter("position is not null"), prefixes, store)
 
     places = F.explode(F.sequence("start", F.col("start") + F.size("words") - 1)).alias("place")
     hits = found.select("document", places).groupBy("document").agg(F.collect_set("place").alias("hit_words"))
@@ -97,12 +108,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with all their columns and repeats."""
-    found = find_contamination(docs, benchmark, matching).filter(F.size("hit_words") > 0)
-    return attach(docs, materialize(found.select("document").distinct()), "left_anti")
-
-
 def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each item's distinct windows: their words, their shingles and the ``width`` of those in words."""
 
@@ -142,7 +147,7 @@ def _prefixes(shingles: DataFrame, counts: DataFrame, matching: Matching) -> Dat
     )
 
 
-def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _occurrences(probes: DataFrame, prefixes: DataFrame, store: Store) -> DataFrame:
     """(document, words, start) for every verified occurrence of a window."""
     size, start, width = F.size("words"), F.col("start"), F.col("width")
     skipped = (start - F.col("context_start")).cast("int")
@@ -154,7 +159,7 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     has_room = (start >= 0) & (start + size <= F.col("n_words"))
     contained = F.size(F.filter(F.sequence(F.lit(1), size - width + 1), in_place)) >= F.col("needed")
     return (
-        probes.join(prefixes, "shingle")
+        spread_join(probes, prefixes, "shingle", store=store)
         .withColumn("start", F.col("position") - F.col("at"))
         .filter(F.when(long_enough & has_room, contained))
         .select("document", "words", "start")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricedesk.operators.skew import splittable, spread_join
-from pricedesk.workspace import materialize
+from pricedesk.workspace import materialize, scratch_tables
 
 RULE_SCHEMA = "host string, path string, verdict string"
 VERDICTS = ("allow", "block")
@@ -49,13 +49,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.struct("*").alias("original"), _lower_ascii(host).alias("host"), path.alias("path")
     )
     rows = rows.withColumn("target", F.concat("host", "path"))
-    tokens = _tokens_of(materialize(rows.select("target").distinct()), F.col("target"), _TOKEN)
-    decisions = (
-        spread_join(tokens, materialize(index_rules(rules, tokens)), "token", lane_rows=_URLS_PER_LANE)
-        .filter(F.regexp_like("target", F.col("pattern")))
-        .groupBy("target")
-        .agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best"))
-    )
+    with scratch_tables(pages.sparkSession) as store:
+        tokens = _tokens_of(store(rows.select("target").distinct()), F.col("target"), _TOKEN)
+        decisions = materialize(
+            spread_join(tokens, store(index_rules(rules, tokens)), "token", lane_rows=_URLS_PER_LANE, store=store)
+            .filter(F.regexp_like("target", F.col("pattern")))
+            .groupBy("target")
+            .agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best"))
+        )
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     return spread_join(rows, decisions, "target", "left").select("original.*", "host", "path", "best.rule", verdict)
 

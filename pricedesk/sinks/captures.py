@@ -39,7 +39,7 @@ class CaptureStore:
         known = table.read(days).select(key).union(_ids(self.log.read(days), kind))
         new = fetches.join(known, key, "left_anti")
         if days := table.dates_of(new):
-            table.replace(days, table.read(days).unionByName(new.dropDuplicates([key])))
+            table.extend(new.dropDuplicates([key]), days)
             self.log.annotate(table.as_note())
 
     def remove(self, items: DataFrame) -> None:

@@ -9,14 +9,27 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import Protocol
+
+from pyspark.sql import SparkSession
 
-from pricedesk.sinks.snapshots import SnapshotTable
 from pricedesk.workspace import hadoop_path
 
 DELETABLE_LIST = "_deletable.txt"
+# For how long after an update a result that was opened before it can still be read, unless a job is told otherwise.
+READER_GRACE = timedelta(hours=1)
+
+
+class Table(Protocol):
+    """A stored table that leaves folders behind when it changes."""
+
+    spark: SparkSession
+
+    def drop_superseded(self, grace: timedelta) -> list[str]:
+        """Delete this application's folders that have not been used for ``grace``, and return those of others."""
 
 
-def free_space(store_dir: str, tables: Sequence[SnapshotTable], grace: timedelta = timedelta()) -> list[str]:
+def free_space(store_dir: str, tables: Sequence[Table], grace: timedelta = timedelta()) -> list[str]:
     """Delete this application's folders that no version of the tables has used for ``grace``, and return the others.
 
     Those are also written to ``<store_dir>/_deletable.txt``, one to a line. No current row is in any such folder, so

@@ -2,41 +2,91 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable
+import time
+from collections.abc import Iterable, Sequence
+from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pricedesk.workspace import hadoop_path
+from pricedesk.sinks.cleanup import free_space
+from pricedesk.sinks.manifests import TableFolder
+
+# This many small loads are merged into one. Jobs that opened them before may go on reading them for a day.
+MERGE_AT, _GRACE = 8, timedelta(days=1)
+_MERGED_AT = "_merged_at"
 
 
 class GrowingTable:
-    """Rows in ``<path>/load=<random>/part=<value>``.
+    """Rows in ``<path>/load=<random>/part=<value>``, and a manifest of the loads with their parts and sizes.
 
-    Every load has a folder of its own, so writers need no lock and one that stops leaves only whole rows behind.
+    Writers need no lock: one that is overtaken adds its load to the newer manifest. Small loads are merged as they
+    pile up, so that a reader opens few files however many batches there have been. Merged rows are sorted by ``order``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, order: Sequence[str] = ()):
+        self.spark, self.path, self.schema, self._order = spark, path, schema, order
+        self._folder = TableFolder(spark, path)
+        self._manifest = self._folder.newest_manifest() or {"number": 0, "loads": {}}
 
     @property
     def is_empty(self) -> bool:
         """Whether no row has been stored yet."""
-        return not self._folders("*")
+        return not self._manifest["loads"]
 
     def append(self, rows: DataFrame) -> None:
-        """Store rows that have the table's columns and the ``part`` they belong in."""
-        rows.write.parquet(f"{self.path}/load={uuid.uuid4().hex}", partitionBy="part")
+        """Store rows that have the table's columns and the ``part`` they belong in. They are not shuffled."""
+        self._commit(rows)
+        if len(small := self._small_loads()) >= MERGE_AT:
+            self._commit(self.arranged(self._read(small)), in_place_of=small)
+            for name in small:
+                self._folder.publish(f"{name}/{_MERGED_AT}", str(time.time()))
+            free_space(self.path, [self], _GRACE)
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows in few and sorted files per part, as a merge leaves them."""
+        return rows.hint("rebalance", "part").sortWithinPartitions("part", *self._order)
 
     def read(self, parts: Iterable[object]) -> DataFrame:
         """The rows of these parts. The files of the others are not even listed."""
-        wanted = ",".join(map(str, parts))
-        folders = [status.getPath().toString() for status in self._folders(f"{{{wanted}}}")] if wanted else []
+        return self._read(self._manifest["loads"], set(map(str, parts))).drop("part")
+
+    def drop_superseded(self, grace: timedelta = timedelta()) -> list[str]:
+        """Delete this application's loads that were merged over ``grace`` ago, and return those of others."""
+        until, marks = time.time() - grace.total_seconds(), self._folder.list(f"load=*/{_MERGED_AT}")
+        merged = [mark.partition("/")[0] for mark in marks if float(self._folder.read(mark)) <= until]
+        for name in filter(self._folder.is_own, merged):
+            self._folder.delete(name)
+        return [f"{self.path}/{name}" for name in merged if not self._folder.is_own(name)]
+
+    def _small_loads(self) -> list[str]:
+        """The most loads of which none is over half of all. A row that is merged thus lands in one twice the size."""
+        loads = self._manifest["loads"]
+        names = sorted(loads, key=lambda name: loads[name]["bytes"])
+        sizes = [loads[name]["bytes"] for name in names]
+        balanced = (count for count, total in enumerate(accumulate(sizes), 1) if 2 * sizes[count - 1] <= total)
+        return names[: max(balanced, default=0)]
+
+    def _read(self, loads: Iterable[str], parts: set[str] | None = None) -> DataFrame:
+        held = ((name, part) for name in loads for part in self._manifest["loads"][name]["parts"])
+        folders = [f"{self.path}/{name}/part={part}" for name, part in held if parts is None or part in parts]
+        schema = StructType(list(self.schema)).add("part", "string")
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
-    def _folders(self, pattern: str):
-        system, path = hadoop_path(self.spark, f"{self.path}/load=*/part={pattern}")
-        return system.globStatus(path) or ()
+    def _commit(self, rows: DataFrame, in_place_of: Sequence[str] = ()) -> None:
+        name = self._folder.new_name("load=")
+        rows.write.parquet(f"{self.path}/{name}", partitionBy="part")
+        if not (parts := [folder.rpartition("=")[2] for folder in self._folder.list(f"{name}/part=*")]):
+            self._folder.delete(name)
+            return
+        added, newest = {name: {"parts": parts, "bytes": self._folder.size(name)}}, self._manifest
+        while True:
+            kept = {other: load for other, load in newest["loads"].items() if other not in in_place_of}
+            manifest = {"number": newest["number"] + 1, "loads": kept | added}
+            if self._folder.commit(manifest):
+                self._manifest = manifest
+                return
+            newest = self._folder.newest_manifest()

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricedesk.sinks.growing import GrowingTable
 from pricedesk.sources.archive import Archive
@@ -20,6 +21,7 @@ from pricedesk.workspace import scratch_tables
 
 BUCKETS = 32
 _FETCH_TABLES = ("report_pages", "workbooks")
+_PAIR = StructType().add("run_id", "long").add("day", "date")
 
 
 class RunIndex:
@@ -31,7 +33,7 @@ class RunIndex:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         self.folder = f"{folder}/buckets={buckets}"
-        self._pairs = GrowingTable(spark, f"{self.folder}/runs", "run_id bigint, day date")
+        self._pairs = GrowingTable(spark, f"{self.folder}/runs", _PAIR, ["run_id"])
         self._bucket = F.pmod(F.xxhash64(F.col("run_id").cast("bigint")), F.lit(buckets))
 
     @property
@@ -42,8 +44,7 @@ class RunIndex:
     def add(self, rows: DataFrame, date_column: str) -> None:
         """Note the day of a date or timestamp column for each row's run."""
         pairs = rows.select("run_id", F.col(date_column).cast("date").alias("day")).distinct()
-        bucketed = pairs.withColumn("part", self._bucket).hint("rebalance", "part")
-        self._pairs.append(bucketed.sortWithinPartitions("part", "run_id"))
+        self._pairs.append(self._pairs.arranged(pairs.withColumn("part", self._bucket)))
 
     def pairs_of(self, runs: DataFrame) -> DataFrame:
         """The pairs of these runs, read from their own buckets and from the row groups in the range of their ids."""

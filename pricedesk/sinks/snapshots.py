@@ -5,21 +5,17 @@ there, and an upsert cannot recreate rows it has lost. So an update writes the d
 into a fresh version folder and then publishes a small manifest:
 
     <table>/version=000002-<random>/run_date=2024-01-05/part-....parquet
-    <table>/_manifests/000002.json      which version holds each date
+    <table>/_manifests/000002.json      which versions hold each date
 
 Readers follow the newest manifest, so they see an update wholly or not at all. An update deletes nothing; see
-``cleanup`` for that. Of two writers that start from one version, the later is refused. That is certain on HDFS and
-on local or mounted disks; on an object store, keep to one writer at a time.
+``cleanup`` for that. Of two writers that start from one version, the later is refused.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import posixpath
 import re
 import time
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -30,11 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricedesk.functions.calendars import month_start
+from pricedesk.sinks.manifests import TableFolder
 from pricedesk.sinks.tables import save_in_folders
 
 _VERSION = re.compile("version=([0-9]+)-[0-9a-f]+/")
-# The version folders that this application has named and written. It deletes from no others.
-_own_versions: set[str] = set()
+# A date that has been added to until it lies in this many versions is rewritten by the next addition.
+MOST_PIECES = 8
 
 
 @dataclass(frozen=True)
@@ -70,7 +67,7 @@ class SnapshotTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.folders = folders
-        self._files = _Files(spark, path)
+        self._files = TableFolder(spark, path)
         self._manifest = self._newest_manifest() or {"number": 0, "dates": {}, "notes": {}}
 
     @property
@@ -95,7 +92,7 @@ class SnapshotTable:
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The current rows, of all folders or just the given ones. Later updates do not affect the result."""
         wanted = self.dates if dates is None else self.dates.intersection(dates)
-        return self._read([self._folder(self._manifest, day.isoformat()) for day in sorted(wanted)])
+        return self._read(self._folders(self._manifest, map(date.isoformat, sorted(wanted))))
 
     def read_all_versions(self) -> DataFrame:
         """Every row that any file still holds, whether it is current, superseded or was never committed."""
@@ -108,22 +105,32 @@ class SnapshotTable:
 
         Without ``rebalance``, each task writes its own file into every folder, which spares bulky rows a shuffle.
         """
-        version = f"version={self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        _own_versions.add(f"{self.path}/{version}")
-        name = self.folders.name
-        placed = rows.to(self.schema).withColumn(name, self.folders.value())
-        if rebalance:
-            save_in_folders(placed, f"{self.path}/{version}", name)
-        else:
-            placed.write.parquet(f"{self.path}/{version}", partitionBy=name)
-
-        written = {folder.rpartition("=")[2]: version for folder in self._files.list(f"{version}/{name}=*")}
+        written = self._write(rows, rebalance)
         replaced = {day.isoformat() for day in dates}
         kept = {day: holder for day, holder in self._manifest["dates"].items() if day not in replaced}
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"{self.path}: rows fall into folders that are not being replaced: {clashes}")
         self._advance(kept | written, notes or {})
 
+    def extend(
+        self, rows: DataFrame, dates: set[date], without: DataFrame | None = None, rebalance: bool = True
+    ) -> None:
+        """Add ``rows``, which fall on these ``dates``, next to the stored ones, so that a few late rows cost little.
+
+        Stored rows that agree with one of ``without`` in its columns go. Only their dates are rewritten, and those
+        that are in ``MOST_PIECES`` already.
+        """
+        holders = self._manifest["dates"]
+        redone = {day for day in dates if len(holders.get(day.isoformat(), "").split()) >= MOST_PIECES}
+        if without is None:
+            staying = self.read(redone)
+        else:
+            redone |= self.dates_of(without)
+            staying = self.read(redone).join(without, without.columns, "left_anti")
+        written = self._write(staying.unionByName(rows), rebalance)
+        kept = {day: holder for day, holder in holders.items() if date.fromisoformat(day) not in redone}
+        self._advance(kept | {day: f"{kept.get(day, '')} {version}".strip() for day, version in written.items()}, {})
+
     def annotate(self, notes: Mapping[str, Any]) -> None:
         """Commit notes, and leave the rows as they are."""
         self._advance(self._manifest["dates"], notes)
@@ -163,18 +170,30 @@ class SnapshotTable:
 
     def superseded_folders(self, grace: timedelta = timedelta()) -> list[str]:
         """Date folders that no version has used within ``grace``, and that no running update can still commit."""
-        used = {self._folder(manifest, day) for manifest in self._recent_manifests(grace) for day in manifest["dates"]}
-        unused = (folder for folder in self._stored_folders() if folder not in used)
-        return [f"{self.path}/{folder}" for folder in unused if int(_VERSION.match(folder)[1]) <= self.version]
+        return [f"{self.path}/{folder}" for folder in self._superseded(self._stored_folders(), grace)]
 
     def drop_superseded(self, grace: timedelta = timedelta()) -> list[str]:
         """Delete the ``superseded_folders`` that this application has written, and return the others."""
-        stored, superseded = self._stored_folders(), self.superseded_folders(grace)
-        own = {path.removeprefix(f"{self.path}/") for path in superseded if posixpath.dirname(path) in _own_versions}
+        superseded = self._superseded(stored := self._stored_folders(), grace)
+        own = set(filter(self._files.is_own, superseded))
         emptied = set(map(posixpath.dirname, own)) - {posixpath.dirname(folder) for folder in set(stored) - own}
         for folder in (*own, *emptied):
             self._files.delete(folder)
-        return [path for path in superseded if posixpath.dirname(path) not in _own_versions]
+        return [f"{self.path}/{folder}" for folder in superseded if folder not in own]
+
+    def _superseded(self, stored: Sequence[str], grace: timedelta) -> list[str]:
+        used = {folder for recent in self._recent_manifests(grace) for folder in self._folders(recent, recent["dates"])}
+        return [folder for folder in stored if folder not in used and int(_VERSION.match(folder)[1]) <= self.version]
+
+    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, str]:
+        """Write the rows as the next version, and return its name for each date that it has rows of."""
+        version, name = self._files.new_name(f"version={self.version + 1:06d}-"), self.folders.name
+        placed = rows.to(self.schema).withColumn(name, self.folders.value())
+        if rebalance:
+            save_in_folders(placed, f"{self.path}/{version}", name)
+        else:
+            placed.write.parquet(f"{self.path}/{version}", partitionBy=name)
+        return {folder.rpartition("=")[2]: version for folder in self._files.list(f"{version}/{name}=*")}
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -188,11 +207,10 @@ class SnapshotTable:
         self._manifest = manifest
 
     def _newest_manifest(self) -> dict | None:
-        newest = max(self._files.list("_manifests/*.json"), key=lambda name: (len(name), name), default=None)
-        return json.loads(self._files.read(newest)) if newest else None
+        return self._files.newest_manifest()
 
     def _commit(self, manifest: dict) -> None:
-        if not self._files.publish(f"_manifests/{manifest['number']:06d}.json", json.dumps(manifest)):
+        if not self._files.commit(manifest):
             raise ConcurrentUpdate(f"{self.path} already has an update {manifest['number']}")
 
     def _recent_manifests(self, grace: timedelta) -> Iterator[dict]:
@@ -200,13 +218,13 @@ class SnapshotTable:
         manifest, since = self._manifest, time.time() - grace.total_seconds()
         yield manifest
         while grace and manifest["number"] > 1 and manifest.get("time", 0) > since:
-            yield (manifest := json.loads(self._files.read(f"_manifests/{manifest['number'] - 1:06d}.json")))
+            yield (manifest := self._files.manifest(manifest["number"] - 1))
 
     def _stored_folders(self) -> list[str]:
         return sorted(filter(_VERSION.match, self._files.list(f"version=*/{self.folders.name}=*")))
 
-    def _folder(self, manifest: dict, day: str) -> str:
-        return f"{manifest['dates'][day]}/{self.folders.name}={day}"
+    def _folders(self, manifest: dict, days: Iterable[str]) -> list[str]:
+        return [f"{version}/{self.folders.name}={day}" for day in days for version in manifest["dates"][day].split()]
 
 
 class CompanionTable(SnapshotTable):
@@ -237,53 +255,3 @@ class CompanionTable(SnapshotTable):
 def notes_of(*tables: CompanionTable) -> dict[str, Any]:
     """The notes that commit the updates of several companions."""
     return {name: manifest for table in tables for name, manifest in table.as_note().items()}
-
-
-class _Files:
-    """Small files below one folder of any Hadoop file system. Names are relative to that folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._root = root
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def list(self, pattern: str) -> list[str]:
-        depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._path(pattern)) or ()
-        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
-
-    def read(self, name: str) -> str:
-        stream = self._system.open(self._path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def delete(self, name: str) -> None:
-        self._system.delete(self._path(name), True)
-
-    def publish(self, name: str, text: str) -> bool:
-        """Make the file appear whole, unless it is already there."""
-        draft, target = self._path(f"{name}.{uuid.uuid4().hex}"), self._path(name)
-        stream = self._system.create(draft)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        try:
-            return self._claim(draft, target)
-        finally:
-            self._system.delete(draft, False)
-
-    def _claim(self, draft, target) -> bool:
-        """HDFS refuses to rename onto a file. A local disk would replace it, but refuses a second link of one name."""
-        if self._system.getUri().getScheme() != "file":
-            return not self._system.exists(target) and self._system.rename(draft, target)
-        try:
-            os.link(*(self._system.makeQualified(path).toUri().getPath() for path in (draft, target)))
-        except FileExistsError:
-            return False
-        return True
-
-    def _path(self, name: str):
-        return self._hadoop_path(f"{self._root}/{name}")

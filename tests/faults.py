@@ -9,7 +9,8 @@ from unittest.mock import patch
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from pricedesk.sinks import snapshots
+from pricedesk.sinks import manifests
+from pricedesk.sinks.snapshots import SnapshotTable
 
 
 class Stopped(Exception):
@@ -18,28 +19,29 @@ class Stopped(Exception):
 
 def stop_at_commit(number: int):
     """Let the given table update, counted from 1, write its files and then die before it is committed."""
-    return _stop_at("publish", number)
+    return stop_at(SnapshotTable, "_commit", number)
 
 
 def stop_at_deletion(number: int):
     """Die before the given deletion of a superseded folder, counted from 1."""
-    return _stop_at("delete", number)
+    return stop_at(manifests.TableFolder, "delete", number)
 
 
-def _stop_at(step: str, number: int):
-    calls, original = count(1), getattr(snapshots._Files, step)
+def stop_at(owner: type, step: str, number: int):
+    """Die before the given call of a method, counted from 1."""
+    calls, original = count(1), getattr(owner, step)
 
     def go_on_or_die(*arguments):
         if next(calls) == number:
             raise Stopped
         return original(*arguments)
 
-    return patch.object(snapshots._Files, step, go_on_or_die)
+    return patch.object(owner, step, go_on_or_die)
 
 
 def new_application():
     """Forget which folders have been written so far, as an application that is launched later would."""
-    return patch.object(snapshots, "_own_versions", set())
+    return patch.object(manifests, "_own_folders", set())
 
 
 def spoil(files: Iterable[Path]) -> None:

@@ -10,7 +10,8 @@ import pytest
 
 from pricedesk.operators.latest import latest
 from pricedesk.sinks.files import write_files
-from pricedesk.sinks.snapshots import ConcurrentUpdate, Folders, SnapshotTable, _Files
+from pricedesk.sinks.manifests import TableFolder
+from pricedesk.sinks.snapshots import MOST_PIECES, ConcurrentUpdate, Folders, SnapshotTable
 from pricedesk.sources.files import scan_files
 from pricedesk.workspace import materialize, shared_folder
 from tests.comparing import assert_rows, rows_of
@@ -43,6 +44,32 @@ def test_upsert_rewrites_only_the_folders_it_touches_and_can_move_a_row(spark, o
     assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["day=2024-01-01"]
 
 
+def test_added_rows_leave_the_stored_files_alone_until_a_date_is_in_too_many_pieces(spark, open_table):
+    first, keys = set(open_table().read().inputFiles()), range(10, 10 + MOST_PIECES)
+    for key in keys:
+        assert first <= set(open_table().read().inputFiles()) and open_table().superseded_folders() == []
+        open_table().extend(spark.createDataFrame([(key, ONE, 0)], SCHEMA), {ONE})
+    assert len(open_table().read([ONE]).inputFiles()) == 1 and len(open_table().superseded_folders()) == MOST_PIECES
+
+    gone = spark.createDataFrame([(2, TWO), (1, THREE)], "key int, day date")
+    open_table().extend(spark.createDataFrame([(2, THREE, 1)], SCHEMA), {THREE}, gone)
+    assert_rows(open_table().read(), [(1, ONE, 0), (2, THREE, 1), *((key, ONE, 0) for key in keys)])
+
+
+def test_the_newest_manifest_is_found_after_any_number_of_updates(spark, out_dir):
+    folder = TableFolder(spark, out_dir)
+    assert folder.newest_manifest() is None
+    for number in range(1, 35):
+        assert folder.commit({"number": number}) and folder.newest_manifest() == {"number": number}
+
+
+def test_only_folders_that_the_application_named_can_be_deleted(spark, tmp_path):
+    (tmp_path / "found").mkdir()
+    with pytest.raises(PermissionError):
+        TableFolder(spark, str(tmp_path)).delete("found")
+    assert (tmp_path / "found").exists()
+
+
 def test_rows_cannot_silently_displace_a_folder(spark, open_table):
     with pytest.raises(ValueError, match="not being replaced"):
         open_table().replace([ONE], spark.createDataFrame([(3, TWO, 0)], SCHEMA))
@@ -58,7 +85,7 @@ def test_a_second_writer_is_refused(open_table):
 
 
 def test_of_writers_that_commit_at_the_same_moment_one_wins(spark, out_dir):
-    files, together, names = _Files(spark, out_dir), Barrier(8, timeout=60), [f"{number}.json" for number in range(30)]
+    files, together, names = TableFolder(spark, out_dir), Barrier(8, timeout=60), [f"{n}.json" for n in range(30)]
 
     def publish(name: str, writer: int) -> bool:
         together.wait()

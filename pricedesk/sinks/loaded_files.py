@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.operators.latest import latest
+from pricedesk.sinks.cleanup import READER_GRACE, free_space
 from pricedesk.sinks.snapshots import BY_RUN_DATE, CompanionTable, Folders, SnapshotTable
 from pricedesk.sources.file_tree import FILE_COLUMNS, FILE_SCHEMA, list_files, root_path, with_content
 from pricedesk.sources.files import FileKind
@@ -20,10 +21,13 @@ class LoadedFiles:
     Both change in one commit, so a file is either recorded with all its rows or still to be loaded. A file replaces
     the rows of any earlier one with its key; within one portion, the last modified stands. One that is set aside or
     that vanishes leaves the stored rows as they are.
+
+    New rows are written next to the stored ones. The record tells on which date a key's rows lie, so the table
+    itself is opened only where rows are replaced.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, name: str, kind: FileKind):
-        schema = f"{FILE_SCHEMA}, {kind.facts}, reason string, day date"
+        schema = f"{FILE_SCHEMA}, {kind.facts}, reason string, stored_on date, day date"
         self._name, self._kind = name, kind
         self._record = SnapshotTable(spark, f"{out_dir}/{name}_record", schema, Folders("day", "day"))
 
@@ -42,6 +46,7 @@ class LoadedFiles:
             top_folder = F.substring_index("path", "/", root_path(spark, root).count("/") + 2)
             for portion in range(portions):
                 self._load(new.filter(F.pmod(F.xxhash64(top_folder), F.lit(portions)) == portion), root)
+        free_space(self._record.path, [self._record, self._table()], READER_GRACE)
         return n_files
 
     def rows(self) -> DataFrame:
@@ -50,7 +55,7 @@ class LoadedFiles:
 
     def files(self) -> DataFrame:
         """Every file that was met, as it last was, with the ``reason`` if it was set aside."""
-        return self._record.read().drop("day")
+        return self._record.read().drop("stored_on", "day")
 
     def quarantine(self) -> DataFrame:
         """The files that were set aside. One that is mended leaves the quarantine with the next load."""
@@ -69,19 +74,22 @@ class LoadedFiles:
             standing = self._standing(named.filter("reason is null"), store)
             rows = kind.unpack(standing if kind.inspect else with_content(standing, root)).select(table.schema.names)
 
-            # Keys are stored first, so that Spark knows how few they are and moves no content to join with them.
-            keys = list(kind.key)
-            places = table.read().select(*dict.fromkeys([*keys, "run_date"]))
-            displaced = store(places.join(standing, keys, "left_semi").distinct())
-            if dates := table.dates_of(standing.select("run_date").union(displaced.select("run_date"))):
-                kept = table.read(dates).join(displaced, keys, "left_anti")
-                table.replace(dates, kept.unionByName(rows), rebalance=not kind.bulky)
+            if dates := table.dates_of(standing):
+                table.extend(rows, dates, self._displaced(standing, store) if table.dates else None, not kind.bulky)
 
             misnamed = files.filter(~has_key).withColumn("reason", F.lit("bad_name"))
-            day = F.coalesce("run_date", F.col("modified_at").cast("date"))
-            met = named.unionByName(misnamed, allowMissingColumns=True).withColumn("day", day)
-            before = record.read().join(files, "path", "left_semi")
-            record.swap(met.select("path", "day").union(before.select("path", "day")), ["path"], met, table.as_note())
+            before = record.read().join(files, "path", "left_semi").select("path", "stored_on", "day")
+            before = store(before) if record.dates else before
+            met = named.unionByName(misnamed, allowMissingColumns=True).join(before.drop("day"), "path", "left")
+            stored_on = F.when(F.col("reason").isNull(), F.col("run_date")).otherwise(F.col("stored_on"))
+            met = met.withColumns({"stored_on": stored_on, "day": F.coalesce("run_date", F.to_date("modified_at"))})
+            record.swap(met.select("path", "day").union(before.drop("stored_on")), ["path"], met, table.as_note())
+
+    def _displaced(self, standing: DataFrame, store: Store) -> DataFrame:
+        """The keys and dates of the rows that these files replace. Once stored, Spark knows how few they are."""
+        keys = list(self._kind.key)
+        earlier = self._record.read().dropna(subset="stored_on").join(standing, keys, "left_semi")
+        return store(earlier.withColumn("run_date", F.col("stored_on")).select(*{*keys, "run_date"}).distinct())
 
     def _standing(self, sound: DataFrame, store: Store) -> DataFrame:
         newest = latest(sound, self._kind.key, ("modified_at", "path"))

@@ -89,6 +89,29 @@ def test_a_second_launch_reads_only_new_and_changed_pages(spark, tree, out_dir):
     assert LoadedFiles(spark, out_dir, "loaded_pages", PAGE_FILES).load(str(tree)) == 0
 
 
+def test_late_pages_are_added_without_opening_any_stored_page(spark, tree, out_dir):
+    put_page(tree, 4, 1, "one")
+    put_page(tree, 5, 2, "two")
+    scan_report_pages(spark, str(tree), out_dir)
+    stored = {file: file.read_bytes() for file in Path(out_dir, "loaded_pages").rglob("*.parquet")}
+
+    spoil(stored)
+    put_page(tree, 4, 3, "late")
+    pages = scan_report_pages(spark, str(tree), out_dir)
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert_rows(pages.selectExpr("capture_id", "day(run_date)", "html"), [(1, 4, "one"), (2, 5, "two"), (3, 4, "late")])
+
+
+def test_a_workbook_that_breaks_keeps_its_row_until_another_file_takes_its_key(spark, tree, out_dir):
+    file, workbooks = b.xlsx_of(b.SHEET), LoadedFiles(spark, out_dir, "workbooks", WORKBOOK_FILES)
+    # The cut file is corrupted on purpose.
+    for day, content, stored_day in ((4, file, 4), (4, file[:50], 4), (5, file, 5)):
+        put(tree, day, "1.xlsx", content)
+        workbooks.load(str(tree))
+        assert_rows(workbooks.rows().selectExpr("download_id", "day(run_date)", "content"), [(1, stored_day, file)])
+
+
 def test_a_stopped_load_goes_on_after_its_last_portion(spark, tree, out_dir):
     pages = [(capture_id, 1 + capture_id % 20, "ten bytes!") for capture_id in range(40)]
     for capture_id, day, html in pages:

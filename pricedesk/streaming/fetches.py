@@ -15,7 +15,7 @@ from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sinks.snapshots import Folders
 from pricedesk.sources.tables import read_stream, read_table
 from pricedesk.streaming.job import BY_FETCH_DAY, CaptureTally, StreamJob
-from pricedesk.workspace import materialize, scratch_tables
+from pricedesk.workspace import scratch_tables
 
 # A longer silence ends a burst of fetches.
 SESSION_GAP_SECONDS = 300
@@ -154,8 +154,9 @@ class AttachmentPairs(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         names = self.fetches.schema.names
-        arrived = materialize(self._with_file_url(batch).select(*names))
-        days = self.fetches.upsert(arrived, names, lambda rows: rows.distinct())
+        with scratch_tables(self.spark) as store:
+            arrived = store(self._with_file_url(batch).select(*names))
+            days = self.fetches.upsert(arrived, names, lambda rows: rows.distinct())
 
         # A download just after midnight can belong to a page of the day before.
         page_days = days | {day - timedelta(days=1) for day in days}

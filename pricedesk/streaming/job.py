@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricedesk.sinks.cleanup import READER_GRACE, free_space
 from pricedesk.sinks.snapshots import Folders, SnapshotTable
 from pricedesk.workspace import scratch_tables
 
@@ -21,6 +23,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.folder = f"{out_dir}/{self.name}"
+        self._opened: list[SnapshotTable] = []
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -30,15 +33,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def drain(self, stream: DataFrame) -> DataFrame:
-        """Work off what has arrived since the last launch, and return the result."""
+    def drain(self, stream: DataFrame, grace: timedelta = READER_GRACE) -> DataFrame:
+        """Work off what has arrived since the last launch, ``free_space``, and return the result."""
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/progress").foreachBatch(self.apply)
         writer.trigger(availableNow=True).start().awaitTermination()
+        free_space(self.folder, self.tables(), grace)
         return self.result()
 
     def table(self, name: str, schema: str, folders: Folders) -> SnapshotTable:
         """Open one of the job's tables."""
-        return SnapshotTable(self.spark, f"{self.folder}/{name}", schema, folders)
+        self._opened.append(SnapshotTable(self.spark, f"{self.folder}/{name}", schema, folders))
+        return self._opened[-1]
+
+    def tables(self) -> list[SnapshotTable]:
+        """All tables that the job updates."""
+        return self._opened
 
 
 class CaptureTally(StreamJob):

@@ -15,7 +15,7 @@ from pricedesk.operators.skew import with_previous
 from pricedesk.sinks.snapshots import Folders
 from pricedesk.sources.tables import read_stream
 from pricedesk.streaming.job import StreamJob
-from pricedesk.workspace import Store, materialize, scratch_tables
+from pricedesk.workspace import Store, scratch_tables
 
 SERIES = ["feed_id", "ordinal"]
 
@@ -55,14 +55,15 @@ class PriceBoard(StreamJob):
         board = self._newest(old.filter(~self.book.folders.holds(touched)), self.book.read(touched))
 
         unread, step = sorted(self.book.dates - touched, reverse=True), self._LOOK_BACK
-        while unread:
-            board = materialize(board)
-            set_back = self._set_back(old, board, unread[0])
-            if set_back.isEmpty():
-                break
-            board = self._newest(board, self.book.read(unread[:step]).join(set_back, SERIES, "left_semi"))
-            unread, step = unread[step:], step * self._LOOK_BACK
-        self.board.replace(self.board.dates, board)
+        with scratch_tables(self.spark) as store:
+            while unread:
+                board = store(board)
+                set_back = self._set_back(old, board, unread[0])
+                if set_back.isEmpty():
+                    break
+                board = self._newest(board, self.book.read(unread[:step]).join(set_back, SERIES, "left_semi"))
+                unread, step = unread[step:], step * self._LOOK_BACK
+            self.board.replace(self.board.dates, board)
 
     def result(self) -> DataFrame:
         return self.board.read().drop("recorded_at")

@@ -31,7 +31,7 @@ from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sinks.readings import reader
 from pricedesk.sinks.reports import ReportStore
 from pricedesk.sinks.run_index import BUCKETS, with_run_index
-from pricedesk.sinks.snapshots import Folders
+from pricedesk.sinks.snapshots import Folders, SnapshotTable
 from pricedesk.sources.archive import Archive, read_archive
 from pricedesk.sources.tables import read_stream, read_table
 from pricedesk.streaming.job import CaptureTally, StreamJob
@@ -101,6 +101,9 @@ class IncrementalSummary(StreamJob):
     def result(self) -> DataFrame:
         return self.store.summary()
 
+    def tables(self) -> list[SnapshotTable]:
+        return self.store.tables()
+
 
 class DailyQuotes(StreamJob):
     """The latest capture wins, so a repeated row or batch changes nothing."""

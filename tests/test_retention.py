@@ -17,7 +17,8 @@ from pricedesk.sinks.report_history import ReportHistory
 from pricedesk.sinks.reports import ReportStore
 from pricedesk.sinks.snapshots import BY_RUN_DATE, SnapshotTable
 from pricedesk.sources.archive import Archive, read_archive
-from pricedesk.sources.tables import read_table
+from pricedesk.sources.tables import read_stream, read_table
+from pricedesk.streaming.reports import IncrementalSummary
 from tests import brute_force
 from tests import builders as b
 from tests.brute_force import grouped, picked
@@ -121,6 +122,29 @@ def test_reruns_leave_the_size_flat_once_the_grace_time_is_over(spark, tables, o
         assert sum(data_files(out_dir).values()) == pytest.approx(size, rel=0.01)
 
 
+def test_a_later_launch_writes_only_the_dates_on_which_a_report_changes(spark, tables, out_dir):
+    runs = [b.run(2, seconds=60), b.run(3, LAST_IN_GRACE)]
+    write_report_tables(spark, tables(runs=runs), out_dir)
+    files = data_files(out_dir)
+    with new_application():
+        for same_or_outdone in (runs, [b.run(1)]):
+            write_report_tables(spark, tables(runs=same_or_outdone), out_dir)
+            assert data_files(out_dir) == files
+        result = write_report_tables(spark, tables(**b.together({"runs": runs}, b.complete_run(runs[0]))), out_dir)
+    assert {file.parent.name for file in data_files(out_dir).keys() - files.keys()} == {f"run_date={b.FRIDAY}"}
+    assert_rows(result.groupBy("run_id", "status").count(), [(2, "ok", 5), (3, "missing", 5)])
+
+
+def test_a_stream_frees_the_folders_that_its_batches_supersede(spark, tables, tmp_path, out_dir):
+    (inbox := tmp_path / "runs").mkdir()
+    for run_id in (1, 2):
+        pq.write_table(b.arrow_table("runs", [b.run(run_id)]), inbox / f"{run_id}.parquet")
+    job = IncrementalSummary(spark, out_dir, read_archive(spark, tables()))
+    result = job.drain(read_stream(spark, str(tmp_path), "runs", bytes_per_batch=1), grace=timedelta())
+    assert_rows(result.groupBy("run_id").count(), [(2, 5)])
+    assert job.tables()[0].version == 2 and len(list(Path(job.folder).glob("*/version=*"))) == 2
+
+
 def test_the_folders_of_an_update_that_may_still_commit_are_spared(spark, out_dir):
     table, rows = SnapshotTable(spark, out_dir, "run_id bigint, run_date date", BY_RUN_DATE), [b.run(1)]
     with stop_at_commit(1), pytest.raises(Stopped):

@@ -104,7 +104,7 @@ def _copies(texts: DataFrame, store: Store) -> DataFrame:
     digest, n_bytes = F.unhex(F.sha2("text", 256)), F.octet_length("text").cast("long")
     digests = store(texts.select("document", digest.alias("digest"), n_bytes.alias("n_bytes")))
     firsts = digests.groupBy("digest").agg(F.min("document").alias("first"))
-    compared = spread_join(digests, firsts, "digest")
+    compared = spread_join(digests, firsts, "digest", store=store)
     return compared.selectExpr("document", "n_bytes", "document != first as is_copy").distinct()
 
 

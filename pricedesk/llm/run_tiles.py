@@ -44,17 +44,18 @@ def tiles_of(words: np.ndarray, offsets: np.ndarray, octave: int, spacing: int)
     """The text, begin, boundary and end of the octave's tiles, as places in the flat word ids of many texts.
 
     A run echoes for half the spacing on at least one side of a boundary. A tile in which a few words on each side
-    already rule that out for every period holds no run, and is left out.
+    already rule that out for every period holds no run, and is left out. The words of other texts play no part.
     """
     periods = np.arange(1 << octave, 2 << octave)
     counts = np.maximum(np.diff(offsets) - periods[0], 0) // spacing
     text = owners(offsets_of(counts))
     boundary = offsets[text] + ranges(np.ones_like(counts), counts) * spacing - 1
     tile, period = np.nonzero(words.take(boundary[:, None] + periods, mode="clip") == words[boundary, None])
+    period, last = periods[period], offsets[text[tile] + 1] - periods[period] - 1
 
     def echoes_out_to(reach: int) -> np.ndarray:
-        places = (boundary[tile] + round(reach * step / _PROBES) for step in range(1, _PROBES + 1))
-        echoes = (words.take(at, mode="clip") == words.take(at + periods[period], mode="clip") for at in places)
+        places = (boundary[tile] + round(reach * step / _PROBES) for step in range(_PROBES + 1))
+        echoes = ((at <= last) & (words.take(at, mode="clip") == words.take(at + period, mode="clip")) for at in places)
         return np.logical_and.reduce(list(echoes))
 
     kept = np.unique(tile[echoes_out_to(spacing // 2) | echoes_out_to(spacing // 2 - spacing)])

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from pricedesk.llm import queries
+from pricedesk.llm.arrays import offsets_of
 from pricedesk.llm.periodic_runs import collapse_runs, find_runs
-from pricedesk.llm.run_tiles import Periodicity
+from pricedesk.llm.run_tiles import Periodicity, tiles_by_octave
 from tests.comparing import assert_rows
 from tests.llm.corpora import digest, documents, prose, stored_rows, with_clashing_columns, words
 
@@ -56,6 +57,18 @@ def test_runs_equal_the_naive_search(spark, rule):
     assert_rows(found, [(doc_id, *run) for doc_id, said in enumerate(texts) for run in naive_runs(said, rule)])
 
 
+@pytest.mark.parametrize("rule", [Periodicity(), Periodicity(2, 2)])
+def test_the_tiles_of_a_text_do_not_depend_on_its_neighbours_in_the_batch(rule):
+    def tiles(texts: list[np.ndarray]) -> list[tuple]:
+        offsets = offsets_of(list(map(len, texts)))
+        octaves = tiles_by_octave(np.concatenate(texts), offsets, rule)
+        return [(text, octave, *(places - offsets[text])) for octave, cut in octaves for text, *places in zip(*cut)]
+
+    generator = np.random.default_rng(7)
+    texts = [generator.integers(2, size=size) for size in generator.integers(40, size=500)]
+    assert sorted(tiles(texts)) == [(row, *tile[1:]) for row, text in enumerate(texts) for tile in tiles([text])]
+
+
 def test_collapsing_keeps_the_first_period_of_each_run(spark):
     text = "\tso  it goes it goes\nit goes it goes it ends no no no no no no No "
     [row] = collapse_runs(documents(spark, [(1, text)])).collect()

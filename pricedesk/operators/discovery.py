@@ -96,8 +96,11 @@ def source_manifest(due: DataFrame) -> DataFrame:
 
 
 def follow_links(links: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add to each link the columns of its own run's latest capture of it, whether that worked or not."""
-    return links.join(latest(reports, ("run_id", "url"), CAPTURE_ORDER), ["run_id", "url"], "left")
+    """Add to each link the columns of its own run's latest capture of it, whether that worked or not.
+
+    The feed stays the run's, whichever the fetcher noted.
+    """
+    return links.join(latest(reports.drop("feed_id"), ("run_id", "url"), CAPTURE_ORDER), ["run_id", "url"], "left")
 
 
 def fetch_outcomes(sources: DataFrame, pages: DataFrame) -> DataFrame:

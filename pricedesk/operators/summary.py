@@ -125,7 +125,7 @@ def follow_to_workbooks(links: DataFrame, reports: DataFrame, feeds: DataFrame,
     rooted = with_site_root(reports, feeds, "capture_id")
     linking = rooted.withColumn("attachment_url", absolute_url(F.col("attachment_href"), F.col("site_root")))
     downloads = latest(sheets, ("run_id", "url"), DOWNLOAD_ORDER).drop("fetched_at")
-    followed = follow_links(links, linking.drop("feed_id", "site_root"))
+    followed = follow_links(links, linking.drop("site_root"))
     return followed.join(downloads.withColumnRenamed("url", "attachment_url"), ["run_id", "attachment_url"], "left")
 
 

@@ -1,13 +1,22 @@
-"""Decoding of HTML character references, as the HTML standard defines them."""
+"""Decoding of HTML character references, as the HTML standard defines them.
+
+The standard names over two thousand references. Written into each expression that decodes, that table would be most
+of a plan. So expressions only name a column, which ``with_decoded`` fills from a subquery of one row.
+"""
 
 from __future__ import annotations
 
+from functools import lru_cache
 from html import unescape
 from html.entities import html5, name2codepoint
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_TABLE = "named_references"
+
 # The old names that also count without a semicolon, longest first so that the longest one matches.
 _BARE_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
 _COMPLETE = "#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]++;"
@@ -23,7 +32,7 @@ def _sql_string(text: str) -> str:
 # All named references as one string of ' &name;=character' entries, which is far cheaper to ship with
 # every task than a map. It is searched from the end, so the classic names that pages really use go last.
 _BY_USE = sorted(html5, key=lambda name: (name.rstrip(";") not in name2codepoint, not name.endswith(";"), html5[name]))
-_NAMED = _sql_string("".join(f" &{name}={html5[name]}" for name in reversed(_BY_USE)))
+_NAMED = "".join(f" &{name}={html5[name]}" for name in reversed(_BY_USE))
 # The numbers 128 to 159 stand for Windows-1252 characters.
 _WINDOWS_1252 = _sql_string("".join(unescape(f"&#{code};") for code in range(128, 160)))
 
@@ -43,15 +52,25 @@ piece -> CASE
         END
     )[0]
     ELSE transform(
-        array(substring_index({_NAMED}, concat(' ', piece, '='), -1)),
+        array(substring_index({_TABLE}, concat(' ', piece, '='), -1)),
         rest -> if(startswith(rest, ' '), piece, substring_index(rest, ' ', 1))
     )[0]
 END
 """
 
 
+def with_decoded(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are built on ``decode_references``, as the text and the links of a page are."""
+    return rows.withColumn(_TABLE, _table(rows.sparkSession.sparkContext)).withColumns(columns).drop(_TABLE)
+
+
+@lru_cache(maxsize=1)
+def _table(application: SparkContext) -> Column:
+    return SparkSession.active().createDataFrame(pa.table({"entries": [_NAMED]})).scalar()
+
+
 def decode_references(text: Column, in_attribute: bool = False) -> Column:
-    """Replace named and numeric character references, once: '&amp;lt;' becomes '&lt;'."""
+    """Replace named and numeric character references, once: '&amp;lt;' becomes '&lt;'. Only for ``with_decoded``."""
     pieces = F.regexp_extract_all(text, F.lit(_ATTRIBUTE_PIECE if in_attribute else _TEXT_PIECE), 0)
     decoded = F.array_join(F.call_function("transform", pieces, F.expr(_DECODE_PIECE)), "")
     return F.when(text.contains("&"), decoded).otherwise(text)

@@ -3,6 +3,8 @@
 Captured pages are rarely well formed, so they are read as a flat sequence of text and markup rather
 than as a tree. Repeated groups are possessive and everything left open runs to the end of the page,
 so a page of any size or shape is read in one pass, without backtracking or recursion.
+
+Texts and addresses come decoded, so the columns that hold them are added with ``entities.with_decoded``.
 """
 
 from __future__ import annotations

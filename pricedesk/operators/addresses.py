@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricedesk.functions.entities import with_decoded
 from pricedesk.functions.links import absolute_url, filter_usable_links, first_link
 from pricedesk.functions.markup import page_links, with_hrefs
 from pricedesk.functions.text import equals_any_case, null_if_empty
@@ -47,8 +48,8 @@ def edition_chains(pages: DataFrame, feeds: DataFrame, rules: Rules = DEFAULT_RU
     """For every captured edition, the oldest one that its back links reach and the address missing before that."""
     back_links = F.filter(page_links("html"), lambda link: equals_any_case(link.text, rules.previous_edition_text))
     href = first_link(filter_usable_links(with_hrefs(back_links))).href
-    captured = filter_ok_status(of_role(pages, REPORT)).dropna(subset="html")
-    newest = latest(captured.select("url", "feed_id", *CAPTURE_ORDER, href.alias("href")), ["url"], CAPTURE_ORDER)
+    captured = with_decoded(filter_ok_status(of_role(pages, REPORT)).dropna(subset="html"), href=href)
+    newest = latest(captured.select("url", "feed_id", *CAPTURE_ORDER, "href"), ["url"], CAPTURE_ORDER)
     predecessor = absolute_url(F.col("href"), F.col("site_root")).alias("predecessor")
     editions = materialize(with_site_root(newest, feeds).select("url", predecessor))
 

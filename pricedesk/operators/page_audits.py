@@ -9,6 +9,7 @@ from pricedesk.functions import links
 from pricedesk.functions.calendars import month_start
 from pricedesk.functions.columns import is_true
 from pricedesk.functions.dates import find_date, month_number
+from pricedesk.functions.entities import with_decoded
 from pricedesk.functions.markup import link_elements, link_href, link_text, page_links
 from pricedesk.functions.quotes import block_quotes
 from pricedesk.operators.latest import CAPTURE_ORDER
@@ -37,7 +38,9 @@ def missing_issues(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ranges of weekly issue numbers that a feed's search pages never showed."""
     titles = links.filter_by_title(page_links("html"), rules.weekly_title).text
     issues = F.transform(F.filter(titles, lambda title: ~links.is_reissue(title)), links.issue_number)
-    seen = of_role(pages, SEARCH).select("feed_id", F.explode(issues).alias("issue")).filter("issue > 0").distinct()
+    searches = with_decoded(of_role(pages, SEARCH), issues=issues)
+    # A plain explode would have Spark parse each page twice more, to leave out those without issues first.
+    seen = searches.select("feed_id", F.explode_outer("issues").alias("issue")).filter("issue > 0").distinct()
     issue, before = F.col("issue"), F.col("previous.issue")
     neighbours = with_previous(seen, ["feed_id"], ["issue"], ["issue"])
     return neighbours.filter(issue - before > 1).select(
@@ -54,7 +57,7 @@ def listing_order_audit(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         links.filter_by_title(page_links("html"), rules.daily_title),
         lambda link: F.struct(find_date(link.text).alias("date"), (-link.pos).alias("earliness")),
     )
-    listings = of_role(pages, LISTING).withColumn("dated", dated)
+    listings = with_decoded(of_role(pages, LISTING), dated=dated)
     ends = per_capture(listings, links.first_link(F.col("dated")).alias("first"), F.array_max("dated").alias("newest"))
     first, newest = F.col("first"), F.col("newest")
     return ends.filter(first.isNotNull()).select(
@@ -124,7 +127,8 @@ def daily_link_sketches(pages: DataFrame) -> DataFrame:
     """Per role and day, the exact number of links on index pages and a sketch of their distinct documents."""
     hrefs = F.filter(F.transform(link_elements(F.col("html")), link_href), lambda href: href != "")
     documents = F.transform(hrefs, lambda href: F.xxhash64("feed_id", href))
-    captures = per_capture(of_role(pages, LISTING, SEARCH), "role", "run_date", documents.alias("documents"))
+    index = with_decoded(of_role(pages, LISTING, SEARCH), documents=documents)
+    captures = per_capture(index, "role", "run_date", "documents")
     return (
         captures.select("role", "run_date", F.explode("documents").alias("document"))
         .groupBy("role", "run_date")
@@ -145,7 +149,8 @@ def distinct_links_by_period(sketches: DataFrame) -> DataFrame:
 def frequent_link_titles(pages: DataFrame, share: float = 0.01) -> DataFrame:
     """The link titles, without their dates and numbers, that make up at least ``share`` of all listing links."""
     stem = F.regexp_extract(F.col("text"), r"\A[^0-9,]*", 0)
-    texts = per_capture(of_role(pages, LISTING), F.transform(link_elements(F.col("html")), link_text).alias("texts"))
+    listings = with_decoded(of_role(pages, LISTING), texts=F.transform(link_elements(F.col("html")), link_text))
+    texts = per_capture(listings, "texts")
     titles = texts.select(F.explode("texts").alias("text")).select(F.lower(F.rtrim(stem, F.lit(" -"))).alias("title"))
     counts = materialize(titles.groupBy("title").agg(F.count("*").alias("n_links"))).filter(F.col("title") != "")
     return counts.filter(F.col("n_links") / counts.agg(F.sum("n_links")).scalar() >= share)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedesk.functions import dates, links, markup, quotes
+from pricedesk.functions.entities import with_decoded
 from pricedesk.functions.numbers import midpoint
 from pricedesk.functions.text import equals_any_case, null_if_empty, strip
 from pricedesk.operators.skew import look_up
@@ -42,7 +43,7 @@ def per_capture(pages: DataFrame, *columns: Column | str) -> DataFrame:
 
 def with_text(pages: DataFrame) -> DataFrame:
     """Add each page's ``text``."""
-    return pages.withColumn("text", markup.page_text("html"))
+    return with_decoded(pages, text=markup.page_text("html"))
 
 
 def with_site_root(rows: DataFrame, feeds: DataFrame, spread_by: str | None = None) -> DataFrame:
@@ -64,15 +65,15 @@ def html_to_text(pages: DataFrame) -> DataFrame:
 def extract_anchors(pages: DataFrame) -> DataFrame:
     """One row per link of every capture: its position, address and text."""
     elements = per_capture(pages, markup.link_elements(F.col("html")).alias("elements"))
-    element = F.col("element")
-    return elements.select("capture_id", F.posexplode("elements").alias("pos", "element")).select(
-        "capture_id", "pos", markup.link_href(element).alias("href"), markup.link_text(element).alias("text")
-    )
+    anchors, element = elements.select("capture_id", F.posexplode("elements").alias("pos", "element")), F.col("element")
+    # In a step of its own, each column uses the table of references in place, without a copy for every link.
+    addressed = with_decoded(anchors, href=markup.link_href(element))
+    return with_decoded(addressed, text=markup.link_text(element)).drop("element")
 
 
 def text_and_links(pages: DataFrame, key: str) -> DataFrame:
     """For any archive with a unique ``key``, a url and html: its text, link count and first usable link."""
-    linked = with_text(pages).withColumn("links", markup.with_hrefs(markup.page_links("html")))
+    linked = with_decoded(with_text(pages), links=markup.with_hrefs(markup.page_links("html")))
     first = links.first_link(links.filter_usable_links(F.col("links")))
     return linked.select(
         key,
@@ -112,7 +113,8 @@ def contract_prices(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def latest_issue(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The weekly issues on every search capture, with their ``place`` from 1 for the one to read."""
-    ranked = per_capture(of_role(pages, SEARCH), links.rank_issues(markup.page_links("html"), rules).alias("issues"))
+    searches = with_decoded(of_role(pages, SEARCH), issues=links.rank_issues(markup.page_links("html"), rules))
+    ranked = per_capture(searches, "issues")
     return ranked.select("capture_id", F.posexplode("issues").alias("index", "link")).select(
         "capture_id", "link.pos", "link.href", "link.issue", "link.is_reissue", (F.col("index") + 1).alias("place")
     )
@@ -120,8 +122,8 @@ def latest_issue(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def first_attachment(pages: DataFrame, feeds: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The first workbook link of every report capture that has one, and how many it has."""
-    found = links.attachment_links("html", rules).alias("links")
-    reports = per_capture(of_role(pages, REPORT), "run_id", "feed_id", "fetched_at", found)
+    linked = with_decoded(of_role(pages, REPORT), links=links.attachment_links("html", rules))
+    reports = per_capture(linked, "run_id", "feed_id", "fetched_at", "links")
     first = links.first_link(F.col("links"))
     return with_site_root(reports.filter(F.array_size("links") > 0), feeds).select(
         "capture_id",

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions import links, quotes
 from pricedesk.functions.dates import normalize_date
-from pricedesk.functions.markup import page_links
+from pricedesk.functions.entities import with_decoded
+from pricedesk.functions.markup import page_links, page_text
 from pricedesk.functions.numbers import midpoint
 from pricedesk.operators.latest import CAPTURE_ORDER, DOWNLOAD_ORDER
-from pricedesk.operators.pages import LISTING, REPORT, SEARCH, fetch_failed, filter_ok_status, of_role, with_text
+from pricedesk.operators.pages import LISTING, REPORT, SEARCH, fetch_failed, filter_ok_status, of_role
 from pricedesk.operators.sheets import last_observation, telling_cells
 from pricedesk.rules import Rules
 from pricedesk.sources.archive import Archive
@@ -52,20 +53,20 @@ def read_everything(archive: Archive, rules: Rules) -> Readings:
 def read_index_pages(pages: DataFrame, rules: Rules, roles: Sequence[str] = (LISTING, SEARCH)) -> DataFrame:
     """The href that each listing or search capture offers for the daily, monthly or weekly report."""
     listed, found = F.col("role") == LISTING, F.col("role") == SEARCH
-    index = of_role(pages, *roles).withColumn("links", page_links("html"))
-    return index.select(
-        "run_id",
-        "role",
-        *CAPTURE_ORDER,
-        F.when(listed, links.first_titled_href("links", rules.daily_title)).alias("daily_href"),
-        F.when(listed, links.first_titled_href("links", rules.monthly_title)).alias("monthly_href"),
-        F.when(found, links.first_link(links.rank_issues("links", rules)).href).alias("weekly_href"),
+    index = with_decoded(
+        with_decoded(of_role(pages, *roles), links=page_links("html")),
+        daily_href=F.when(listed, links.first_titled_href("links", rules.daily_title)),
+        monthly_href=F.when(listed, links.first_titled_href("links", rules.monthly_title)),
+        weekly_href=F.when(found, links.first_link(links.rank_issues("links", rules)).href),
     )
+    return index.select("run_id", "role", *CAPTURE_ORDER, "daily_href", "monthly_href", "weekly_href")
 
 
 def read_report_pages(pages: DataFrame, rules: Rules) -> DataFrame:
     """Each report capture read in all three ways, since its address does not say which kind it is."""
-    return with_daily_means(with_text(of_role(pages, REPORT)), rules).select(
+    attachment = links.first_link(links.attachment_links("html", rules))
+    reports = with_decoded(of_role(pages, REPORT), text=page_text("html"), attachment_href=attachment.href)
+    return with_daily_means(reports, rules).select(
         "run_id",
         "url",
         *CAPTURE_ORDER,
@@ -75,7 +76,7 @@ def read_report_pages(pages: DataFrame, rules: Rules) -> DataFrame:
         "means",
         "malformed",
         quotes.first_price_match("text", rules).cents.alias("cents"),
-        links.first_link(links.attachment_links("html", rules)).href.alias("attachment_href"),
+        "attachment_href",
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricedesk.functions.dates import hour_start, seconds, time_slot
+from pricedesk.functions.entities import with_decoded
 from pricedesk.functions.links import absolute_url, attachment_links, first_link
 from pricedesk.operators.pages import LISTING, REPORT, fetch_failed, with_site_root
 from pricedesk.rules import DEFAULT_RULES, Rules
@@ -170,7 +171,7 @@ class AttachmentPairs(StreamJob):
         """The downloads, and the reports that link to a workbook, each with that file's address as its ``url``."""
         is_download = F.col("download_id").isNotNull()
         href = first_link(attachment_links("html", self.rules)).href
-        rows = batch.filter(is_download | (F.col("role") == REPORT)).withColumn("href", href)
+        rows = with_decoded(batch.filter(is_download | (F.col("role") == REPORT)), href=href)
         url = F.when(is_download, F.col("url")).otherwise(absolute_url(F.col("href"), F.col("site_root")))
         return with_site_root(rows, self.feeds).withColumn("url", url).dropna(subset="url")
 

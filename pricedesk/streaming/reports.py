@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricedesk.functions.calendars import month_start
 from pricedesk.functions.dates import find_date
+from pricedesk.functions.entities import with_decoded
 from pricedesk.functions.links import absolute_url
 from pricedesk.functions.markup import link_href, page_links
 from pricedesk.functions.text import contains_any_case
@@ -157,8 +158,8 @@ class ReportCatalog(CaptureTally):
             F.transform(page_links("html"), self._offer),
             lambda offer: offer.cadence.isNotNull() & (offer.href != ""),
         )
-        offered = of_role(pages, LISTING, SEARCH).select("capture_id", "fetched_at", "feed_id", offers.alias("offers"))
-        return with_site_root(offered, self.feeds)
+        offered = with_decoded(of_role(pages, LISTING, SEARCH), offers=offers)
+        return with_site_root(offered.select("capture_id", "fetched_at", "feed_id", "offers"), self.feeds)
 
     def add(self, captures: DataFrame, notes: Mapping[str, int]) -> None:
         sightings = (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricedesk import DEFAULT_RULES
+from pricedesk.functions.entities import with_decoded
 from pricedesk.sources.schemas import SCHEMAS
 
 SITE = "https://reports.example"
@@ -65,7 +66,8 @@ def frame(spark, name: str, rows: list[dict]):
 def evaluate(spark, function, values: list, data_type: str = "string") -> list:
     """A column function's result for each of the values."""
     rows = spark.createDataFrame(list(enumerate(values)), f"place int, value {data_type}").coalesce(1)
-    return [result for _, result in sorted(rows.select("place", function(F.col("value"))).collect())]
+    results = with_decoded(rows, result=function(F.col("value"))).select("place", "result")
+    return [result for _, result in sorted(results.collect())]
 
 
 def at(day: date, seconds: float = 0) -> datetime:

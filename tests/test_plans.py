@@ -83,6 +83,7 @@ def test_job_has_a_distributed_plan_and_takes_empty_tables(on_empty_tables, name
     plan, rows = on_empty_tables[name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     assert ("MapInArrow" in plan) == (name in UNPACK_FILES)
+    assert "&hellip;" not in plan
     # Only a partial aggregate, one row from each task, may be sent to a single task.
     assert all("partial_" in below for below in re.findall("Exchange SinglePartition.*\n(.*)", plan))
     assert rows == []

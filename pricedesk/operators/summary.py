@@ -59,8 +59,11 @@ def daily_prices(runs: DataFrame, feeds: DataFrame, pages: DataFrame, rules: Rul
 def weekly_price(
     runs: DataFrame, feeds: DataFrame, pages: DataFrame, workbooks: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The spot midpoint from the workbook of the newest weekly issue, for the runs it is due in."""
-    sheets = read_workbooks(fetched_when_due(workbooks, runs, WEEKLY, rules), rules)
+    """The spot midpoint from the workbook of the newest weekly issue, for the runs it is due in.
+
+    Other runs hardly ever download a workbook, so sorting theirs out first would cost more than reading them.
+    """
+    sheets = read_workbooks(workbooks, rules)
     opened = follow_to_workbooks(*_links_and_reports(runs, feeds, pages, WEEKLY, rules), feeds, sheets)
     return opened.select(*RUN_COLUMNS, "url", F.inline(_weekly_lines()))
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from pricedesk.sinks.cleanup import free_space
 from pricedesk.sinks.manifests import TableFolder
+from pricedesk.sinks.tables import no_rows
 
 # This many small loads are merged into one. Jobs that opened them before may go on reading them for a day.
 MERGE_AT, _GRACE = 8, timedelta(days=1)
@@ -73,7 +74,7 @@ class GrowingTable:
         folders = [f"{self.path}/{name}/part={part}" for name, part in held if parts is None or part in parts]
         schema = StructType(list(self.schema)).add("part", "string")
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
     def _commit(self, rows: DataFrame, in_place_of: Sequence[str] = ()) -> None:

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from pricedesk.functions.calendars import month_start
 from pricedesk.sinks.manifests import TableFolder
-from pricedesk.sinks.tables import save_in_folders
+from pricedesk.sinks.tables import no_rows, save_in_folders
 
 _VERSION = re.compile("version=([0-9]+)-[0-9a-f]+/")
 # A date that has been added to until it lies in this many versions is rewritten by the next addition.
@@ -197,7 +197,7 @@ class SnapshotTable:
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.schema.names)
 

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_SMALL_UPDATE_BYTES = 64 << 20
 
 
 def save_in_folders(rows: DataFrame, path: str, folder_column: str, file_format: str = "parquet", **options) -> None:
     """Write the rows in folders by one column, with the writer's mode and options.
 
-    Rebalancing gives each folder few files, yet splits a heavy folder over many tasks.
+    Rebalancing gives each folder few files, yet splits a heavy folder over many tasks. It goes by bytes, though, and
+    would leave all files of a small update to one task. The folders of such an update are dealt over all cores.
     """
-    rows.hint("rebalance", folder_column).write.save(path, file_format, partitionBy=folder_column, **options)
+    if _input_bytes(rows) <= _SMALL_UPDATE_BYTES:
+        dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, folder_column)
+    else:
+        dealt = rows.hint("rebalance", folder_column)
+    dealt.write.save(path, file_format, partitionBy=folder_column, **options)
 
 
 def store_table(rows: DataFrame, path: str, folder_column: str | None = None) -> DataFrame:
@@ -36,3 +44,14 @@ def store_screened(rows: DataFrame, is_sound: Column, path: str) -> DataFrame:
     writer = shelved.sortWithinPartitions("shelf", "run_date").write.partitionBy("shelf")
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return rows.sparkSession.read.schema(shelved.schema).parquet(path)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and that needs no task."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all tables that the rows are made from. One of unknown size counts as huge."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(leaves.apply(at).stats().sizeInBytes() for at in range(leaves.size()))

@@ -10,14 +10,19 @@ from pricedesk.operators.summary import price_summary
 from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sinks.price_book import PriceBook
 from pricedesk.sinks.price_csv import read_price_csv, write_price_csv
+from pricedesk.sinks.readings import reader
 from pricedesk.sinks.tables import store_table
 from pricedesk.sources.archive import read_archive
 from pricedesk.sources.tables import read_table
-from pricedesk.workspace import materialize, new_folder
+from pricedesk.workspace import new_folder, scratch_tables
 
 
 def merge_price_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    readings_dir: str | None = None,
 ) -> DataFrame:
     """Merge newly extracted prices into the stored price book without erasing known ones.
 
@@ -26,8 +31,10 @@ def merge_price_history(
     stored = PriceBook(spark, out_dir or new_folder(spark, "book"))
     if not stored.exists:
         stored.start(book.current_entries(read_table(spark, data_dir, "price_history")))
-    lines = price_summary(latest_runs(read_table(spark, data_dir, "runs")), read_archive(spark, data_dir), rules)
-    stored.merge(materialize(lines.withColumnRenamed("value", "price").select(*book.BOOK_KEY, *book.BOOK_VALUES)))
+    runs, archive = latest_runs(read_table(spark, data_dir, "runs")), read_archive(spark, data_dir)
+    lines = price_summary(runs, archive, rules, reader(readings_dir))
+    with scratch_tables(spark) as keep:
+        stored.merge(keep(lines.withColumnRenamed("value", "price").select(*book.BOOK_KEY, *book.BOOK_VALUES)))
     return stored.read()
 
 

@@ -1,4 +1,7 @@
-"""Watching over the report: success rates, revisions, new wordings and spot checks."""
+"""Watching over the report: success rates, revisions, new wordings and spot checks.
+
+With the ``readings_dir`` of the job that published a report, its prices are not extracted again.
+"""
 
 from __future__ import annotations
 
@@ -6,22 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricedesk.operators import diagnosis, report_health, summary
 from pricedesk.operators.discovery import MONTHLY, fetched_when_due
-from pricedesk.operators.readings import read_everything
 from pricedesk.rules import DEFAULT_RULES, Rules
+from pricedesk.sinks.readings import reader
 from pricedesk.sources.archive import read_archive, read_page_inputs
 from pricedesk.sources.tables import read_table
 
 
-def extraction_health(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def extraction_health(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, readings_dir: str | None = None
+) -> DataFrame:
     """How often extraction succeeds, by cadence, month and feed, with subtotals."""
-    lines = summary.price_summary(read_table(spark, data_dir, "runs"), read_archive(spark, data_dir), rules)
-    return report_health.extraction_health(lines)
+    return report_health.extraction_health(_lines(spark, data_dir, rules, readings_dir))
 
 
-def explain_missing_prices(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def explain_missing_prices(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, readings_dir: str | None = None
+) -> DataFrame:
     """For every summary line without a price, the step that failed and the capture or download to look at."""
     runs, archive = read_table(spark, data_dir, "runs"), read_archive(spark, data_dir)
-    traced = summary.trace_reports(runs, archive.feeds, read_everything(archive, rules), rules)
+    traced = summary.trace_reports(runs, archive.feeds, reader(readings_dir)(archive, rules), rules)
     return diagnosis.explain_missing_prices(traced, archive)
 
 
@@ -32,11 +38,14 @@ def discovery_retries(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
 
 
 def hand_check_sample(
-    spark: SparkSession, data_dir: str, per_group: int = 5, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    per_group: int = 5,
+    rules: Rules = DEFAULT_RULES,
+    readings_dir: str | None = None,
 ) -> DataFrame:
     """A repeatable sample of summary lines with their source links, for checking by hand."""
-    lines = summary.price_summary(read_table(spark, data_dir, "runs"), read_archive(spark, data_dir), rules)
-    return report_health.hand_check_sample(lines, per_group)
+    return report_health.hand_check_sample(_lines(spark, data_dir, rules, readings_dir), per_group)
 
 
 def weekly_price_revisions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -51,3 +60,8 @@ def wording_changes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
     runs, feeds, pages = read_page_inputs(spark, data_dir)
     pages = fetched_when_due(pages, runs, MONTHLY, rules)
     return report_health.wording_changes(summary.cadence_links(runs, feeds, pages, MONTHLY, rules), pages, rules)
+
+
+def _lines(spark: SparkSession, data_dir: str, rules: Rules, readings_dir: str | None) -> DataFrame:
+    runs, archive = read_table(spark, data_dir, "runs"), read_archive(spark, data_dir)
+    return summary.price_summary(runs, archive, rules, reader(readings_dir))

@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 
 from pricedesk import DEFAULT_RULES
+from pricedesk.plans.prices.bookkeeping import merge_price_history
+from pricedesk.plans.reports.health import explain_missing_prices, hand_check_sample
 from pricedesk.plans.reports.publishing import write_report_tables
 from pricedesk.plans.reports.reruns import trial_extraction_rules
 from pricedesk.plans.reports.summary import price_summary
@@ -56,6 +58,15 @@ def test_a_second_job_parses_no_stored_document_and_gives_the_same_rows(spark, o
     assert set(loads(out_dir).values()) == {1}
 
 
+def test_audits_and_the_price_book_use_what_the_report_has_read(spark, tables, out_dir):
+    rows = b.complete_run(b.run(1))
+    price_summary(spark, tables(**rows), readings_dir=out_dir)
+    blank = tables(**emptied(rows))
+    assert_rows(hand_check_sample(spark, blank, readings_dir=out_dir).groupBy("status").count(), [("ok", 5)])
+    assert merge_price_history(spark, blank, readings_dir=out_dir).dropna(subset="price").count() == 5
+    assert explain_missing_prices(spark, blank, readings_dir=out_dir).collect() == []
+
+
 def test_late_and_new_documents_are_added_and_removed_ones_no_longer_count(spark, tables, out_dir):
     known = b.complete_run(b.run(1))
     price_summary(spark, tables(**known), readings_dir=out_dir)

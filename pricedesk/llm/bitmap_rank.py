@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedesk.functions.columns import let
-from pricedesk.workspace import materialize, scratch_tables
+from pricedesk.workspace import Store, materialize, scratch_tables
 
 _WORD_BITS = 6
 _CONTAINER_BITS = 2 * _WORD_BITS
 _DIRECTORY_BITS = 16
 
 
-def build_bitmaps(keys: DataFrame) -> DataFrame:
+def build_bitmaps(keys: DataFrame, keep: Store = materialize) -> DataFrame:
     """The stored containers of all (group, key) rows, each with the number of its group's keys ``before`` it."""
     key, word = F.col("key"), F.col("word")
     words = keys.groupBy("group", F.shiftright(key, _WORD_BITS).alias("word")).agg(F.bit_or(_bit(key)).alias("bits"))
@@ -34,7 +34,7 @@ def build_bitmaps(keys: DataFrame) -> DataFrame:
         containers = store(containers.withColumn("directory", directory))
         least, greatest = containers.agg(F.min("prefix"), F.max("prefix")).first()
         placed = containers.withColumn("place", F.col("prefix") - (least or 0))
-        return materialize(with_count_before(placed, (greatest or 0) - (least or 0)).drop("place"))
+        return keep(with_count_before(placed, (greatest or 0) - (least or 0)).drop("place"))
 
 
 def with_rank(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ class Manifest:
             leaves = store(_leaves(records, layout))
             contested = materialize(leaves.groupBy("tree", "doc_id").count().filter("count > 1").drop("count"))
             keyed = _keyed(leaves, contested)
-            bitmaps = _by_hash_after_by_id(build_bitmaps(keyed))
+            bitmaps = _by_hash_after_by_id(build_bitmaps(keyed, store))
             placed = with_rank(keyed, bitmaps).selectExpr("tree", "rank as place", "leaf as node")
             branches, subroots = _reduce(placed, layout.fan_out, store)
             sources = materialize(_numbered(subroots, store))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _SMALL_UPDATE_BYTES = 64 << 20
@@ -48,7 +49,7 @@ def store_screened(rows: DataFrame, is_sound: Column, path: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, and that needs no task."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
 
 
 def _input_bytes(rows: DataFrame) -> int:

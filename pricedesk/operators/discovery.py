@@ -11,14 +11,13 @@ from pricedesk.functions.calendars import monthly_reference_date, weekly_referen
 from pricedesk.functions.links import absolute_url
 from pricedesk.operators.latest import CAPTURE_ORDER, latest
 from pricedesk.operators.pages import LISTING, REPORT, SEARCH, fetch_failed, of_role, per_capture, with_site_root
+from pricedesk.operators.sieve import sift
 from pricedesk.rules import Rules
 
 DAILY, WEEKLY, MONTHLY = CADENCES = ("daily", "weekly", "monthly")
 RUN_COLUMNS = ("run_id", "feed_id", "run_date", "launched_at")
 
 OFFERED_ON = {DAILY: LISTING, WEEKLY: SEARCH, MONTHLY: LISTING}
-# Runs with stray fetches are broadcast as numbers below this, which bounds the broadcast however many they are.
-_STRAY_SLOTS = 1 << 20
 
 
 def by_cadence(choices: Mapping[str, Column]) -> Column:
@@ -58,16 +57,14 @@ def fetched_when_due(fetches: DataFrame, runs: DataFrame, cadence: str, rules: R
     """Leave out, before they are parsed, captures or downloads of runs in which the cadence is not due.
 
     The date that a fetch carries decides without a join. A fetcher may note another date than its run's, so the few
-    due runs with such strays are looked up on the key columns, and the fetches of all runs that hash like them are
-    kept too. The documents are scanned once and not shuffled, and nothing runs before the result is asked for.
+    due runs with such strays are looked up on the key columns, and their fetches are kept by a sieve. The documents
+    are scanned once and not shuffled, and nothing runs before the result is asked for.
     """
     if cadence == DAILY:
         return fetches
     due = _periods(rules)[cadence].isNotNull()
     strayed = fetches.filter(~due).select("run_id").distinct().join(runs.filter(due), "run_id", "left_semi")
-    slot = F.pmod(F.xxhash64("run_id"), F.lit(_STRAY_SLOTS))
-    marked = fetches.join(F.broadcast(strayed.select(slot.alias("slot")).distinct()), slot == F.col("slot"), "left")
-    return marked.filter(due | F.col("slot").isNotNull()).drop("slot")
+    return sift(fetches, strayed, "run_id", also=due)
 
 
 def _periods(rules: Rules) -> dict[str, Column]:

@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk.operators.sieve import sift
+from pricedesk.operators.skew import is_broadcast
 from pricedesk.sources.tables import read_table
 
 
@@ -31,6 +33,7 @@ class Archive:
 
         A fetcher may note another date than the run's. The dates to read are therefore looked up first: in the
         index, or without one in the two key columns. They and the range of the ids skip other folders and row groups.
+        The documents are never shuffled. If the ids are too many to broadcast, a few other runs' fetches stay in.
         """
         ids = runs.select("run_id")
         in_range = F.col("run_id").between(*ids.agg(F.min("run_id"), F.max("run_id")).first())
@@ -41,7 +44,8 @@ class Archive:
             days = noted.filter(in_range).join(ids, "run_id", "left_semi").agg(F.collect_set("run_date")).first()[0]
 
         def narrowed(fetches: DataFrame) -> DataFrame:
-            return fetches.filter(in_range & F.col("run_date").isin(days)).join(ids, "run_id", "left_semi")
+            near = fetches.filter(in_range & F.col("run_date").isin(days))
+            return near.join(ids, "run_id", "left_semi") if is_broadcast(ids) else sift(near, ids, "run_id")
 
         return replace(self, pages=narrowed(self.pages), workbooks=narrowed(self.workbooks))
 

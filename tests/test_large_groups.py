@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricedesk.operators import graphs, markets, mirrors, sheets, skew
 from pricedesk.operators.book import price_versions, valid_prices
 from pricedesk.operators.mirrors import mirrored_feed_groups
+from pricedesk.operators.sieve import sift
 from pricedesk.plans.pages.audits import approx_distinct_links
 from pricedesk.plans.prices.markets import approx_price_quantiles
 from pricedesk.sources.tables import read_table
@@ -114,6 +115,13 @@ def test_long_chains_end_and_loops_of_any_length_do_not(spark):
     assert_rows(walks, [*expected, (5000, 5000, 0)])
 
 
+@pytest.mark.parametrize("words, most_others", [(1 << 20, 0), (256, 200), (1, 9000)])
+def test_a_sieve_keeps_every_wanted_row_however_full_it_is(spark, words, most_others):
+    rows, wanted = spark.range(10_000), spark.range(0, 10_000, 10).selectExpr("int(id) id")
+    kept = {number for (number,) in sift(rows, wanted, "id", F.col("id") == 7, words).collect()}
+    assert kept >= {7, *range(0, 10_000, 10)} and len(kept) <= 1001 + most_others
+
+
 def test_merge_groups_finds_connected_components(spark):
     dice = Random(5)
     path = dice.sample(range(150), 150)

@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pricedesk.plans.models import learned
 from pricedesk.plans.pages import addresses, audits, extraction, intake
 from pricedesk.plans.prices import bookkeeping, markets, series
-from pricedesk.plans.reports import health, publishing, records, reruns, schedule, summary
+from pricedesk.plans.reports import health, publishing, records, reruns, schedule, summary, upkeep
 from pricedesk.plans.sheets import archive, workbooks
 from pricedesk.rules import Rules
 from pricedesk.session import build_session
 from pricedesk.streaming import fetches, prices, reports
 
 _JOB_MODULES = (
-    *(summary, publishing, reruns, records, health, schedule),
+    *(summary, publishing, reruns, upkeep, records, health, schedule),
     *(intake, extraction, audits, addresses, workbooks, archive),
     *(bookkeeping, series, markets, learned, reports, prices, fetches),
 )

@@ -44,17 +44,18 @@ def resume_backfill(
     last: date = date.max,
     rules: Rules = DEFAULT_RULES,
     readings_dir: str | None = None,
+    index_dir: str | None = None,
     index_buckets: int = BUCKETS,
 ) -> DataFrame:
     """Store the summaries of all runs from ``first`` to ``last`` month by month, and tally them by feed and day.
 
     One month is done on trial, so that wrong settings fail early. The job then starts over from the
     stored progress, just as it does when it is launched again after a stop. The archive's keys are read once, into
-    a stored index that tells each month which dates to open.
+    a stored index that tells each month which dates to open. Several jobs may share it through ``index_dir``.
     """
     out_dir = out_dir or new_folder(spark, "backfill")
     runs, read = read_table(spark, data_dir, "runs"), reader(readings_dir)
-    archive = with_run_index(read_archive(spark, data_dir), f"{out_dir}/run_index", index_buckets)
+    archive = with_run_index(read_archive(spark, data_dir), index_dir or f"{out_dir}/run_index", index_buckets)
     for max_months in (1, None):
         backfill_months(run_summaries(spark, out_dir), runs, archive, first, last, rules, max_months, read)
     stored = run_summaries(spark, out_dir).read().filter(F.col("run_date").between(str(first), str(last)))

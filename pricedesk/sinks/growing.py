@@ -29,6 +29,10 @@ class GrowingTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, order: Sequence[str] = ()):
         self.spark, self.path, self.schema, self._order = spark, path, schema, order
         self._folder = TableFolder(spark, path)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Take in what other writers have added since the table was opened."""
         self._manifest = self._folder.newest_manifest() or {"number": 0, "loads": {}}
 
     @property
@@ -83,11 +87,11 @@ class GrowingTable:
         if not (parts := [folder.rpartition("=")[2] for folder in self._folder.list(f"{name}/part=*")]):
             self._folder.delete(name)
             return
-        added, newest = {name: {"parts": parts, "bytes": self._folder.size(name)}}, self._manifest
+        added = {name: {"parts": parts, "bytes": self._folder.size(name)}}
         while True:
-            kept = {other: load for other, load in newest["loads"].items() if other not in in_place_of}
-            manifest = {"number": newest["number"] + 1, "loads": kept | added}
+            kept = {other: load for other, load in self._manifest["loads"].items() if other not in in_place_of}
+            manifest = {"number": self._manifest["number"] + 1, "loads": kept | added}
             if self._folder.commit(manifest):
                 self._manifest = manifest
                 return
-            newest = self._folder.newest_manifest()
+            self.refresh()

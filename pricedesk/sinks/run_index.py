@@ -8,19 +8,17 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricedesk.sinks.growing import GrowingTable
+from pricedesk.sinks.seen_files import unseen_runs
 from pricedesk.sources.archive import Archive
-from pricedesk.sources.tables import read_table, table_files
-from pricedesk.workspace import scratch_tables
 
 BUCKETS = 32
-_FETCH_TABLES = ("report_pages", "workbooks")
+FETCH_TABLES = ("report_pages", "workbooks")
 _PAIR = StructType().add("run_id", "long").add("day", "date")
 
 
@@ -32,7 +30,7 @@ class RunIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
-        self.folder = f"{folder}/buckets={buckets}"
+        self.folder, self._buckets = f"{folder}/buckets={buckets}", buckets
         self._pairs = GrowingTable(spark, f"{self.folder}/runs", _PAIR, ["run_id"])
         self._bucket = F.pmod(F.xxhash64(F.col("run_id").cast("bigint")), F.lit(buckets))
 
@@ -46,6 +44,18 @@ class RunIndex:
         pairs = rows.select("run_id", F.col(date_column).cast("date").alias("day")).distinct()
         self._pairs.append(self._pairs.arranged(pairs.withColumn("part", self._bucket)))
 
+    def cover(self, data_dir: str) -> None:
+        """Add the runs of the pages and workbooks in those of an archive's files that have not been added yet."""
+        with unseen_runs(self._pairs.spark, data_dir, FETCH_TABLES, f"{self.folder}/files") as fetches:
+            # Another job may have covered some files since the index was opened.
+            self._pairs.refresh()
+            if fetches is not None:
+                self.add(fetches, "run_date")
+
+    def pairs(self) -> DataFrame:
+        """The pairs of all runs."""
+        return self._pairs.read(range(self._buckets))
+
     def pairs_of(self, runs: DataFrame) -> DataFrame:
         """The pairs of these runs, read from their own buckets and from the row groups in the range of their ids."""
         buckets, least, greatest = runs.agg(F.collect_set(self._bucket), F.min("run_id"), F.max("run_id")).first()
@@ -58,26 +68,9 @@ class RunIndex:
 
 
 def with_run_index(archive: Archive, folder: str, buckets: int = BUCKETS) -> Archive:
-    """The archive with an index in ``folder`` behind its ``of_runs``, brought up to date with the archive's files.
-
-    The index keeps a record of the files that it covers. Only the key columns of new and changed files are read,
-    and those of any others that were written in between them. An archive that is not in files is returned as it is.
-    """
+    """The archive with an index in ``folder`` behind its ``of_runs``. One that is not in files is returned as it is."""
     if archive.folder is None:
         return archive
-    spark = archive.pages.sparkSession
-    index = RunIndex(spark, folder, buckets)
-    listings = (table_files(spark, archive.folder, name).withColumn("part", F.lit(name)) for name in _FETCH_TABLES)
-    files = reduce(DataFrame.union, listings)
-    covered = GrowingTable(spark, f"{index.folder}/files", files.drop("part").schema)
-    with scratch_tables(spark) as store:
-        new = store(files.join(covered.read(_FETCH_TABLES), covered.schema.names, "left_anti"))
-        # The tables are listed again after the new files are known, so none is recorded without having been read.
-        fetches = [
-            read_table(spark, archive.folder, name, (first, last)).select("run_id", "run_date")
-            for name, first, last in new.groupBy("part").agg(F.min("modified"), F.max("modified")).collect()
-        ]
-        if fetches:
-            index.add(reduce(DataFrame.union, fetches), "run_date")
-            covered.append(new)
+    index = RunIndex(archive.pages.sparkSession, folder, buckets)
+    index.cover(archive.folder)
     return replace(archive, find_dates=index.dates_of)

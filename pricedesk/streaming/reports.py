@@ -46,10 +46,12 @@ def incremental_summary(
     out_dir: str,
     rules: Rules = DEFAULT_RULES,
     readings_dir: str | None = None,
+    index_dir: str | None = None,
     index_buckets: int = BUCKETS,
 ) -> DataFrame:
     """Make the reports of newly launched runs, keeping one current report per feed and day."""
-    job = IncrementalSummary(spark, out_dir, read_archive(spark, data_dir), rules, reader(readings_dir), index_buckets)
+    archive = read_archive(spark, data_dir)
+    job = IncrementalSummary(spark, out_dir, archive, rules, reader(readings_dir), index_dir, index_buckets)
     return job.drain(read_stream(spark, inbox_dir, "runs"))
 
 
@@ -82,16 +84,18 @@ class IncrementalSummary(StreamJob):
         archive: Archive,
         rules: Rules = DEFAULT_RULES,
         read: Reader = read_everything,
+        index_dir: str | None = None,
         index_buckets: int = BUCKETS,
     ):
         super().__init__(spark, out_dir)
-        self.archive, self.rules, self.read, self.index_buckets = archive, rules, read, index_buckets
+        self.archive, self.rules, self.read = archive, rules, read
+        self.index_dir, self.index_buckets = index_dir or f"{self.folder}/run_index", index_buckets
         self.store = ReportStore(spark, self.folder)
 
     @cached_property
     def indexed(self) -> Archive:
         """The archive with the job's index of runs."""
-        return with_run_index(self.archive, f"{self.folder}/run_index", self.index_buckets)
+        return with_run_index(self.archive, self.index_dir, self.index_buckets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_tables(self.spark) as keep:

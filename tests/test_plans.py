@@ -13,6 +13,8 @@ from pricedesk.cli import JOBS
 from pricedesk.operators.intake import judge_captures
 from pricedesk.operators.pages import with_site_root
 from pricedesk.operators.report_health import with_lateness
+from pricedesk.sources.archive import read_archive
+from pricedesk.sources.tables import read_table
 from pricedesk.workspace import materialize
 from tests.builders import write_tables
 
@@ -32,6 +34,9 @@ UNPACK_FILES = {
     "reprocess_late_captures",
     "merge_price_history",
     "weekly_spot_history",
+    "expire_superseded_reports",
+    "trial_extraction_rules",
+    "store_archive_readings",
 }
 
 
@@ -100,6 +105,14 @@ def test_the_report_shuffles_no_documents_and_reads_each_once(spark, sample_dir,
     assert "EqualTo(role,report)" in plan and "In(role, [listing,search])" in plan
 
 
+def test_narrowing_the_archive_to_very_many_runs_shuffles_no_documents(spark, sample_dir, plan_of, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    archive, runs = read_archive(spark, sample_dir), read_table(spark, sample_dir, "runs").filter("feed_id = 1")
+    pages = archive.of_runs(runs).pages
+    assert not re.search(r"\) Exchange\nInput.*html#", plan_of(pages, "formatted"))
+    assert pages.count() == archive.pages.join(runs, "run_id", "left_semi").count() > 0
+
+
 def test_one_cadence_does_not_pay_for_the_others(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["daily_prices"](spark, sample_dir))
     assert "Houston" in plan and not re.search("settlement|xlsx|Weekly", plan)

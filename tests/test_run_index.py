@@ -8,6 +8,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from pricedesk.plans.reports.upkeep import index_archive_runs, refresh_published_reports
 from pricedesk.sinks.growing import GrowingTable
 from pricedesk.sinks.pages import PageStore
 from pricedesk.sinks.run_index import RunIndex, with_run_index
@@ -16,7 +17,7 @@ from pricedesk.streaming.reports import IncrementalSummary
 from tests import builders as b
 from tests.brute_force import grouped
 from tests.comparing import assert_rows
-from tests.faults import Stopped, spoil
+from tests.faults import Stopped, spoil, stop_at_commit
 
 DAYS = [date(2024, 1, 8) + timedelta(days=n) for n in range(10)]
 # Ids in no order, so that their range says nothing about a date.
@@ -83,6 +84,39 @@ def test_only_new_and_changed_files_are_indexed_also_after_a_stop(spark, archive
     assert len(list(Path(out_dir).glob("*/runs/load=*"))) == 3
 
 
+def test_a_job_finds_the_runs_that_another_has_indexed_in_the_meantime(spark, archive_dir, out_dir):
+    opened_early = RunIndex(spark, out_dir)
+    assert index_archive_runs(spark, str(archive_dir), out_dir).filter("n_dates = 2").count() == 1
+    spoil_all_dates_but(archive_dir)
+    opened_early.cover(str(archive_dir))
+    assert sorted(opened_early.dates_of(b.frame(spark, "runs", RUNS[3:4]))) == [DAYS[3], DAYS[7]]
+
+
+def test_a_refresh_redoes_only_the_runs_with_late_rows_also_after_a_stop(spark, archive_dir, out_dir):
+    def log_runs(name: str, runs: list[dict]) -> None:
+        (archive_dir / "runs.parquet").mkdir(exist_ok=True)
+        pq.write_table(b.arrow_table("runs", runs), archive_dir / "runs.parquet" / f"{name}.parquet")
+
+    def prompt_prices():
+        reports = refresh_published_reports(spark, str(archive_dir), out_dir)
+        return reports.filter("ordinal = 0").select("run_date", "value")
+
+    log_runs("first", RUNS[1:3])
+    assert_rows(prompt_prices(), [(DAYS[1], 312.5), (DAYS[2], 312.5)])
+
+    spoil_all_dates_but(archive_dir, DAYS[1], DAYS[3], DAYS[7])
+    log_runs("late", RUNS[3:4])
+    refetch = b.capture(1, b.daily_page("January 1 to 3"), url=f"{b.SITE}/d", by=RUNS[1], seconds=90_000)
+    deliver(archive_dir, "late", {"report_pages": [refetch], "workbooks": []})
+    with stop_at_commit(1), pytest.raises(Stopped):
+        prompt_prices()
+    expected = [(DAYS[1], 2.0), (DAYS[2], 312.5), (DAYS[3], 312.5)]
+    assert_rows(prompt_prices(), expected)
+
+    spoil(archive_dir.glob("*/**/*.parquet"))
+    assert_rows(prompt_prices(), expected)
+
+
 @pytest.mark.parametrize("first_buckets", [8, 2])
 def test_the_page_store_opens_only_the_days_of_a_loads_runs(spark, out_dir, first_buckets):
     def load(buckets: int, *captures: dict) -> PageStore:

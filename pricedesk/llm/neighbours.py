@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from pricedesk.llm.arrays import MULTIPLIER, list_array, offsets_of, owners, run_offsets
+from pricedesk.llm.arrays import MULTIPLIER, list_array, owners, run_offsets
 from pricedesk.llm.cross_polytope import CrossPolytope
 from pricedesk.llm.probe_plan import Sample, cheapest_plan
 from pricedesk.workspace import Store, materialize, scratch_tables

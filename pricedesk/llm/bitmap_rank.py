@@ -46,6 +46,18 @@ def with_rank(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return found.select(*rows.columns, rank.alias("rank"))
 
 
+def ranked_keys(bitmaps: DataFrame) -> DataFrame:
+    """(group, key, rank) for every key that is set."""
+
+    def numbers(bits: Column, prefix: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get(bits, place) == 1)
+        return F.transform(places, lambda place: F.shiftleft(prefix, _WORD_BITS) + place)
+
+    keys = F.flatten(F.zip_with("words", numbers(F.col("occupied"), F.col("prefix")), numbers))
+    listed = bitmaps.select("group", "before", F.posexplode(keys).alias("place", "key"))
+    return listed.selectExpr("group", "key", "before + place as rank")
+
+
 def with_count_before(entries: DataFrame, last_place: int) -> DataFrame:
     """Add to entries with a distinct (group, place) ``before``: the sum of ``count`` at the group's smaller places."""
     entries = entries.withColumn("parent", F.shiftright("place", _DIRECTORY_BITS))

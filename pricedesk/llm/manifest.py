@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricedesk.functions.columns import is_true
-from pricedesk.llm.bitmap_rank import build_bitmaps, slot_array, with_count_before, with_rank
+from pricedesk.llm.bitmap_rank import build_bitmaps, ranked_keys, slot_array, with_count_before, with_rank
 from pricedesk.operators.skew import in_stretches
 from pricedesk.workspace import Store, materialize, scratch_tables
 
@@ -90,6 +90,17 @@ class Manifest:
         schema = "root string, fields array<string>, fan_out int"
         self.sources.sparkSession.createDataFrame(head, schema).coalesce(1).write.parquet(f"{folder}/root")
 
+    def entries(self) -> DataFrame:
+        """The ``doc_id``, ``source`` and ``leaf`` of every record. A contested id is not kept, and is null here."""
+        children = self.branches.filter("level = 0").select("tree", "parent", F.posexplode("children"))
+        leaves = children.selectExpr("tree", f"parent * {self.layout.fan_out} + pos as rank", "col as leaf")
+        ids = ranked_keys(self.bitmaps).selectExpr("group.tree", "rank", "if(group.by_hash, null, key) as doc_id")
+        return ids.join(leaves, ["tree", "rank"]).select("doc_id", "tree.source", "leaf")
+
+    def missing(self, received: DataFrame) -> DataFrame:
+        """The ``entries`` of which a copy has no intact record, and which must therefore be fetched again."""
+        return self.entries().join(received.select(self.layout.leaf().alias("leaf")).distinct(), "leaf", "left_anti")
+
     def verify(self, received: DataFrame) -> DataFrame:
         """Check records against the root. One row per distinct record, with ``doc_id``, ``source`` and ``copies``.
 

@@ -41,6 +41,7 @@ def upsert_latest_captures(spark: SparkSession, data_dir: str, out_dir: str | No
     pages = read_table(spark, data_dir, "report_pages")
     for load in time_spans(pages, "fetched_at", loads):
         store.load(load)
+    store.free_space()
     return store.read().select(
         "run_id",
         "url",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedesk.operators.latest import latest
+from pricedesk.sinks.cleanup import READER_GRACE, free_space
 from pricedesk.sinks.snapshots import BY_RUN_DATE, SnapshotTable
 from pricedesk.workspace import scratch_tables
 
@@ -22,4 +23,5 @@ def add_to_outbox(items: DataFrame, path: str, keys: Sequence[str], order: Seque
     with scratch_tables(items.sparkSession) as store:
         stamped = store(items.withColumn("delivery", F.lit(table.version + 1)))
         table.upsert(stamped, keys, lambda rows: latest(rows, keys, [*order, "delivery"]))
+    free_space(path, [table], READER_GRACE)
     return table.read().drop("delivery")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedesk.operators.intake import PAGE_KEY, compare_captures, keep_latest_captures
+from pricedesk.sinks.cleanup import READER_GRACE, free_space
 from pricedesk.sinks.run_index import BUCKETS, RunIndex
 from pricedesk.sinks.snapshots import Folders, SnapshotTable
 from pricedesk.sources.schemas import SCHEMAS
@@ -40,6 +43,10 @@ class PageStore:
                 staying = compared.filter(~table.folders.holds(days))
                 table.replace(days, merged.join(staying, PAGE_KEY, "left_anti"), self._indexed, rebalance=False)
 
+    def free_space(self, grace: timedelta = READER_GRACE) -> list[str]:
+        """Apply ``cleanup.free_space`` to the store."""
+        return free_space(self._table.path, [self._table], grace)
+
     def read(self) -> DataFrame:
         """The latest capture of every run and address, with the time of its first fetch."""
         return self._table.read()

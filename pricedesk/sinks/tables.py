@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SMALL_UPDATE_BYTES = 64 << 20
+_SMALL_UPDATE_BYTES, _SMALL_UPDATE_TASKS = 64 << 20, 128
 
 
 def save_in_folders(rows: DataFrame, path: str, folder_column: str, file_format: str = "parquet", **options) -> None:
     """Write the rows in folders by one column, with the writer's mode and options.
 
     Rebalancing gives each folder few files, yet splits a heavy folder over many tasks. It goes by bytes, though, and
-    would leave all files of a small update to one task. The folders of such an update are dealt over all cores.
+    would leave all files of a small update to one task. The folders of such an update are dealt over the cores.
     """
     if _input_bytes(rows) <= _SMALL_UPDATE_BYTES:
-        dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, folder_column)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        dealt = rows.repartition(min(cores, _SMALL_UPDATE_TASKS), folder_column)
     else:
         dealt = rows.hint("rebalance", folder_column)
     dealt.write.save(path, file_format, partitionBy=folder_column, **options)

@@ -64,9 +64,9 @@ class CrossPolytope:
         """For each hash of a table, the vectors' inner products with its signed axes."""
         random, bits_per_hash = np.random.default_rng([self.seed, table]), self.n_axes.bit_length()
         for bits_left in range(self.bits, 0, -bits_per_hash):
-            turned = np.zeros((self.n_axes, len(units)))
+            turned = np.zeros((self.n_axes, len(units)), np.float32)
             turned[: units.shape[1]] = units.T
-            for signs in random.choice([-1.0, 1.0], (_ROUNDS, self.n_axes, 1)):
+            for signs in random.choice(np.float32([-1, 1]), (_ROUNDS, self.n_axes, 1)):
                 turned = hadamard(turned * signs)
             used = turned[: 1 << (min(bits_left, bits_per_hash) - 1)].T
             yield np.hstack([used, -used])
@@ -74,11 +74,11 @@ class CrossPolytope:
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal Hadamard transform of every column, in n log n steps. Their length is a power of two."""
-    size, result = len(columns), columns / np.sqrt(len(columns))
-    for level in range(size.bit_length() - 1):
-        pairs = result.reshape(size >> (level + 1), 2, -1)
-        pairs[:, 0], pairs[:, 1] = pairs[:, 0] + pairs[:, 1], pairs[:, 0] - pairs[:, 1]
-        result = pairs.reshape(columns.shape)
+    half, result, spare = len(columns) // 2, columns / len(columns) ** 0.5, np.empty_like(columns)
+    for _ in range(half.bit_length()):
+        np.add(result[:half], result[half:], out=spare[0::2])
+        np.subtract(result[:half], result[half:], out=spare[1::2])
+        result, spare = spare, result
     return result
 
 

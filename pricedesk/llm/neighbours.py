@@ -121,7 +121,10 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _into_cells(rows: DataFrame, buckets_of: Callable, dimension: int, n_buckets: int, n_cells: int) -> DataFrame:
-    """(vec_id, embedding, cell, buckets): each row once for every cell that has any of its ``n_buckets`` buckets."""
+    """(vec_id, embedding, cell, buckets): each row once for every cell that has any of its ``n_buckets`` buckets.
+
+    Within a cell, 16 bits of a hash tell the buckets apart. The rare two that agree are searched as one.
+    """
     rows_per_block = max(1, _NUMBERS_PER_BLOCK // max(n_buckets, 4 * dimension))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +132,8 @@ def _into_cells(rows: DataFrame, buckets_of: Callable, dimension: int, n_buckets
             for begin in range(0, len(batch), rows_per_block):
                 block = batch.slice(begin, rows_per_block)
                 buckets = buckets_of(_matrix(block["embedding"], dimension)).reshape(len(block), -1)
-                cells = (buckets.view(np.uint64) * MULTIPLIER >> np.uint64(16)).view(np.int64) % n_cells
+                mixed = (buckets.view(np.uint64) * MULTIPLIER >> np.uint64(16)).view(np.int64)
+                buckets, cells = (mixed >> 32).astype(np.int16), mixed % n_cells
                 by_cell, row = np.argsort(cells, axis=1), np.repeat(np.arange(len(block)), buckets.shape[1])
                 buckets, cells = (np.take_along_axis(each, by_cell, axis=1).ravel() for each in (buckets, cells))
                 edges = run_offsets(row, cells)
@@ -137,7 +141,7 @@ def _into_cells(rows: DataFrame, buckets_of: Callable, dimension: int, n_buckets
                 yield dealt.append_column("buckets", list_array(buckets, edges))
 
     carried = rows.select("vec_id", "embedding")
-    return carried.mapInArrow(deal, f"{carried.schema.toDDL()}, cell long, buckets array<long>")
+    return carried.mapInArrow(deal, f"{carried.schema.toDDL()}, cell long, buckets array<short>")
 
 
 def _search_cells(members: DataFrame, probes: DataFrame, dimension: int, search: Search, store: Store) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,16 @@ from pricedesk.sources.tables import read_table
 from pricedesk.workspace import new_folder
 
 
-def scan_report_pages(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
+def scan_report_pages(
+    spark: SparkSession, files_dir: str, out_dir: str | None = None, first: date = date.min, last: date = date.max
+) -> DataFrame:
     """Load a folder tree of captured HTML files into a page table in folders by run date.
 
-    Executors list and read the files, and a later launch reads only those that are new or have changed.
+    Executors list and read the files, and a later launch reads only those that are new or have changed. Only the
+    folders of run dates from ``first`` to ``last`` are looked at, but the result covers all that has been loaded.
     """
     pages = LoadedFiles(spark, out_dir or new_folder(spark, "pages"), "loaded_pages", PAGE_FILES)
-    pages.load(files_dir)
+    pages.load(files_dir, first=first, last=last)
     return pages.rows()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,16 @@ from pricedesk.sources.tables import read_table
 from pricedesk.workspace import new_folder
 
 
-def scan_workbook_files(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
+def scan_workbook_files(
+    spark: SparkSession, files_dir: str, out_dir: str | None = None, first: date = date.min, last: date = date.max
+) -> DataFrame:
     """Load a folder tree of downloads into a table, and quarantine with a reason those that are no workbooks.
 
-    Executors list and read the files, and a later launch reads only those that are new or have changed.
+    Executors list and read the files, and a later launch reads only those that are new or have changed. Only the
+    folders of run dates from ``first`` to ``last`` are looked at, but the result covers all that has been loaded.
     """
     downloads = LoadedFiles(spark, out_dir or new_folder(spark, "workbooks"), "loaded_workbooks", WORKBOOK_FILES)
-    downloads.load(files_dir)
+    downloads.load(files_dir, first=first, last=last)
     files = downloads.files().withColumn("readable", F.col("reason").isNull())
     newest = latest(files, WORKBOOK_FILES.key, ("modified_at", "path"))
     return newest.select("download_id", "run_date", "n_bytes", "sha256", "readable", "n_sheets", "first_sheet")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pricedesk.operators.latest import latest
 from pricedesk.sinks.cleanup import READER_GRACE, free_space
 from pricedesk.sinks.snapshots import BY_RUN_DATE, CompanionTable, Folders, SnapshotTable
 from pricedesk.sources.file_tree import FILE_COLUMNS, FILE_SCHEMA, list_files, root_path, with_content
-from pricedesk.sources.files import FileKind
+from pricedesk.sources.files import FileKind, dated_outside
 from pricedesk.workspace import Store, scratch_tables
 
 
@@ -31,15 +32,18 @@ class LoadedFiles:
         self._name, self._kind = name, kind
         self._record = SnapshotTable(spark, f"{out_dir}/{name}_record", schema, Folders("day", "day"))
 
-    def load(self, root: str, portion_bytes: int = 1 << 40) -> int:
+    def load(self, root: str, portion_bytes: int = 1 << 40, first: date = date.min, last: date = date.max) -> int:
         """Load the files below ``root`` that are new or have another size or time, and return how many there were.
 
         They are committed in portions of about ``portion_bytes``, so a stop undoes one portion at most. Each top
         folder lies in one portion, which has every date written once.
+
+        Folders of run dates before ``first`` or after ``last`` are not even listed. What is stored from them stays,
+        and their new files wait for a load that covers them.
         """
         spark, kind = self._record.spark, self._kind
         with scratch_tables(spark) as store:
-            listed = list_files(spark, root, kind.extension, store)
+            listed = list_files(spark, root, kind.extension, store, dated_outside(first, last))
             new = store(kind.identify(listed.join(self._record.read(), FILE_COLUMNS, "left_anti")))
             n_files, n_bytes = new.agg(F.count("*"), F.sum("n_bytes")).first()
             portions = n_files and max(1, math.ceil(n_bytes / portion_bytes))

@@ -3,6 +3,9 @@
 Spark's own file readers keep a list of all files of a scan in the driver. Here that list is a table: tasks list one
 level of folders after the other, and other tasks read the files. Trees may lie wherever Arrow can reach them: on a
 disk that all machines mount, on HDFS or in an object store.
+
+A mounted disk gives a folder's names in bulk, but each file's size and time only on a request of its own. Those
+requests are dealt over all tasks, so that the task which lists a crowded folder has only its names to pass on.
 """
 
 from __future__ import annotations
@@ -13,18 +16,24 @@ import sys
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import islice
+from pathlib import Path
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk.functions.columns import is_true
 from pricedesk.workspace import Store, arrow_location, task_count
 
 FILE_SCHEMA = "path string, n_bytes bigint, modified_at timestamp_ntz"
 FILE_COLUMNS = ["path", "n_bytes", "modified_at"]
 
+# Path, size, time in nanoseconds, and whether it is a folder. The size is missing if it must still be asked for.
+_Entry = tuple[str, int | None, int, bool]
+
+_ENTRY_SCHEMA = f"{FILE_SCHEMA}, is_folder boolean"
 _ENTRY = pa.struct(zip([*FILE_COLUMNS, "is_folder"], [pa.string(), pa.int64(), pa.timestamp("us"), pa.bool_()]))
 _ENTRIES_PER_BATCH = 10_000
 _BATCH_BYTES, _TASK_BYTES = 16 << 20, 128 << 20
@@ -32,17 +41,29 @@ _BATCH_BYTES, _TASK_BYTES = 16 << 20, 128 << 20
 _OPEN_BYTES = 16 << 10
 
 
-def list_files(spark: SparkSession, root: str, extension: str, store: Store) -> DataFrame:
-    """The ``FILE_COLUMNS`` of every file with the extension, at any depth. Names that open with . or _ are hidden."""
-    location = arrow_location(spark, root)
+def list_files(
+    spark: SparkSession, root: str, extension: str, store: Store, skipped: Column | None = None
+) -> DataFrame:
+    """The ``FILE_COLUMNS`` of every file with the extension, at any depth. Names that open with . or _ are hidden.
+
+    Folders for whose ``path`` the condition ``skipped`` is true are not opened, nor are links that lead back up the
+    tree. A file that vanishes while the tree is listed is left out.
+    """
+    location, tasks = arrow_location(spark, root), task_count(spark)
     folders = spark.range(1, numPartitions=1).select(F.lit(root_path(spark, root)).alias("path"))
+    wanted = F.lit(True) if skipped is None else ~is_true(skipped)
     list_level, levels = partial(_listed_batches, location=location, ending=f".{extension}"), []
     while True:
-        levels.append(store(folders.mapInArrow(list_level, f"{FILE_SCHEMA}, is_folder boolean")))
+        levels.append(store(folders.filter(wanted).mapInArrow(list_level, _ENTRY_SCHEMA)))
         below = levels[-1].filter("is_folder").select("path")
         if not (n_folders := below.count()):
-            return reduce(DataFrame.union, levels).filter("not is_folder").select(FILE_COLUMNS)
-        folders = below.repartition(min(n_folders, task_count(spark)), "path")
+            break
+        folders = below.repartition(min(n_folders, tasks), "path")
+
+    files = reduce(DataFrame.union, levels).filter("not is_folder")
+    if isinstance(FileSystem.from_uri(location)[0], LocalFileSystem):
+        files = store(files.select("path").repartition(tasks, "path").mapInArrow(_measured_batches, _ENTRY_SCHEMA))
+    return files.select(FILE_COLUMNS)
 
 
 def root_path(spark: SparkSession, root: str) -> str:
@@ -62,30 +83,49 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
 
 def _listed_batches(batches: Iterator[pa.RecordBatch], location: str, ending: str) -> Iterator[pa.RecordBatch]:
     system, _ = FileSystem.from_uri(location)
-    wanted = (
-        (path, n_bytes, modified_ns // 1000, is_folder)
+    return _in_batches(
+        (path, n_bytes, modified_ns, is_folder)
         for batch in batches
         for folder in batch["path"].to_pylist()
         for path, n_bytes, modified_ns, is_folder in _entries(system, folder)
         if is_folder or path.endswith(ending)
     )
-    while entries := list(islice(wanted, _ENTRIES_PER_BATCH)):
-        yield pa.RecordBatch.from_struct_array(pa.array(entries, _ENTRY))
 
 
-def _entries(system: FileSystem, folder: str) -> Iterator[tuple[str, int | None, int, bool]]:
-    """A disk's folder is read entry by entry. Of other file systems, Arrow only gives a folder's entries at once."""
+def _measured_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system = LocalFileSystem()
+    return _in_batches(
+        (file.path, file.size, file.mtime_ns, False)
+        for batch in batches
+        for file in system.get_file_info(batch["path"].to_pylist())
+        if file.is_file
+    )
+
+
+def _in_batches(entries: Iterator[_Entry]) -> Iterator[pa.RecordBatch]:
+    rows = ((path, n_bytes, modified_ns // 1000, is_folder) for path, n_bytes, modified_ns, is_folder in entries)
+    while batch := list(islice(rows, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(batch, _ENTRY))
+
+
+def _entries(system: FileSystem, folder: str) -> Iterator[_Entry]:
+    """A disk's folder is read name by name. Of other file systems, Arrow only gives a folder's entries at once."""
     if isinstance(system, LocalFileSystem):
         with os.scandir(folder) as entries:
             for entry in entries:
-                if _is_visible(entry.name) and (entry.is_file() or entry.is_dir()):
-                    yield entry.path, entry.stat().st_size, entry.stat().st_mtime_ns, entry.is_dir()
+                if _is_visible(entry.name) and (not entry.is_symlink() or _leads_on(Path(entry.path))):
+                    yield entry.path, None, 0, entry.is_dir()
     else:
         for entry in system.get_file_info(FileSelector(folder)):
             if _is_visible(entry.base_name):
                 yield entry.path, entry.size, entry.mtime_ns or 0, not entry.is_file
 
 
+def _leads_on(link: Path) -> bool:
+    """Whether a link has a target, and not one of the folders through which it was reached."""
+    return link.exists() and not any(map(link.samefile, link.parents))
+
+
 def _is_visible(name: str) -> bool:
     return not name.startswith((".", "_"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,11 @@ def folder_key(name: str, data_type: str) -> Column:
     return path_key(rf"\A.*/{name}=([^/]*)/.*", data_type).alias(name)
 
 
+def dated_outside(first: date, last: date) -> Column:
+    """Whether the path ends in a ``run_date=<date>`` folder before ``first`` or after ``last``; else null or false."""
+    return ~try_path_key("/run_date=([^/]*)", "date").between(str(first), str(last))
+
+
 def _identify_pages(files: DataFrame) -> DataFrame:
     # The role is percent-encoded in the folder name, where a plus sign is no blank.
     role = F.url_decode(F.replace(folder_key("role", "string"), F.lit("+"), F.lit("%2B"))).alias("role")

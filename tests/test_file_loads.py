@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark.sql import functions as F
 
 from pricedesk.plans.pages.intake import scan_report_pages
 from pricedesk.plans.reports.publishing import export_report_workbooks
@@ -45,6 +46,45 @@ def test_a_tree_is_listed_to_any_depth_without_hidden_and_other_files(spark, tre
     assert_rows(files.select("path", "n_bytes"), [(str(file), file.stat().st_size) for file in listed])
 
 
+def test_links_are_followed_unless_they_lead_in_a_circle(spark, tree):
+    one, two = put(tree, 1, "1.txt", b"a"), put(tree, 2, "2.txt", b"bc")
+    (one.parent / "up").symlink_to(tree)
+    (one.parent / "next").symlink_to(two.parent)
+    (two.parent / "back").symlink_to(one.parent)
+    (tree / "itself.txt").symlink_to(tree / "itself.txt")
+    expected = [(one, 1), (two, 2), (one.parent / "next/2.txt", 2), (two.parent / "back/1.txt", 1)]
+    files = file_tree.list_files(spark, str(tree), "txt", materialize)
+    assert_rows(files.select("path", "n_bytes"), [(str(file), n_bytes) for file, n_bytes in expected])
+
+
+def test_the_files_of_one_folder_are_measured_in_all_tasks_and_may_vanish_meanwhile(spark, tree):
+    vanishing, *others = (put(tree, 1, f"{number}.txt", b"x" * number) for number in range(400))
+
+    def store_and_lose_a_file(rows):
+        stored = materialize(rows)
+        vanishing.unlink(missing_ok=True)
+        return stored
+
+    files = file_tree.list_files(spark, str(vanishing.parent), "txt", store_and_lose_a_file)
+    assert_rows(files.select("path", "n_bytes"), [(str(file), file.stat().st_size) for file in others])
+    assert max(rows_of(files.groupBy(F.input_file_name()).count(), "count")) < (len(others) / 2,)
+
+
+@pytest.mark.parametrize("job, name", [(scan_report_pages, "role=report/%s.html"), (scan_workbook_files, "%s.xlsx")])
+def test_a_launch_for_some_dates_opens_no_other_folder_and_keeps_their_rows(spark, tree, out_dir, job, name):
+    for day in (4, 5, 6, 7):
+        put(tree, day, name % day, b"x")
+    # Any launch that lists this file stops at its name.
+    put(tree, 8, name % "stray", b"x")
+
+    def loaded_days(**dates):
+        return job(spark, str(tree), out_dir, **dates).selectExpr("day(run_date)")
+
+    assert_rows(loaded_days(first=date(2024, 1, 5), last=date(2024, 1, 6)), [(5,), (6,)])
+    assert_rows(loaded_days(first=date(2024, 1, 9)), [(5,), (6,)])
+    assert_rows(loaded_days(last=date(2024, 1, 4)), [(4,), (5,), (6,)])
+
+
 def test_other_file_systems_are_listed_like_a_disk(tree):
     file = put(tree, 1, "1.txt", b"abc")
     put(tree, 1, "inner/_hidden", b"")

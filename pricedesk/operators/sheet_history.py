@@ -11,7 +11,13 @@ from pricedesk.functions.numbers import cell_number, midpoint
 from pricedesk.functions.text import strip
 from pricedesk.operators.latest import DOWNLOAD_ORDER, latest
 from pricedesk.operators.pages import filter_ok_status
-from pricedesk.operators.sheets import filled_cells, locate_price_column, per_sheet_side, select_price_columns
+from pricedesk.operators.sheets import (
+    filled_cells,
+    join_down_sheets,
+    locate_price_column,
+    per_sheet_side,
+    select_price_columns,
+)
 from pricedesk.operators.skew import with_previous
 from pricedesk.rules import DEFAULT_RULES, Rules
 from pricedesk.sources.xlsx import scan_cells
@@ -40,17 +46,16 @@ def sheet_price_series(sheets: DataFrame, cells: DataFrame, rules: Rules = DEFAU
     cells = materialize(filled_cells(cells).distinct())
     series = _series_columns(cells, rules).join(sheets.select("sheet_id", "feed_id", "run_date"), "sheet_id")
     return (
-        dated_ranges(cells)
-        .join(per_sheet_side(series), ["sheet_id", "col_idx"])
+        join_down_sheets(dated_ranges(cells), series, ["sheet_id", "col_idx"])
         .select("sheet_id", "product", "kind", "row_idx", "feed_id", "run_date", "price_date", "low", "high")
         .withColumn("mean", midpoint(F.col("low"), F.col("high")))
     )
 
 
 def _series_columns(cells: DataFrame, rules: Rules) -> DataFrame:
-    """The leftmost column of each product and kind that a sheet's header rows name."""
+    """The leftmost column of each product and kind that a sheet's header rows name, with the sheet's n_rows."""
     layouts = locate_price_column(cells, ["sheet_id"], rules).dropna(subset="market_row")
-    header_rows = layouts.unpivot("sheet_id", ["market_row", "type_row"], "header", "row_idx")
+    header_rows = layouts.unpivot(["sheet_id", "n_rows"], ["market_row", "type_row"], "header", "row_idx")
     names = (
         F.max(F.when(F.col("header") == header, strip(F.col("text")))).alias(name)
         for header, name in (("market_row", "product"), ("type_row", "kind"))
@@ -59,10 +64,10 @@ def _series_columns(cells: DataFrame, rules: Rules) -> DataFrame:
         filled_cells(cells)
         .filter("col_idx > 0")
         .join(per_sheet_side(header_rows), ["sheet_id", "row_idx"])
-        .groupBy("sheet_id", "col_idx")
+        .groupBy("sheet_id", "n_rows", "col_idx")
         .agg(*names)
         .filter((F.col("product") != "") & (F.col("kind") != ""))
-        .groupBy("sheet_id", "product", "kind")
+        .groupBy("sheet_id", "n_rows", "product", "kind")
         .agg(F.min("col_idx").alias("col_idx"))
     )
 

@@ -39,6 +39,17 @@ def per_sheet_side(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def join_down_sheets(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of ``rows`` that have a row_idx with a few ``facts`` per sheet that have its n_rows.
+
+    A long sheet's facts are repeated for each block of its rows, so that these are joined in many tasks.
+    """
+    blocks = F.least(F.ceil(F.col("n_rows") / _ROWS_PER_LANE), F.lit(LANES))
+    lanes = facts.withColumn("lane", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("n_rows")
+    placed = rows.withColumn("lane", F.floor(F.col("row_idx") / _ROWS_PER_LANE) % LANES)
+    return placed.join(per_sheet_side(lanes), [*keys, "lane"])
+
+
 def telling_cells(cells: DataFrame, rules: Rules) -> DataFrame:
     """Of cells that carry their sheet's n_rows and n_cols, the few that decide its last observation."""
     row, column, text = F.col("row_idx"), F.col("col_idx"), F.col("text")
@@ -146,15 +157,9 @@ def _read_sheets(cells: DataFrame, keys: Sequence[str], rules: Rules) -> DataFra
 
 
 def select_price_columns(cells: DataFrame, layouts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The label, low_text and high_text of the rows of usable sheets.
-
-    A long sheet's layout is repeated for each block of its rows, so its cells are joined in many tasks.
-    """
-    blocks = F.least(F.ceil(F.col("n_rows") / _ROWS_PER_LANE), F.lit(LANES))
-    lane = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("lane")
-    lanes = per_sheet_side(layouts.filter("usable").select(*keys, "price_col", lane))
-    placed = filled_cells(cells).withColumn("lane", F.floor(F.col("row_idx") / _ROWS_PER_LANE) % LANES)
-    return placed.join(lanes, [*keys, "lane"]).groupBy(*keys, "lane", "row_idx").agg(*_price_cells()).drop("lane")
+    """The label, low_text and high_text of the rows of usable sheets."""
+    placed = join_down_sheets(filled_cells(cells), layouts.filter("usable").select(*keys, "price_col", "n_rows"), keys)
+    return placed.groupBy(*keys, "lane", "row_idx").agg(*_price_cells()).drop("lane")
 
 
 def head_tail_rows(

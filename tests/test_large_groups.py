@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricedesk.operators import graphs, markets, mirrors, sheets, skew
 from pricedesk.operators.book import price_versions, valid_prices
 from pricedesk.operators.mirrors import mirrored_feed_groups
+from pricedesk.operators.sheet_history import sheet_price_series
 from pricedesk.operators.sieve import sift
 from pricedesk.plans.pages.audits import approx_distinct_links
 from pricedesk.plans.prices.markets import approx_price_quantiles
@@ -35,6 +36,12 @@ def many_tasks(count: int) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(count), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def largest_share(rows) -> float:
+    """The share of the rows that the busiest task of their last stage gives."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def test_one_key_at_one_instant_is_still_cut_into_even_stretches(spark, settings):
     settings(many_tasks(10))
     rows = spark.range(10_000).selectExpr("1 key", "0 time", "id")
@@ -106,6 +113,18 @@ def test_a_very_long_sheet_keeps_all_its_rows(spark):
     assert rows.filter("label = '5' and low_text = '5' and high_text = '5'").count() == len(range(3, 300_000, 7))
 
 
+def test_the_series_of_a_very_long_sheet_is_made_in_many_tasks(spark, settings):
+    settings(many_tasks(32))
+    heads = [(1, row, col, text) for row, names in enumerate(b.SHEET[:3]) for col, text in enumerate(names) if text]
+    weeks = spark.range(3, 300_000, 29).selectExpr(
+        "1L sheet_id", "int(id) row_idx", "inline(array((0, '2023-01-06'), (3, '5'), (4, '7')))"
+    )
+    cells = spark.createDataFrame(heads, "sheet_id long, row_idx int, col_idx int, text string").union(weeks)
+    series = sheet_price_series(spark.sql("SELECT 1L sheet_id, 1L feed_id, date'2023-01-09' run_date"), cells)
+    assert_rows(series.select("row_idx", "mean"), [(row, 6.0) for row in range(3, 300_000, 29)])
+    assert largest_share(series) < 1 / 6
+
+
 def test_long_chains_end_and_loops_of_any_length_do_not(spark):
     chain = [(node, node + 1) for node in range(1025)]
     loops = [(size * 10_000 + at, size * 10_000 + (at + 1) % size) for size in (1, 2, 3, 64) for at in range(size)]

@@ -27,7 +27,7 @@ from pricedesk.llm.anchors import cut_pieces
 from pricedesk.llm.arrays import binary_array, byte_view, in_slices, offsets_of, ranges, run_offsets, whole_groups
 from pricedesk.llm.documents import attach, document_key
 from pricedesk.llm.suffix_sort import KEY_BYTES, sort_suffixes
-from pricedesk.operators.skew import splittable, spread_join
+from pricedesk.operators.skew import spread_join
 from pricedesk.workspace import Store, materialize, release_shuffle_files, scratch_tables
 
 # Crowded buckets are split into bands of this many windows, and if need be into single ones.
@@ -54,7 +54,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, bucket_pieces: int = 1
     with scratch_tables(spark) as store:
         copies = store(_copies(texts, store))
         originals = copies.filter("not is_copy").select("document", "document.text_hash")
-        shared = store(_shared_anchors(texts, min_bytes).join(originals, "text_hash").drop("text_hash"))
+        by_text = _shared_anchors(texts, min_bytes, store).groupBy("text_hash")
+        anchors = by_text.agg(F.collect_set("anchor").alias("anchors"))
+        shared = store(anchors.join(originals, "text_hash").drop("text_hash"))
         release_shuffle_files(spark)
         cut = store(
             texts.join(shared, "document").mapInArrow(
@@ -108,8 +110,11 @@ def _copies(texts: DataFrame, store: Store) -> DataFrame:
     return compared.selectExpr("document", "n_bytes", "document != first as is_copy").distinct()
 
 
-def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """(text_hash, anchors): of each text, the anchors that more than one piece in the corpus has."""
+def _shared_anchors(texts: DataFrame, window: int, store: Store) -> DataFrame:
+    """(text_hash, anchor): of each text, the anchors that more than one piece in the corpus has.
+
+    The counts that find them also tell which are common enough to be dealt over several tasks.
+    """
 
     def count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 1 << 20):
@@ -122,9 +127,8 @@ def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
 
     hashed = texts.select("document.text_hash", "text")
     anchors = hashed.mapInArrow(count_anchors, "text_hash long, anchor long, count long")
-    repeated = anchors.groupBy("anchor").agg(F.sum("count").alias("count")).filter("count > 1").select("anchor")
-    shared = anchors.join(splittable(repeated), "anchor")
-    return shared.groupBy("text_hash").agg(F.collect_set("anchor").alias("anchors"))
+    counts = store(anchors.groupBy("anchor").agg(F.sum("count").alias("count")).filter("count > 1"))
+    return spread_join(anchors.drop("count"), counts.select("anchor"), "anchor", store=store, counts=counts)
 
 
 def _cut_suspects(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

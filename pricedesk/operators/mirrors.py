@@ -5,13 +5,15 @@ a curve would be quadratic in the size of a group of copies, so the groups are f
 no link:
 
 1. Feeds that share exactly the same curves are one group, and only one of them takes further part.
-2. Each feed keeps only its rarer curves for matching. Any two linked feeds still meet on one of them
-   (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006).
-3. The feeds that meet on a curve are compared with one of them only. This joins up a group of near
-   copies with few comparisons per member.
+2. Each feed is spared its most crowded curves in matching, fewer than make a link. Any two linked feeds still meet
+   on one of the others (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006).
+3. The feeds that meet on a curve face one of them only, and each is compared with the few that it faces most often.
+   This joins up a group of near copies with few comparisons per member.
 4. While many pairs are left, each group on a curve sends one member, another each time, to be compared with that
    of one other group, and linked groups merge.
-5. Feeds that meet on a curve but are still in different groups are compared directly.
+5. Feeds that are still in different groups are compared directly, if they meet often enough to be linked.
+
+Tables of curves grow with the price book and compress very well, so none of them is left to be broadcast.
 """
 
 from __future__ import annotations
@@ -19,17 +21,21 @@ from __future__ import annotations
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedesk.operators.book import valid_prices
 from pricedesk.operators.graphs import merge_groups
 from pricedesk.operators.series import CURVE_COLUMNS, forward_curves
-from pricedesk.operators.skew import look_up, salted_join, spread_join, with_group_census
+from pricedesk.operators.skew import LANES, salted_join, shuffled, spread_join, with_group_census
 from pricedesk.workspace import Store, materialize, scratch_tables
 
 # With no more pairs than this for each feed on a contested curve, all of them are compared at once.
 _FEW_PAIRS = 4
+# With how many others a feed is compared in each step but the last.
+_FEW_PARTNERS = 4
+# A curve of more feeds than this is crowded. In joins, a curve gets a lane for each such number of feeds.
+_CROWD = 128
 
 
 def mirrored_feed_groups(history: DataFrame, min_days: int = 20) -> DataFrame:
@@ -45,7 +51,8 @@ def mirrored_feed_groups(history: DataFrame, min_days: int = 20) -> DataFrame:
 def _signatures(history: DataFrame, min_days: int, store: Store) -> DataFrame:
     """Per feed, the ``curves`` that some other feed shows on the same day, rarest first, and their ``digest``.
 
-    A feed has one curve a day, so the day and the least feed that shows a curve name it exactly.
+    A feed has one curve a day, so the day and the least feed that shows a curve ``name`` it exactly. Its ``size`` is
+    the number of feeds that show it.
     """
     whole_curves = store(forward_curves(valid_prices(history)).dropna())
     curves = with_group_census(whole_curves, ["run_date", *CURVE_COLUMNS], "feed_id")
@@ -53,9 +60,9 @@ def _signatures(history: DataFrame, min_days: int, store: Store) -> DataFrame:
     return (
         curves.filter("size > 1")
         .groupBy("feed_id")
-        .agg(F.sort_array(F.collect_list(F.struct("size", name)))["name"].alias("curves"))
+        .agg(F.sort_array(F.collect_list(F.struct("size", name))).alias("curves"))
         .filter(F.array_size("curves") >= min_days)
-        .withColumn("digest", F.sha2(F.array_join("curves", " "), 256))
+        .withColumn("digest", F.sha2(F.array_join("curves.name", " "), 256))
     )
 
 
@@ -67,22 +74,35 @@ def _connected(signatures: DataFrame, min_days: int, store: Store) -> DataFrame:
     def merged(members: DataFrame, candidates: DataFrame, keep: Store = store) -> DataFrame:
         return merge_groups(members, _verified(candidates, signatures, min_days, store), keep)
 
-    rarest = F.slice("curves", 1, F.array_size("curves") - min_days + 1)
-    meetings = signatures.select(F.col("feed_id").alias("node"), F.explode(rarest).alias("curve"))
-    with_least = with_group_census(meetings, ["curve"], "node").selectExpr("node as a", "least as b")
+    meetings = _meetings(signatures, min_days)
+    with_least = _likeliest(with_group_census(meetings, ["curve"], "node").selectExpr("node as a", "least as b"))
     members, n_before = merged(twins.selectExpr("feed_id as node", "least as group"), with_least), math.inf
     for attempt in count():
-        meetings = store(_contested(meetings.drop("group").join(members, "node"), store))
+        meetings = store(_contested(meetings.drop("group").join(shuffled(members), "node")))
         n_meetings, n_pairs = _census(meetings)
         if n_pairs <= _FEW_PAIRS * n_meetings or n_pairs > 0.9 * n_before:
-            return merged(members, _still_apart(meetings), materialize)
-        members, n_before = merged(members, _envoys(meetings, attempt)), n_pairs
+            return merged(members, _still_apart(meetings, min_days), materialize)
+        members, n_before = merged(members, _likeliest(_envoys(meetings, attempt))), n_pairs
+
+
+def _meetings(signatures: DataFrame, min_days: int) -> DataFrame:
+    """A row per feed (``node``) and ``curve`` that it is matched on, with the number of curves it is ``spared``."""
+    n_crowded = F.array_size(F.filter("curves", lambda curve: curve["size"] > _CROWD))
+    rarest = F.slice("curves", 1, F.array_size("curves") - F.col("spared"))
+    sparing = signatures.withColumn("spared", F.least(n_crowded, F.lit(min_days - 1)))
+    return sparing.select(F.col("feed_id").alias("node"), "spared", F.inline(rarest).alias("n_feeds", "curve"))
+
+
+def _join_on_curve(rows: DataFrame, others: DataFrame, feed: str, *keys: str) -> DataFrame:
+    """Join by curve and ``keys``. Only a crowded curve is spread over several tasks, which each get its ``others``."""
+    lanes = F.least(F.ceil(F.col("n_feeds") / _CROWD), F.lit(LANES))
+    return salted_join(rows, others, ["curve", "n_feeds", *keys], feed, lanes=lanes)
 
 
-def _contested(meetings: DataFrame, store: Store) -> DataFrame:
+def _contested(meetings: DataFrame) -> DataFrame:
     """The meetings on curves that have feeds of several groups."""
-    mixed = meetings.groupBy("curve").agg((F.min("group") < F.max("group")).alias("contested")).filter("contested")
-    return look_up(meetings, store(mixed), "curve", "node").filter("contested").drop("contested")
+    curves = meetings.groupBy("curve", "n_feeds").agg((F.min("group") < F.max("group")).alias("contested"))
+    return _join_on_curve(meetings, curves.filter("contested").drop("contested"), "node")
 
 
 def _census(meetings: DataFrame) -> tuple[int, float]:
@@ -100,16 +120,31 @@ def _envoys(meetings: DataFrame, attempt: int) -> DataFrame:
     return with_group_census(envoys, ["curve"], "envoy").selectExpr("envoy.node as a", "least.node as b")
 
 
-def _still_apart(meetings: DataFrame) -> DataFrame:
-    """The feeds (a, b) that meet on a curve from different groups. The feeds of a curve are spread over many tasks."""
-    others = meetings.select("curve", F.col("group").alias("other_group"), F.col("node").alias("b"))
-    facing = salted_join(meetings.withColumnRenamed("node", "a"), others.drop("b").distinct(), ["curve"], "a")
-    return salted_join(facing.filter("other_group < group"), others, ["curve", "other_group"], "a")
+def _likeliest(candidates: DataFrame) -> DataFrame:
+    """For each a, the few b that it faces most often. Any link among the others is found by ``_still_apart``."""
+    counted = candidates.filter("a != b").groupBy("a", "b").count()
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
+    return counted.withColumn("place", place).filter(F.col("place") <= _FEW_PARTNERS)
+
+
+def _still_apart(meetings: DataFrame, min_days: int) -> DataFrame:
+    """The feeds (a, b) of different groups that meet often enough to be linked.
+
+    A curve that two feeds share without meeting on it is crowded, and there are fewer than ``min_days`` of those. So
+    there are no more of them than either feed is spared.
+    """
+    others = meetings.selectExpr("curve", "n_feeds", "group as other_group", "node as b", "spared as other_spared")
+    groups = others.select("curve", "n_feeds", "other_group").distinct()
+    facing = _join_on_curve(meetings.withColumnRenamed("node", "a"), groups, "a").filter("other_group < group")
+    pairs = _join_on_curve(facing, others, "a", "other_group")
+    met = pairs.groupBy("a", "b", F.least("spared", "other_spared").alias("unseen")).count()
+    return met.filter(F.col("count") + F.col("unseen") >= min_days)
 
 
 def _verified(candidates: DataFrame, signatures: DataFrame, min_days: int, store: Store) -> DataFrame:
     """The candidate pairs (a, b) that really agree on enough days. A whole group may face the same b."""
     pairs = store(candidates.select("a", "b").filter("a != b").distinct())
-    facing = spread_join(pairs, signatures.toDF("b", "of_b"), "b", store=store)
-    compared = facing.join(signatures.toDF("a", "of_a"), "a")
-    return compared.filter(F.array_size(F.array_intersect("of_a", "of_b")) >= min_days)
+    names = signatures.select("feed_id", "curves.name")
+    facing = spread_join(pairs, names.toDF("b", "of_b"), "b", store=store, bulky=True)
+    compared = facing.join(shuffled(names.toDF("a", "of_a")), "a")
+    return store(compared.filter(F.array_size(F.array_intersect("of_a", "of_b")) >= min_days).select("a", "b"))

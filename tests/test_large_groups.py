@@ -1,5 +1,6 @@
 """Operators for large groups and long chains give the same results as their naive forms."""
 
+import re
 import statistics
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
@@ -7,7 +8,7 @@ from itertools import combinations, count
 from random import Random
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from pricedesk.operators import graphs, markets, mirrors, sheets, skew
@@ -18,6 +19,7 @@ from pricedesk.operators.sieve import sift
 from pricedesk.plans.pages.audits import approx_distinct_links
 from pricedesk.plans.prices.markets import approx_price_quantiles
 from pricedesk.sources.tables import read_table
+from pricedesk.workspace import materialize
 from tests import builders as b
 from tests.brute_force import grouped
 from tests.comparing import assert_rows, assert_same_table, rows_of, stated
@@ -185,6 +187,59 @@ def test_a_family_of_mirrors_that_the_least_feeds_miss_is_not_paired_up(spark, m
     assert sum(n_compared) < 12 * len(family)
 
 
+def book_of(spark, quotes: dict):
+    """A price book with a flat curve for each (day number, price) of each feed."""
+    ids = count()
+    rows = [
+        b.entry(next(ids), date(2023, 1, 1) + timedelta(days=day), float(price), ordinal, feed)
+        for feed, curves in quotes.items()
+        for day, price in curves
+        for ordinal in range(3)
+    ]
+    return b.frame(spark, "price_history", rows)
+
+
+def test_chance_meetings_are_not_compared_and_no_curves_pass_through_the_driver(spark, monkeypatch):
+    # Any two of the first 49 feeds agree on one day at most.
+    quotes = {feed: {(day, 1 + (feed // 7 * day + feed) % 7) for day in range(7)} for feed in range(49)}
+    quotes[49] = {(day, price) for day, price in quotes[48] if day}
+    plans, n_compared, write, verify = [], [], DataFrameWriter.__init__, mirrors._verified
+
+    def noting_the_plan(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(writer, rows)
+
+    def counting(candidates, *settings):
+        n_compared.append(candidates.count())
+        return verify(candidates, *settings)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_the_plan)
+    monkeypatch.setattr(mirrors, "_verified", counting)
+    found = mirrored_feed_groups(book_of(spark, quotes), min_days=6)
+    assert_rows(found, [(feed, min(feed, 48), 1 + (feed >= 48)) for feed in quotes])
+    assert not re.findall(r"BroadcastHashJoin.*\b(curve|run_date|digest|of_a|lane)#\d+[],]", "\n".join(plans))
+    assert n_compared[0] <= 4 * len(quotes) and n_compared[-1] <= 1
+
+
+def test_the_last_step_alone_finds_every_link_over_crowded_and_rare_curves(spark, monkeypatch):
+    dice = Random(5)
+    quotes = {feed: {(day, dice.choice([1, 1, 1, 2, 3, 4, 5, 6])) for day in range(12)} for feed in range(60)}
+    links = [pair for pair in combinations(quotes, 2) if len(quotes[pair[0]] & quotes[pair[1]]) >= 6]
+    groups = components(quotes, links)
+    assert len(links) > 20 and len(set(map(min, groups.values()))) > 10
+    monkeypatch.setattr(mirrors, "_CROWD", 10)
+    monkeypatch.setattr(mirrors, "_FEW_PARTNERS", 0)
+    found = mirrored_feed_groups(book_of(spark, quotes), min_days=6)
+    assert_rows(found, [(feed, min(group), len(group)) for feed, group in groups.items()])
+
+
+def test_a_salted_join_does_not_broadcast_its_copies(spark):
+    groups = materialize(spark.range(10).withColumnRenamed("id", "key"))
+    joined = skew.salted_join(spark.range(100).withColumn("key", F.col("id") % 20), groups, ["key"], "id")
+    assert sorted(joined.collect()) == sorted((number % 20, number) for number in range(100) if number % 20 < 10)
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cutting_a_hub_into_blocks_loses_and_doubles_no_pair(spark, sample_dir):
     prices, feeds = valid_prices(read_table(spark, sample_dir, "price_history")), read_table(spark, sample_dir, "feeds")
     expected = stated("feed_correlations", sample_dir)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from email import message_from_bytes, policy
 from email.errors import MessageError
 
 import pyarrow as pa
@@ -19,13 +18,14 @@ from pricedesk.functions.numbers import plain_decimal
 from pricedesk.operators.mail import WORKBOOK_MEDIA_TYPE
 from pricedesk.operators.presentation import SUMMARY_SHEET
 from pricedesk.sources.files import FileKind, try_path_key
-from pricedesk.sources.xlsx import inspect_files, scan_all_sheets
+from pricedesk.sources.mime import read_mail
+from pricedesk.sources.xlsx import inspect_files, kept_cells
 
 _MAIL = pa.schema({"sent_at": pa.timestamp("us"), "subject": pa.string(), "parts": pa.string(), "content": pa.binary()})
 
 
 def inspect_mails(files: DataFrame) -> DataFrame:
-    """Add each mail's dates, media types and a ``reason`` if it is of no use. Its workbook becomes the ``content``."""
+    """Add each mail's dates, media types and a ``reason`` if it is of no use. Its summary's ``cells`` are kept."""
     schema = f"{files.drop('content').schema.toDDL()}, {from_arrow_schema(_MAIL, prefer_timestamp_ntz=True).toDDL()}"
     run_date = F.regexp_extract("subject", r"([0-9]{4}-[0-9]{2}-[0-9]{2})\s*\z", 1).try_cast("date")
     reason = first_that_applies(
@@ -34,8 +34,8 @@ def inspect_mails(files: DataFrame) -> DataFrame:
         no_summary=F.col("first_sheet") != SUMMARY_SHEET,
         no_run_date=F.col("run_date").isNull(),
     )
-    mails = inspect_files(files.mapInArrow(_opened_batches, schema)).withColumn("run_date", run_date)
-    return mails.withColumn("reason", reason)
+    mails = inspect_files(files.mapInArrow(_opened_batches, schema), keep=SUMMARY_SHEET)
+    return mails.withColumn("run_date", run_date).withColumn("reason", reason).drop("content")
 
 
 def mailed_prices(mails: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def mailed_prices(mails: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("col_idx") == column, value))
 
     keys, text = ["run_id", "run_date", "sent_at", "parts"], F.coalesce("text", plain_decimal(F.col("number")))
-    cells = scan_all_sheets(mails.select(*keys, "content")).filter(F.col("sheet") == SUMMARY_SHEET)
+    cells = kept_cells(mails.select(*keys, "cells"))
     return cells.filter("row_idx > 0").groupBy(*keys, "row_idx").agg(
         cell(0, text).alias("marker"),
         cell(1, text).alias("quote_no"),
@@ -65,15 +65,12 @@ def _opened_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _open(raw: bytes) -> dict[str, datetime | str | bytes | None]:
     """The fields of one mail, or none if it is too broken to parse."""
     try:
-        mail = message_from_bytes(raw, policy=policy.default)
-        parts = [(part.get_content_type(), part) for part in mail.walk() if not part.is_multipart()]
-        sent = getattr(mail["Date"], "datetime", None)
-        workbooks = (part.get_payload(decode=True) for kind, part in parts if kind == WORKBOOK_MEDIA_TYPE)
+        sent, subject, parts, workbook = read_mail(raw, WORKBOOK_MEDIA_TYPE)
         return {
             "sent_at": sent.astimezone(UTC).replace(tzinfo=None) if sent and sent.tzinfo else sent,
-            "subject": str(mail.get("Subject", "")),
-            "parts": ",".join(kind for kind, _ in parts),
-            "content": next(workbooks, None),
+            "subject": subject,
+            "parts": ",".join(parts),
+            "content": workbook,
         }
     except (MessageError, ValueError, LookupError):
         return {}

@@ -104,6 +104,21 @@ def test_a_rerun_replaces_the_workbook_and_its_formats_are_set(spark, tables, ou
     assert targets == [f"{b.SITE}/{name}" for name in "dwm"]
 
 
+def test_an_export_does_not_parse_what_replaced_runs_fetched(spark, tables, monkeypatch):
+    parsed, make_reports = [], publishing.make_reports
+
+    def noting_the_fetches(runs, archive, *settings):
+        parsed.extend(set(rows_of(fetches, "run_id")) for fetches in (archive.pages, archive.workbooks))
+        return make_reports(runs, archive, *settings)
+
+    monkeypatch.setattr(publishing, "make_reports", noting_the_fetches)
+    rerun = b.together(b.complete_run(b.run(1)), b.complete_run(b.run(2)))
+    cells = publishing.export_report_workbooks(spark, tables(**rerun))
+    assert parsed == [{(2,)}, {(2,)}]
+    prices = cells.filter("sheet = 'Summary' and row_idx > 0 and col_idx = 2").select("row_idx", "number")
+    assert_rows(prices, list(enumerate([312.5, 310.5, 1005.0, 313.0, 345.0], 1)))
+
+
 def test_render_html_table(spark, data_dir):
     def cells(tag: str, texts: list) -> str:
         return "".join(f"<{tag}>{escape(text or '', quote=False)}</{tag}>" for text in texts)

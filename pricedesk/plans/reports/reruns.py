@@ -6,9 +6,10 @@ from dataclasses import replace
 from datetime import date
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pricedesk.functions.calendars import month_start
 from pricedesk.operators.discovery import distinct_runs
 from pricedesk.operators.readings import Reader, Readings, read_everything
 from pricedesk.operators.report_health import changed_lines, rule_effects, with_lateness
@@ -20,7 +21,7 @@ from pricedesk.sinks.run_index import BUCKETS, with_run_index
 from pricedesk.sinks.snapshots import BY_RUN_DATE, SnapshotTable
 from pricedesk.sources.archive import Archive, read_archive
 from pricedesk.sources.tables import read_table
-from pricedesk.workspace import new_folder, scratch_tables
+from pricedesk.workspace import new_folder, scratch_parts, scratch_tables
 
 _CHANGES_SCHEMA = (
     "run_id bigint, feed_id bigint, run_date date, ordinal bigint, old_value double, new_value double, "
@@ -86,21 +87,33 @@ def backfill_months(
 
     A month's rows are committed together with a note of how many runs they cover on each day. Whatever a stopped
     attempt wrote is never visible, and a month is done again if it has runs that the notes do not account for.
+    Each month needs its runs several times, so they are split off the whole log once, for all months together.
     """
     day = F.col("run_date")
-    counts = runs.filter(day.between(str(first), str(last))).groupBy(day).agg(F.count_distinct("run_id")).collect()
-    months = [dict(days) for _, days in groupby(sorted(counts), key=lambda row: row.run_date.replace(day=1))]
-    pending = [month for month in months if any(table.notes.get(str(each)) != n for each, n in month.items())]
-
-    done = []
-    for month in pending[:max_months]:
-        month_runs = runs.filter(day.between(min(month), max(month)))
-        lines = price_summary(month_runs, archive.of_runs(month_runs), rules, read)
-        table.replace(month, lines, {str(each): n_runs for each, n_runs in month.items()})
-        done.append(f"{min(month)}/{max(month)}")
+    tallies = F.count_distinct("run_id").alias("n_runs"), F.min("run_id").alias("low"), F.max("run_id").alias("high")
+    counts = runs.filter(day.between(str(first), str(last))).groupBy(day).agg(*tallies).collect()
+    months = [list(days) for _, days in groupby(sorted(counts), key=lambda row: row.run_date.replace(day=1))]
+    unfinished = [month for month in months if any(table.notes.get(str(row.run_date)) != row.n_runs for row in month)]
+    if not (pending := unfinished[:max_months]):
+        return []
+
+    done, wanted = [], runs.filter(day.isin([row.run_date for month in pending for row in month]))
+    with scratch_parts(wanted, month_start(day)) as runs_of:
+        for month in pending:
+            days = [row.run_date for row in month]
+            month_runs = runs_of(days[0].replace(day=1))
+            lines = price_summary(month_runs, archive.of_runs(month_runs, _id_range(month)), rules, read)
+            table.replace(days, lines, {str(row.run_date): row.n_runs for row in month})
+            done.append(f"{days[0]}/{days[-1]}")
     return done
 
 
+def _id_range(days: list[Row]) -> tuple[int, int] | None:
+    """The least and the greatest run id of some tallied days, or None if no run has an id."""
+    ends = [end for day in days if day.n_runs for end in (day.low, day.high)]
+    return (min(ends), max(ends)) if ends else None
+
+
 def reprocess_late_captures(
     spark: SparkSession,
     data_dir: str,

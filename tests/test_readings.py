@@ -12,7 +12,9 @@ from pricedesk.plans.reports.health import explain_missing_prices, hand_check_sa
 from pricedesk.plans.reports.publishing import write_report_tables
 from pricedesk.plans.reports.reruns import trial_extraction_rules
 from pricedesk.plans.reports.summary import price_summary
-from pricedesk.sinks.readings import PARSERS
+from pricedesk.sinks.growing import GrowingTable
+from pricedesk.sinks.readings import PARSERS, ReadingStore
+from pricedesk.sources.archive import read_archive
 from tests import brute_force
 from tests import builders as b
 from tests.comparing import assert_rows
@@ -58,6 +60,28 @@ def test_a_second_job_parses_no_stored_document_and_gives_the_same_rows(spark, o
     assert set(loads(out_dir).values()) == {1}
 
 
+def test_fresh_readings_are_not_matched_against_the_archive_again(spark, tables, out_dir):
+    # The captures are made up for the test: one comes twice, one has no text, one no id and one no time.
+    plain = b.capture(1, b.page("Text"))
+    pages = [plain, plain, b.capture(2, None), b.capture(None, ""), b.capture(3, "", fetched_at=None)]
+    archive, store = read_archive(spark, tables(report_pages=pages)), ReadingStore(out_dir)
+    fresh = store.read(archive, DEFAULT_RULES)
+    assert all(out_dir in file for readings in fresh for file in readings.inputFiles())
+    assert [readings.count() for readings in fresh] == [0, 3, 0]
+    for readings in (fresh, store.read(archive, DEFAULT_RULES)):
+        assert_rows(readings.reports.select("capture_id", "fetch_failed"), [(1, False), (1, False), (2, True)])
+
+
+def test_a_job_that_is_overtaken_on_an_empty_store_gets_only_its_own_readings(spark, tables, out_dir, monkeypatch):
+    def append_after_another_job(table: GrowingTable, rows, append=GrowingTable.append) -> None:
+        append(GrowingTable(spark, table.path, table.schema), rows.withColumn("capture_id", rows.capture_id + 1))
+        append(table, rows)
+
+    pages = b.frame(spark, "report_pages", [b.capture(1, "")])
+    monkeypatch.setattr(GrowingTable, "append", append_after_another_job)
+    assert_rows(ReadingStore(out_dir)._readings(PARSERS[1], pages, DEFAULT_RULES).select("capture_id"), [(1,)])
+
+
 def test_audits_and_the_price_book_use_what_the_report_has_read(spark, tables, out_dir):
     rows = b.complete_run(b.run(1))
     price_summary(spark, tables(**rows), readings_dir=out_dir)

@@ -7,6 +7,7 @@ import pytest
 
 from pricedesk.plans.reports import publishing, reruns
 from pricedesk.sinks.reports import ReportStore
+from pricedesk.sinks.snapshots import SnapshotTable
 from pricedesk.streaming.fetches import FetchSessions
 from pricedesk.streaming.prices import PriceAlerts
 from pricedesk.streaming.reports import DailyQuotes
@@ -34,6 +35,20 @@ def test_a_backfill_takes_up_runs_that_joined_a_finished_month(spark, tables, ou
     assert_rows(result.select("run_date", "n_runs"), [(b.FRIDAY, 2), (date(2024, 1, 17), 1)])
 
 
+def test_the_months_of_a_backfill_do_not_read_the_whole_log_of_runs(spark, tables, out_dir, monkeypatch):
+    def noting_replace(table: SnapshotTable, dates, rows, notes, replace=SnapshotTable.replace) -> None:
+        files.extend(rows.inputFiles())
+        replace(table, dates, rows, notes)
+
+    files, wednesday, march = [], date(2024, 1, 17), date(2024, 3, 13)
+    rows = b.together(b.complete_run(b.run(7)), b.complete_run(b.run(2, wednesday)))
+    rows["runs"] += [b.run(7), b.run(None, date(2024, 1, 18)), b.run(None, march), b.run(9) | {"run_date": None}]
+    monkeypatch.setattr(SnapshotTable, "replace", noting_replace)
+    result = reruns.resume_backfill(spark, tables(**rows), out_dir).select("run_date", "n_runs", "n_rows", "n_ok")
+    assert_rows(result, [(b.FRIDAY, 1, 5, 5), (wednesday, 1, 3, 3), (date(2024, 1, 18), 0, 3, 0), (march, 0, 3, 0)])
+    assert files and not any(file.endswith("/runs.parquet") for file in files)
+
+
 def test_late_changes_are_kept_and_new_runs_are_added(spark, tables, out_dir):
     late = b.complete_run(b.run(1))
     late["workbooks"][0]["fetched_at"] = b.at(b.FRIDAY, 3601)

@@ -135,6 +135,14 @@ def test_a_later_launch_writes_only_the_dates_on_which_a_report_changes(spark, t
     assert_rows(result.groupBy("run_id", "status").count(), [(2, "ok", 5), (3, "missing", 5)])
 
 
+def test_reruns_and_new_reports_are_published_without_comparing_rows(spark, tables, out_dir, monkeypatch):
+    untimed = b.run(3, LAST_IN_GRACE, feed_id=2) | {"launched_at": None}
+    write_report_tables(spark, tables(runs=[b.run(1), b.run(2, LAST_IN_GRACE), b.run(6, feed_id=2)]), out_dir)
+    monkeypatch.setattr("pricedesk.sinks.reports._changes", lambda *_: pytest.fail("the rows were compared"))
+    result = write_report_tables(spark, tables(runs=[b.run(4), b.run(4), b.run(5, feed_id=2), untimed]), out_dir)
+    assert_rows(result.groupBy("run_id").count(), [(2, 5), (3, 5), (4, 5), (6, 5)])
+
+
 def test_a_stream_frees_the_folders_that_its_batches_supersede(spark, tables, tmp_path, out_dir):
     (inbox := tmp_path / "runs").mkdir()
     for run_id in (1, 2):

Parse pages once for both rule sets in trial_extraction_rules

Symptom: A first trial scanned the page archive four times and took every page's HTML apart twice, once per rule set.
Evidence: On 33,113 pages the four parsing stages took 34 of 48 JVM CPU seconds and read 132,452 of 227,045 rows.
Fix: Extract text, links and the fields whose rules agree once, derive the others per rule set, and fill both stored readings from one write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2603 -> 1878 s, shuffle 1.66 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.00 GB, longest task 39 -> 44 s, peak JVM execution memory of a task 195 -> 195 MB; at 6 GB of input CPU 11205 -> 8773 s, shuffle 11.31 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 20.08 -> 11.98 GB, longest task 60 -> 74 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 2538 -> 1977 s, shuffle 1.60 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.99 GB, longest task 33 -> 48 s, peak JVM execution memory of a task 195 -> 195 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricedesk.functions import links, quotes
@@ -27,6 +27,17 @@ from pricedesk.sources.xlsx import scan_cells
 
 # The current delivery month and the next two.
 DAILY_TENORS = 3
+# The column that numbers the readings of a page under several rule sets.
+RULE_SET = "rule_set"
+# The rules that each field of a page heeds.
+_HEEDED = {
+    "daily_href": ("daily_title",),
+    "monthly_href": ("monthly_title",),
+    "weekly_href": ("weekly_title", "weekly_candidates"),
+    "attachment_href": ("attachment_extension",),
+    "cents": ("price_phrases", "price_unit"),
+    "date_text": (),
+}
 
 
 class Readings(NamedTuple):
@@ -50,39 +61,60 @@ def read_everything(archive: Archive, rules: Rules) -> Readings:
     )
 
 
-def read_index_pages(pages: DataFrame, rules: Rules, roles: Sequence[str] = (LISTING, SEARCH)) -> DataFrame:
-    """The href that each listing or search capture offers for the daily, monthly or weekly report."""
+def read_index_pages(
+    pages: DataFrame, rules: Rules, roles: Sequence[str] = (LISTING, SEARCH), others: Sequence[Rules] = ()
+) -> DataFrame:
+    """The href that each listing or search capture offers for the daily, monthly or weekly report.
+
+    With ``others``, a capture is parsed once and gives a row for each ``RULE_SET``: 0 for ``rules``, then the others.
+    """
     listed, found = F.col("role") == LISTING, F.col("role") == SEARCH
-    index = with_decoded(
+    index = _with_fields(
         with_decoded(of_role(pages, *roles), links=page_links("html")),
-        daily_href=F.when(listed, links.first_titled_href("links", rules.daily_title)),
-        monthly_href=F.when(listed, links.first_titled_href("links", rules.monthly_title)),
-        weekly_href=F.when(found, links.first_link(links.rank_issues("links", rules)).href),
+        [rules, *others],
+        daily_href=lambda own: F.when(listed, links.first_titled_href("links", own.daily_title)),
+        monthly_href=lambda own: F.when(listed, links.first_titled_href("links", own.monthly_title)),
+        weekly_href=lambda own: F.when(found, links.first_link(links.rank_issues("links", own)).href),
     )
-    return index.select("run_id", "role", *CAPTURE_ORDER, "daily_href", "monthly_href", "weekly_href")
+    numbering = [RULE_SET] if others else []
+    return index.select("run_id", "role", *CAPTURE_ORDER, "daily_href", "monthly_href", "weekly_href", *numbering)
+
 
+def read_report_pages(pages: DataFrame, rules: Rules, others: Sequence[Rules] = ()) -> DataFrame:
+    """Each report capture read in all three ways, since its address does not say which kind it is.
 
-def read_report_pages(pages: DataFrame, rules: Rules) -> DataFrame:
-    """Each report capture read in all three ways, since its address does not say which kind it is."""
-    attachment = links.first_link(links.attachment_links("html", rules))
-    reports = with_decoded(of_role(pages, REPORT), text=page_text("html"), attachment_href=attachment.href)
-    return with_daily_means(reports, rules).select(
+    ``others`` are further rule sets, as in ``read_index_pages``.
+    """
+    reports = _with_fields(
+        with_decoded(of_role(pages, REPORT), text=page_text("html")),
+        [rules, *others],
+        date_text=lambda _: normalize_date("text"),
+        cents=lambda own: quotes.first_price_match("text", own).cents,
+        attachment_href=lambda own: links.first_link(links.attachment_links("html", own)).href,
+    )
+    numbering = [RULE_SET] if others else []
+    return with_daily_means(reports, rules, others).select(
         "run_id",
         "url",
         *CAPTURE_ORDER,
         "feed_id",
         fetch_failed().alias("fetch_failed"),
-        normalize_date("text").alias("date_text"),
+        "date_text",
         "means",
         "malformed",
-        quotes.first_price_match("text", rules).cents.alias("cents"),
+        "cents",
         "attachment_href",
+        *numbering,
     )
 
 
-def with_daily_means(reports: DataFrame, rules: Rules) -> DataFrame:
-    """From ``text``, add the ``means`` of the first quote lines and whether any quote line is ``malformed``."""
-    every_mean = F.transform(quotes.block_quotes("text", rules), lambda quote: midpoint(quote.low, quote.high))
+def with_daily_means(reports: DataFrame, rules: Rules, others: Sequence[Rules] = ()) -> DataFrame:
+    """From ``text``, add the ``means`` of the first quote lines and whether any quote line is ``malformed``.
+
+    With ``others``, each row is read under the rules of its ``RULE_SET``.
+    """
+    block = _by_rule_set([rules, *others], lambda own: quotes.block_quotes("text", own))
+    every_mean = F.transform(block, lambda quote: midpoint(quote.low, quote.high))
     return reports.withColumn("means", every_mean).withColumns(
         {"malformed": F.exists("means", lambda mean: mean.isNull()), "means": F.slice("means", 1, DAILY_TENORS)}
     )
@@ -95,3 +127,25 @@ def read_workbooks(workbooks: DataFrame, rules: Rules) -> DataFrame:
     spots = observed.selectExpr("download_id", "value as spot", "actual_date as spot_date", "row_idx as spot_row")
     downloads = workbooks.select("run_id", "url", *DOWNLOAD_ORDER, F.col("status").alias("download_status"))
     return downloads.dropDuplicates(["download_id"]).join(spots, "download_id", "left")
+
+
+def _with_fields(pages: DataFrame, rule_sets: Sequence[Rules], **fields: Callable[[Rules], Column]) -> DataFrame:
+    """Add the fields, in a row for each of several rule sets. A field whose rules they all share is computed once."""
+    first, *others = rule_sets
+    varying = {
+        name: _by_rule_set(rule_sets, field)
+        for name, field in fields.items()
+        if any(getattr(own, rule) != getattr(first, rule) for own in others for rule in _HEEDED[name])
+    }
+    shared = with_decoded(pages, **{name: field(first) for name, field in fields.items() if name not in varying})
+    if not others:
+        return shared
+    return with_decoded(shared.withColumn(RULE_SET, F.explode(F.lit(list(range(len(rule_sets)))))), **varying)
+
+
+def _by_rule_set(rule_sets: Sequence[Rules], field: Callable[[Rules], Column]) -> Column:
+    """The field under the rules of the row's ``RULE_SET``, which a single rule set does not need."""
+    chosen = field(rule_sets[0])
+    for number, rules in enumerate(rule_sets[1:], 1):
+        chosen = F.when(F.col(RULE_SET) == number, field(rules)).otherwise(chosen)
+    return chosen

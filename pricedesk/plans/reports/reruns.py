@@ -165,8 +165,9 @@ def trial_extraction_rules(
     """Replay the whole archive under trial rules, and list the report lines that would gain, lose or change anything.
 
     Nothing is published. What is read under either set of rules is kept in ``readings_dir``, so a later trial parses
-    only new documents, and only those kinds of document whose rules it changes.
+    only new documents, and only those kinds of document whose rules it changes. A first trial parses each page once
+    for both.
     """
     runs, archive = read_table(spark, data_dir, "runs"), read_archive(spark, data_dir)
-    read = reader(readings_dir or new_folder(spark, "readings"))
+    read = reader(readings_dir or new_folder(spark, "readings"), together=(rules, trial_rules))
     return rule_effects(*(price_summary(runs, archive, each, read) for each in (rules, trial_rules)))

@@ -59,6 +59,22 @@ class GrowingTable:
                 self._folder.publish(f"{name}/{_MERGED_AT}", str(time.time()))
             free_space(self.path, [self], _GRACE)
 
+    def append_with(self, others: Sequence[GrowingTable], rows: DataFrame, number: str) -> None:
+        """Store rows in several tables in one pass. Their column ``number`` is 0 for this one, then counts the others.
+
+        Small loads are left for the next ``append`` to merge.
+        """
+        staged = self._folder.new_name("staged=")
+        try:
+            rows.write.parquet(f"{self.path}/{staged}", partitionBy=[number, "part"])
+            for folder in self._folder.list(f"{staged}/{number}=*"):
+                table = [self, *others][int(folder.rpartition("=")[2])]
+                name = table._folder.new_name("load=")
+                self._folder.hand_over(folder, table._folder, name)
+                table._register(name)
+        finally:
+            self._folder.delete(staged)
+
     def arranged(self, rows: DataFrame) -> DataFrame:
         """The rows in few and sorted files per part, as a merge leaves them."""
         return rows.hint("rebalance", "part").sortWithinPartitions("part", *self._order)
@@ -94,6 +110,9 @@ class GrowingTable:
     def _commit(self, rows: DataFrame, in_place_of: Sequence[str] = ()) -> None:
         name = self._folder.new_name("load=")
         rows.write.parquet(f"{self.path}/{name}", partitionBy="part")
+        self._register(name, in_place_of)
+
+    def _register(self, name: str, in_place_of: Sequence[str] = ()) -> None:
         if not (parts := [folder.rpartition("=")[2] for folder in self._folder.list(f"{name}/part=*")]):
             self._folder.delete(name)
             return

@@ -63,6 +63,15 @@ class TableFolder:
             raise PermissionError(f"{self._root}/{name} was not written by this application")
         self._system.delete(self._path(name), True)
 
+    def hand_over(self, name: str, other: TableFolder, new_name: str) -> None:
+        """Make a folder that ``is_own`` a data folder of another table on the same file system."""
+        if not self.is_own(name):
+            raise PermissionError(f"{self._root}/{name} was not written by this application")
+        target = other._path(new_name)
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._path(name), target):
+            raise OSError(f"{self._root}/{name} could not be moved to {other._root}/{new_name}")
+
     def list(self, pattern: str) -> list[str]:
         """The names that match a glob pattern."""
         depth = pattern.count("/") + 1

@@ -5,19 +5,20 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pricedesk import DEFAULT_RULES
 from pricedesk.plans.prices.bookkeeping import merge_price_history
 from pricedesk.plans.reports.health import explain_missing_prices, hand_check_sample
 from pricedesk.plans.reports.publishing import write_report_tables
-from pricedesk.plans.reports.reruns import trial_extraction_rules
+from pricedesk.plans.reports.reruns import TRIAL_RULES, trial_extraction_rules
 from pricedesk.plans.reports.summary import price_summary
 from pricedesk.sinks.growing import GrowingTable
 from pricedesk.sinks.readings import PARSERS, ReadingStore
 from pricedesk.sources.archive import read_archive
 from tests import brute_force
 from tests import builders as b
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 TUESDAY = date(2024, 1, 16)
 TRIAL_WORDING = brute_force.Wording(
@@ -116,6 +117,34 @@ def test_a_trial_equals_two_plain_replays(spark, data_dir):
     assert_rows(trial_extraction_rules(spark, data_dir), expected)
 
 
+def test_a_first_trial_scans_each_kind_of_page_once(spark, tables, out_dir, monkeypatch):
+    def noting_write(writer: DataFrameWriter, rows, start=DataFrameWriter.__init__) -> None:
+        scanned.append(any("report_pages.parquet" in file for file in rows.inputFiles()))
+        start(writer, rows)
+
+    scanned, data_dir = [], tables(**b.complete_run(b.run(1)))
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_write)
+    effects = trial_extraction_rules(spark, data_dir, out_dir)
+    assert sum(scanned) == 2
+    assert not any("report_pages.parquet" in file for file in effects.inputFiles())
+    assert loads(out_dir) == {"index_pages": 2, "report_pages": 2, "workbooks": 2}
+    assert not list(Path(out_dir).glob("*/*/staged=*"))
+
+
+@pytest.mark.parametrize("parser", PARSERS[:2], ids=lambda parser: parser.name)
+def test_rule_sets_that_are_read_together_store_what_each_reads_alone(spark, odd_dir, out_dir, parser):
+    # The added captures are made up for the test: one comes twice, one has no text, one no id and one no time.
+    plain = b.capture(-1, b.page("Text"))
+    odd = [plain, plain, b.capture(-2, None), b.capture(None, ""), b.capture(-3, "", fetched_at=None)]
+    pages = b.frame(spark, "report_pages", [*b.load_rows(odd_dir, "report_pages"), *odd])
+    reworded = replace(DEFAULT_RULES, weekly_candidates=1, monthly_title="Daily", attachment_extension=".pdf")
+    rule_sets = DEFAULT_RULES, TRIAL_RULES, reworded
+    store = ReadingStore(out_dir, rule_sets)
+    for rules in rule_sets:
+        alone = parser.parse(pages, rules).dropna(subset=[parser.key, "fetched_at"])
+        assert_rows(store._readings(parser, pages, rules), rows_of(alone))
+
+
 def test_a_later_trial_parses_only_what_its_rules_change(spark, tables, out_dir):
     rows, contract = b.complete_run(b.run(1)), replace(DEFAULT_RULES, price_kind="Contract", month_first_days=1)
     assert trial_extraction_rules(spark, tables(**rows), out_dir, DEFAULT_RULES).collect() == []
